@@ -1,0 +1,9 @@
+"""References to columns whose names may hold any character."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(name: str) -> Column:
+    """The top-level column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
