@@ -75,8 +75,11 @@ def binary_metrics(outcomes: DataFrame, by: Sequence[str], small_groups: bool =
     The AUC is the exact share of positive-negative pairs with finite scores in which the positive
     scores higher, ties counting half; it is null without such pairs. Outcomes are merged per distinct
     score and cut into score ranges. Pairs are counted inside each range and then between ranges, so no
-    task sorts a whole model. ``small_groups`` skips the cutting where the caller knows a bound.
+    task sorts a whole model. Where the caller knows a bound on every group's outcomes, ``small_groups``
+    does all of it after a single shuffle.
     """
+    if small_groups:
+        outcomes = outcomes.repartition(outcomes.sparkSession.sparkContext.defaultParallelism, *by)
     negatives, positives = F.col("negatives"), F.col("positives")
     has_score = F.col("score").isNotNull()
     by_score = (

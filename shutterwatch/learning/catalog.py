@@ -11,8 +11,8 @@ from shutterwatch.learning.ensembles import StackingLearner, VotingLearner
 from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
 from shutterwatch.learning.knn import KnnLearner
 from shutterwatch.learning.logistic import LogisticLearner
-from shutterwatch.learning.mllib import LinearSvmLearner
 from shutterwatch.learning.network import NetworkLearner
+from shutterwatch.learning.svm import LinearSvmLearner
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.tuning import Search, SearchResult, grid, log_uniform, random_draws
 from shutterwatch.runtime.concurrency import map_concurrently

@@ -16,7 +16,10 @@ from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts,
 from shutterwatch.runtime.batches import Batch, split_like
 
 _MAX_PASSES = 100
+# An unpenalised fit must come to rest, since its loss also flattens when the weights run off to infinity.
 _STEP_TOLERANCE = 1e-8
+# A penalised fit ends with the step that promises less than this share of the loss.
+_GAIN_TOLERANCE = 1e-13
 # With less information than this per row in some direction, features are collinear or separate the classes.
 _MIN_INFORMATION = 1e-12
 
@@ -40,13 +43,15 @@ class LogisticModel(LogOddsClassifier):
 class LogitProblem(NamedTuple):
     """Minimise the log loss over ``slots`` plus ``ridge / 2`` times each squared weight.
 
-    Only the features at ``columns`` get a weight. The intercept is never penalised.
+    Only the features at ``columns`` get a weight. The intercept is never penalised. With a ``margin``,
+    each row's log-odds count as that much less in favour of its own class.
     """
 
     columns: Sequence[int]
     slots: Slots
     ridge: float | np.ndarray = 0.0
     start: LogisticModel | None = None
+    margin: float = 0.0
 
 
 class LogitSolution(NamedTuple):
@@ -61,10 +66,10 @@ class _Descent:
     """The state of one problem between passes."""
 
     def __init__(self, problem: LogitProblem, data: TrainingSet):
-        self.columns, self.slots = list(problem.columns), problem.slots
+        self.columns, self.slots, self.margin = list(problem.columns), problem.slots, problem.margin
         self._width = data.width
         self._ridge = np.append(np.broadcast_to(problem.ridge, len(self.columns)), 0.0)
-        self._min_information = 0.0 if self._ridge.any() else _MIN_INFORMATION * data.row_count(self.slots)
+        self._rows = data.row_count(self.slots)
         start = problem.start or LogisticModel(np.zeros(data.width), data.prior_log_odds(self.slots))
         self.point = np.append(start.weights[self.columns], start.intercept)
         self._best_point, self._best_loss = self.point, np.inf
@@ -75,16 +80,23 @@ class _Descent:
         size = len(self.point)
         loss = sums[0] + self._ridge @ self.point**2 / 2
         if loss > self._best_loss * (1 + 1e-10):
-            self.point = (self.point + self._best_point) / 2
+            self.point = self._best_point + (self.point - self._best_point) / 3
             return
         self._best_point, self._best_loss = self.point, loss
         information = sums[1 + size :].reshape(size, size) + np.diag(self._ridge)
-        if np.linalg.eigvalsh(information)[0] <= self._min_information:
+        is_penalised = self._ridge.any()
+        if is_penalised:
+            information += np.eye(size) * self._rows * np.finfo(float).eps
+        elif np.linalg.eigvalsh(information)[0] <= _MIN_INFORMATION * self._rows:
             self.is_running = False
             return
-        step = np.linalg.solve(information, sums[1 : 1 + size] - self._ridge * self.point)
-        self.point = self.point + step
-        if np.abs(step).max() < _STEP_TOLERANCE:
+        pull = sums[1 : 1 + size] - self._ridge * self.point
+        step = np.linalg.solve(information, pull)
+        gain = pull @ step / 2
+        # No step can gain more than the whole loss.
+        self.point = self.point + step * (loss / max(gain, loss))
+        has_converged = gain < _GAIN_TOLERANCE * loss if is_penalised else np.abs(step).max() < _STEP_TOLERANCE
+        if has_converged:
             weights = np.zeros(self._width)
             weights[self.columns] = self.point[:-1]
             errors = np.sqrt(np.linalg.inv(information).diagonal())
@@ -94,20 +106,21 @@ class _Descent:
 
 def _newton_sums(data: TrainingSet, descents: Sequence[_Descent]) -> list[np.ndarray]:
     """One pass: every problem's log loss, its negative gradient and its Hessian."""
-    requests = [([*descent.columns, -1], descent.slots, descent.point) for descent in descents]
+    requests = [([*descent.columns, -1], descent.slots, descent.margin, descent.point) for descent in descents]
 
     def statistic(batch: Batch) -> np.ndarray:
         terms = with_intercept(batch["features"]).T.copy()
-        counts = {slots: class_counts(batch, slots) for slots in {slots for _, slots, _ in requests}}
+        counts = {slots: np.array(class_counts(batch, slots)) for slots in {slots for _, slots, *_ in requests}}
         sums = []
-        for columns, slots, point in requests:
-            negatives, positives = counts[slots]
+        for columns, slots, margin, point in requests:
             design = terms[columns]
             log_odds = point @ design
-            p, q = sigmoid(log_odds), sigmoid(-log_odds)
-            loss = -(positives @ np.log(p) + negatives @ np.log(q))
-            hessian = (design * ((negatives + positives) * p * q)) @ design.T
-            sums += [[loss], design @ (positives * q - negatives * p), hessian.ravel()]
+            shifted = np.array([-log_odds, log_odds]) - margin
+            right, wrong = sigmoid(shifted), sigmoid(-shifted)
+            loss = np.vdot(counts[slots], np.maximum(-shifted, 0) - np.log(np.maximum(right, wrong)))
+            pulls = counts[slots] * wrong
+            hessian = (design * (pulls * right).sum(axis=0)) @ design.T
+            sums += [[loss], design @ (pulls[1] - pulls[0]), hessian.ravel()]
         return np.concatenate(sums)
 
     return split_like(data.sum(statistic), (1 + len(point) + len(point) ** 2 for *_, point in requests))
