@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.functions.numbers import finite_or_null
 from shutterwatch.functions.text import display_name
 from shutterwatch.operators.ordering import RANGE, sum_before, with_range, with_rank
@@ -138,7 +139,7 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def is_best(value: str, precedence: Sequence[str], by: Sequence[str] = ()) -> Column:
     """True for the model with the highest non-null value. Ties follow ``precedence``, then ``model_name``."""
-    place = F.nullif(F.array_position(F.lit(list(precedence)).cast("array<string>"), F.col("model_name")), F.lit(0))
+    place = F.nullif(F.array_position(array_of(precedence), F.col("model_name")), F.lit(0))
     ranking = Window.partitionBy(*by).orderBy(F.desc_nulls_last(value), F.asc_nulls_last(place), "model_name")
     return (F.row_number().over(ranking) == 1) & F.col(value).isNotNull()
 

@@ -7,10 +7,11 @@ as many rows as share it.
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.operators.joins import lookup_join
+from shutterwatch.features.rows import PROFILE, FeatureRows, row_mean
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.operators.ordering import top_k, with_rank
 from shutterwatch.runtime.batches import task_count
 from shutterwatch.runtime.checkpoints import materialize
@@ -20,13 +21,13 @@ _MOST_PER_TASK = 1 << 14
 _TIE = 1e-9
 
 
-def count_vectors(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``features``, with its ``weight`` in rows and its lowest ``row_id``.
+def count_vectors(rows: FeatureRows) -> DataFrame:
+    """One row per distinct ``profile``, with its ``features``, its ``weight`` in rows and its lowest ``row_id``.
 
     Explaining a vector costs far more than reading it, so the result is spread over the cluster.
     """
-    vectors = materialize(rows.groupBy("features").agg(F.count("*").alias("weight"), F.min("row_id").alias("row_id")))
-    tasks = task_count(rows.sparkSession, vectors.count(), _FEWEST_PER_TASK, _MOST_PER_TASK)
+    vectors = materialize(rows.aggregate(F.count("*").alias("weight"), F.min("row_id").alias("row_id")))
+    tasks = task_count(vectors.sparkSession, vectors.count(), _FEWEST_PER_TASK, _MOST_PER_TASK)
     return materialize(vectors.repartition(tasks, "row_id").sortWithinPartitions("row_id"))
 
 
@@ -37,11 +38,6 @@ def with_output(model: Transformer, rows: DataFrame, output: str = "score") -> D
     return restored.select(*rows.columns, F.col(output).cast("double").alias("output"))
 
 
-def row_mean(value: Column) -> Column:
-    """The mean over all rows, from a table of counted vectors."""
-    return F.sum(F.col("weight") * value) / F.sum("weight")
-
-
 @dataclass(frozen=True)
 class Attributions:
     """Counted ``vectors`` with an array ``phi``. A vector's ``phi`` and ``base_value`` sum to its score."""
@@ -58,16 +54,15 @@ class Attributions:
     def _by_feature(self, frame: DataFrame, *kept: str) -> DataFrame:
         return frame.select(*kept, "features", F.posexplode("phi").alias("at", "phi")).select(
             *kept,
-            F.lit(self.names).cast("array<string>")[F.col("at")].alias("feature"),
+            array_of(self.names)[F.col("at")].alias("feature"),
             F.col("features")[F.col("at")].alias("feature_value"),
             "phi",
             F.lit(self.base_value).alias("base_value"),
         )
 
-    def per_row(self, rows: DataFrame) -> DataFrame:
+    def per_row(self, rows: FeatureRows) -> DataFrame:
         """``(row_id, feature, feature_value, phi, base_value)`` for the rows that were explained."""
-        known = self.vectors.select("features", "phi")
-        return self._by_feature(lookup_join(rows.select("row_id", "features"), known, ["features"], "row_id"), "row_id")
+        return self._by_feature(rows.attach(self.vectors.select(PROFILE, "features", "phi")), "row_id")
 
     def importance(self) -> DataFrame:
         """Per feature: the strength, mean, spread and direction of its attributions, and its rank by strength."""

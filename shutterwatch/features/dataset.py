@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch import census
-from shutterwatch.features.encoding import FeatureEncoder, features_by_name
+from shutterwatch.features.encoding import Feature, FeatureEncoder, encode_features
+from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.features.scaling import Standardizer, StandardizerModel
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import is_finite
 from shutterwatch.functions.periods import TEST, TRAIN, time_split
 from shutterwatch.operators.columns import drop_matching, keep_numeric, require_columns
@@ -22,9 +23,9 @@ log = logging.getLogger(__name__)
 SPLIT = "split_name"
 
 
-def in_split(rows: DataFrame, split: str) -> DataFrame:
-    """The rows of one side of the time split."""
-    return rows.where(F.col(SPLIT) == split)
+def in_split(split: str) -> Column:
+    """True for the rows of one side of the time split."""
+    return F.col(SPLIT) == split
 
 
 @dataclass(frozen=True)
@@ -73,54 +74,67 @@ class PanelLayout:
         """The stage that learns this layout's features."""
         return FeatureEncoder(self.numeric, self.categories, self.max_levels)
 
-    def features(self, names: Sequence[str]) -> Column:
-        """The unscaled features with the given names."""
-        return features_by_name(names, self.numeric, self.categories)
-
     def usable_rows(self, panel: DataFrame, *columns: Column | str) -> DataFrame:
         """``row_id``, ``split_name``, ``label`` and the given columns of the usable rows."""
         identity = [named(self.row_id).cast("long").alias("row_id"), self.split.alias(SPLIT)]
         label = named(self.label).cast("int").alias("label")
         return self.check(panel).where(self.is_usable).select(*identity, label, *columns)
 
-    def encode(self, panel: DataFrame, *columns: Column | str) -> tuple[DataFrame, list[str]]:
-        """The usable rows with their unscaled features in ``raw``, and the features' names.
+    def encode(self, panel: DataFrame, *columns: Column | str) -> FeatureRows:
+        """The usable rows with all their features, unscaled.
 
         Levels come from the whole panel. They use no label, and a level that first appears in the
         test period then shows up as a feature that is constant in training.
         """
-        encoder = self.encoder().fit(self.check(panel))
-        return self.usable_rows(encoder.transform(panel), "raw", *columns), encoder.names
+        encoded = self.encoder().fit(self.check(panel)).encode(panel)
+        return encoded.map(lambda rows: self.usable_rows(rows, PROFILE, *columns))
+
+    def with_features(self, records: DataFrame, names: Sequence[str]) -> FeatureRows:
+        """All records with the unscaled features that a saved model names. Names of nothing here give 0."""
+        return encode_features(records, [Feature.parse(name, self.numeric, self.categories) for name in names])
+
+    def split_with_features(self, panel: DataFrame, names: Sequence[str], split: str) -> FeatureRows:
+        """:meth:`with_features` for the usable rows of one split."""
+        return self.with_features(panel, names).map(lambda rows: self.usable_rows(rows, PROFILE)).where(in_split(split))
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Rows of ``row_id``, ``split_name``, ``label``, ``raw`` and the standardised ``features``."""
+    """Rows of ``row_id``, ``split_name`` and ``label`` with their ``raw`` features, and the fitted scaler."""
 
-    rows: DataFrame
-    names: list[str]
+    raw: FeatureRows
     scaler: StandardizerModel
 
     @classmethod
     def prepare(cls, panel: DataFrame, layout: PanelLayout = PanelLayout()) -> "Dataset":
         """Encode the panel's usable rows and standardise them by the statistics of the training period."""
-        return cls.standardize(*layout.encode(panel))
+        return cls.standardize(layout.encode(panel))
 
     @classmethod
-    def standardize(cls, encoded: DataFrame, names: list[str]) -> "Dataset":
+    def standardize(cls, encoded: FeatureRows) -> "Dataset":
         """Finish what :meth:`PanelLayout.encode` began."""
-        scaler = Standardizer().fit(in_split(encoded, TRAIN))
-        return cls(scaler.transform(encoded), names, scaler)
+        return cls(encoded, Standardizer().learn(encoded.where(in_split(TRAIN))))
+
+    @property
+    def names(self) -> list[str]:
+        """The features' names, in order."""
+        return self.raw.names
+
+    @property
+    def train(self) -> FeatureRows:
+        """The standardised rows of the training period."""
+        return self.scaler.apply(self.raw).where(in_split(TRAIN))
 
     @property
-    def train(self) -> DataFrame:
-        """The rows of the training period."""
-        return in_split(self.rows, TRAIN)
+    def test(self) -> FeatureRows:
+        """The standardised rows of the test period."""
+        return self.scaler.apply(self.raw).where(in_split(TEST))
 
     @property
-    def test(self) -> DataFrame:
-        """The rows of the test period."""
-        return in_split(self.rows, TEST)
+    def rows(self) -> DataFrame:
+        """Both splits, with the arrays ``raw`` and, standardised, ``features``."""
+        arrays = {"raw": self.raw.vector, "features": self.scaler.apply(self.raw).vector}
+        return self.raw.frame.withColumns(arrays).drop(PROFILE)
 
     def keep(self, wanted: Iterable[str]) -> "Dataset":
         """The dataset with only the wanted features, in their order. Unknown and repeated names are ignored."""
@@ -132,6 +146,4 @@ class Dataset:
             log.warning("Ignoring features that were not prepared: %s", sorted(set(wanted) - set(names)))
         positions = [self.names.index(name) for name in names]
         means, scales = ([values[at] for at in positions] for values in (self.scaler.means, self.scaler.scales))
-        scaler = StandardizerModel(means, scales)
-        raw = self.rows.withColumn("raw", F.array(*(F.col("raw")[at] for at in positions)))
-        return Dataset(scaler.transform(raw), names, scaler)
+        return Dataset(self.raw.keep(names), StandardizerModel(means, scales))

@@ -4,12 +4,14 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.names import named
+from shutterwatch.features.rows import PROFILE, FeatureRows, profile_of
+from shutterwatch.functions.expressions import array_of, named
 from shutterwatch.operators.columns import present
 from shutterwatch.operators.profiling import stack_values
 from shutterwatch.sources.stages import StoredStage
@@ -29,18 +31,42 @@ def learn_levels(frame: DataFrame, columns: Sequence[str], max_levels: int) -> d
     return {column: sorted(values) for column, values in levels.items() if len(values) <= max_levels}
 
 
-def features_by_name(names: Sequence[str], numeric: Sequence[str], categories: Sequence[str]) -> Column:
-    """The array of the named features: numeric columns, indicators called ``<column>_<value>``, else 0."""
+class Feature(NamedTuple):
+    """A numeric column, the indicator of one ``level`` of a column, or without a column a constant 0."""
 
-    def feature(name: str) -> Column:
+    name: str
+    column: str | None = None
+    level: str | None = None
+
+    @classmethod
+    def parse(cls, name: str, numeric: Sequence[str], categories: Sequence[str]) -> "Feature":
+        """The feature that a name stands for; indicators are called ``<column>_<level>``."""
         if name in numeric:
-            return named(name)
+            return cls(name, name)
         for column in categories:
             if name.startswith(f"{column}_"):
-                return named(column).eqNullSafe(name.removeprefix(f"{column}_"))
-        return F.lit(0)
-
-    return F.array(*(feature(name).cast("double") for name in names)).cast("array<double>")
+                return cls(name, column, name.removeprefix(f"{column}_"))
+        return cls(name)
+
+
+def encode_features(frame: DataFrame, features: Sequence[Feature]) -> FeatureRows:
+    """The table with the given features. All indicators of a column share one code in the profile."""
+    levels = {feature.column: [] for feature in features if feature.column is not None}
+    terms = []
+    for _, column, level in features:
+        if column is None:
+            terms.append("0D")
+            continue
+        part = f"{PROFILE}._{list(levels).index(column)}"
+        if level is not None:
+            levels[column].append(level)
+            part = f"double({part} = {len(levels[column])})"
+        terms.append(part)
+    parts = [
+        F.coalesce(F.array_position(array_of(known), named(column)), F.lit(0)) if known else named(column).cast("double")
+        for column, known in levels.items()
+    ]
+    return FeatureRows(frame.withColumn(PROFILE, profile_of(parts)), [feature.name for feature in features], terms)
 
 
 @dataclass(eq=False)
@@ -54,22 +80,25 @@ class FeatureEncoderModel(StoredStage, Model):
     levels: dict[str, list[str]]
     output_col: str = "raw"
 
-    def _encoded_levels(self) -> list[tuple[str, str]]:
-        return [(column, value) for column, values in self.levels.items() for value in values[1:]]
-
     @property
-    def indicator_names(self) -> list[str]:
-        """``<column>_<value>`` for every indicator, in order."""
-        return [f"{column}_{value}" for column, value in self._encoded_levels()]
-
-    @property
-    def names(self) -> list[str]:
-        """The name of every feature, in order."""
-        return [*self.numeric, *self.indicator_names]
-
-    def indicators(self) -> list[Column]:
-        """The indicators as conditions that are never null."""
-        return [named(column).eqNullSafe(value) for column, value in self._encoded_levels()]
+    def features(self) -> list[Feature]:
+        """All features, in order."""
+        indicators = [
+            Feature(f"{column}_{level}", column, level) for column, levels in self.levels.items() for level in levels[1:]
+        ]
+        return [*(Feature(name, name) for name in self.numeric), *indicators]
+
+    def encode(self, frame: DataFrame) -> FeatureRows:
+        """What ``transform`` computes, in compact form."""
+        return encode_features(frame, self.features)
+
+    def hot_names(self) -> Column:
+        """The names of a row's indicators that are 1."""
+        hot = [
+            F.when(F.array_contains(array_of(levels[1:]), named(column)), F.concat(F.lit(f"{column}_"), named(column)))
+            for column, levels in self.levels.items()
+        ]
+        return F.array_compact(F.array(*hot).cast("array<string>"))
 
     def has_unseen(self) -> Column:
         """True where an encoded column holds a non-null value that is none of its levels."""
@@ -77,8 +106,7 @@ class FeatureEncoderModel(StoredStage, Model):
         return reduce(operator.or_, unseen, F.lit(False))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = [value.cast("double") for value in (*map(named, self.numeric), *self.indicators())]
-        return dataset.withColumn(self.output_col, F.array(*features))
+        return self.encode(dataset).expanded(self.output_col)
 
 
 @dataclass(eq=False)

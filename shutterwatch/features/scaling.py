@@ -4,7 +4,8 @@ Spark's ``StandardScaler`` divides by the sample deviation and zeroes constant f
 feature that is constant in training is only centred, so that a later change in it stays visible.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -13,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.sources.stages import StoredStage
 
 
@@ -29,9 +31,16 @@ class StandardizerModel(StoredStage, Model):
     input_col: str = "raw"
     output_col: str = "features"
 
+    def _scaled(self, terms: Iterable[str]) -> list[str]:
+        statistics = zip(terms, self.means, self.scales, strict=True)
+        return [f"({term} - ({mean}D)) / {scale}D" for term, mean, scale in statistics]
+
+    def apply(self, rows: FeatureRows) -> FeatureRows:
+        """What ``transform`` computes, in compact form."""
+        return replace(rows, terms=self._scaled(rows.terms))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        statistics = enumerate(zip(self.means, self.scales, strict=True))
-        scaled = [f"(`{self.input_col}`[{at}] - ({mean}D)) / {scale}D" for at, (mean, scale) in statistics]
+        scaled = self._scaled(f"`{self.input_col}`[{at}]" for at in range(len(self.means)))
         return dataset.withColumn(self.output_col, F.expr(f"array({', '.join(scaled)})"))
 
 
@@ -43,15 +52,23 @@ class Standardizer(StoredStage, Estimator):
     output_col: str = "features"
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        return self.learn(FeatureRows.from_arrays(dataset, column=self.input_col))
+
+    def learn(self, rows: FeatureRows) -> StandardizerModel:
+        """What ``fit`` computes, from the compact form."""
+        weight = F.col("weight")
+        vectors = rows.aggregate(F.count("*").cast("double").alias("weight"))
+        summary = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(F.col("features")), weight)
+        # The summarizer corrects its variance as for a sample of weighted rows; this factor undoes that.
+        to_population = 1 - F.sum(weight * weight) / F.sum(weight) ** 2
         # Grouping by a constant yields no row for an empty table, which the summarizer could not describe.
-        found = dataset.groupBy(F.lit(True)).agg(metrics.summary(array_to_vector(F.col(self.input_col)))).collect()
+        found = vectors.groupBy(F.lit(True)).agg(summary, to_population).collect()
         if not found:
             raise NoTrainingRowsError("Cannot standardise features without training rows")
-        summary = found[0][1]
+        _, summary, to_population = found[0]
         lowest = summary["min"].toArray()
         is_constant = lowest == summary["max"].toArray()
-        deviations = np.sqrt(summary["variance"].toArray() * (summary["count"] - 1) / summary["count"])
+        deviations = np.sqrt(summary["variance"].toArray() * to_population)
         means = np.where(is_constant, lowest, summary["mean"].toArray())
         scales = np.where(is_constant, 1.0, deviations)
         return StandardizerModel(means.tolist(), scales.tolist(), self.input_col, self.output_col)

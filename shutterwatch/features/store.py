@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.features.dataset import SPLIT, Dataset, in_split
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.features.scaling import StandardizerModel
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.operators.columns import union_all
@@ -22,11 +23,6 @@ _TABLES = {(split, column): f"{split}_{piece}.parquet" for split in (TRAIN, TEST
 _MANIFEST = "manifest.json"
 
 
-def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Match separately kept labels to their rows by the unique ``row_id``."""
-    return features.join(labels, "row_id")
-
-
 def _check_pieces(pieces: dict[tuple[str, str], DataFrame], width: int) -> None:
     """Fail unless each split's pieces hold the same rows and every vector has ``width`` features.
 
@@ -63,10 +59,11 @@ class DatasetStore:
 
     def save(self, dataset: Dataset) -> None:
         """Write all pieces, replacing earlier ones. The manifest goes last and marks the store as whole."""
+        rows = dataset.rows
 
         def write(piece: tuple[str, str]) -> None:
             split, column = piece
-            self._tables.save(_TABLES[piece], in_split(dataset.rows, split).select("row_id", column))
+            self._tables.save(_TABLES[piece], rows.where(in_split(split)).select("row_id", column))
 
         filesystem.write_note(self.spark, self._tables.path(_MANIFEST), {})
         map_concurrently(self.spark, write, _TABLES)
@@ -91,10 +88,16 @@ class DatasetStore:
             log.warning("No complete prepared dataset in %s", self.root)
             return None
         _check_pieces(pieces, len(names))
+        raw = FeatureRows.from_arrays(self.matched("raw"), names, "raw")
+        return Dataset(raw, StandardizerModel.read().session(self.spark).load(scaler_path))
+
+    def matched(self, *columns: str) -> DataFrame:
+        """Both splits' ``row_id``, ``split_name`` and ``label``, with the stored ``raw`` or ``features`` or both."""
 
-        def matched(split: str) -> DataFrame:
-            rows = attach_labels(pieces[split, "raw"].join(pieces[split, "features"], "row_id"), pieces[split, "label"])
-            return rows.select("row_id", F.lit(split).alias(SPLIT), "label", "raw", "features")
+        def rows_of(split: str) -> DataFrame:
+            rows = self._tables.load(_TABLES[split, "label"]).select("row_id", F.lit(split).alias(SPLIT), "label")
+            for column in columns:
+                rows = rows.join(self._tables.load(_TABLES[split, column]), "row_id")
+            return rows
 
-        scaler = StandardizerModel.read().session(self.spark).load(scaler_path)
-        return Dataset(matched(TRAIN).unionByName(matched(TEST)), names, scaler)
+        return rows_of(TRAIN).unionByName(rows_of(TEST))

@@ -4,7 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.features.scaling import Standardizer
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.learning.logistic import LogitProblem, fit_penalised
 from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.learning.tuning import held_out_scores
@@ -23,20 +25,20 @@ def _standardised_problem(data: TrainingSet, slots: Slots, c: float) -> LogitPro
     return LogitProblem(varying, slots, variances[varying] / c)
 
 
-def backtest_by_year(rows: DataFrame, names: list[str], c: float = 1.0) -> DataFrame:
+def backtest_by_year(rows: FeatureRows, c: float = 1.0) -> DataFrame:
     """Score each ``year`` with a logistic model that is standardised and fitted on all earlier years.
 
-    ``rows`` hold ``year``, ``label`` and the unscaled features in ``raw``. Years whose past lacks a class
+    ``rows`` hold a ``year``, a ``label`` and unscaled features. Years whose past lacks a class
     are left out. The rows are tallied once, with a slot per year, and all years are fitted together.
     """
-    spark = rows.sparkSession
-    years = sorted(collect_bounded(rows.select("year").distinct(), _MAX_YEARS, "years")["year"].to_pylist())
+    spark = rows.frame.sparkSession
+    years = sorted(collect_bounded(rows.frame.select("year").distinct(), _MAX_YEARS, "years")["year"].to_pylist())
     if len(years) < 2:
         return small_frame(spark, [], _SCHEMA)
     # This scaling only conditions the arithmetic; it cancels out of every year's model.
-    scaled = Standardizer().fit(rows).transform(rows)
-    slotted = scaled.withColumn("slot", F.array_position(F.lit(years), F.col("year")) - 1)
-    with TrainingSet(slotted, names, len(years)) as data:
+    scaled = Standardizer().learn(rows).apply(rows)
+    year_number = F.array_position(array_of(years, "int"), F.col("year")) - 1
+    with TrainingSet(scaled.map(lambda frame: frame.withColumn("slot", year_number)), len(years)) as data:
         pasts = {slot: frozenset(range(slot)) for slot in range(1, len(years))}
         pasts = {slot: past for slot, past in pasts.items() if all(data.class_totals(past))}
         if not pasts:

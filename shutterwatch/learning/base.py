@@ -10,6 +10,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterwatch.features.rows import FeatureRows
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.runtime.batches import map_vectors
 from shutterwatch.runtime.concurrency import map_concurrently
@@ -107,7 +109,7 @@ def with_scores(models: Sequence[Classifier], rows: DataFrame, name: str) -> Dat
 
 def stack_scores(models: Sequence[Classifier], rows: DataFrame, name: str) -> DataFrame:
     """Unfold an array of scores into one row per ``model`` position, with ``score`` and ``prediction``."""
-    cutoffs = F.lit([model.cutoff for model in models]).cast("array<double>")
+    cutoffs = array_of((model.cutoff for model in models), "double")
     stacked = rows.select("*", F.posexplode(name).alias("model", "score")).drop(name)
     return stacked.withColumn("prediction", (F.col("score") > cutoffs[F.col("model")]).cast("int"))
 
@@ -136,10 +138,7 @@ class Learner(StoredStage, Estimator):
         return train_all(data, [Fit(self, data.all_slots)])[0]
 
     def _fit(self, dataset: DataFrame) -> Classifier:
-        example = dataset.select("features").first()
-        if example is None:
-            raise ValueError("There are no training rows")
-        with TrainingSet.of(dataset, [f"feature_{at}" for at in range(len(example.features))]) as data:
+        with TrainingSet.of(FeatureRows.from_arrays(dataset.select("row_id", "features", "label"))) as data:
             return self.train(data)
 
 

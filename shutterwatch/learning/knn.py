@@ -1,17 +1,19 @@
 """A nearest-neighbour classifier whose training rows stay a distributed table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.learning.base import Classifier, Fit, Learner, positions_by
 from shutterwatch.learning.training_set import TrainingSet
-from shutterwatch.operators.joins import lookup_join
-from shutterwatch.operators.neighbours import NeighbourIndex, first_rows_per_vector
+from shutterwatch.operators.neighbours import NeighbourIndex
 from shutterwatch.runtime.checkpoints import materialize
 
+_REFERENCE = ("row_id", "features", "label")
+
 
 def weighted_vote(neighbours: Column, k: int) -> Column:
     """The mean label of the first ``k`` neighbours, weighted by 1 / distance.
@@ -33,18 +35,18 @@ class KnnModel(Classifier):
     """Scores by the vote of the ``k`` nearest ``reference`` rows; of equally near ones, the lowest ids vote."""
 
     reference: DataFrame
+    names: list[str]
     k: int
 
     @staticmethod
     def add_scores(models: Sequence["KnnModel"], rows: DataFrame, name: str) -> DataFrame:
         parts = [f"_{name}_{at}" for at in range(len(models))]
-        scored = rows
+        queries = scored = FeatureRows.from_arrays(rows, models[0].names)
         for members in positions_by(id(model.reference) for model in models).values():
             index = NeighbourIndex(models[members[0]].reference, max(models[at].k for at in members))
             votes = [weighted_vote(F.col("neighbours"), models[at].k).alias(parts[at]) for at in members]
-            found = index.search(rows).select("features", *votes)
-            scored = lookup_join(scored, found, ["features"], spread_by=F.struct(*rows.columns))
-        return scored.select(*rows.drop(name).columns, F.array(*parts).alias(name))
+            scored = replace(scored, frame=scored.attach(index.search(queries.distinct()).select(PROFILE, *votes)))
+        return scored.expanded().select(*rows.drop(name).columns, F.array(*parts).alias(name))
 
 
 @dataclass(eq=False)
@@ -56,9 +58,9 @@ class KnnLearner(Learner):
     @staticmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[KnnModel]:
         k = max(learner.k for learner, _ in fits)
-        eligible = materialize(first_rows_per_vector(data.rows, k, "slot"))
+        eligible = data.rows.first_of_each(k, "slot").map(materialize)
         references = {
-            slots: first_rows_per_vector(eligible.where(F.col("slot").isin(*slots)), k)
+            slots: eligible.where(F.col("slot").isin(*slots)).first_of_each(k).expanded().select(*_REFERENCE)
             for slots in {fit.slots for fit in fits}
         }
-        return [KnnModel(references[slots], learner.k) for learner, slots in fits]
+        return [KnnModel(references[slots], data.names, learner.k) for learner, slots in fits]

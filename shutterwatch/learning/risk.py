@@ -10,9 +10,9 @@ AT_RISK = 0.5
 ALERT_LEVEL = 0.35
 
 
-def with_risk(records: DataFrame, scorer: NamedModel, layout: PanelLayout = PanelLayout()) -> DataFrame:
+def with_risk(records: DataFrame, scorer: NamedModel, layout: PanelLayout) -> DataFrame:
     """The records that can be scored, whatever their label, with ``risk``: 1 minus the probability of class 1."""
-    scorable = records.where(layout.has_numbers).withColumn("features", layout.features(scorer.names))
+    scorable = layout.with_features(records.where(layout.has_numbers), scorer.names).expanded()
     return scorer.model.transform(scorable).withColumn("risk", 1 - F.col("score")).drop("features")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.evaluation.metrics import binary_metrics, is_best
+from shutterwatch.features.rows import PROFILE, FeatureRows
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.learning.base import Classifier, LogOddsClassifier, stack_scores, with_scores
-from shutterwatch.operators.joins import lookup_join
 from shutterwatch.runtime.batches import map_vectors
 from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.runtime.small import small_frame
@@ -27,7 +28,7 @@ def score_in_place(models: Mapping[str, LogOddsClassifier], rows: DataFrame, is_
     ).select("row_id", "is_scorable", F.posexplode_outer("all").alias("model", "value"))
     log_odds = F.when(F.col("is_scorable"), F.col("value"))
     return stacked.where(F.col("model").isNotNull()).select(
-        F.lit(list(models)).cast("array<string>")[F.col("model")].alias("model_name"),
+        array_of(models)[F.col("model")].alias("model_name"),
         "row_id",
         log_odds.alias("log_odds"),
         (1 / (1 + F.exp(-log_odds))).alias("score"),
@@ -36,27 +37,26 @@ def score_in_place(models: Mapping[str, LogOddsClassifier], rows: DataFrame, is_
 
 
 class ScoredRows:
-    """Rows of ``row_id``, ``features`` and ``label``, scored by named models.
+    """Rows with a ``row_id`` and a ``label``, scored by named models.
 
     Each distinct vector is scored once. Predictions and metrics both come from those stored scores,
     so they always agree, and the metrics never touch the single rows again.
     """
 
-    def __init__(self, models: Mapping[str, Classifier], rows: DataFrame):
+    def __init__(self, models: Mapping[str, Classifier], rows: FeatureRows):
         self._names, self._models, self._rows = list(models), list(models.values()), rows
         label = F.col("label")
         counts = [F.count_if(label == 0).alias("negatives"), F.count_if(label == 1).alias("positives")]
-        vectors = materialize(rows.groupBy("features").agg(*counts))
-        self._vectors = materialize(with_scores(self._models, vectors, "scores"))
+        vectors = materialize(rows.aggregate(*counts))
+        self._vectors = materialize(with_scores(self._models, vectors, "scores").drop("features"))
 
     def _by_model(self, scored: DataFrame) -> DataFrame:
-        name = F.lit(self._names).cast("array<string>")[F.col("model")]
-        return stack_scores(self._models, scored.drop("features"), "scores").withColumn("model_name", name)
+        name = array_of(self._names)[F.col("model")]
+        return stack_scores(self._models, scored.drop(PROFILE), "scores").withColumn("model_name", name)
 
     def predictions(self) -> DataFrame:
         """``(model_name, row_id, label, prediction, score)`` for every model and row."""
-        rows = self._rows.select("row_id", "label", "features")
-        scored = lookup_join(rows, self._vectors.select("features", "scores"), ["features"], "row_id")
+        scored = self._rows.attach(self._vectors.select(PROFILE, "scores"))
         return self._by_model(scored).select("model_name", "row_id", "label", "prediction", "score")
 
     def outcomes(self) -> DataFrame:
@@ -67,6 +67,6 @@ class ScoredRows:
         """Per model: counts, rates and AUC. ``is_best`` marks the highest AUC; ties go to the earlier model."""
         # An empty outcome for each model keeps it in the result even if there are no rows.
         schema = "model_name string, prediction int, negatives long, positives long"
-        empty = small_frame(self._rows.sparkSession, [(name, 0, 0, 0) for name in self._names], schema)
+        empty = small_frame(self._vectors.sparkSession, [(name, 0, 0, 0) for name in self._names], schema)
         metrics = binary_metrics(self.outcomes().unionByName(empty, allowMissingColumns=True), ["model_name"])
         return metrics.withColumn("is_best", is_best("auc", self._names))

@@ -1,12 +1,14 @@
 """Training rows, counted per distinct feature vector."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.census import SEED
+from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.operators.sampling import ShuffledRows
 from shutterwatch.runtime.batches import Batch, sum_batches, task_count
 from shutterwatch.runtime.checkpoints import materialize
@@ -31,20 +33,19 @@ def with_intercept(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 
 
-def _tally(rows: DataFrame, slots: int) -> DataFrame:
+def _tally(rows: FeatureRows, slots: int) -> DataFrame:
     def per_slot(label: int) -> Column:
-        return F.expr("array({})".format(", ".join(f"count_if(cell = {2 * slot + label})" for slot in range(slots))))
+        return F.expr(f"transform(sequence(0, {slots - 1}), slot -> coalesce(cells[2 * slot + {label}], 0L))")
 
-    return (
-        rows.select("features", (2 * F.col("slot") + F.col("label")).alias("cell"))
-        .groupBy("features")
-        .agg(per_slot(0).alias("negatives"), per_slot(1).alias("positives"))
-        .withColumn("key", F.xxhash64("features"))
-    )
+    cell = (2 * F.col("slot") + F.col("label")).cast("int").alias("cell")
+    counted = rows.map(lambda frame: frame.groupBy(PROFILE, cell).count())
+    vectors = counted.aggregate(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("cells"))
+    key = F.xxhash64(PROFILE).alias("key")
+    return vectors.select("features", per_slot(0).alias("negatives"), per_slot(1).alias("positives"), key)
 
 
 class TrainingSet:
-    """Rows ``(row_id, features, label, slot)`` together with their tallies.
+    """Rows with a ``row_id``, a 0/1 ``label`` and a ``slot``, together with their tallies.
 
     Slots divide the rows into parts, and a fold is a set of slots. The tallies hold one row per distinct
     vector, with its ``negatives`` and ``positives`` per slot and a random ``key``. They lose nothing that
@@ -52,42 +53,42 @@ class TrainingSet:
     is still one row. Inside a ``with`` block they are also cached.
     """
 
-    def __init__(self, rows: DataFrame, names: Sequence[str], slots: int, tallies: DataFrame | None = None):
-        self.spark = rows.sparkSession
+    def __init__(self, rows: FeatureRows, slots: int, tallies: DataFrame | None = None):
+        self.spark = rows.frame.sparkSession
         self.rows = rows
-        self.names = list(names)
+        self.names = rows.names
         self.all_slots: Slots = frozenset(range(slots))
         # Results that several learners need, such as split candidates and fitted models.
         self.shared: dict = {}
 
         tallies = materialize(_tally(rows, slots)) if tallies is None else tallies
-        sums = [f"sum({counts}[{slot}])" for counts in ("negatives", "positives") for slot in range(slots)]
-        self.size, *totals = tallies.selectExpr("count(*)", *sums).first()
-        self._totals = np.array([total or 0 for total in totals]).reshape(2, slots)
+        by_slot = tallies.selectExpr("posexplode(arrays_zip(negatives, positives)) AS (slot, cell)").groupBy("slot")
+        self.size, self._totals = 0, np.zeros((2, slots), dtype=int)
+        for slot, size, *counts in by_slot.agg(F.count("*"), F.sum("cell.negatives"), F.sum("cell.positives")).collect():
+            self.size, self._totals[:, slot] = size, counts
         self.partitions = task_count(self.spark, self.size, _FEWEST_PER_TASK, _MOST_PER_TASK)
         self.tallies = materialize(tallies.repartition(self.partitions, "key").sortWithinPartitions("key"))
 
     @classmethod
-    def of(cls, rows: DataFrame, names: Sequence[str], slots: int = DEFAULT_SLOTS, seed: int = SEED) -> "TrainingSet":
+    def of(cls, rows: FeatureRows, slots: int = DEFAULT_SLOTS, seed: int = SEED) -> "TrainingSet":
         """Deal rows with 0/1 labels into shuffled, class-balanced slots and tally them."""
-        rows = rows.select("row_id", "features", "label")
         if slots == 1:
-            return cls(rows.withColumn("slot", F.lit(0)), names, slots)
-        shuffled = ShuffledRows(rows, "row_id", seed, stratify_by="label")
+            return cls(rows.map(lambda frame: frame.withColumn("slot", F.lit(0))), slots)
+        shuffled = ShuffledRows(rows.frame, "row_id", seed, stratify_by="label")
         if not set(shuffled.sizes) <= {0, 1}:
             raise ValueError(f"Labels must be 0 or 1, but include {sorted(shuffled.sizes)}")
-        return cls(shuffled.with_folds(slots, "slot"), names, slots)
+        return cls(replace(rows, frame=shuffled.with_folds(slots, "slot").dropna(subset="label")), slots)
 
     def unmerged(self) -> "TrainingSet":
         """The same rows in one slot with a tally each, for methods that must treat equal rows differently."""
         label = F.col("label").cast("long")
-        tallies = self.rows.select(
+        tallies = self.rows.expanded().select(
             "features",
             F.array(1 - label).alias("negatives"),
             F.array(label).alias("positives"),
             F.xxhash64("row_id").alias("key"),
         )
-        return TrainingSet(self.rows.withColumn("slot", F.lit(0)), self.names, 1, tallies)
+        return TrainingSet(self.rows.map(lambda frame: frame.withColumn("slot", F.lit(0))), 1, tallies)
 
     def __enter__(self) -> "TrainingSet":
         self.tallies.persist()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import named
 
 
 class MissingColumnsError(ValueError):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import named
 from shutterwatch.operators.columns import all_present
 from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.runtime.limits import broadcast_bytes

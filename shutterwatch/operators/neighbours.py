@@ -3,7 +3,7 @@
 The reference rows are divided into the Voronoi cells of a few pivots. A query first searches its own
 cell, which bounds the distance of its k-th neighbour, and then only the cells that reach within that
 bound. See Lu, Shen, Chen and Ooi (2012), "Efficient processing of k nearest neighbor joins using
-MapReduce". Equal query vectors are searched once, and crowded cells are split on both sides.
+MapReduce". Crowded cells are split on both sides.
 """
 
 import math
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shutterwatch.runtime.batches import Batch, map_batches, map_vectors, row_chunks, task_count, to_batch, to_numpy
@@ -27,16 +27,6 @@ _DISTANCE_CELLS = 1 << 18
 _MAX_SEARCHES_PER_TASK = 256
 
 
-def first_rows_per_vector(reference: DataFrame, k: int, *within: str) -> DataFrame:
-    """Of each set of rows with equal ``features`` and ``within`` columns, the ``k`` with the lowest ``row_id``.
-
-    No other row can be among anyone's ``k`` nearest. Spark applies the limit before the shuffle too,
-    so a vector shared by much of the table costs ``k`` rows per partition.
-    """
-    position = F.row_number().over(Window.partitionBy("features", *within).orderBy("row_id")).alias("_at")
-    return reference.select("row_id", "features", "label", *within, position).where(F.col("_at") <= k).drop("_at")
-
-
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, float]:
     """Squared distances by matrix product, and a bound on their rounding error."""
     left_norms, right_norms = (left**2).sum(axis=1), (right**2).sum(axis=1)
@@ -69,14 +59,18 @@ def _blocks_per_cell(rows: DataFrame, block_rows: int) -> dict[int, int]:
 
 
 class NeighbourIndex:
-    """Reference rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector."""
+    """Reference rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector.
+
+    Of reference rows with equal features only the ``k`` lowest ids can ever be found, and equal queries
+    find the same; callers save most of the work by merging both first.
+    """
 
     def __init__(self, reference: DataFrame, k: int, block_rows: int = BLOCK_ROWS):
         if k < 1:
             raise ValueError("At least one neighbour must be asked for")
         self.k = k
         self._block_rows = block_rows
-        points = materialize(first_rows_per_vector(reference, k))
+        points = materialize(reference.select("row_id", "features", "label"))
         cells = min(math.ceil(points.count() / block_rows), MAX_CELLS)
         drawn = points.orderBy(F.xxhash64("row_id")).limit(cells).select("features").toArrow()
         self._pivots = np.unique(to_numpy(drawn["features"]), axis=0)
@@ -149,17 +143,13 @@ class NeighbourIndex:
         return merged.withColumn("neighbours", F.slice(F.sort_array(candidates), 1, self.k)).drop("found")
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
-        """One row per distinct ``features`` of the queries, with its ``neighbours``.
+        """Add to every query the ``neighbours`` of its ``features``.
 
         Those are ``(distance, row_id, label)`` structs, nearest first and then by row id. With
         ``slack`` 0 they are exact. A positive slack visits fewer cells, and each neighbour is then at
         most ``1 + slack`` times as far as the true one of its rank.
         """
-        vectors = materialize(
-            queries.select("features")
-            .distinct()
-            .withColumns({"query": F.monotonically_increasing_id(), "cell": self._home_cell()})
-        )
+        vectors = materialize(queries.withColumns({"query": F.monotonically_increasing_id(), "cell": self._home_cell()}))
         nobody = F.array().cast("array<struct<distance: double, row_id: long, label: int>>")
         result = self._merge(vectors.withColumn("neighbours", nobody), self._search(vectors))
         if len(self._pivots) > 1:
@@ -167,4 +157,4 @@ class NeighbourIndex:
             farthest = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
             bounded = result.select("query", "features", "cell", (farthest / (1 + slack)).alias("reach"))
             result = self._merge(result, self._search(materialize(self._other_cells(bounded))))
-        return result.select("features", "neighbours")
+        return result.select(*queries.columns, "neighbours")

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import finite_or_null
 
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A percentile is off by at most one row in this many.
+_RANK_ACCURACY = 1000
 
 
 def _is_floating(field: StructField) -> bool:
@@ -59,7 +61,7 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
         percentiles = F.lit(None).cast("array<double>")
         if _is_floating(field):
             value = finite_or_null(value.cast("double"))
-            percentiles = F.percentile_approx(value, [0.01, 0.5, 0.99])
+            percentiles = F.percentile_approx(value, [0.01, 0.5, 0.99], _RANK_ACCURACY)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
         return {
             "column_name": F.lit(field.name),

@@ -1,16 +1,7 @@
 """The cleaning jobs' results, stated in SQL."""
 
 from shutterwatch import census
-from shutterwatch.plans.shared_sql import (
-    AREA_FIGURES,
-    FILLED,
-    IS_ACTIVE,
-    MERGED,
-    POSITIONS,
-    clean,
-    spellings,
-    stripped,
-)
+from shutterwatch.plans.shared_sql import AREA_FIGURES, FILLED, IS_ACTIVE, MERGED, POSITIONS, clean, spellings, stripped
 
 _CLEAN_TEXTS = ", ".join(f"{clean(f'record.{name}')} AS {name}" for name in census.TEXT_COLUMNS)
 _CODES = ", ".join(f"{stripped(name)} AS {name}" for name in census.CODE_COLUMNS)

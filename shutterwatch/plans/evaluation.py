@@ -11,7 +11,7 @@ from shutterwatch.learning.catalog import MODEL_NAMES, VOTE_WEIGHTS
 from shutterwatch.learning.ensembles import weighted_mean
 from shutterwatch.learning.imported import on_shared_features
 from shutterwatch.learning.scoring import ScoredRows, score_in_place
-from shutterwatch.plans.inputs import LAYOUT, LOGGED_SCORES, loadable_models, named_rows, read_panel
+from shutterwatch.plans.inputs import LOGGED_SCORES, SAVED_LAYOUT, loadable_models, read_panel
 from shutterwatch.sources.tables import read_input
 from shutterwatch.workspace import Workspace
 
@@ -30,7 +30,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     panel = read_panel(spark, data_dir)
     models, names = on_shared_features(loadable_models(spark, data_dir))
-    scores = score_in_place(models, panel.withColumn("features", LAYOUT.features(names)), LAYOUT.has_numbers)
+    scores = score_in_place(models, SAVED_LAYOUT.with_features(panel, names).expanded(), SAVED_LAYOUT.has_numbers)
     return Workspace.at(spark, out_dir).tables.save("scores.parquet", scores)
 
 
@@ -38,7 +38,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score the test period with the saved models, write predictions and comparison, and name the best."""
     panel = read_panel(spark, data_dir)
     models, names = on_shared_features(loadable_models(spark, data_dir))
-    _, comparison = Workspace.at(spark, out_dir).record_evaluation(ScoredRows(models, named_rows(panel, names, TEST)))
+    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, names, TEST))
+    _, comparison = Workspace.at(spark, out_dir).record_evaluation(scored)
     return comparison.drop("row_count")
 
 

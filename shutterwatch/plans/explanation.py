@@ -11,7 +11,7 @@ from shutterwatch.explain.tree_shapley import tree_shapley
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.learning.imported import NamedModel, on_shared_features
 from shutterwatch.learning.scoring import ScoredRows
-from shutterwatch.plans.inputs import LAYOUT, loadable_models, named_rows, read_panel, saved_model
+from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models, read_panel, saved_model
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.workspace import Workspace
@@ -22,7 +22,7 @@ _RANKING_SCHEMA = (
 
 
 def _exact_attributions(panel: DataFrame, booster: NamedModel) -> Attributions:
-    splits = [named_rows(panel, booster.names, split) for split in (TEST, TRAIN)]
+    splits = [SAVED_LAYOUT.split_with_features(panel, booster.names, split) for split in (TEST, TRAIN)]
     explained, background = map_concurrently(panel.sparkSession, count_vectors, splits)
     return tree_shapley(booster.model.leaves, booster.names, explained, background)
 
@@ -34,7 +34,7 @@ def _booster_attributions(spark: SparkSession, data_dir: str) -> Attributions:
 def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the saved booster's log-odds for every test record exactly, against all training records."""
     panel, booster = read_panel(spark, data_dir), saved_model(spark, data_dir, "booster")
-    return _exact_attributions(panel, booster).per_row(named_rows(panel, booster.names, TEST))
+    return _exact_attributions(panel, booster).per_row(SAVED_LAYOUT.split_with_features(panel, booster.names, TEST))
 
 
 def shapley_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,13 +58,13 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     booster = saved_model(spark, data_dir, "booster")
     attributions = _exact_attributions(read_panel(spark, data_dir), booster)
     leading = leading_features(attributions.importance())
-    return dependence_curves(*booster, attributions.vectors.drop("phi"), leading, LAYOUT.numeric)
+    return dependence_curves(*booster, attributions.vectors.drop("phi"), leading, SAVED_LAYOUT.numeric)
 
 
 def network_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the saved network's probability for every test record, by a method that suits any model."""
     model, names = saved_model(spark, data_dir, "network")
-    rows = named_rows(read_panel(spark, data_dir), names, TEST)
+    rows = SAVED_LAYOUT.split_with_features(read_panel(spark, data_dir), names, TEST)
     vectors = count_vectors(rows)
     return permutation_shapley(model, names, vectors, stratified_background(model, vectors)).per_row(rows)
 
@@ -72,7 +72,7 @@ def network_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the saved network's features quickly, from Shapley values of 1,000 random test records."""
     model, names = saved_model(spark, data_dir, "network")
-    ranking = quick_ranking(model, names, named_rows(read_panel(spark, data_dir), names, TEST))
+    ranking = quick_ranking(model, SAVED_LAYOUT.split_with_features(read_panel(spark, data_dir), names, TEST))
     return Workspace.at(spark, out_dir).reports.report("quick_ranking", ranking, ["importance_rank"])
 
 
@@ -80,12 +80,13 @@ def explain_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Explain the saved model with the best test AUC: ranking, leading case, dependence curves and summary."""
     panel, saved = read_panel(spark, data_dir), loadable_models(spark, data_dir)
     models, shared_names = on_shared_features(saved)
-    best = ScoredRows(models, named_rows(panel, shared_names, TEST)).metrics().where("is_best").first()
+    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, shared_names, TEST))
+    best = scored.metrics().where("is_best").first()
     if best is None:
         return small_frame(spark, [], _RANKING_SCHEMA)
     model, names = saved[best.model_name]
-    reports = Workspace.at(spark, out_dir).reports
-    ranking = write_explanation(reports, best.model_name, model, names, named_rows(panel, names, TEST), LAYOUT.numeric)
+    rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
+    ranking = write_explanation(Workspace.at(spark, out_dir).reports, best.model_name, model, rows, SAVED_LAYOUT.numeric)
     return ranking.withColumn("model_name", F.lit(best.model_name)).select(
         "feature", "model_name", "mean_abs_shap", "mean_shap", "std_shap", "importance_rank"
     )

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shutterwatch.features.dataset import Dataset, PanelLayout, in_split
+from shutterwatch import census
+from shutterwatch.features.dataset import Dataset, PanelLayout
 from shutterwatch.learning.imported import NamedModel, booster_from_leaves, network_from_units
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.sources.filesystem import READ_ERRORS
@@ -24,6 +25,8 @@ FEATURE_LISTS = "feature_lists"
 SAVED_MODELS = {"booster": ("booster_leaves", booster_from_leaves), "network": ("network_units", network_from_units)}
 
 LAYOUT = PanelLayout()
+# Saved models know indicators of the kind of access and of the section only.
+SAVED_LAYOUT = PanelLayout(categories=(census.ACCESS, census.SECTION))
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +39,6 @@ def prepared_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.prepare(read_panel(spark, data_dir), LAYOUT)
 
 
-def named_rows(panel: DataFrame, names: list[str], split: str) -> DataFrame:
-    """One split's usable rows, with the named features unscaled in ``features``."""
-    return in_split(LAYOUT.usable_rows(panel, LAYOUT.features(names).alias("features")), split)
-
-
 def saved_model(spark: SparkSession, data_dir: str, name: str) -> NamedModel:
     """One of the ``SAVED_MODELS``; fails if it is missing or broken."""
     table, read = SAVED_MODELS[name]

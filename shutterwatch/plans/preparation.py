@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shutterwatch import census
 from shutterwatch.features.dataset import SPLIT, Dataset, in_split
+from shutterwatch.features.encoding import FeatureEncoder
+from shutterwatch.features.rows import row_mean
 from shutterwatch.features.scaling import NoTrainingRowsError
 from shutterwatch.functions.periods import TRAIN
 from shutterwatch.learning.training_set import TrainingSet
@@ -24,7 +26,7 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     panel = read_panel(spark, data_dir)
     dataset = Dataset.prepare(panel, LAYOUT)
-    data = TrainingSet.of(dataset.train, dataset.names, slots=1)
+    data = TrainingSet.of(dataset.train, slots=1)
     Workspace.at(spark, out_dir).record_preparation(panel, LAYOUT, dataset, data)
     return dataset.rows.withColumnsRenamed({"label": LAYOUT.label, "raw": "raw_values", "features": "scaled_values"})
 
@@ -35,7 +37,7 @@ def dataset_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None
     store.save(prepared_dataset(spark, data_dir))
     reloaded = store.load()
     income = reloaded.names.index(census.INCOME)
-    rescaled = replace(reloaded.scaler, output_col="rescaled").transform(reloaded.rows)
+    rescaled = replace(reloaded.scaler, output_col="rescaled").transform(store.matched("raw", "features"))
     return rescaled.select(
         "row_id",
         SPLIT,
@@ -49,39 +51,39 @@ def dataset_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None
 def one_hot_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn category levels on the training months and encode all months alike, flagging unseen values."""
     dated = read_panel(spark, data_dir).withColumn(SPLIT, LAYOUT.split).dropna(subset=SPLIT)
-    encoder = LAYOUT.encoder().fit(in_split(dated, TRAIN))
-    indicators = encoder.indicators()
-    hot = [F.when(is_on, name) for is_on, name in zip(indicators, encoder.indicator_names, strict=True)]
-    return dated.select(
+    encoder = FeatureEncoder([], LAYOUT.categories, LAYOUT.max_levels, "indicators").fit(dated.where(in_split(TRAIN)))
+    return encoder.transform(dated).select(
         LAYOUT.row_id,
         SPLIT,
-        F.array(*indicators).cast("array<int>").alias("indicators"),
-        F.array_compact(F.array(*hot).cast("array<string>")).alias("hot_features"),
+        F.col("indicators").cast("array<int>"),
+        encoder.hot_names().alias("hot_features"),
         encoder.has_unseen().alias("has_unseen"),
     )
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every feature's training mean and scale, and by how many scales the test period has drifted."""
-    encoded, names = LAYOUT.encode(read_panel(spark, data_dir))
+    encoded = LAYOUT.encode(read_panel(spark, data_dir))
+    names = encoded.names
     try:
-        dataset = Dataset.standardize(encoded, names)
+        dataset = Dataset.standardize(encoded)
     except NoTrainingRowsError:
         statistics = [[None] * len(names)] * 3
     else:
-        drifts = dataset.test.selectExpr(*(f"avg(features[{at}])" for at in range(len(names)))).first()
+        vectors = dataset.test.aggregate(F.count("*").alias("weight"))
+        drifts = vectors.agg(*(row_mean(F.col("features")[at]) for at in range(len(names)))).first()
         statistics = [dataset.scaler.means, dataset.scaler.scales, drifts]
     schema = "feature string, feature_pos int, train_mean double, train_scale double, test_mean_scaled double"
     return small_frame(spark, zip(names, range(1, len(names) + 1), *statistics, strict=True), schema)
 
 
 def _train_correlations(spark: SparkSession, data_dir: str) -> Correlations:
-    encoded, names = LAYOUT.encode(read_panel(spark, data_dir))
+    encoded = LAYOUT.encode(read_panel(spark, data_dir))
     try:
-        train = Dataset.standardize(encoded, names).train
+        train = Dataset.standardize(encoded).train
     except NoTrainingRowsError:
-        return Correlations.undefined(names)
-    return Correlations.of(TrainingSet.of(train, names, slots=1))
+        return Correlations.undefined(encoded.names)
+    return Correlations.of(TrainingSet.of(train, slots=1))
 
 
 def income_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shutterwatch.census import SEED
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.operators.columns import union_all
-from shutterwatch.operators.joins import lookup_join
 from shutterwatch.operators.neighbours import NeighbourIndex
 from shutterwatch.operators.sampling import ShuffledRows, in_fraction
 from shutterwatch.plans.inputs import LAYOUT, prepared_dataset, read_panel
@@ -57,8 +56,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
 
 def _neighbours_of_test_rows(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
     dataset = prepared_dataset(spark, data_dir)
-    found = NeighbourIndex(dataset.train, _NEIGHBOURS).search(dataset.test, slack)
-    matched = lookup_join(dataset.test.select("row_id", "features"), found, ["features"], "row_id")
+    index = NeighbourIndex(dataset.train.first_of_each(_NEIGHBOURS).expanded(), _NEIGHBOURS)
+    matched = dataset.test.attach(index.search(dataset.test.distinct(), slack).drop("features"))
     return matched.select("row_id", F.posexplode("neighbours").alias("at", "neighbour")).select(
         "row_id",
         (F.col("at") + 1).alias("neighbour_rank"),

@@ -39,14 +39,14 @@ def _fit_and_predict(
 ) -> DataFrame:
     """Tune, fit and save one model and score the test rows; ``reported`` maps columns to a setting and its type."""
     dataset = prepared_dataset(spark, data_dir)
-    with TrainingSet.of(dataset.train, dataset.names) as data:
+    with TrainingSet.of(dataset.train) as data:
         trained = train_models(data, [name])
     Workspace.at(spark, out_dir).record_training(trained)
     extras: Sequence[Column | str] = _MEMBER_SCORES
     if name in trained.searches:
         settings = trained.searches[name].best.settings()
         extras = [F.lit(settings[setting]).cast(kind).alias(column) for column, (setting, kind) in reported.items()]
-    scored = trained.models[name].transform(dataset.test.select("row_id", "label", "features"))
+    scored = trained.models[name].transform(dataset.test.expanded())
     return scored.select("row_id", F.col("label").alias(LAYOUT.label), "prediction", "score", *extras)
 
 
@@ -118,7 +118,7 @@ def train_all_models(
     """
     dataset, workspace = prepared_dataset(spark, data_dir), Workspace.at(spark, out_dir)
     dataset = dataset if features is None else dataset.keep(features)
-    with TrainingSet.of(dataset.train, dataset.names) as data:
+    with TrainingSet.of(dataset.train) as data:
         trained = train_models(data)
     workspace.record_training(trained)
     predictions, _ = workspace.record_evaluation(ScoredRows(trained.models, dataset.test))
@@ -142,7 +142,7 @@ def model_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
         VOTING: VotingLearner(members, VOTE_WEIGHTS),
     }
     dataset, store = prepared_dataset(spark, data_dir), Workspace.at(spark, out_dir).models
-    with TrainingSet.of(dataset.train, dataset.names, slots=1) as data:
+    with TrainingSet.of(dataset.train, slots=1) as data:
         fits = [Fit(learner, data.all_slots) for learner in learners.values()]
         fitted = dict(zip(learners, train_all(data, fits), strict=True))
     store.save_all(fitted)
@@ -160,7 +160,7 @@ def model_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
             for at, name in enumerate(loaded)
         )
     )
-    return with_scores(pairs, dataset.test.select("row_id", "features"), "scores").select(F.inline(by_model))
+    return with_scores(pairs, dataset.test.expanded(), "scores").select(F.inline(by_model))
 
 
 def cross_validate(spark: SparkSession, data_dir: str, learner: Learner | None = None, folds: int = 5) -> DataFrame:
@@ -169,7 +169,7 @@ def cross_validate(spark: SparkSession, data_dir: str, learner: Learner | None =
     The ``learner`` is by default the logistic model.
     """
     dataset = prepared_dataset(spark, data_dir)
-    with TrainingSet.of(dataset.train, dataset.names, math.lcm(folds, DEFAULT_SLOTS)) as data:
+    with TrainingSet.of(dataset.train, math.lcm(folds, DEFAULT_SLOTS)) as data:
         result = Search([learner or LogisticLearner()], folds).run(data)
     table = [
         ("roc_auc" if measure == "auc" else measure, fold, rows, values[fold], values.mean(), values.std())
@@ -188,7 +188,7 @@ def tune_grid(
     The ``search`` names the candidates, folds and measure; by default it compares four forests by F1.
     """
     dataset = prepared_dataset(spark, data_dir)
-    with TrainingSet.of(dataset.train, dataset.names, math.lcm(search.folds, DEFAULT_SLOTS)) as data:
+    with TrainingSet.of(dataset.train, math.lcm(search.folds, DEFAULT_SLOTS)) as data:
         result = search.run(data)
     Workspace.at(spark, out_dir).models.save("tuned", result.model)
     return result.table(spark, search.measure).withColumnRenamed("trees", "tree_count")
@@ -197,7 +197,7 @@ def tune_grid(
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the penalised logistic model on all training rows and report each standardised feature's weight."""
     dataset = prepared_dataset(spark, data_dir)
-    with TrainingSet.of(dataset.train, dataset.names, slots=1) as data:
+    with TrainingSet.of(dataset.train, slots=1) as data:
         model = LogisticLearner().train(data)
     terms = [*zip(dataset.names, model.weights, strict=True), ("intercept", model.intercept)]
     return small_frame(spark, terms, "term string, coefficient double")
@@ -206,18 +206,17 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the out-of-time validation for every year, to see whether quality holds over time."""
     year = year_of(F.col(LAYOUT.period)).alias("year")
-    return backtest_by_year(*LAYOUT.encode(read_panel(spark, data_dir), year))
+    return backtest_by_year(LAYOUT.encode(read_panel(spark, data_dir), year))
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Turn the top of a decision tree into a readable table of splits, in original units, and class counts."""
-    encoded, names = LAYOUT.encode(read_panel(spark, data_dir))
-    unscaled = in_split(encoded, TRAIN).withColumnRenamed("raw", "features")
-    with TrainingSet.of(unscaled, names, slots=1) as data:
+    unscaled = LAYOUT.encode(read_panel(spark, data_dir)).where(in_split(TRAIN))
+    with TrainingSet.of(unscaled, slots=1) as data:
         tree = DecisionTreeLearner(max_depth=depth).train(data)
     return small_frame(
         spark,
-        tree.describe_nodes(names, depth),
+        tree.describe_nodes(data.names, depth),
         "node_path string, node_depth int, feature string, threshold double, "
         "inactive_rows long, active_rows long, gini double",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.explain.attributions import count_vectors
 from shutterwatch.explain.tree_shapley import tree_shapley
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.learning.base import Fit, train_all
 from shutterwatch.learning.boosting import BoostedTreesLearner
 from shutterwatch.learning.scoring import ScoredRows
@@ -21,7 +22,7 @@ STANDARD_BOOSTER = BoostedTreesLearner(max_depth=6, trees=100, learning_rate=0.1
 
 
 def by_shapley(
-    data: TrainingSet, explained: DataFrame, keep: int = 30, booster: BoostedTreesLearner = STANDARD_BOOSTER
+    data: TrainingSet, explained: FeatureRows, keep: int = 30, booster: BoostedTreesLearner = STANDARD_BOOSTER
 ) -> Selection:
     """Select the ``keep`` features with the highest mean absolute Shapley value over ``explained``, best first."""
     model, vectors = run_concurrently(data.spark, lambda: booster.train(data), lambda: count_vectors(explained))
@@ -37,7 +38,7 @@ def by_shapley(
 
 def compare_feature_sets(
     data: TrainingSet,
-    test: DataFrame,
+    test: FeatureRows,
     lists: Mapping[str, Sequence[str]],
     booster: BoostedTreesLearner = STANDARD_BOOSTER,
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.operators.ordering import with_rank
 from shutterwatch.runtime.small import collect_bounded, small_frame
 from shutterwatch.sources.tables import TableStore
@@ -19,7 +20,7 @@ _MAX_LISTED = 1_000_000
 
 
 def _preference() -> Column:
-    return F.nullif(F.array_position(F.lit(list(METHODS)), F.col("method_name")), F.lit(0))
+    return F.nullif(F.array_position(array_of(METHODS), F.col("method_name")), F.lit(0))
 
 
 def as_table(spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> DataFrame:

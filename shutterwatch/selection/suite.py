@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import small_frame
@@ -20,7 +21,7 @@ from shutterwatch.selection.significance import stepwise
 log = logging.getLogger(__name__)
 
 # A selector gets the training set and the unlabelled rows on which a model may be explained.
-Selector = Callable[[TrainingSet, DataFrame], Selection]
+Selector = Callable[[TrainingSet, FeatureRows], Selection]
 
 SELECTORS: dict[str, Selector] = {
     "Boruta": lambda data, _: boruta(data),
@@ -82,7 +83,7 @@ class SelectionRun:
 
 def run_selectors(
     data: TrainingSet,
-    explained: DataFrame,
+    explained: FeatureRows,
     methods: Sequence[str] = METHODS,
     selectors: Mapping[str, Selector] = SELECTORS,
 ) -> SelectionRun:
@@ -92,7 +93,7 @@ def run_selectors(
 
     def attempt(method: str) -> Selection | Exception:
         try:
-            return selectors[method](data, explained.select("row_id", "features"))
+            return selectors[method](data, explained.map(lambda rows: rows.drop("label")))
         except Exception as error:
             log.exception("Selection by %s failed", method)
             return error

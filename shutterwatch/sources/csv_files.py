@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.delimited import decode_line, missing_as_null, split_fields
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import array_of, named
 from shutterwatch.functions.numbers import is_decimal, parse_decimal, parse_integer, parse_whole_number
 from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.checkpoints import materialize
@@ -72,8 +72,8 @@ class CsvFiles:
         self._columns = dict(columns or {})
         first = F.min_by(F.struct("line_id", "file_name", "line_text"), "line_id")
         names = F.col("names")
-        wanted = F.lit(list(self._columns)).cast("array<string>")
-        needed = F.lit(list(required)).cast("array<string>")
+        wanted = array_of(self._columns)
+        needed = array_of(required)
         headers = (
             lines.groupBy("file_id")
             .agg(first.alias("first"))
@@ -139,10 +139,20 @@ class CsvFiles:
                 return parse_int(text, kind)
             return parse_decimal(text) if kind == "double" else missing_as_null(text).try_cast(kind)
 
-        picked = [F.get("fields", F.col("positions")[at]).alias(f"_{at}") for at in range(len(self._columns))]
-        columns = [typed(named(f"_{at}"), kind).alias(name) for at, (name, kind) in enumerate(self._columns.items())]
+        def parse_all(kind: str, places: list[int]) -> Column:
+            texts = F.transform(array_of(places, "int"), lambda at: F.get("fields", F.col("positions")[at]))
+            return F.transform(texts, lambda text: typed(text, kind)).alias(kind)
+
+        # One loop per type. An expression per column would compile to a method too large for the JVM to optimise.
+        by_kind: dict[str, list[int]] = {}
+        columns = []
+        for at, (name, kind) in enumerate(self._columns.items()):
+            places = by_kind.setdefault(kind, [])
+            columns.append(named(kind)[len(places)].alias(name))
+            places.append(at)
         good = self._data_lines().where(F.col("reason").isNull())
-        return good.select("line_id", "file_id", *picked).select("line_id", "file_id", *columns)
+        parsed = good.select("line_id", "file_id", *(parse_all(kind, places) for kind, places in by_kind.items()))
+        return parsed.select("line_id", "file_id", *columns)
 
     def column_types(self) -> DataFrame:
         """Per file and header field: the narrowest type that holds all its values, and their counts."""
@@ -165,7 +175,7 @@ class CsvFiles:
             "file_id",
             (F.col("at") + 1).alias("column_pos"),
             "column_name",
-            F.lit(list(_TYPES))[F.coalesce("breadth", F.lit(_TYPES.index("double")))].alias("inferred_type"),
+            array_of(_TYPES)[F.coalesce("breadth", F.lit(_TYPES.index("double")))].alias("inferred_type"),
             F.coalesce("values", F.lit(0)).alias("value_count"),
             F.coalesce(F.col("lines") - F.col("values"), F.lit(0)).alias("null_count"),
         )
@@ -173,7 +183,7 @@ class CsvFiles:
     def common_types(self) -> DataFrame:
         """Per column name over all files: the type that holds every value, and how far the files disagree."""
         has_values = F.col("value_count") > 0
-        breadth = F.when(has_values, F.array_position(F.lit(list(_TYPES)), F.col("inferred_type")))
+        breadth = F.when(has_values, F.array_position(array_of(_TYPES), F.col("inferred_type")))
         return (
             self.column_types()
             .groupBy("column_name")

@@ -12,10 +12,14 @@ from itertools import count
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.param import Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
+from shutterwatch.sources import filesystem
+
 _PACKAGE = __name__.partition(".")[0]
+# Where Spark ML looks for the class of a saved stage.
+_METADATA = "metadata/part-00000"
 
 
 def _encode(value, folder: str, parts: Iterator[int]):
@@ -67,8 +71,9 @@ class _Writer(MLWriter):
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        state = _encode(self._stage, path, count())
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, extraMetadata={"state": state})
+        kind = type(self._stage)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": _encode(self._stage, path, count())}
+        filesystem.write_note(self.sparkSession, f"{path}/{_METADATA}", metadata)
 
 
 class _Reader(MLReader):
@@ -77,7 +82,7 @@ class _Reader(MLReader):
         self._kind = kind
 
     def load(self, path: str):
-        state = DefaultParamsReader.loadMetadata(path, self.sparkSession)["state"]
+        state = filesystem.read_note(self.sparkSession, f"{path}/{_METADATA}")["state"]
         stage = _decode(state, path, self.sparkSession)
         if not isinstance(stage, self._kind):
             raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self._kind.__name__}")

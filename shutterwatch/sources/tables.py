@@ -8,7 +8,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shutterwatch.functions.names import named
+from shutterwatch.functions.expressions import named
 from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.sources import filesystem
 

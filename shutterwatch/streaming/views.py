@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch import census, cleaning
+from shutterwatch.features.dataset import PanelLayout
 from shutterwatch.learning.imported import NamedModel
 from shutterwatch.learning.risk import ALERT_LEVEL, risk_totals, with_risk
 from shutterwatch.operators.columns import all_present
@@ -93,13 +94,15 @@ def monthly_activity(records: DataFrame, root: str) -> DataFrame:
     return _upsert(totals, keys, root)
 
 
-def risk_alerts(records: DataFrame, scorer: NamedModel, root: str, alert_level: float = ALERT_LEVEL) -> DataFrame:
+def risk_alerts(
+    records: DataFrame, scorer: NamedModel, layout: PanelLayout, root: str, alert_level: float = ALERT_LEVEL
+) -> DataFrame:
     """Per period and neighbourhood: the mean risk of its panel records, and an alert where it is high.
 
     Records are scored once, into a table of their own, and the alerts follow that table as a stream.
     """
     keys = [census.PERIOD, census.AREA]
-    scores = with_risk(records.where(all_present(keys)), scorer).select(census.ROW_ID, *keys, "score", "risk")
+    scores = with_risk(records.where(all_present(keys)), scorer, layout).select(census.ROW_ID, *keys, "score", "risk")
     _append(scores, f"{root}/scores")
     stored = records.sparkSession.readStream.schema(scores.schema).parquet(f"{root}/scores/table")
     alerts = stored.groupBy(*keys).agg(*risk_totals()).withColumn("is_alert", F.col("mean_risk") > alert_level)

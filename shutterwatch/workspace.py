@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.census import LABEL
 from shutterwatch.features.dataset import Dataset, PanelLayout
+from shutterwatch.features.rows import FeatureRows
 from shutterwatch.features.store import DatasetStore
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.learning.catalog import TrainedModels
@@ -91,7 +92,7 @@ class Workspace:
         for name, table in {"features": selection.details, **selection.extras}.items():
             self.reports.save(f"{method.lower()}_{name}.csv", table.coalesce(1))
 
-    def record_selection_run(self, run: SelectionRun, data: TrainingSet, test: DataFrame) -> None:
+    def record_selection_run(self, run: SelectionRun, data: TrainingSet, test: FeatureRows) -> None:
         """Store all lists; report each method's status, their consensus and how each list scores on ``test``."""
         failed = {method: [] for method in run.lists if method not in run.selections}
         other_lists = {**failed, COMMON: run.common, CHOSEN: run.chosen}

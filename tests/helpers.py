@@ -5,16 +5,51 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.ml import Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shutterwatch.features.rows import FeatureRows
+from shutterwatch.functions.expressions import named
+from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.runtime.batches import to_arrow
 
 
+class Planted(NamedTuple):
+    """A made-up problem: its training rows as arrays and as a training set, and its test rows."""
+
+    vectors: np.ndarray
+    labels: np.ndarray
+    data: TrainingSet
+    test: FeatureRows
+
+    def test_auc(self, model: Transformer) -> float:
+        """The model's AUC on the test rows."""
+        scored = model.transform(self.test.expanded()).select("label", "score").toPandas()
+        return pairwise_auc(scored["label"], scored["score"])
+
+
+def table_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Literal rows as a DataFrame; NaN stays NaN."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """A column function's result for each of the values."""
+    frame = table_of(spark, list(enumerate(values)), f"at int, value {kind}").repartition(2)
+    return [row[0] for row in frame.orderBy("at").select(function(F.col("value"))).collect()]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with every table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -44,7 +79,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by their columns from left to right."""
     chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+    return [tuple(row) for row in chosen.orderBy(*map(named, chosen.columns)).collect()]
 
 
 def feature_rows(spark: SparkSession, vectors: np.ndarray, labels: np.ndarray | None = None) -> DataFrame:
@@ -94,3 +129,18 @@ def exact_shapley(score: Callable[[np.ndarray], np.ndarray], vector: np.ndarray,
             joined = (*members[:at], True, *members[at + 1 :])
             phi[at] += (worth[joined] - worth[members]) / (width * math.comb(width - 1, sum(members)))
     return phi
+
+
+def training_set(spark: SparkSession, vectors: np.ndarray, labels: np.ndarray, slots: int = 1) -> TrainingSet:
+    """A matrix and its labels as a training set with numbered features."""
+    return TrainingSet.of(FeatureRows.from_arrays(feature_rows(spark, vectors, labels)), slots)
+
+
+def newton_logistic(vectors: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
+    """The weights of a logistic model, and last its intercept, fitted row by row in memory."""
+    design = np.column_stack([vectors, np.ones(len(vectors))])
+    penalty, weights = np.diag([ridge] * vectors.shape[1] + [0]), np.zeros(design.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ weights))
+        weights += np.linalg.solve((design.T * p * (1 - p)) @ design + penalty, design.T @ (labels - p) - penalty @ weights)
+    return weights
