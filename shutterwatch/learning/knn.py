@@ -41,12 +41,12 @@ class KnnModel(Classifier):
     @staticmethod
     def add_scores(models: Sequence["KnnModel"], rows: DataFrame, name: str) -> DataFrame:
         parts = [f"_{name}_{at}" for at in range(len(models))]
-        queries = scored = FeatureRows.from_arrays(rows, models[0].names)
+        queries = scored = FeatureRows.from_arrays(rows.select(F.struct("*").alias("row"), "features"), models[0].names)
         for members in positions_by(id(model.reference) for model in models).values():
             index = NeighbourIndex(models[members[0]].reference, max(models[at].k for at in members))
             votes = [weighted_vote(F.col("neighbours"), models[at].k).alias(parts[at]) for at in members]
             scored = replace(scored, frame=scored.attach(index.search(queries.distinct()).select(PROFILE, *votes)))
-        return scored.expanded().select(*rows.drop(name).columns, F.array(*parts).alias(name))
+        return scored.frame.select("row.*", *parts).withColumn(name, F.array(*parts)).drop(*parts)
 
 
 @dataclass(eq=False)

@@ -14,8 +14,7 @@ _PARTS = "parts.parquet"
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The records of the Parquet files that appear in ``folder``."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, staging: TableStore, row_id: str, batches: int = 3) -> DataFrame:
@@ -25,14 +24,13 @@ def replay(spark: SparkSession, path: str, staging: TableStore, row_id: str, bat
     table is first dealt into parts in ``staging``, once, by the hash of ``row_id``.
     """
     table = spark.read.parquet(path)
-    files = table.inputFiles()
-    if len(files) < batches:
-        parts = staging.load(_PARTS)
-        if parts is None:
-            dealt = table.withColumn("_part", F.pmod(F.xxhash64(row_id), F.lit(batches)))
-            parts = staging.save(_PARTS, dealt, partition_by=["_part"])
-        path, files = staging.path(_PARTS), parts.inputFiles()
-    return read_arrivals(spark, path, table.schema, max(1, math.ceil(len(files) / batches)))
+    if len(table.inputFiles()) < batches:
+        dealt = table.withColumn("_part", F.pmod(F.xxhash64(row_id), F.lit(batches)))
+        path, table = staging.path(_PARTS), staging.load(_PARTS)
+        if table is None:
+            table = staging.save(_PARTS, dealt, partition_by=["_part"])
+    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    return read_arrivals(spark, path, table.schema, files_per_batch).drop("_part")
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,0 +1,500 @@
+"""What must hold for the jobs whose results SQL cannot state, checked by brute force in memory."""
+
+import math
+from collections.abc import Callable
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
+import pytest
+from numpy.testing import assert_allclose, assert_array_equal
+
+from shutterwatch.learning.catalog import MODEL_NAMES
+from tests.helpers import exact_shapley, newton_logistic
+
+Check = Callable[[pd.DataFrame, "Tables"], None]
+CHECKS: dict[str, Check] = {}
+
+
+def checks(*jobs: str) -> Callable[[Check], Check]:
+    def register(check: Check) -> Check:
+        CHECKS.update(dict.fromkeys(jobs, check))
+        return check
+
+    return register
+
+
+def rank_auc(labels, scores) -> float:
+    labels, ranks = np.asarray(labels), pd.Series(np.asarray(scores)).rank().to_numpy()
+    positives = labels.sum()
+    return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def linear(vectors, weights: np.ndarray) -> np.ndarray:
+    return (np.asarray(vectors) * weights[:-1]).sum(axis=1) + weights[-1]
+
+
+class Tables:
+    """A data folder read with pandas, with its features built independently of the library."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.panel = panel = self.read("premises_panel").set_index("row_id").sort_index()
+        numbers = panel[["renta_media", "total_poblacion"]]
+        self.rows = rows = panel[panel["fecha_reporte"].notna() & panel["actividad"].isin([0, 1]) & np.isfinite(numbers).all(axis=1)]
+        names = list(numbers)
+        for column in ("desc_barrio_local", "desc_tipo_acceso_local", "desc_seccion"):
+            if panel[column].nunique() <= 30:
+                names += [f"{column}_{level}" for level in sorted(panel[column].dropna().unique())[1:]]
+        self.raw, self.is_train = self.features(names), rows["fecha_reporte"] < 202401
+        scaled = self.scaled_on(self.is_train)
+        self.train, self.test = scaled[self.is_train], scaled[~self.is_train]
+        self.train_labels, self.test_labels = rows["actividad"][self.is_train], rows["actividad"][~self.is_train]
+
+    def read(self, name: str) -> pd.DataFrame:
+        return pd.read_parquet(f"{self.folder}/{name}.parquet")
+
+    def features(self, names) -> pd.DataFrame:
+        spelt = pd.DataFrame({column: f"{column}_" + self.rows[column] for column in self.rows.filter(like="desc_")})
+        return pd.DataFrame({name: self.rows.get(name, (spelt == name).any(axis=1)) for name in names}).astype(float)
+
+    def scaled_on(self, chosen: pd.Series) -> pd.DataFrame:
+        return (self.raw - self.raw[chosen].mean()) / self.raw[chosen].std(ddof=0).replace(0, 1)
+
+    def weights(self, names=slice(None), ridge: float = 1.0) -> np.ndarray:
+        return newton_logistic(self.train.loc[:, names].to_numpy(), self.train_labels.to_numpy(), ridge)
+
+    def logistic_test_auc(self, names: list[str]) -> float:
+        return rank_auc(self.test_labels, linear(self.test[names], self.weights(names)))
+
+    def z_values(self, names: list[str]) -> np.ndarray:
+        weights, design = self.weights(names, ridge=0.0), self.train[names].assign(intercept=1).to_numpy()
+        p = logistic(design @ weights)
+        return weights / np.sqrt(np.linalg.inv((design.T * p * (1 - p)) @ design).diagonal())
+
+    @cached_property
+    def baseline_auc(self) -> float:
+        rates = self.train_labels.groupby(self.rows["desc_seccion"]).mean()
+        scores = self.rows["desc_seccion"][~self.is_train].map(rates).fillna(self.train_labels.mean())
+        return rank_auc(self.test_labels, scores)
+
+    @cached_property
+    def strongest_feature(self) -> str:
+        return self.train.mul(self.train_labels, axis=0).sum().abs().idxmax()
+
+    @cached_property
+    def estimable(self) -> list[str]:
+        varying = self.train.loc[:, self.train.std() > 0]
+        is_duplicate = (np.tril(varying.corr().abs(), -1) > 0.95).any(axis=1)
+        return [name for name in varying.columns[~is_duplicate] if self.train_labels[self.raw[name] != 0].nunique() == 2]
+
+    @cached_property
+    def latest_lists(self) -> dict[str, list[str]]:
+        entries = self.read("feature_lists").query("run_id == run_id.max()").sort_values("list_pos")
+        known = entries[entries["feature"].isin(self.raw.columns)]
+        return {method: list(part["feature"].unique()) for method, part in known.groupby("method_name")}
+
+    def saved_model(self, name: str) -> tuple[Callable[[np.ndarray], np.ndarray], pd.DataFrame]:
+        """A saved model's log-odds function, and its features for all usable rows."""
+        parts = self.read("booster_leaves" if name == "booster" else "network_units")
+        names = sorted({use["feature"] for uses in parts["path_tests" if name == "booster" else "in_weights"] for use in uses})
+
+        def leaf(part, values: dict) -> np.ndarray:
+            passed = ((values[test["feature"]] > test["threshold"]) == test["is_above"] for test in part.path_tests)
+            return part.leaf_value * math.prod(passed, start=True)
+
+        def unit(part, values: dict) -> np.ndarray:
+            inputs = sum(link["weight"] * values[link["feature"]] for link in part.in_weights)
+            return part.out_weight * np.maximum(0, part.bias + inputs)
+
+        def log_odds(vectors: np.ndarray) -> np.ndarray:
+            frame = pd.DataFrame(vectors, columns=names)
+            values = {column: each.to_numpy() for column, each in frame.drop_duplicates().items()}
+            distinct = sum((leaf if name == "booster" else unit)(part, values) for part in parts.itertuples())
+            return distinct[frame.groupby(names, sort=False).ngroup()]
+
+        return log_odds, self.features(names)
+
+    def nearest(self, row_id: int, k: int) -> pd.Series:
+        return np.sqrt(((self.train - self.test.loc[row_id]) ** 2).sum(axis=1)).sort_values(kind="stable")[:k]
+
+    def some_test_ids(self, count: int) -> pd.Index:
+        return self.test.sample(min(count, len(self.test)), random_state=0).index
+
+
+def assert_ranked(result: pd.DataFrame, rank: str, value: str, name: str = "feature") -> None:
+    assert list(result.sort_values([value, name], ascending=[False, True])[rank]) == list(range(1, len(result) + 1))
+
+
+def assert_even_over_time(drawn: pd.DataFrame, candidates: pd.DataFrame) -> None:
+    expected = candidates["fecha_reporte"].value_counts() * len(drawn) / len(candidates)
+    found = candidates.loc[drawn["row_id"], "fecha_reporte"].value_counts().reindex(expected.index, fill_value=0)
+    assert drawn["row_id"].is_unique
+    assert ((found - expected).abs() <= 5 * np.sqrt(expected) + 3).all()
+
+
+@checks("approx_column_profile")
+def column_sketches(result, tables):
+    panel = tables.panel.reset_index().replace([np.inf, -np.inf], np.nan)
+    assert list(result["column_name"]) == list(panel)
+    for row in result.itertuples():
+        values = panel[row.column_name].dropna()
+        assert row.value_count == len(values)
+        assert row.approx_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
+        for level, found in {0.01: row.p01, 0.5: row.p50, 0.99: row.p99}.items() if pd.notna(row.p50) else ():
+            slack = 0.005 + 1 / len(values)
+            assert (values < found).mean() - slack <= level <= (values <= found).mean() + slack
+
+
+@checks("sample_exact")
+def uniform_samples(result, tables):
+    assert result["sample_name"].nunique() == 4
+    for name, drawn in result.groupby("sample_name"):
+        candidates = tables.panel.query("fecha_reporte < 202401" if "train" in name else "fecha_reporte >= 202401")
+        assert len(drawn) == min(int(name.split("_")[1]), len(candidates))
+        assert_even_over_time(drawn, candidates)
+
+
+@checks("sample_half")
+def half_sample(result, tables):
+    candidates = tables.panel.query("fecha_reporte < 202401")
+    assert sorted(result["row_id"]) == list(candidates.index)
+    assert result["in_sample"].sum() == pytest.approx(len(result) / 2, abs=2.5 * math.sqrt(len(result)))
+    assert_even_over_time(result[result["in_sample"]], candidates)
+
+
+@checks("sample_stratified")
+def stratified_samples(result, tables):
+    candidates = tables.panel.query("fecha_reporte < 202401 and actividad in (0, 1)")
+    assert result["sample_size"].nunique() == 4
+    for size, drawn in result.groupby("sample_size"):
+        assert len(drawn) == min(size, len(candidates))
+        assert abs(drawn["actividad"].sum() - len(drawn) * candidates["actividad"].mean()) <= 0.5
+        assert_even_over_time(drawn, candidates)
+
+
+@checks("stratified_folds")
+def balanced_folds(result, tables):
+    candidates = tables.panel.query("fecha_reporte < 202401 and actividad in (0, 1)")
+    sizes = pd.crosstab(result["fold"], result["actividad"]).assign(total=result["fold"].value_counts())
+    assert (sorted(result["row_id"]), list(sizes.index)) == (list(candidates.index), [0, 1, 2, 3, 4])
+    assert (sizes.max() - sizes.min() <= 1).all()
+    for _, fold in result.groupby("fold"):
+        assert_even_over_time(fold, candidates)
+
+
+@checks("nearest_neighbours", "approx_nearest_neighbours")
+def near_training_rows(result, tables):
+    assert len(result) == 5 * len(tables.test)
+    found, within_reach = result.sort_values("neighbour_rank").groupby("row_id"), []
+    for row_id in tables.some_test_ids(150):
+        neighbours, exact = found.get_group(row_id), tables.nearest(row_id, len(tables.train))
+        assert_allclose(neighbours["distance"], exact[neighbours["neighbour_id"]], atol=1e-9)
+        within_reach += list(neighbours["distance"] <= exact.iloc[4] + 1e-9)
+        if "neighbour_label" in result:
+            assert list(neighbours["neighbour_id"]) == list(exact.index[:5])
+            assert_array_equal(neighbours["neighbour_label"], tables.train_labels[exact.index[:5]])
+    assert np.mean(within_reach) >= 0.9
+
+
+def assert_good_predictions(result: pd.DataFrame, tables: Tables, shortfall: float, cutoff: float = 0.5) -> pd.Series:
+    result = result.set_index("row_id").sort_index()
+    assert result["actividad"].to_dict() == tables.test_labels.to_dict()
+    assert_array_equal(result["prediction"], result["score"] > cutoff)
+    assert cutoff == 0 or result["score"].between(0, 1).all()
+    assert len(tables.test.assign(score=result["score"]).drop_duplicates()) == len(tables.test.drop_duplicates())
+    assert rank_auc(result["actividad"], result["score"]) >= tables.baseline_auc - shortfall
+    return result["score"]
+
+
+@checks("fit_boosted_trees", "fit_random_forest", "fit_mlp")
+def flexible_model(result, tables):
+    assert_good_predictions(result, tables, 0.1)
+
+
+@checks("fit_decision_tree")
+def single_tree(result, tables):
+    assert_good_predictions(result, tables, 0.15)
+
+
+@checks("fit_logistic")
+def logistic_optimum(result, tables):
+    exact = logistic(linear(tables.test, tables.weights(ridge=1 / result["best_c"][0])))
+    assert_allclose(assert_good_predictions(result, tables, 0.05), exact, atol=1e-6)
+
+
+def assert_linear_in(inputs: pd.DataFrame, values: pd.Series) -> None:
+    design = inputs.assign(intercept=1).to_numpy()
+    assert_allclose(design @ np.linalg.lstsq(design, values)[0], values, atol=1e-8)
+
+
+@checks("fit_linear_svm")
+def linear_margins(result, tables):
+    assert_linear_in(tables.test, assert_good_predictions(result, tables, 0.15, cutoff=0))
+
+
+@checks("fit_knn")
+def neighbour_votes(result, tables):
+    scores = assert_good_predictions(result, tables, 0.15)
+    for row_id in tables.some_test_ids(100):
+        distances = tables.nearest(row_id, result["best_k"][0])
+        weights = distances == 0 if distances.min() == 0 else 1 / distances
+        assert scores[row_id] == pytest.approx(np.average(tables.train_labels[distances.index], weights=weights))
+
+
+@checks("fit_voting")
+def soft_votes(result, tables):
+    assert_good_predictions(result, tables, 0.1)
+    assert_allclose(result["score"], result.filter(like="_score") @ [3, 2, 1] / 6)
+
+
+@checks("fit_stacking")
+def stacked_scores(result, tables):
+    assert_good_predictions(result, tables, 0.1)
+    assert_linear_in(result.filter(like="_score"), np.log(result["score"] / (1 - result["score"])))
+
+
+@checks("train_all_models")
+def nine_models(result, tables):
+    assert set(result["model_name"]) == set(MODEL_NAMES)
+    for name, predictions in result.groupby("model_name"):
+        assert_good_predictions(predictions, tables, 0.15, cutoff=0 if name == "svm" else 0.5)
+
+
+@checks("model_store_reload")
+def unchanged_scores(result, tables):
+    assert len(result) == 3 * len(tables.test)
+    assert_array_equal(result["score_before"], result["score_after"])
+    for _, scores in result.groupby("model_name"):
+        assert rank_auc(tables.test_labels[scores["row_id"]], scores["score_after"]) >= tables.baseline_auc - 0.15
+
+
+@checks("cross_validate")
+def fold_measures(result, tables):
+    folds, log_odds = result.groupby("metric"), linear(tables.train, tables.weights())
+    assert folds["fold_rows"].sum().to_list() == [len(tables.train)] * 5
+    assert_allclose(folds["sd_value"].first(), folds["fold_value"].std(ddof=0), atol=1e-12)
+    on_all_rows = [np.mean((log_odds > 0) == tables.train_labels), rank_auc(tables.train_labels, log_odds)]
+    assert_allclose(folds["mean_value"].first()[["accuracy", "roc_auc"]], on_all_rows, atol=0.02)
+
+
+@checks("tune_grid")
+def forest_candidates(result, tables):
+    result, share = result.sort_values(["max_depth", "tree_count"]), tables.train_labels.mean()
+    assert result[["max_depth", "tree_count"]].to_numpy().tolist() == [[5, 100], [5, 150], [10, 100], [10, 150]]
+    assert_allclose(result["mean_f1"], np.stack(result["fold_f1"]).mean(axis=1))
+    assert list(result.index[result["is_best"]]) == [result["mean_f1"].idxmax()]
+    assert result["mean_f1"].max() >= 2 * share / (1 + share) - 0.02
+
+
+@checks("logistic_coefficients")
+def penalised_weights(result, tables):
+    assert list(result["term"]) == [*tables.raw, "intercept"]
+    assert_allclose(result["coefficient"], tables.weights(), atol=1e-6)
+
+
+@checks("wald_tests")
+def wald_statistics(result, tables):
+    assert list(result["term"]) == [*tables.estimable, "intercept"]
+    assert_allclose(result["z_value"], tables.z_values(tables.estimable), atol=1e-6)
+    assert_allclose(result["coefficient"], tables.weights(tables.estimable, ridge=0.0), atol=1e-6)
+
+
+@checks("yearly_backtest")
+def years_in_turn(result, tables):
+    years, labels = tables.rows["fecha_reporte"] // 100, tables.rows["actividad"]
+    assert list(result["test_year"]) == sorted(years.unique())[1:]
+    for row in result.itertuples():
+        past, tested = years < row.test_year, years == row.test_year
+        scaled = tables.scaled_on(past).to_numpy()
+        log_odds = linear(scaled[tested], newton_logistic(scaled[past], labels[past].to_numpy(), ridge=1.0))
+        expected = past.sum(), tested.sum(), np.mean((log_odds > 0) == labels[tested]), rank_auc(labels[tested], log_odds)
+        assert row[2:] == pytest.approx(expected, abs=1e-9)
+
+
+@checks("decision_tree_nodes")
+def tree_top(result, tables):
+    nodes = result.set_index("node_path")
+    reaching = {"T": tables.raw[tables.is_train]}
+    for path, node in nodes.sort_values("node_depth").iterrows():
+        rows = reaching.pop(path)
+        labels = tables.train_labels[rows.index]
+        assert (node.inactive_rows, node.active_rows) == ((labels == 0).sum(), labels.sum())
+        assert node.gini == pytest.approx(2 * labels.mean() * (1 - labels.mean()))
+        if node.feature is not None:
+            is_above = rows[node.feature] > node.threshold
+            reaching |= {f"{path}L": rows[~is_above], f"{path}R": rows[is_above]}
+            reached = 2 * (labels - labels.groupby(is_above).transform("mean")).pow(2).mean()
+            for name in rows if len(rows) >= 1000 else ():
+                ones, count = labels.groupby(rows[name]).agg(["sum", "size"]).cumsum().to_numpy()[:-1].T
+                purities = ones**2 / count + (labels.sum() - ones) ** 2 / (len(rows) - count)
+                assert (reached <= 2 * (labels.sum() - purities) / len(rows) + 0.01).all()
+    assert len(nodes) > 1 and not reaching
+
+
+@checks("select_boruta")
+def boruta_decisions(result, tables):
+    assert list(result["feature"]) == list(tables.raw)
+    assert tables.strongest_feature in set(result["feature"][result["is_selected"]])
+    assert (result["rounds"][result["decision"] == "tentative"] == 100).all()
+    decided = result[result["decision"] != "tentative"]
+    assert_array_equal(decided["is_selected"], 2 * decided["hits"] > decided["rounds"])
+
+
+@checks("select_recursive_elimination")
+def survival_order(result, tables):
+    ranked = result.sort_values("survival_rank")
+    assert list(ranked["survival_rank"]) == list(range(1, len(tables.raw.columns) + 1))
+    assert_array_equal(ranked["is_selected"], ranked["survival_rank"] <= ranked["cv_accuracy"].argmax() + 1)
+    assert tables.strongest_feature in set(result["feature"][result["is_selected"]])
+
+
+@checks("select_stepwise")
+def significant_members(result, tables):
+    members = list(result.sort_values("entry_order")["feature"])
+    assert members[0] == tables.strongest_feature
+    assert_allclose(result["z_value"], tables.z_values(members)[:-1], atol=1e-6)
+    assert (result["z_value"].abs() > 2.575).all()
+    assert all(abs(tables.z_values([name, *members])[0]) < 3.291 for name in tables.estimable if name not in members)
+
+
+@checks("select_backward")
+def halved_features(result, tables):
+    kept, last = list(result["feature"][result["is_selected"]]), result.loc[result["removed_step"].idxmax()]
+    assert len(result) - len(kept) == last["removed_step"] == len(tables.raw.columns) // 2
+    assert tables.strongest_feature in kept
+    on_all_rows = rank_auc(tables.train_labels, linear(tables.train[kept], tables.weights(kept)))
+    assert last["cv_auc"] == pytest.approx(on_all_rows, abs=0.02)
+
+
+@checks("select_by_shapley")
+def shapley_ranking(result, tables):
+    assert_ranked(result, "importance_rank", "mean_abs_shap")
+    ranked = result.set_index("feature")
+    assert ranked["importance_rank"][tables.strongest_feature] <= 3
+    assert (ranked["mean_abs_shap"][tables.train.std() == 0] == 0).all()
+
+
+@checks("select_features_all")
+def agreeing_flags(result, tables):
+    flags = result.filter(like="in_")
+    assert list(result["feature"]) == list(tables.raw)
+    assert flags[result["feature"] == tables.strongest_feature].all(axis=None)
+    assert_array_equal(result["methods_count"], flags.sum(axis=1))
+    assert_array_equal(result[["is_common", "is_chosen"]].T, [flags.sum(axis=1) >= 2, flags["in_boruta"]])
+
+
+@checks("evaluate_feature_sets")
+def compared_lists(result, tables):
+    assert set(result["method_name"]) == set(tables.latest_lists)
+    assert_ranked(result, "auc_rank", "auc", "method_name")
+    for row in result.itertuples():
+        names = tables.latest_lists[row.method_name]
+        assert (row.feature_count, row.test_rows) == (len(names), len(tables.test))
+        assert row.auc >= tables.logistic_test_auc(names) - 0.15
+
+
+@checks("full_run", "model_only_run")
+def study_summary(result, tables):
+    assert sorted(result["model_name"]) == sorted(MODEL_NAMES)
+    assert (result[["train_rows", "test_rows"]] == [len(tables.train), len(tables.test)]).all(axis=None)
+    assert list(result["auc"][result["is_best"]]) == [result["auc"].max()]
+    if "input_rows" in result:
+        assert result["input_rows"][0] == len(tables.panel)
+        assert result["auc"].max() >= tables.baseline_auc - 0.05
+    else:
+        assert result["feature_count"][0] == len(tables.latest_lists["Boruta"])
+        assert result["auc"].max() >= tables.logistic_test_auc(tables.latest_lists["Boruta"]) - 0.03
+
+
+@checks("resume_run")
+def four_attempts(result, tables):
+    assert result.groupby("attempt")["outcome"].agg(" ".join).to_list() == [
+        "computed computed not_run not_run not_run",
+        "reused reused computed computed computed",
+        "reused reused reused computed not_run",
+        "computed computed computed computed computed",
+    ]
+    sizes = np.tile([len(part) for part in (tables.panel, tables.rows, tables.train, tables.test, tables.test)], 4)
+    assert_array_equal(result["row_count"], np.where(result["outcome"] == "not_run", np.nan, sizes))
+    second, third, _ = result["best_auc"].dropna()
+    assert second == third
+
+
+def assert_additive(result: pd.DataFrame, features: pd.DataFrame, outputs: np.ndarray) -> pd.DataFrame:
+    phi, values = (result.pivot(index="row_id", columns="feature", values=name) for name in ("phi", "feature_value"))
+    assert_array_equal(values, features)
+    assert_allclose(phi.sum(axis=1) + result["base_value"][0], outputs, atol=1e-10)
+    return phi
+
+
+@checks("tree_shapley_values")
+def exact_attributions(result, tables):
+    log_odds, features = tables.saved_model("booster")
+    assert result["base_value"].unique() == pytest.approx([log_odds(features[tables.is_train]).mean()], abs=1e-10)
+    assert_additive(result, features[~tables.is_train], log_odds(features[~tables.is_train]))
+
+
+@checks("shapley_importance")
+def attribution_summary(result, tables):
+    log_odds, features = tables.saved_model("booster")
+    shift = log_odds(features[~tables.is_train]).mean() - log_odds(features[tables.is_train]).mean()
+    assert sorted(result["feature"]) == list(features)
+    assert result["mean_shap"].sum() == pytest.approx(shift, abs=1e-10)
+    assert_ranked(result, "importance_rank", "mean_abs_shap")
+
+
+@checks("top_case_explanation")
+def leading_case(result, tables):
+    log_odds, features = tables.saved_model("booster")
+    case = features[~tables.is_train].drop_duplicates().loc[result["row_id"].unique()]
+    assert_additive(result, case, log_odds(case))
+    assert result["total_abs_phi"][0] == pytest.approx(result["phi"].abs().sum())
+    assert_ranked(result.assign(size=result["phi"].abs()), "contribution_rank", "size")
+
+
+@checks("shapley_summary")
+def one_line(result, tables):
+    (line,), (log_odds, features) = result.itertuples(), tables.saved_model("booster")
+    assert (line.explained_rows, line.feature_count) == features[~tables.is_train].shape
+    least = np.abs(log_odds(features[~tables.is_train]) - line.base_value).sum()
+    assert least <= line.total_abs_phi <= line.top_impact * line.explained_rows * line.feature_count
+
+
+@checks("partial_dependence")
+def swept_features(result, tables):
+    log_odds, features = tables.saved_model("booster")
+    test = features[~tables.is_train]
+    assert result["feature"].nunique() == 5
+    for name, curve in result.sort_values("grid_pos").groupby("feature"):
+        grid = [0, 1] if name.startswith("desc_") else np.linspace(test[name].min(), test[name].max(), 100)
+        assert_array_equal(curve["grid_value"], grid)
+        expected = [logistic(log_odds(test.assign(**{name: value}))).mean() for value in grid]
+        assert_allclose(curve["mean_score"], expected, atol=1e-10)
+
+
+@checks("network_shapley_values")
+def estimated_attributions(result, tables):
+    log_odds, features = tables.saved_model("network")
+    test = features[~tables.is_train]
+    phi = assert_additive(result, test, logistic(log_odds(test)))
+    assert result["base_value"][0] == pytest.approx(logistic(log_odds(test)).mean(), abs=0.002)
+    for row_id in tables.some_test_ids(2):
+        exact = exact_shapley(lambda mixed: logistic(log_odds(mixed)), test.loc[row_id].to_numpy(), test.to_numpy())
+        assert (phi.loc[row_id] - exact).abs().mean() < 0.005
+
+
+@checks("quick_shapley_ranking", "explain_best_model")
+def estimated_ranking(result, tables):
+    _, features = tables.saved_model(result["model_name"][0] if "model_name" in result else "network")
+    assert sorted(result["feature"]) == list(features)
+    assert_ranked(result, "importance_rank", "mean_abs_shap")
+    assert result.set_index("importance_rank")["feature"][1] == "desc_seccion_sin actividad declarada"
+    if "model_name" in result:
+        assert_allclose(result["mean_shap"], 0, atol=0.02)
+    else:
+        assert result["explained_rows"][0] == min(1000, len(tables.test))
