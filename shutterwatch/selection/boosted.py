@@ -48,7 +48,8 @@ def compare_feature_sets(
     """
     columns = {method: [at for at, name in enumerate(data.names) if name in names] for method, names in lists.items()}
     columns = {method: positions for method, positions in columns.items() if positions}
-    fits = [Fit(replace(booster, columns=positions), data.all_slots) for positions in columns.values()]
+    learners = [booster if len(own) == data.width else replace(booster, columns=own) for own in columns.values()]
+    fits = [Fit(learner, data.all_slots) for learner in learners]
     metrics = ScoredRows(dict(zip(columns, train_all(data, fits), strict=True)), test).metrics()
     sizes = [(method, len(positions)) for method, positions in columns.items()]
     scores = metrics.join(small_frame(data.spark, sizes, "model_name string, feature_count int"), "model_name").select(
