@@ -84,7 +84,7 @@ def _frontier_sums(data: TrainingSet, work: Sequence[tuple[ForestPlan, Frontier]
             sums.append(frontier.sums(*seen[plan.view, plan.grid], samples(plan, batch)))
         return np.concatenate(sums)
 
-    return data.sum(statistic)
+    return data.sum(statistic, sum(frontier.size for _, frontier in work))
 
 
 def _importances(gains: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ def grow_forests(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[GrownFo
     bootstrap = Resampler.bootstrap()
     growths = [_start(plan) for plan in plans]
     while growing := [(plan, growth) for plan, growth in zip(plans, growths, strict=True) if not growth.is_grown]:
-        work = [(plan, growth.frontier()) for plan, growth in growing]
+        work = [(plan, growth.frontier(len(growing))) for plan, growth in growing]
         sums = split_like(_frontier_sums(data, work, bootstrap), (frontier.size for _, frontier in work))
         for (_, growth), (_, frontier), part in zip(growing, work, sums, strict=True):
             growth.split(frontier, part)

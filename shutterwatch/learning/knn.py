@@ -12,7 +12,7 @@ from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.operators.neighbours import NeighbourIndex
 from shutterwatch.runtime.checkpoints import materialize
 
-_REFERENCE = ("row_id", "features", "label")
+_REMEMBERED = ("row_id", "features", "label")
 
 
 def weighted_vote(neighbours: Column, k: int) -> Column:
@@ -32,9 +32,9 @@ def weighted_vote(neighbours: Column, k: int) -> Column:
 
 @dataclass(eq=False)
 class KnnModel(Classifier):
-    """Scores by the vote of the ``k`` nearest ``reference`` rows; of equally near ones, the lowest ids vote."""
+    """Scores by the vote of the ``k`` nearest ``examples``; of equally near ones, the lowest ids vote."""
 
-    reference: DataFrame
+    examples: DataFrame
     names: list[str]
     k: int
 
@@ -42,8 +42,8 @@ class KnnModel(Classifier):
     def add_scores(models: Sequence["KnnModel"], rows: DataFrame, name: str) -> DataFrame:
         parts = [f"_{name}_{at}" for at in range(len(models))]
         queries = scored = FeatureRows.from_arrays(rows.select(F.struct("*").alias("row"), "features"), models[0].names)
-        for members in positions_by(id(model.reference) for model in models).values():
-            index = NeighbourIndex(models[members[0]].reference, max(models[at].k for at in members))
+        for members in positions_by(id(model.examples) for model in models).values():
+            index = NeighbourIndex(models[members[0]].examples, max(models[at].k for at in members))
             votes = [weighted_vote(F.col("neighbours"), models[at].k).alias(parts[at]) for at in members]
             scored = replace(scored, frame=scored.attach(index.search(queries.distinct()).select(PROFILE, *votes)))
         return scored.frame.select("row.*", *parts).withColumn(name, F.array(*parts)).drop(*parts)
@@ -59,8 +59,8 @@ class KnnLearner(Learner):
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[KnnModel]:
         k = max(learner.k for learner, _ in fits)
         eligible = data.rows.first_of_each(k, "slot").map(materialize)
-        references = {
-            slots: eligible.where(F.col("slot").isin(*slots)).first_of_each(k).expanded().select(*_REFERENCE)
+        examples = {
+            slots: eligible.where(F.col("slot").isin(*slots)).first_of_each(k).expanded().select(*_REMEMBERED)
             for slots in {fit.slots for fit in fits}
         }
-        return [KnnModel(references[slots], data.names, learner.k) for learner, slots in fits]
+        return [KnnModel(examples[slots], data.names, learner.k) for learner, slots in fits]

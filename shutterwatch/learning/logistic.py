@@ -123,7 +123,8 @@ def _newton_sums(data: TrainingSet, descents: Sequence[_Descent]) -> list[np.nda
             sums += [[loss], design @ (pulls[1] - pulls[0]), hessian.ravel()]
         return np.concatenate(sums)
 
-    return split_like(data.sum(statistic), (1 + len(point) + len(point) ** 2 for *_, point in requests))
+    sizes = [1 + len(point) + len(point) ** 2 for *_, point in requests]
+    return split_like(data.sum(statistic, sum(sizes)), sizes)
 
 
 def solve_logits(data: TrainingSet, problems: Sequence[LogitProblem]) -> list[LogitSolution | None]:

@@ -14,8 +14,8 @@ from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
 
 MAX_BINS = 64
-# Histogram cells per set of trees and pass. Nodes beyond that wait for the next pass.
-_MAX_HISTOGRAM_CELLS = 1 << 23
+# Histogram cells per pass. Nodes beyond that wait for the next pass.
+_MAX_HISTOGRAM_CELLS = 1 << 24
 
 
 class SplitGrid:
@@ -142,9 +142,9 @@ class Growth:
         """Whether no leaf is left that could be split."""
         return not len(self._open)
 
-    def frontier(self) -> Frontier:
-        """What the next pass has to measure."""
-        nodes = self._open[: max(1, _MAX_HISTOGRAM_CELLS // (len(self._grid.value) + 1))]
+    def frontier(self, sharing: int = 1) -> Frontier:
+        """What the next pass has to measure, if that many sets of trees are ``sharing`` it."""
+        nodes = self._open[: max(1, _MAX_HISTOGRAM_CELLS // sharing // (len(self._grid.value) + 1))]
         return Frontier(self.trees, self._grid, nodes, self._choose_features(len(nodes), self._passes))
 
     def _value(self, sums: np.ndarray) -> np.ndarray:

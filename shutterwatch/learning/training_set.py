@@ -1,6 +1,5 @@
 """Training rows, counted per distinct feature vector."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from shutterwatch.census import SEED
 from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.operators.sampling import ShuffledRows
-from shutterwatch.runtime.batches import Batch, sum_batches, task_count
+from shutterwatch.runtime.batches import Batch, Statistic, sum_batches, task_count
 from shutterwatch.runtime.checkpoints import materialize
 
 Slots = frozenset[int]
@@ -33,15 +32,28 @@ def with_intercept(matrix: np.ndarray) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 
 
-def _tally(rows: FeatureRows, slots: int) -> DataFrame:
+def _tally(rows: DataFrame, slots: int) -> DataFrame:
     def per_slot(label: int) -> Column:
         return F.expr(f"transform(sequence(0, {slots - 1}), slot -> coalesce(cells[2 * slot + {label}], 0L))")
 
-    cell = (2 * F.col("slot") + F.col("label")).cast("int").alias("cell")
-    counted = rows.map(lambda frame: frame.groupBy(PROFILE, cell).count())
-    vectors = counted.aggregate(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("cells"))
-    key = F.xxhash64(PROFILE).alias("key")
-    return vectors.select("features", per_slot(0).alias("negatives"), per_slot(1).alias("positives"), key)
+    return (
+        rows.groupBy(PROFILE, (2 * F.col("slot") + F.col("label")).cast("int").alias("cell"))
+        .count()
+        .groupBy(PROFILE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("cells"))
+        .select(PROFILE, per_slot(0).alias("negatives"), per_slot(1).alias("positives"))
+        .withColumn("key", F.xxhash64(PROFILE))
+    )
+
+
+def _tally_singly(rows: DataFrame) -> DataFrame:
+    label = F.col("label").cast("long")
+    counts = [F.array(1 - label).alias("negatives"), F.array(label).alias("positives")]
+    return rows.select(PROFILE, *counts, F.xxhash64("row_id").alias("key"))
+
+
+def _in_one_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.lit(0))
 
 
 class TrainingSet:
@@ -53,7 +65,7 @@ class TrainingSet:
     is still one row. Inside a ``with`` block they are also cached.
     """
 
-    def __init__(self, rows: FeatureRows, slots: int, tallies: DataFrame | None = None):
+    def __init__(self, rows: FeatureRows, slots: int, tallies: FeatureRows | None = None):
         self.spark = rows.frame.sparkSession
         self.rows = rows
         self.names = rows.names
@@ -61,19 +73,21 @@ class TrainingSet:
         # Results that several learners need, such as split candidates and fitted models.
         self.shared: dict = {}
 
-        tallies = materialize(_tally(rows, slots)) if tallies is None else tallies
-        by_slot = tallies.selectExpr("posexplode(arrays_zip(negatives, positives)) AS (slot, cell)").groupBy("slot")
+        tallies = tallies or rows.map(lambda frame: materialize(_tally(frame, slots)))
+        cells = tallies.frame.selectExpr("posexplode(arrays_zip(negatives, positives)) AS (slot, cell)")
+        by_slot = cells.groupBy("slot").agg(F.count("*"), F.sum("cell.negatives"), F.sum("cell.positives"))
         self.size, self._totals = 0, np.zeros((2, slots), dtype=int)
-        for slot, size, *counts in by_slot.agg(F.count("*"), F.sum("cell.negatives"), F.sum("cell.positives")).collect():
+        for slot, size, *counts in by_slot.collect():
             self.size, self._totals[:, slot] = size, counts
         self.partitions = task_count(self.spark, self.size, _FEWEST_PER_TASK, _MOST_PER_TASK)
-        self.tallies = materialize(tallies.repartition(self.partitions, "key").sortWithinPartitions("key"))
+        spread = tallies.map(lambda frame: frame.repartition(self.partitions, "key").sortWithinPartitions("key"))
+        self.tallies = materialize(spread.expanded())
 
     @classmethod
     def of(cls, rows: FeatureRows, slots: int = DEFAULT_SLOTS, seed: int = SEED) -> "TrainingSet":
         """Deal rows with 0/1 labels into shuffled, class-balanced slots and tally them."""
         if slots == 1:
-            return cls(rows.map(lambda frame: frame.withColumn("slot", F.lit(0))), slots)
+            return cls(rows.map(_in_one_slot), slots)
         shuffled = ShuffledRows(rows.frame, "row_id", seed, stratify_by="label")
         if not set(shuffled.sizes) <= {0, 1}:
             raise ValueError(f"Labels must be 0 or 1, but include {sorted(shuffled.sizes)}")
@@ -81,14 +95,7 @@ class TrainingSet:
 
     def unmerged(self) -> "TrainingSet":
         """The same rows in one slot with a tally each, for methods that must treat equal rows differently."""
-        label = F.col("label").cast("long")
-        tallies = self.rows.expanded().select(
-            "features",
-            F.array(1 - label).alias("negatives"),
-            F.array(label).alias("positives"),
-            F.xxhash64("row_id").alias("key"),
-        )
-        return TrainingSet(self.rows.map(lambda frame: frame.withColumn("slot", F.lit(0))), 1, tallies)
+        return TrainingSet(self.rows.map(_in_one_slot), 1, self.rows.map(_tally_singly))
 
     def __enter__(self) -> "TrainingSet":
         self.tallies.persist()
@@ -139,11 +146,11 @@ class TrainingSet:
         counted = self.tallies.select("features", total("negatives"), total("positives"))
         return counted.where(F.col("negatives") + F.col("positives") > 0)
 
-    def sum(self, statistic: Callable[[Batch], np.ndarray]) -> np.ndarray:
+    def sum(self, statistic: Statistic, size: int = 1) -> np.ndarray:
         """One pass: a statistic of a batch of tallies, summed over all batches and flattened."""
         if not self.size:
             raise ValueError("There are no training rows")
-        return sum_batches(self.tallies, statistic, self.partitions)
+        return sum_batches(self.tallies, statistic, self.partitions, size)
 
     def covariance(self, slots: Slots) -> np.ndarray:
         """The population covariance matrix of roughly centred features; zeros if the slots hold no rows."""

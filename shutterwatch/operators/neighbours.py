@@ -1,6 +1,6 @@
 """Nearest-neighbour join by Euclidean distance, with neither side broadcast.
 
-The reference rows are divided into the Voronoi cells of a few pivots. A query first searches its own
+The searched rows are divided into the Voronoi cells of a few pivots. A query first searches its own
 cell, which bounds the distance of its k-th neighbour, and then only the cells that reach within that
 bound. See Lu, Shen, Chen and Ooi (2012), "Efficient processing of k nearest neighbor joins using
 MapReduce". Crowded cells are split on both sides.
@@ -59,18 +59,18 @@ def _blocks_per_cell(rows: DataFrame, block_rows: int) -> dict[int, int]:
 
 
 class NeighbourIndex:
-    """Reference rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector.
+    """Rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector.
 
-    Of reference rows with equal features only the ``k`` lowest ids can ever be found, and equal queries
+    Of rows with equal features only the ``k`` lowest ids can ever be found, and equal queries
     find the same; callers save most of the work by merging both first.
     """
 
-    def __init__(self, reference: DataFrame, k: int, block_rows: int = BLOCK_ROWS):
+    def __init__(self, rows: DataFrame, k: int, block_rows: int = BLOCK_ROWS):
         if k < 1:
             raise ValueError("At least one neighbour must be asked for")
         self.k = k
         self._block_rows = block_rows
-        points = materialize(reference.select("row_id", "features", "label"))
+        points = materialize(rows.select("row_id", "features", "label"))
         cells = min(math.ceil(points.count() / block_rows), MAX_CELLS)
         drawn = points.orderBy(F.xxhash64("row_id")).limit(cells).select("features").toArrow()
         self._pivots = np.unique(to_numpy(drawn["features"]), axis=0)

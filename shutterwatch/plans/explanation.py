@@ -11,7 +11,7 @@ from shutterwatch.explain.tree_shapley import tree_shapley
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.learning.imported import NamedModel, on_shared_features
 from shutterwatch.learning.scoring import ScoredRows
-from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models, read_panel, saved_model
+from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models, read_panel, scorable_by
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.workspace import Workspace
@@ -28,12 +28,12 @@ def _exact_attributions(panel: DataFrame, booster: NamedModel) -> Attributions:
 
 
 def _booster_attributions(spark: SparkSession, data_dir: str) -> Attributions:
-    return _exact_attributions(read_panel(spark, data_dir), saved_model(spark, data_dir, "booster"))
+    return _exact_attributions(*scorable_by(read_panel(spark, data_dir), data_dir, "booster"))
 
 
 def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the saved booster's log-odds for every test record exactly, against all training records."""
-    panel, booster = read_panel(spark, data_dir), saved_model(spark, data_dir, "booster")
+    panel, booster = scorable_by(read_panel(spark, data_dir), data_dir, "booster")
     return _exact_attributions(panel, booster).per_row(SAVED_LAYOUT.split_with_features(panel, booster.names, TEST))
 
 
@@ -55,24 +55,24 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the saved booster's mean probability moves as each of its five leading features is varied."""
-    booster = saved_model(spark, data_dir, "booster")
-    attributions = _exact_attributions(read_panel(spark, data_dir), booster)
+    panel, booster = scorable_by(read_panel(spark, data_dir), data_dir, "booster")
+    attributions = _exact_attributions(panel, booster)
     leading = leading_features(attributions.importance())
     return dependence_curves(*booster, attributions.vectors.drop("phi"), leading, SAVED_LAYOUT.numeric)
 
 
 def network_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute the saved network's probability for every test record, by a method that suits any model."""
-    model, names = saved_model(spark, data_dir, "network")
-    rows = SAVED_LAYOUT.split_with_features(read_panel(spark, data_dir), names, TEST)
+    panel, (model, names) = scorable_by(read_panel(spark, data_dir), data_dir, "network")
+    rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
     vectors = count_vectors(rows)
     return permutation_shapley(model, names, vectors, stratified_background(model, vectors)).per_row(rows)
 
 
 def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the saved network's features quickly, from Shapley values of 1,000 random test records."""
-    model, names = saved_model(spark, data_dir, "network")
-    ranking = quick_ranking(model, SAVED_LAYOUT.split_with_features(read_panel(spark, data_dir), names, TEST))
+    panel, (model, names) = scorable_by(read_panel(spark, data_dir), data_dir, "network")
+    ranking = quick_ranking(model, SAVED_LAYOUT.split_with_features(panel, names, TEST))
     return Workspace.at(spark, out_dir).reports.report("quick_ranking", ranking, ["importance_rank"])
 
 

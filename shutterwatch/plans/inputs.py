@@ -3,10 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shutterwatch import census
 from shutterwatch.features.dataset import Dataset, PanelLayout
-from shutterwatch.learning.imported import NamedModel, booster_from_leaves, network_from_units
+from shutterwatch.learning.imported import BrokenModelError, NamedModel, booster_from_leaves, network_from_units
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.sources.filesystem import READ_ERRORS
 from shutterwatch.sources.tables import read_input
@@ -39,18 +40,24 @@ def prepared_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.prepare(read_panel(spark, data_dir), LAYOUT)
 
 
-def saved_model(spark: SparkSession, data_dir: str, name: str) -> NamedModel:
-    """One of the ``SAVED_MODELS``; fails if it is missing or broken."""
-    table, read = SAVED_MODELS[name]
-    return read(read_input(spark, data_dir, table))
+def scorable_by(records: DataFrame, data_dir: str, name: str) -> tuple[DataFrame, NamedModel]:
+    """The records and one of the ``SAVED_MODELS``. A broken model is reported, and then there are no records."""
+    table_name, read = SAVED_MODELS[name]
+    table = read_input(records.sparkSession, data_dir, table_name)
+    try:
+        return records, read(table)
+    except BrokenModelError as error:
+        log.warning("Refusing the saved %s: %s", name, error)
+        return records.where(F.lit(False)), read(table.limit(0))
 
 
 def loadable_models(spark: SparkSession, data_dir: str) -> dict[str, NamedModel]:
     """The ``SAVED_MODELS`` that can be used; the others are reported and skipped."""
 
     def attempt(name: str) -> NamedModel | None:
+        table_name, read = SAVED_MODELS[name]
         try:
-            return saved_model(spark, data_dir, name)
+            return read(read_input(spark, data_dir, table_name))
         except READ_ERRORS as error:
             log.warning("Skipping the saved %s: %s", name, error)
             return None

@@ -7,7 +7,7 @@ The same ``out_dir`` resumes a stopped backfill. For files that keep arriving, g
 from pyspark.sql import DataFrame, SparkSession
 
 from shutterwatch.census import ROW_ID
-from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, PANEL, SAVED_LAYOUT, saved_model
+from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, PANEL, SAVED_LAYOUT, scorable_by
 from shutterwatch.sources.tables import TableStore, input_path, read_input, require_inputs
 from shutterwatch.streaming import views
 from shutterwatch.streaming.feeds import replay
@@ -45,6 +45,5 @@ def stream_monthly_activity(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score arriving panel records with the saved network and flag neighbourhoods whose monthly risk is high."""
-    network = saved_model(spark, data_dir, "network")
     records, root = _backfill(spark, data_dir, out_dir, PANEL, "risk_alerts")
-    return views.risk_alerts(records, network, SAVED_LAYOUT, root)
+    return views.risk_alerts(*scorable_by(records, data_dir, "network"), SAVED_LAYOUT, root)

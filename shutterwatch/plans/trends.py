@@ -9,14 +9,15 @@ from shutterwatch.learning.risk import risk_totals, with_risk
 from shutterwatch.operators.columns import all_present
 from shutterwatch.operators.history import count_transitions, year_before
 from shutterwatch.operators.ordering import running_totals
-from shutterwatch.plans.inputs import CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, saved_model
+from shutterwatch.plans.inputs import CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, scorable_by
 from shutterwatch.sources.tables import read_input
 
 
 def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank neighbourhoods by the saved network's risk of inactivity in the test period, to target aid."""
     recent = read_panel(spark, data_dir).where(F.col(LAYOUT.period) >= LAYOUT.first_test_period)
-    scored = with_risk(recent.dropna(subset=census.AREA), saved_model(spark, data_dir, "network"), SAVED_LAYOUT)
+    placed, network = scorable_by(recent.dropna(subset=census.AREA), data_dir, "network")
+    scored = with_risk(placed, network, SAVED_LAYOUT)
     areas = scored.groupBy(census.AREA).agg(
         *risk_totals(),
         F.count_distinct(census.PREMISES).alias("premises"),

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Batch = dict[str, np.ndarray]
+Statistic = Callable[[Batch], np.ndarray]
 
-# How many partial sums one task, or the caller, adds up.
+# How many partial sums one task, or the caller, adds up, and how many numbers the caller receives at most.
 FAN_IN = 16
+_MAX_RECEIVED = 1 << 25
 # Elements per temporary array; small enough to stay in the processor's cache.
 CHUNK_CELLS = 1 << 16
 
@@ -101,16 +103,17 @@ def split_like(flat: np.ndarray, sizes: Iterable[int]) -> list[np.ndarray]:
     return np.split(flat, np.cumsum(list(sizes))[:-1])
 
 
-def sum_batches(frame: DataFrame, statistic: Callable[[Batch], np.ndarray], partitions: int) -> np.ndarray:
+def sum_batches(frame: DataFrame, statistic: Statistic, partitions: int, size: int = 1) -> np.ndarray:
     """Sum a statistic of fixed size over all batches of a non-empty table; returns it flattened.
 
     Each of the table's ``partitions`` yields one partial sum. Those are merged in a tree of
-    shuffles, so nothing ever receives more than about ``FAN_IN`` of them.
+    shuffles, so nothing ever receives more than about ``FAN_IN`` of them. Give the ``size`` of a large
+    statistic to have them merged further before they are fetched.
     """
     partial = frame.mapInArrow(
         lambda batches: _emit_total(statistic(to_batch(batch)) for batch in batches), "total binary"
     )
-    while partitions > FAN_IN:
+    while partitions > max(1, min(FAN_IN, _MAX_RECEIVED // size)):
         partitions = math.ceil(partitions / FAN_IN)
         partial = partial.repartition(partitions).mapInArrow(
             lambda batches: _emit_total(_read_totals(batches)), "total binary"

@@ -15,11 +15,11 @@ from shutterwatch.functions.expressions import array_of, named
 from shutterwatch.functions.numbers import is_decimal, parse_decimal, parse_integer, parse_whole_number
 from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.checkpoints import materialize
-from shutterwatch.runtime.small import collect_bounded
+
+IntegerParser = Callable[[Column, str], Column]
 
 # From the narrowest type to the one that holds anything.
 _TYPES = ("bigint", "double", "string")
-_MAX_COLUMNS = 10_000
 
 
 def read_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFrame:
@@ -54,6 +54,23 @@ def tidy_header(header: Column) -> Column:
     return F.lower(F.regexp_replace(header, r"\A[\x{FEFF}?]", ""))
 
 
+def _typed(text: Column, kind: str, parse_int: IntegerParser = parse_whole_number) -> Column:
+    if kind in ("int", "bigint"):
+        return parse_int(text, kind)
+    return parse_decimal(text) if kind == "double" else missing_as_null(text).try_cast(kind)
+
+
+def _narrowest_type(field: Column) -> Column:
+    """The aggregate that names the first of the ``_TYPES`` to hold every value; ``double`` if there is none."""
+    breadth = (
+        F.when(missing_as_null(field).isNull(), None)
+        .when(parse_integer(field).isNotNull(), _TYPES.index("bigint"))
+        .when(is_decimal(field) | F.trim(field).isin("inf", "-inf"), _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
+    )
+    return F.coalesce(array_of(_TYPES)[F.max(breadth)], F.lit("double"))
+
+
 class CsvFiles:
     """A table of lines, split into fields and checked against each file's header.
 
@@ -131,17 +148,12 @@ class CsvFiles:
         """The lines that give no record, as they came, with the ``reason``."""
         return self._data_lines().where(F.col("reason").isNotNull()).select(*self._lines.columns, "reason")
 
-    def records(self, parse_int: Callable[[Column, str], Column] = parse_whole_number) -> DataFrame:
+    def records(self, parse_int: IntegerParser = parse_whole_number) -> DataFrame:
         """One row per good line: ``line_id``, ``file_id`` and the declared columns, null where absent or malformed."""
 
-        def typed(text: Column, kind: str) -> Column:
-            if kind in ("int", "bigint"):
-                return parse_int(text, kind)
-            return parse_decimal(text) if kind == "double" else missing_as_null(text).try_cast(kind)
-
         def parse_all(kind: str, places: list[int]) -> Column:
             texts = F.transform(array_of(places, "int"), lambda at: F.get("fields", F.col("positions")[at]))
-            return F.transform(texts, lambda text: typed(text, kind)).alias(kind)
+            return F.transform(texts, lambda text: _typed(text, kind, parse_int)).alias(kind)
 
         # One loop per type. An expression per column would compile to a method too large for the JVM to optimise.
         by_kind: dict[str, list[int]] = {}
@@ -156,26 +168,23 @@ class CsvFiles:
 
     def column_types(self) -> DataFrame:
         """Per file and header field: the narrowest type that holds all its values, and their counts."""
-        value = missing_as_null(F.col("field"))
-        breadth = (
-            F.when(value.isNull(), None)
-            .when(parse_integer(F.col("field")).isNotNull(), _TYPES.index("bigint"))
-            .when(is_decimal(F.col("field")) | F.trim("field").isin("inf", "-inf"), _TYPES.index("double"))
-            .otherwise(_TYPES.index("string"))
-        )
         seen = (
             self._data_lines()
             .where(F.col("reason").isNull())
             .select("file_id", F.posexplode("fields").alias("at", "field"))
             .groupBy("file_id", "at")
-            .agg(F.max(breadth).alias("breadth"), F.count(value).alias("values"), F.count("*").alias("lines"))
+            .agg(
+                _narrowest_type(F.col("field")).alias("kind"),
+                F.count(missing_as_null(F.col("field"))).alias("values"),
+                F.count("*").alias("lines"),
+            )
         )
         declared = self._headers.table.select("file_id", F.posexplode("names").alias("at", "column_name"))
         return declared.join(seen, ["file_id", "at"], "left").select(
             "file_id",
             (F.col("at") + 1).alias("column_pos"),
             "column_name",
-            array_of(_TYPES)[F.coalesce("breadth", F.lit(_TYPES.index("double")))].alias("inferred_type"),
+            F.coalesce("kind", F.lit("double")).alias("inferred_type"),
             F.coalesce("values", F.lit(0)).alias("value_count"),
             F.coalesce(F.col("lines") - F.col("values"), F.lit(0)).alias("null_count"),
         )
@@ -196,13 +205,22 @@ class CsvFiles:
         )
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, charset: str = "utf-8"
-) -> CsvFiles:
-    """Open CSV files with one record per line. Without ``columns``, names and types are inferred from all rows."""
-    lines = decode_lines(read_lines(spark, path, charset))
-    if columns is None:
-        inferred = CsvFiles(lines).common_types().orderBy("first_pos", "column_name")
-        table = collect_bounded(inferred, _MAX_COLUMNS, "columns").to_pydict()
-        columns = dict(zip(table["column_name"], table["common_type"], strict=True))
-    return CsvFiles(lines, columns)
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str] | None = None,
+    charset: str = "utf-8",
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read files that share one header and character set, with Spark's own reader; a malformed record fails.
+
+    ``columns`` declares types. Those of all other columns are inferred from all rows, in one more pass.
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    """
+    options = {"header": True, "escape": '"', "encoding": charset, "multiLine": multi_line, "enforceSchema": False}
+    texts = spark.read.options(**options, mode="FAILFAST").csv(path)
+    kinds = dict(columns or {})
+    if undeclared := [name for name in texts.columns if name not in kinds]:
+        inferred = texts.agg(*(_narrowest_type(named(name)) for name in undeclared)).first()
+        kinds |= zip(undeclared, inferred, strict=True)
+    return texts.select([_typed(named(name), kinds[name]).alias(name) for name in texts.columns])

@@ -1,5 +1,7 @@
 """Donor fill on a stream, where a record's donor may arrive after it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def maintain_filled(records: DataFrame, fill: DonorFill, root: str) -> DataFrame
         improved = fill.donors(batch).join(known, fill.entity, "left").where(is_earlier).drop("known")
         new_donors = Lookup(improved, [fill.entity])
         donors.write(new_donors.table, batch_id)
-        repaired = fill.take_donor(new_donors.attach(incomplete.read(before=batch_id), fill.order, "inner"))
+        with_new_donor = partial(new_donors.attach, spread_by=fill.order, how="inner")
+        repaired = fill.take_donor(with_new_donor(incomplete.read_some(with_new_donor, before=batch_id)))
         gaps = batch.where(~fill.is_complete)
         needed = donors.read(before=batch_id + 1).join(gaps.select(fill.entity).distinct(), fill.entity, "left_semi")
         incomplete.write(fill.apply(gaps, needed).unionByName(repaired), batch_id)

@@ -4,7 +4,7 @@ Every batch writes one folder named by its id and touches no other. A batch that
 failure therefore replaces its own output, and can read the table as it was before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,3 +75,7 @@ class UpsertTable(AppendTable):
         batch_ids = self._since_snapshot(before)
         versions = self._read_batches(batch_ids)
         return self._latest(versions) if len(batch_ids) > 1 else versions.drop(_BATCH)
+
+    def read_some(self, choose: Callable[[DataFrame], DataFrame], before: int | None = None) -> DataFrame:
+        """Like ``choose(read())`` for a filter that keeps or drops whole keys, but merges only what it keeps."""
+        return self._latest(choose(self._read_batches(self._since_snapshot(before))))

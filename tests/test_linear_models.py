@@ -49,7 +49,8 @@ def test_a_trillion_rows_with_duplicate_features_still_converge(spark, planted):
     many = 10**11
     rows = [([-1.0, -1.0], [3 * many], [many], 1), ([1.0, 1.0], [many], [3 * many], 2)]
     tallies = table_of(spark, rows, "features array<double>, negatives array<long>, positives array<long>, key long")
-    model = LogisticLearner(c=100).train(TrainingSet(planted.test.keep(["sector", "income"]), 1, tallies))
+    data = TrainingSet(planted.test.keep(["sector", "income"]), 1, FeatureRows.from_arrays(tallies))
+    model = LogisticLearner(c=100).train(data)
     assert model.weights.sum() == pytest.approx(math.log(3))
 
 

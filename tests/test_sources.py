@@ -5,10 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shutterwatch.operators.columns import MissingColumnsError
 from shutterwatch.plans.ingestion import load_panel_files
 from shutterwatch.sources.census_files import census_records, monthly_files, read_panel_source
-from shutterwatch.sources.csv_files import CsvFiles, read_csv
+from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines, scan_csv
 from shutterwatch.sources.deliveries import DeliveryStore
 from shutterwatch.sources.tables import TableStore, read_inputs
 from shutterwatch.workspace import Workspace
@@ -106,22 +105,27 @@ def test_one_odd_value_decides_a_column_type(spark):
     ]
 
 
-def test_files_on_disk_are_read_in_splits_with_inferred_types(spark, tmp_path):
+def test_files_on_disk_are_read_in_splits_under_their_own_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"n,name\r\n" + b"".join(b"%d,caf\xe9\r\n" % n for n in range(3000)))
     (tmp_path / "b.csv").write_bytes(b"name,n\nNA,0.5\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        records = read_csv(spark, str(tmp_path), charset="iso-8859-1").records()
+        lines = decode_lines(read_lines(spark, str(tmp_path), charset="iso-8859-1"))
+    records = CsvFiles(lines, {"n": "double", "name": "string"}).records()
     assert rows_of(records, "n", "name") == sorted([(0.5, None), *((n, "café") for n in range(3000))])
 
 
-def test_a_csv_panel_is_numbered_and_checked(spark, tmp_path):
-    (tmp_path / "good.csv").write_text("actividad,Renta_Media,Total_Poblacion,Fecha_Reporte\n1.0,5,6,202401\n1.0,5,6,202401\n")
-    (tmp_path / "bad.csv").write_text("actividad,Renta_Media\n1,5\n")
-    panel = read_panel_source(spark, str(tmp_path / "good.csv"))
+def test_a_csv_scan_infers_the_types_that_are_not_declared(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'code,count,share,sign\n007,1,1,"caf\xe9\n""bar"""\n008,NA,.5,None\n')
+    table = scan_csv(spark, str(tmp_path), {"code": "string"}, charset="iso-8859-1", multi_line=True)
+    assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "string"]
+    assert rows_of(table) == [("007", 1, 1.0, 'café\n"bar"'), ("008", None, 0.5, None)]
+
+
+def test_a_csv_panel_gets_lower_case_names_and_row_ids(spark, tmp_path):
+    (tmp_path / "panel.csv").write_text("actividad,Renta_Media,Fecha_Reporte\n" + "1.0,5,202401\n" * 2)
+    panel = read_panel_source(spark, str(tmp_path / "panel.csv"))
     assert rows_of(panel, "actividad", "renta_media", "fecha_reporte") == [(1, 5.0, 202401)] * 2
     assert panel.select("row_id").distinct().count() == 2
-    with pytest.raises(MissingColumnsError, match="Total_Poblacion, Fecha_Reporte"):
-        read_panel_source(spark, str(tmp_path / "bad.csv"))
 
 
 def test_a_loaded_panel_accounts_for_every_line_and_is_reused(spark, rough_dir, tmp_path):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shutterwatch.plans import streams_sql
-from shutterwatch.plans.inputs import SAVED_LAYOUT, saved_model
+from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models
 from shutterwatch.sources.tables import TableStore, read_input
 from shutterwatch.streaming import views
 from shutterwatch.streaming.feeds import drain, read_arrivals, replay
@@ -29,7 +29,7 @@ def test_a_table_survives_reverse_arrival_and_a_crash(spark, rough_dir, tmp_path
         "filled_areas": (list, streams_sql.REPAIRED_AREAS),
         "latest_status": (list, streams_sql.LATEST_STATUS),
         "monthly_activity": (list, streams_sql.MONTHLY_ACTIVITY),
-        "risk_alerts": (lambda: [saved_model(spark, rough_dir, "network"), SAVED_LAYOUT], streams_sql.RISK_ALERTS),
+        "risk_alerts": (lambda: [loadable_models(spark, rough_dir)["network"], SAVED_LAYOUT], streams_sql.RISK_ALERTS),
     }[view]
     source = f"{rough_dir}/{'premises_panel' if view == 'risk_alerts' else 'census_raw'}.parquet"
     records, landing, root = pq.read_table(source).sort_by("row_id"), tmp_path / "landing", tmp_path / "view"
