@@ -49,6 +49,11 @@ class Feature(NamedTuple):
         return cls(name)
 
 
+def _code(column: str, levels: Sequence[str]) -> Column:
+    """The value's position among the levels, from 1; 0 for null and any other value."""
+    return F.coalesce(F.array_position(array_of(levels), named(column)), F.lit(0))
+
+
 def encode_features(frame: DataFrame, features: Sequence[Feature]) -> FeatureRows:
     """The table with the given features. All indicators of a column share one code in the profile."""
     levels = {feature.column: [] for feature in features if feature.column is not None}
@@ -62,10 +67,7 @@ def encode_features(frame: DataFrame, features: Sequence[Feature]) -> FeatureRow
             levels[column].append(level)
             part = f"double({part} = {len(levels[column])})"
         terms.append(part)
-    parts = [
-        F.coalesce(F.array_position(array_of(known), named(column)), F.lit(0)) if known else named(column).cast("double")
-        for column, known in levels.items()
-    ]
+    parts = [_code(column, known) if known else named(column).cast("double") for column, known in levels.items()]
     return FeatureRows(frame.withColumn(PROFILE, profile_of(parts)), [feature.name for feature in features], terms)
 
 
@@ -83,9 +85,8 @@ class FeatureEncoderModel(StoredStage, Model):
     @property
     def features(self) -> list[Feature]:
         """All features, in order."""
-        indicators = [
-            Feature(f"{column}_{level}", column, level) for column, levels in self.levels.items() for level in levels[1:]
-        ]
+        encoded = ((column, level) for column, levels in self.levels.items() for level in levels[1:])
+        indicators = (Feature(f"{column}_{level}", column, level) for column, level in encoded)
         return [*(Feature(name, name) for name in self.numeric), *indicators]
 
     def encode(self, frame: DataFrame) -> FeatureRows:
@@ -95,7 +96,7 @@ class FeatureEncoderModel(StoredStage, Model):
     def hot_names(self) -> Column:
         """The names of a row's indicators that are 1."""
         hot = [
-            F.when(F.array_contains(array_of(levels[1:]), named(column)), F.concat(F.lit(f"{column}_"), named(column)))
+            F.when(_code(column, levels[1:]) > 0, F.concat(F.lit(f"{column}_"), named(column)))
             for column, levels in self.levels.items()
         ]
         return F.array_compact(F.array(*hot).cast("array<string>"))

@@ -35,7 +35,9 @@ class FeatureRows:
     terms: list[str]
 
     @classmethod
-    def from_arrays(cls, frame: DataFrame, names: Sequence[str] | None = None, column: str = "features") -> "FeatureRows":
+    def from_arrays(
+        cls, frame: DataFrame, names: Sequence[str] | None = None, column: str = "features"
+    ) -> "FeatureRows":
         """Wrap a table whose vectors are an array column. Without ``names``, the features are numbered."""
         if names is None:
             example = frame.select(F.size(column)).first()

@@ -58,7 +58,8 @@ class Standardizer(StoredStage, Estimator):
         """What ``fit`` computes, from the compact form."""
         weight = F.col("weight")
         vectors = rows.aggregate(F.count("*").cast("double").alias("weight"))
-        summary = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(F.col("features")), weight)
+        metrics = Summarizer.metrics("mean", "variance", "min", "max")
+        summary = metrics.summary(array_to_vector(F.col("features")), weight)
         # The summarizer corrects its variance as for a sample of weighted rows; this factor undoes that.
         to_population = 1 - F.sum(weight * weight) / F.sum(weight) ** 2
         # Grouping by a constant yields no row for an empty table, which the summarizer could not describe.

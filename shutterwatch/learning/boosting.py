@@ -17,7 +17,7 @@ from shutterwatch.census import SEED
 from shutterwatch.learning.base import Fit, Kernel, Learner, LogOddsClassifier, positions_by, sigmoid
 from shutterwatch.learning.leaves import Leaves
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import Frontier, Growth, SplitGrid, split_grid
+from shutterwatch.learning.splits import Frontier, Growth, Sample, SplitGrid, split_grid
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, map_batches, split_like, sum_batches
@@ -129,7 +129,7 @@ def _request_sums(batch: Batch, grid: SplitGrid, requests: Sequence[_Request]) -
 
     for at, request in enumerate(requests):
         for salt, frontier in request.deepening:
-            yield frontier.sums(vectors, crossings, [(0, *gradients(at, salt))])
+            yield frontier.sums(vectors, crossings, [Sample(0, *gradients(at, salt))])
         for salt, tree in request.settling:
             leaves = tree.descend(vectors, rows, np.zeros_like(rows))
             yield from (np.bincount(leaves, amount[0], len(tree.left)) for amount in gradients(at, salt))

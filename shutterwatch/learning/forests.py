@@ -15,7 +15,7 @@ import numpy as np
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import ArrayClassifier, Fit, Kernel, Learner, positions_by
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import Frontier, Growth, SplitGrid, split_grid
+from shutterwatch.learning.splits import Frontier, Growth, Sample, SplitGrid, split_grid
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, row_chunks, split_like
@@ -65,7 +65,7 @@ def _start(plan: ForestPlan) -> Growth:
 
 
 def _frontier_sums(data: TrainingSet, work: Sequence[tuple[ForestPlan, Frontier]], bootstrap: Resampler) -> np.ndarray:
-    def samples(plan: ForestPlan, batch: Batch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def samples(plan: ForestPlan, batch: Batch) -> Iterator[Sample]:
         counts, salts = class_counts(batch, plan.slots), tree_salts(plan.seed, plan.trees)
         for chunk in row_chunks(plan.trees, len(batch["key"])):
             if plan.is_random:
@@ -73,7 +73,7 @@ def _frontier_sums(data: TrainingSet, work: Sequence[tuple[ForestPlan, Frontier]
             else:
                 negatives, positives = (np.tile(count, (len(salts[chunk]), 1)) for count in counts)
             signal = positives * plan.class_weights[1]
-            yield chunk.start, signal, signal + negatives * plan.class_weights[0]
+            yield Sample(chunk.start, signal, signal + negatives * plan.class_weights[0])
 
     def statistic(batch: Batch) -> np.ndarray:
         seen, sums = {}, []

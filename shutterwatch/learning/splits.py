@@ -7,6 +7,7 @@ and curvature of a loss it is second-order boosting.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -59,6 +60,14 @@ def split_grid(data: TrainingSet) -> SplitGrid:
     return data.shared["split_grid"]
 
 
+class Sample(NamedTuple):
+    """What some consecutive trees see of a batch: matrices with a row per tree and a column per vector."""
+
+    first_tree: int
+    signal: np.ndarray
+    weight: np.ndarray
+
+
 @dataclass(frozen=True)
 class Frontier:
     """The leaves to be split in one pass, and for each the features that it may use."""
@@ -68,48 +77,38 @@ class Frontier:
     nodes: np.ndarray
     allowed: np.ndarray
 
+    @property
+    def candidates(self) -> np.ndarray:
+        """For every leaf (row) and threshold (column), whether that split may be chosen."""
+        return self.allowed[:, self.grid.feature]
+
     @property
     def size(self) -> int:
         """The length of the result of :meth:`sums`."""
         return 2 * (len(self.nodes) + int(self.allowed.sum(axis=0) @ (self.grid.ends - self.grid.starts)))
 
-    def sums(
-        self, vectors: np.ndarray, crossings: np.ndarray, samples: Iterable[tuple[int, np.ndarray, np.ndarray]]
-    ) -> np.ndarray:
-        """One batch's signal and weight in every leaf, and above every threshold that the leaf may use.
-
-        A sample is a first tree with the signals and weights, a row per tree from that one on.
-        """
+    def sums(self, vectors: np.ndarray, crossings: np.ndarray, samples: Iterable[Sample]) -> np.ndarray:
+        """One batch's signal and weight, as pairs: in every leaf, then above every threshold that a leaf may use."""
         count, width = len(self.nodes), len(self.grid.value) + 1
         places = np.full(len(self.trees.left), count)
         places[self.nodes] = np.arange(count)
-        totals, histograms = np.zeros((2, count + 1)), np.zeros((2, (count + 1) * width))
+        # Each pair is held as one complex number, which halves the scattered additions.
+        totals, histograms = np.zeros(count + 1, dtype=complex), np.zeros((count + 1, width), dtype=complex)
         for first_tree, signal, weight in samples:
             drawn = np.flatnonzero(weight > 0)
             tree = drawn // len(vectors)
             row = drawn - tree * len(vectors)
             place = places[self.trees.descend(vectors, row, first_tree + tree)]
-            amounts = signal.ravel()[drawn], weight.ravel()[drawn]
-            for total, amount in zip(totals, amounts, strict=True):
-                np.add.at(total, place, amount)
+            amounts = np.stack([signal.ravel()[drawn], weight.ravel()[drawn]], axis=1).view(complex).ravel()
+            np.add.at(totals, place, amounts)
             place *= width
             for crossed in crossings:
-                cell = place + crossed[row]
-                for histogram, amount in zip(histograms, amounts, strict=True):
-                    np.add.at(histogram, cell, amount)
-        histograms = histograms.reshape(2, count + 1, width)[:, :count]
-        above = [
-            histograms[:, self.allowed[:, feature], start:end][..., ::-1].cumsum(axis=2)[..., ::-1].reshape(2, -1)
-            for feature, (start, end) in enumerate(zip(self.grid.starts, self.grid.ends, strict=True))
-        ]
-        return np.concatenate([totals[:, :count], *above], axis=1).ravel()
-
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The leaf and the threshold of every split that :meth:`sums` reports on, in its order."""
-        feature, place = np.nonzero(self.allowed.T)
-        sizes = (self.grid.ends - self.grid.starts)[feature]
-        shifts = self.grid.starts[feature] - (np.cumsum(sizes) - sizes)
-        return np.repeat(place, sizes), np.arange(sizes.sum()) + np.repeat(shifts, sizes)
+                np.add.at(histograms.ravel(), place + crossed[row], amounts)
+        for start, end in zip(self.grid.starts, self.grid.ends, strict=True):
+            if end - start > 1:
+                downwards = histograms[:, start:end][:, ::-1]
+                np.cumsum(downwards, axis=1, out=downwards)
+        return np.concatenate([totals[:-1], histograms[:-1, :-1][self.candidates]]).view(float)
 
 
 class Growth:
@@ -152,8 +151,8 @@ class Growth:
 
     def split(self, frontier: Frontier, sums: np.ndarray) -> None:
         """Give every leaf of the frontier its best split, if any split gains something."""
-        totals, above = np.split(sums.reshape(2, -1), [len(frontier.nodes)], axis=1)
-        place, column = frontier.candidates()
+        totals, above = np.split(sums.reshape(-1, 2).T, [len(frontier.nodes)], axis=1)
+        place, column = np.nonzero(frontier.candidates)
         valid = np.flatnonzero((above[1] >= self._min_leaf) & (totals[1, place] - above[1] >= self._min_leaf))
         place, column, above = place[valid], column[valid], above[:, valid]
         below = totals[:, place] - above

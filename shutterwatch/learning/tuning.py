@@ -86,17 +86,18 @@ class SearchResult:
     def table(self, spark: SparkSession, measure: str) -> DataFrame:
         """One row per candidate: the settings in which candidates differ, and one measure over the folds."""
         settings = [candidate.settings() for candidate in self.candidates]
-        columns = {name: [each.get(name) for each in settings] for name in dict.fromkeys(itertools.chain(*settings))}
-        varied = dict(_typed_column(name, values) for name, values in columns.items() if len(set(map(repr, values))) > 1)
+        choices = {name: [each.get(name) for each in settings] for name in dict.fromkeys(itertools.chain(*settings))}
+        varied = (name for name, values in choices.items() if len(set(map(repr, values))) > 1)
+        columns = dict(_typed_column(name, choices[name]) for name in varied)
         scores, count = self.scores[measure], len(settings)
-        varied |= {
+        columns |= {
             "train_rows long": [sum(self.fold_rows)] * count,
             f"fold_{measure} array<double>": scores.tolist(),
             f"mean_{measure} double": scores.mean(axis=1),
             f"sd_{measure} double": scores.std(axis=1),
             "is_best boolean": [at == self.best_index for at in range(count)],
         }
-        return small_frame(spark, zip(*varied.values(), strict=True), ", ".join(varied))
+        return small_frame(spark, zip(*columns.values(), strict=True), ", ".join(columns))
 
 
 def _typed_column(name: str, values: list) -> tuple[str, list]:

@@ -149,7 +149,8 @@ class NeighbourIndex:
         ``slack`` 0 they are exact. A positive slack visits fewer cells, and each neighbour is then at
         most ``1 + slack`` times as far as the true one of its rank.
         """
-        vectors = materialize(queries.withColumns({"query": F.monotonically_increasing_id(), "cell": self._home_cell()}))
+        numbered = queries.withColumn("query", F.monotonically_increasing_id())
+        vectors = materialize(numbered.withColumn("cell", self._home_cell()))
         nobody = F.array().cast("array<struct<distance: double, row_id: long, label: int>>")
         result = self._merge(vectors.withColumn("neighbours", nobody), self._search(vectors))
         if len(self._pivots) > 1:

@@ -43,7 +43,8 @@ cleaned AS (
            positions.* EXCLUDE (row_id), {_LABELS}
     FROM filled record JOIN positions USING (row_id)
 )
-SELECT * REPLACE (if(id_barrio_local = 206, 'palos de la frontera', desc_barrio_local) AS desc_barrio_local) FROM cleaned
+SELECT * REPLACE (if(id_barrio_local = 206, 'palos de la frontera', desc_barrio_local) AS desc_barrio_local)
+FROM cleaned
 """
 
 BUILT_PANEL = f"""

@@ -37,13 +37,15 @@ LEADERBOARD = rf"""
 WITH {_LOGGED}
 SELECT model_name, array_to_string(list_transform(regexp_extract_all(replace(model_name, '_', ' '), '\pL+|\PL+'),
            lambda run: upper(run[1]) || lower(run[2:])), '') AS display_name,
-       * EXCLUDE (model_name, row_count), (row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name))::INT AS auc_rank
+       * EXCLUDE (model_name, row_count),
+       (row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name))::INT AS auc_rank
 FROM metrics
 """
 
 CONFUSION_MATRICES = f"""
 WITH {_LOGGED}
-SELECT model_name, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted, unnest([tn, fp, fn, tp]) AS row_count
+SELECT model_name, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
+       unnest([tn, fp, fn, tp]) AS row_count
 FROM metrics
 """
 

@@ -86,7 +86,8 @@ def explain_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
         return small_frame(spark, [], _RANKING_SCHEMA)
     model, names = saved[best.model_name]
     rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
-    ranking = write_explanation(Workspace.at(spark, out_dir).reports, best.model_name, model, rows, SAVED_LAYOUT.numeric)
+    reports = Workspace.at(spark, out_dir).reports
+    ranking = write_explanation(reports, best.model_name, model, rows, SAVED_LAYOUT.numeric)
     return ranking.withColumn("model_name", F.lit(best.model_name)).select(
         "feature", "model_name", "mean_abs_shap", "mean_shap", "std_shap", "importance_rank"
     )

@@ -53,7 +53,9 @@ decoded AS (
         ELSE try(decode(line_bytes)) END AS content
     FROM census_lines
 ),
-tidied AS (SELECT *, if(is_header, lower(regexp_replace(content, '^[\x{{FEFF}}?]', '')), content) AS line_text FROM decoded),
+tidied AS (
+    SELECT *, if(is_header, lower(regexp_replace(content, '^[\x{{FEFF}}?]', '')), content) AS line_text FROM decoded
+),
 {_split_lines("tidied")},
 records AS (SELECT line_id, file_id, {_typed(census.CENSUS_FILE_COLUMNS, _digits)} FROM good_lines)"""
 
@@ -61,13 +63,16 @@ HEADER_CHECKS = f"""
 WITH {_PANEL_LINES}
 SELECT file_id, file_name, coalesce(array_to_string({_MISSING}, ', '), '') AS missing_columns,
        len({_MISSING}) = 0 AS is_accepted,
-       (SELECT count(*) FROM split WHERE split.file_id = headers.file_id AND NOT is_header AND line_text <> '') AS data_lines
+       (SELECT count(*) FROM split
+        WHERE split.file_id = headers.file_id AND NOT is_header AND line_text <> '') AS data_lines
 FROM headers
 """
 
 COLUMN_TYPES = f"""
 WITH {_PANEL_LINES},
-declared AS (SELECT file_id, generate_subscripts(names, 1)::INT AS column_pos, unnest(names) AS column_name FROM headers),
+declared AS (
+    SELECT file_id, generate_subscripts(names, 1)::INT AS column_pos, unnest(names) AS column_name FROM headers
+),
 seen AS (
     SELECT *, if(field IN {MISSING_TOKENS}, NULL, field) AS content
     FROM (SELECT file_id, generate_subscripts(fields, 1) AS column_pos, unnest(fields) AS field FROM good_lines)

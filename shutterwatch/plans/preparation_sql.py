@@ -50,7 +50,8 @@ FEATURE_CORRELATIONS = f"WITH {_CORRELATIONS} SELECT * FROM correlations"
 
 INCOME_CORRELATIONS = f"""
 WITH {_CORRELATIONS}
-SELECT feature_b AS feature, abs_r, coalesce(abs_r > 0.7, false) AS is_high FROM correlations WHERE feature_a = 'renta_media'
+SELECT feature_b AS feature, abs_r, coalesce(abs_r > 0.7, false) AS is_high
+FROM correlations WHERE feature_a = 'renta_media'
 """
 
 SCREENING_VERDICTS = f"""

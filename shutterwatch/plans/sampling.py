@@ -13,7 +13,12 @@ from shutterwatch.runtime.concurrency import map_concurrently
 
 _SECOND_SEED = 42
 # The split, size and seed of each uniform sample, and the sizes of the stratified ones.
-_UNIFORM_SAMPLES = ((TRAIN, 100_000, SEED), (TRAIN, 50_000, _SECOND_SEED), (TEST, 1000, SEED), (TEST, 100, _SECOND_SEED))
+_UNIFORM_SAMPLES = (
+    (TRAIN, 100_000, SEED),
+    (TRAIN, 50_000, _SECOND_SEED),
+    (TEST, 1000, SEED),
+    (TEST, 100, _SECOND_SEED),
+)
 _STRATIFIED_SIZES = (500, 50_000, 100_000, 500_000)
 _NEIGHBOURS = 5
 

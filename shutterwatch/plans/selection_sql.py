@@ -11,7 +11,8 @@ entries AS (
 
 CHOSEN_FEATURES = f"""
 WITH {_ENTRIES}
-SELECT run_id, feature, method_name, (row_number() OVER (PARTITION BY run_id, method_name ORDER BY pos))::INT AS feature_pos
+SELECT run_id, feature, method_name,
+       (row_number() OVER (PARTITION BY run_id, method_name ORDER BY pos))::INT AS feature_pos
 FROM entries QUALIFY preference = min(preference) OVER (PARTITION BY run_id)
 """
 

@@ -76,7 +76,7 @@ merged AS (
 )"""
 
 FILLED = f"""{MERGED},
-donors AS (SELECT * FROM merged WHERE is_complete QUALIFY row_number() OVER (PARTITION BY id_local ORDER BY row_id) = 1),
+donors AS (FROM merged WHERE is_complete QUALIFY row_number() OVER (PARTITION BY id_local ORDER BY row_id) = 1),
 filled AS (
     SELECT m.* REPLACE ({", ".join(f"coalesce(d.{name}, m.{name}) AS {name}" for name in census.AREA_COLUMNS)}),
            d.row_id AS donor_row_id
@@ -88,12 +88,14 @@ POSITIONS = f"""
 grid AS (
     SELECT row_id, {decimal(census.EASTING, "[[:space:]]")} AS x, {decimal(census.NORTHING, "[[:space:]]")} AS y,
            x > 0 AND x <= 1000000 AND y > 0 AND y <= 9400000 AS is_known,
-           if(is_known, y, NULL) / 6364902.166165085e0 AS xi, if(is_known, x - 500000, NULL) / 6364902.166165085e0 AS eta
+           if(is_known, y, NULL) / 6364902.166165085e0 AS xi,
+           if(is_known, x - 500000, NULL) / 6364902.166165085e0 AS eta
     FROM census_raw
 ),
 sphere AS (
-    SELECT *, xi - 8.377321640579488e-4 * sin(2 * xi) * cosh(2 * eta) - 5.905870152220203e-8 * sin(4 * xi) * cosh(4 * eta)
-                 - 1.673482665283997e-10 * sin(6 * xi) * cosh(6 * eta) - 2.1648e-13 * sin(8 * xi) * cosh(8 * eta) AS u,
+    SELECT *,
+           xi - 8.377321640579488e-4 * sin(2 * xi) * cosh(2 * eta) - 5.905870152220203e-8 * sin(4 * xi) * cosh(4 * eta)
+              - 1.673482665283997e-10 * sin(6 * xi) * cosh(6 * eta) - 2.1648e-13 * sin(8 * xi) * cosh(8 * eta) AS u,
            eta - 8.377321640579488e-4 * cos(2 * xi) * sinh(2 * eta) - 5.905870152220203e-8 * cos(4 * xi) * sinh(4 * eta)
                - 1.673482665283997e-10 * cos(6 * xi) * sinh(6 * eta) - 2.1648e-13 * cos(8 * xi) * sinh(8 * eta) AS v,
            asin(sin(u) / cosh(v)) AS chi
@@ -159,7 +161,9 @@ scaler AS (
            if(min(raw) = max(raw), 1, stddev_pop(raw)) AS train_scale
     FROM features LEFT JOIN (FROM cells WHERE split_name = 'train') USING (feature_pos) GROUP BY ALL
 ),
-scaled_cells AS (SELECT cells.*, (raw - train_mean) / train_scale AS scaled FROM cells JOIN scaler USING (feature_pos))"""
+scaled_cells AS (
+    SELECT cells.*, (raw - train_mean) / train_scale AS scaled FROM cells JOIN scaler USING (feature_pos)
+)"""
 
 
 def feature_value(name: str) -> str:
@@ -171,7 +175,8 @@ def feature_value(name: str) -> str:
 
 PROFILES = f"""
 profiled AS MATERIALIZED (
-    SELECT *, min(row_id) OVER (PARTITION BY renta_media, total_poblacion, desc_tipo_acceso_local, desc_seccion) AS profile
+    SELECT *,
+           min(row_id) OVER (PARTITION BY renta_media, total_poblacion, desc_tipo_acceso_local, desc_seccion) AS profile
     FROM premises_panel WHERE {HAS_NUMBERS}
 ),
 profiles AS (FROM profiled WHERE row_id = profile)"""
@@ -191,7 +196,8 @@ steps AS (SELECT leaf_id, leaf_value, unnest(list_append(path_tests, NULL)) AS s
 booster_odds AS (
     SELECT profile, sum(earned ORDER BY leaf_id) AS log_odds FROM (
         SELECT profile, leaf_id, any_value(leaf_value)
-               * coalesce(bool_and(({feature_value("step.feature")} > step.threshold) = step.is_above), true)::INT AS earned
+               * coalesce(bool_and(({feature_value("step.feature")} > step.threshold) = step.is_above), true)::INT
+               AS earned
         FROM profiles, steps GROUP BY profile, leaf_id
     ) GROUP BY profile
 )"""

@@ -31,7 +31,8 @@ def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_by_district_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the share of active records by district, activity section and year, next to the year before."""
     group = [census.DISTRICT, census.SECTION]
-    placed = cleaning.split_period(cleaning.fill_areas(cleaning.merge_premises_ids(read_input(spark, data_dir, CENSUS))))
+    records = cleaning.merge_premises_ids(read_input(spark, data_dir, CENSUS))
+    placed = cleaning.split_period(cleaning.fill_areas(records))
     # Cleaning keeps nulls as they are, so rows are filtered before their text is cleaned.
     known = placed.where(all_present([census.YEAR, *group])).select(census.YEAR, *group, census.PREMISES, census.STATUS)
     return (

@@ -48,11 +48,10 @@ def rough_dir(data_root, tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(0)
     for name, filled in _ALWAYS_FILLED.items():
         table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        blanked = {
-            column: table[column] if column in filled else pc.if_else(random.random(len(table)) < 0.05, None, table[column])
-            for column in table.column_names
-        }
-        pq.write_table(pa.table(blanked), folder / f"{name}.parquet")
+        columns = dict(zip(table.column_names, table.columns, strict=True))
+        for column in table.drop_columns(filled).column_names:
+            columns[column] = pc.if_else(random.random(len(table)) < 0.05, None, table[column])
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     for name in _LEFT_AS_THEY_ARE:
         pq.write_table(pq.read_table(data_root / "sf0.01" / f"{name}.parquet"), folder / f"{name}.parquet")
     return str(folder)

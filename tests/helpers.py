@@ -142,5 +142,6 @@ def newton_logistic(vectors: np.ndarray, labels: np.ndarray, ridge: float) -> np
     penalty, weights = np.diag([ridge] * vectors.shape[1] + [0]), np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights += np.linalg.solve((design.T * p * (1 - p)) @ design + penalty, design.T @ (labels - p) - penalty @ weights)
+        hessian = (design.T * p * (1 - p)) @ design + penalty
+        weights += np.linalg.solve(hessian, design.T @ (labels - p) - penalty @ weights)
     return weights

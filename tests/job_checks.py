@@ -45,7 +45,8 @@ class Tables:
         self.folder = folder
         self.panel = panel = self.read("premises_panel").set_index("row_id").sort_index()
         numbers = panel[["renta_media", "total_poblacion"]]
-        self.rows = rows = panel[panel["fecha_reporte"].notna() & panel["actividad"].isin([0, 1]) & np.isfinite(numbers).all(axis=1)]
+        is_labelled = panel["fecha_reporte"].notna() & panel["actividad"].isin([0, 1])
+        self.rows = rows = panel[is_labelled & np.isfinite(numbers).all(axis=1)]
         names = list(numbers)
         for column in ("desc_barrio_local", "desc_tipo_acceso_local", "desc_seccion"):
             if panel[column].nunique() <= 30:
@@ -90,7 +91,8 @@ class Tables:
     def estimable(self) -> list[str]:
         varying = self.train.loc[:, self.train.std() > 0]
         is_duplicate = (np.tril(varying.corr().abs(), -1) > 0.95).any(axis=1)
-        return [name for name in varying.columns[~is_duplicate] if self.train_labels[self.raw[name] != 0].nunique() == 2]
+        kept = varying.columns[~is_duplicate]
+        return [name for name in kept if self.train_labels[self.raw[name] != 0].nunique() == 2]
 
     @cached_property
     def latest_lists(self) -> dict[str, list[str]]:
@@ -101,7 +103,8 @@ class Tables:
     def saved_model(self, name: str) -> tuple[Callable[[np.ndarray], np.ndarray], pd.DataFrame]:
         """A saved model's log-odds function, and its features for all usable rows."""
         parts = self.read("booster_leaves" if name == "booster" else "network_units")
-        names = sorted({use["feature"] for uses in parts["path_tests" if name == "booster" else "in_weights"] for use in uses})
+        uses = parts["path_tests" if name == "booster" else "in_weights"].explode().dropna()
+        names = sorted({use["feature"] for use in uses})
 
         def leaf(part, values: dict) -> np.ndarray:
             passed = ((values[test["feature"]] > test["threshold"]) == test["is_above"] for test in part.path_tests)
@@ -312,7 +315,8 @@ def years_in_turn(result, tables):
         past, tested = years < row.test_year, years == row.test_year
         scaled = tables.scaled_on(past).to_numpy()
         log_odds = linear(scaled[tested], newton_logistic(scaled[past], labels[past].to_numpy(), ridge=1.0))
-        expected = past.sum(), tested.sum(), np.mean((log_odds > 0) == labels[tested]), rank_auc(labels[tested], log_odds)
+        truth = labels[tested]
+        expected = past.sum(), tested.sum(), np.mean((log_odds > 0) == truth), rank_auc(truth, log_odds)
         assert row[2:] == pytest.approx(expected, abs=1e-9)
 
 
@@ -425,6 +429,20 @@ def four_attempts(result, tables):
     assert second == third
 
 
+@checks("approx_roc_curve")
+def thinned_curves(result, tables):
+    logged = tables.read("holdout_scores").query("actividad in (0, 1)")
+    logged = logged[np.isfinite(logged["score"])]
+    assert set(result["model_name"]) == set(logged["model_name"])
+    for name, cases in logged.groupby("model_name"):
+        curve, scores = result[result["model_name"] == name], cases["score"].to_numpy()
+        assert len(curve) <= 1000 and curve["threshold"].min() == scores.min()
+        for rate, label in (("tpr", 1), ("fpr", 0)):
+            expected = [np.mean(scores[cases["actividad"] == label] >= threshold) for threshold in curve["threshold"]]
+            assert_allclose(curve[rate], expected)
+        assert_allclose(curve["approx_auc"], rank_auc(cases["actividad"], scores), atol=0.002)
+
+
 def assert_additive(result: pd.DataFrame, features: pd.DataFrame, outputs: np.ndarray) -> pd.DataFrame:
     phi, values = (result.pivot(index="row_id", columns="feature", values=name) for name in ("phi", "feature_value"))
     assert_array_equal(values, features)

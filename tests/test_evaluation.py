@@ -70,7 +70,8 @@ def test_class_report_gives_zeros_for_an_absent_class(spark):
 
 
 def test_roc_points_start_at_the_origin_and_merge_equal_scores(spark, either_plan):
-    rows = [("m", 1, 1, 2.0), ("m", 1, 1, 0.0), ("m", 0, 0, -0.0), ("m", 0, 0, -3.0), ("one", 1, 1, 0.5), ("none", 1, 1, None)]
+    rows = [("m", 1, 1, 2.0), ("m", 1, 1, 0.0), ("m", 0, 0, -0.0), ("m", 0, 0, -3.0)]
+    rows += [("one", 1, 1, 0.5), ("none", 1, 1, None)]
     assert rows_of(roc_points(outcomes_of(spark, rows), BY_MODEL)) == [
         ("m", 0, None, 0, 0, 0.0, 0.0),
         ("m", 1, 2.0, 1, 0, 0.5, 0.0),

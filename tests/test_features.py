@@ -106,7 +106,8 @@ def test_stages_compose_and_persist_in_a_spark_pipeline(panel, tmp_path):
 
 
 def test_the_store_returns_the_dataset_and_notices_damage(spark, panel, tmp_path):
-    dataset, store, tables = Dataset.prepare(panel, LAYOUT), DatasetStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    dataset = Dataset.prepare(panel, LAYOUT)
+    store, tables = DatasetStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     assert store.load() is None
     store.save(dataset)
     assert rows_of(store.load().rows) == rows_of(store.matched("raw", "features")) == rows_of(dataset.rows)

@@ -39,9 +39,11 @@ def test_labels_must_be_binary_and_both_present(spark):
 def test_logistic_model_agrees_with_spark_ml(planted):
     data = planted.data
     model = LogisticLearner(c=0.05).train(data)
-    spark_ml = LogisticRegression(regParam=1 / (0.05 * data.row_count()), standardization=False, weightCol="weight", tol=1e-12)
+    penalty = 1 / (0.05 * data.row_count())
+    spark_ml = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-12)
     expected = spark_ml.fit(weighted_instances(data.vectors(data.all_slots)))
-    np.testing.assert_allclose([*model.weights, model.intercept], [*expected.coefficients, expected.intercept], atol=1e-5)
+    np.testing.assert_allclose(model.weights, expected.coefficients, atol=1e-5)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-5)
     assert model.weights[-1] == 0
 
 

@@ -68,8 +68,14 @@ def test_indicators_keep_only_values_that_their_rows_agree_on(spark):
 
 
 def test_cleaning_skips_steps_whose_columns_are_absent(spark):
-    records = table_of(spark, [(7, " ABIERT0 ", "3")], "`?id_local` long, desc_situacion_local string, num_acceso string")
-    expected = {"desc_situacion_local": "abierto", "id_local": 7, "desc_situacion_recodificada": "Abierto", "actividad": 1}
+    schema = "`?id_local` long, desc_situacion_local string, num_acceso string"
+    records = table_of(spark, [(7, " ABIERT0 ", "3")], schema)
+    expected = {
+        "id_local": 7,
+        "desc_situacion_local": "abierto",
+        "desc_situacion_recodificada": "Abierto",
+        "actividad": 1,
+    }
     assert cleaning.clean_records(records).first().asDict() == expected
 
 
@@ -127,5 +133,6 @@ def test_top_k_needs_no_full_sort(spark):
 
 def test_transitions_compare_with_the_latest_reported_period(spark):
     rows = [(1, 1, True), (1, 1, False), (1, 4, False), (1, 5, True), (2, 4, False), (2, 4, False)]
-    changes = count_transitions(table_of(spark, rows, "shop int, month int, open boolean"), "shop", "month", F.col("open"))
+    records = table_of(spark, rows, "shop int, month int, open boolean")
+    changes = count_transitions(records, "shop", "month", F.col("open"))
     assert rows_of(changes) == [(1, 1, 1, 0, 0, 1), (4, 2, 0, 1, 0, 1), (5, 1, 1, 0, 1, 0)]

@@ -1,14 +1,13 @@
 """Exact samples and balanced folds."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shutterwatch.operators.sampling import ShuffledRows, in_fraction, proportional_quotas, shuffle_key
 from tests.helpers import plan_of, rows_of
 
 
 def labelled(spark, size: int):
-    return spark.range(size).withColumns({"label": (F.col("id") % 7 < 5).cast("int"), "month": F.floor(F.col("id") / 1000)})
+    return spark.range(size).selectExpr("id", "int(id % 7 < 5) AS label", "id div 1000 AS month")
 
 
 @pytest.mark.parametrize("size", [0, 1, 777, 10_000, 50_000])

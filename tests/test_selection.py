@@ -43,7 +43,8 @@ def test_boruta_confirms_the_planted_features_however_its_trials_are_batched(pla
 
 
 def test_boruta_decides_by_a_binomial_test():
-    assert [boruta.decide(hits, 10, 0.02) for hits in (1, 2, 8, 9)] == ["rejected", "tentative", "tentative", "confirmed"]
+    decisions = [boruta.decide(hits, 10, 0.02) for hits in (1, 2, 8, 9)]
+    assert decisions == ["rejected", "tentative", "tentative", "confirmed"]
 
 
 def test_elimination_drops_the_planted_features_last(planted):

@@ -59,8 +59,8 @@ def deliveries(spark, *files: tuple):
         for file_id, name, day, charset, lines in files
         for at, line in enumerate(lines)
     ]
-    schema = "line_id long, file_id long, file_name string, delivered_at timestamp, file_charset string, line_bytes binary"
-    return table_of(spark, rows[::-1], schema)
+    delivery = "file_id long, file_name string, delivered_at timestamp, file_charset string"
+    return table_of(spark, rows[::-1], f"line_id long, {delivery}, line_bytes binary")
 
 
 def test_monthly_files_are_read_by_their_own_header_and_character_set(spark, either_plan):
@@ -82,7 +82,7 @@ def test_monthly_files_are_read_by_their_own_header_and_character_set(spark, eit
 
 
 def text_lines(spark, *files: list[str]):
-    rows = [(100 * number + at, number, "f", line) for number, lines in enumerate(files) for at, line in enumerate(lines)]
+    rows = [(100 * file + at, file, "f", line) for file, lines in enumerate(files) for at, line in enumerate(lines)]
     return table_of(spark, rows, "line_id long, file_id long, file_name string, line_text string")
 
 

@@ -62,7 +62,8 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, tmp_path):
 @pytest.mark.parametrize(("files", "partition_by"), [(1, []), (6, []), (1, ["part"])])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files, partition_by):
     path, batches = str(tmp_path / "table"), []
-    spark.range(60).selectExpr("id", "int(id % 3) AS part").repartition(files).write.parquet(path, partitionBy=partition_by)
+    table = spark.range(60).selectExpr("id", "int(id % 3) AS part")
+    table.repartition(files).write.parquet(path, partitionBy=partition_by)
     for _ in range(2):
         stream = replay(spark, path, TableStore(spark, str(tmp_path / "staging")), "id")
         drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))), str(tmp_path / "state"))

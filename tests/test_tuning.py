@@ -147,7 +147,8 @@ def test_imported_models_follow_their_tables(spark):
     assert names == ["a", "b"]
     assert booster.log_odds_kernel()(np.array([[0.0, 1.0], [0.5, 3.0], [1.0, 3.5]])).tolist() == [0.5, 2.5, -3.5]
 
-    network, _ = network_from_units(table_of(spark, [(1, 1.0, 0.5, []), (2, -1.0, 2.0, [("a", 1.0), ("a", 2.0)])], UNITS))
+    units = [(1, 1.0, 0.5, []), (2, -1.0, 2.0, [("a", 1.0), ("a", 2.0)])]
+    network, _ = network_from_units(table_of(spark, units, UNITS))
     assert network.log_odds_kernel()(np.array([[0.0], [1.0]])).tolist() == [0.5, 4.5]
 
 
