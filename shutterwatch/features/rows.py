@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterwatch.operators.joins import lookup_join
+from shutterwatch.operators.sampling import ShuffledRows
 
 PROFILE = "profile"
 
@@ -62,6 +63,10 @@ class FeatureRows:
         """The rows that meet a condition."""
         return self.map(lambda frame: frame.where(condition))
 
+    def sample(self, size: int, seed: int, stratify_by: str | None = None) -> "FeatureRows":
+        """A repeatable sample of exactly ``size`` rows, or all if there are fewer, to try a method out on."""
+        return self.map(lambda frame: ShuffledRows(frame, "row_id", seed, stratify_by).sample(size))
+
     @property
     def vector(self) -> Column:
         """The feature array of a row's profile."""

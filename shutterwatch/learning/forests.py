@@ -15,7 +15,7 @@ import numpy as np
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import ArrayClassifier, Fit, Kernel, Learner, positions_by
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import Frontier, Growth, Sample, SplitGrid, split_grid
+from shutterwatch.learning.splits import DEFAULT_BINS, Frontier, Growth, Sample, SplitGrid, split_grid
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, row_chunks, split_like
@@ -146,17 +146,21 @@ def _cut_from_shared_forests(
 
 @dataclass(eq=False)
 class DecisionTreeLearner(Learner):
-    """One tree. ``max_depth`` None means no limit; ``min_split`` and ``min_leaf`` count rows."""
+    """One tree. ``max_depth`` None means no limit; ``min_split`` and ``min_leaf`` count rows.
+
+    Each feature offers at most ``bins`` thresholds.
+    """
 
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
+    bins: int = DEFAULT_BINS
 
     @staticmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
-        grid = split_grid(data)
+        grids = {tree.bins: split_grid(data, tree.bins) for tree, _ in fits}
         plans = [
-            ForestPlan(grid, slots, 1, tree.max_depth or math.inf, tree.min_leaf, is_random=False)
+            ForestPlan(grids[tree.bins], slots, 1, tree.max_depth or math.inf, tree.min_leaf, is_random=False)
             for tree, slots in fits
         ]
         return _cut_from_shared_forests(data, plans, [tree.min_split for tree, _ in fits])

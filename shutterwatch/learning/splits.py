@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
 
-MAX_BINS = 64
+DEFAULT_BINS = 64
 # Histogram cells per pass. Nodes beyond that wait for the next pass.
 _MAX_HISTOGRAM_CELLS = 1 << 24
 
@@ -48,16 +50,18 @@ class SplitGrid:
         return crossed[(crossed < none).any(axis=1)]
 
 
-def split_grid(data: TrainingSet) -> SplitGrid:
+def split_grid(data: TrainingSet, bins: int = DEFAULT_BINS) -> SplitGrid:
     """Thresholds halfway between the quantiles of each feature, computed once per training set."""
-    if "split_grid" not in data.shared:
+    key = ("split_grid", bins)
+    if key not in data.shared:
         if not data.size:
             raise ValueError("There are no training rows")
-        levels = ", ".join(f"{step / MAX_BINS}D" for step in range(MAX_BINS + 1))
-        sketches = [f"percentile_approx(features[{at}], array({levels}))" for at in range(data.width)]
-        quantiles = map(np.unique, data.tallies.selectExpr(*sketches).first())
-        data.shared.setdefault("split_grid", SplitGrid([(values[:-1] + values[1:]) / 2 for values in quantiles]))
-    return data.shared["split_grid"]
+        levels = array_of((step / bins for step in range(bins + 1)), "double")
+        values = data.tallies.select(F.posexplode("features").alias("feature", "value"))
+        sketches = values.groupBy("feature").agg(F.percentile_approx("value", levels)).collect()
+        quantiles = (np.unique(found) for _, found in sorted(sketches))
+        data.shared.setdefault(key, SplitGrid([(found[:-1] + found[1:]) / 2 for found in quantiles]))
+    return data.shared[key]
 
 
 class Sample(NamedTuple):

@@ -213,7 +213,8 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str, depth: int = 3) -> D
     """Turn the top of a decision tree into a readable table of splits, in original units, and class counts."""
     unscaled = LAYOUT.encode(read_panel(spark, data_dir)).where(in_split(TRAIN))
     with TrainingSet.of(unscaled, slots=1) as data:
-        tree = DecisionTreeLearner(max_depth=depth).train(data)
+        # So few nodes can afford fine thresholds.
+        tree = DecisionTreeLearner(max_depth=depth, bins=2048).train(data)
     return small_frame(
         spark,
         tree.describe_nodes(data.names, depth),

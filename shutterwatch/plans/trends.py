@@ -10,6 +10,7 @@ from shutterwatch.operators.columns import all_present
 from shutterwatch.operators.history import count_transitions, year_before
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.plans.inputs import CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, scorable_by
+from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.sources.tables import read_input
 
 
@@ -23,7 +24,8 @@ def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(census.PREMISES).alias("premises"),
         F.avg(F.when(LAYOUT.has_label, 1 - F.col(LAYOUT.label))).alias("observed_inactive_rate"),
     )
-    ranked = running_totals(areas, [], [F.desc("mean_risk"), census.AREA], {"risk_rank": F.lit(1)})
+    # Stored first, because a recomputed mean may round differently and so change sides at a range border.
+    ranked = running_totals(materialize(areas), [], [F.desc("mean_risk"), census.AREA], {"risk_rank": F.lit(1)})
     figures = ["row_count", "premises", "at_risk_rows", "mean_risk", "observed_inactive_rate"]
     return ranked.select(census.AREA, *figures, F.col("risk_rank").cast("int"))
 

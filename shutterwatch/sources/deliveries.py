@@ -1,5 +1,6 @@
 """A table of parsed files in which a corrected delivery replaces the earlier one of the same name."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.sources import filesystem
 
-_LEDGER_SCHEMA = "file_id long, file_name string, delivered_at timestamp"
+_LEDGER_SCHEMA = "file_id long, file_name string, delivered_at timestamp, batch string"
 
 
 def list_deliveries(lines: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def _latest(deliveries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DeliveryStore:
-    """Parsed rows under ``root``, one partition per delivery, and a ledger of the deliveries seen.
+    """Parsed rows under ``root``, one partition per batch, and a ledger of the deliveries seen.
 
     Per file name, the ledger's latest delivery is current (ties: the highest ``file_id``). Rows are
     written before the ledger names them, so readers see a delivery wholly or not at all, and a batch
@@ -49,12 +50,13 @@ class DeliveryStore:
         """Take in a batch of whole deliveries. Only those that become current are parsed and stored."""
         ledger = self._ledger()
         arrived = materialize(list_deliveries(lines).join(ledger, "file_id", "left_anti"))
-        winners = _latest(ledger.unionByName(arrived)).join(arrived, "file_id", "left_semi").select("file_id")
+        latest = _latest(ledger.drop("batch").unionByName(arrived))
+        winners = latest.join(arrived, "file_id", "left_semi").select("file_id")
         rows = parse(lookup_join(lines, winners, ["file_id"], "line_id", "inner"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("file_id").parquet(f"{self.root}/rows")
+        batch = f"b{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/rows/batch={batch}")
         filesystem.write_note(self.spark, f"{self.root}/schema.json", rows.schema.jsonValue())
-        arrived.write.mode("append").parquet(f"{self.root}/ledger")
+        arrived.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{self.root}/ledger")
 
     def current_files(self) -> DataFrame:
         """Per ``file_name``: the current ``file_id`` and the number of ``deliveries``."""
@@ -63,5 +65,6 @@ class DeliveryStore:
     def rows(self) -> DataFrame:
         """The rows of the current deliveries."""
         schema = StructType.fromJson(filesystem.read_note(self.spark, f"{self.root}/schema.json"))
-        stored = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
-        return lookup_join(stored, self.current_files().select("file_id"), ["file_id"], "line_id", "inner")
+        stored = self.spark.read.schema(schema.add("batch", "string")).parquet(f"{self.root}/rows")
+        current = self._ledger().join(self.current_files(), "file_id", "left_semi").select("file_id", "batch")
+        return lookup_join(stored, current, ["file_id", "batch"], "line_id", "inner").drop("batch")

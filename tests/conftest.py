@@ -11,6 +11,7 @@ import pytest
 
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.learning.training_set import TrainingSet
+from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.runtime.limits import BROADCAST_BYTES, SORT_ROWS
 from shutterwatch.session import build_session
 from tests.helpers import Planted, configured, feature_rows
@@ -94,7 +95,7 @@ def planted(spark) -> Planted:
     labels = (random.random(size) < 1 / (1 + np.exp(1.5 * vectors[:, 0] - 1.2 * vectors[:, 1] - 1))).astype(int)
     names = ["sector", "income", "noise", "coin", "constant"]
     train, test = (
-        FeatureRows.from_arrays(feature_rows(spark, vectors[part], labels[part]), names)
+        FeatureRows.from_arrays(materialize(feature_rows(spark, vectors[part], labels[part]).coalesce(2)), names)
         for part in (slice(2000), slice(2000, None))
     )
     return Planted(vectors[:2000], labels[:2000], TrainingSet.of(train), test)

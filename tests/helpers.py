@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
@@ -145,3 +146,13 @@ def newton_logistic(vectors: np.ndarray, labels: np.ndarray, ridge: float) -> np
         hessian = (design.T * p * (1 - p)) @ design + penalty
         weights += np.linalg.solve(hessian, design.T @ (labels - p) - penalty @ weights)
     return weights
+
+
+@contextmanager
+def running_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> Iterator[dict[Callable, Future]]:
+    """Run the ``job`` of each of a module's selected tests, a few at a time; small jobs mostly wait for Spark."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    jobs = [item.callspec.params["job"] for item in tests if "job" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)

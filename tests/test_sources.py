@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shutterwatch.plans.ingestion import load_panel_files
+from shutterwatch.sources import filesystem
 from shutterwatch.sources.census_files import census_records, monthly_files, read_panel_source
 from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines, scan_csv
 from shutterwatch.sources.deliveries import DeliveryStore
@@ -141,21 +142,23 @@ def test_a_loaded_panel_accounts_for_every_line_and_is_reused(spark, rough_dir,
         load_panel_files(spark, str(tmp_path / "gone"), out, force_reload=True)
 
 
-def test_the_latest_delivery_wins_despite_stops_replays_and_late_batches(spark, tmp_path):
+def test_the_latest_delivery_wins_despite_stops_replays_and_late_batches(spark, tmp_path, monkeypatch):
     def parse(lines):
         return lines.where("line_id % 100 > 0").select("line_id", "file_id")
 
-    def fail(lines):
-        return parse(lines).where(F.assert_true(F.col("line_id") < 0).isNull())
+    def stop(*_):
+        raise OSError("stopped after writing the rows")
 
     first = deliveries(spark, (1, "a", 2, "utf-8", [b"h", b"1", b"2"]), (2, "b", 2, "utf-8", [b"h", b"1"]))
     corrections = deliveries(spark, (3, "a", 2, "utf-8", [b"h"]), (4, "b", 1, "utf-8", [b"h", b"1", b"2"]))
     store = DeliveryStore(spark, str(tmp_path))
     store.apply(first, parse)
-    with pytest.raises(Exception, match="line_id"):
-        store.apply(deliveries(spark, (5, "b", 9, "utf-8", [b"h", b"1"])), fail)
+    interrupted = deliveries(spark, (5, "c", 9, "utf-8", [b"h", b"1"]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "write_note", stop)
+        store.apply(interrupted, parse)
     assert rows_of(store.rows(), "line_id") == [(101,), (102,), (201,)]
-    for batch in (corrections, first):
+    for batch in (corrections, first, interrupted):
         store.apply(batch, parse)
-    assert rows_of(store.rows(), "line_id") == [(201,)]
-    assert rows_of(store.current_files()) == [("a", 3, 2), ("b", 2, 2)]
+    assert rows_of(store.rows(), "line_id") == [(201,), (501,)]
+    assert rows_of(store.current_files()) == [("a", 3, 2), ("b", 2, 2), ("c", 5, 1)]
