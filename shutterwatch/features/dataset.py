@@ -21,11 +21,13 @@ from shutterwatch.operators.columns import drop_matching, keep_numeric, require_
 log = logging.getLogger(__name__)
 
 SPLIT = "split_name"
+# The split once more as a plain comparison of the period, which Spark can push down to the scan.
+IS_TEST = "is_test"
 
 
 def in_split(split: str) -> Column:
     """True for the rows of one side of the time split."""
-    return F.col(SPLIT) == split
+    return {TRAIN: ~F.col(IS_TEST), TEST: F.col(IS_TEST)}[split]
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,14 @@ class PanelLayout:
         """The stage that learns this layout's features."""
         return FeatureEncoder(self.numeric, self.categories, self.max_levels)
 
+    def with_split(self, panel: DataFrame) -> DataFrame:
+        """Add ``split_name`` and ``is_test``; both are null without a period."""
+        return panel.withColumns({SPLIT: self.split, IS_TEST: named(self.period) >= self.first_test_period})
+
     def usable_rows(self, panel: DataFrame, *columns: Column | str) -> DataFrame:
-        """``row_id``, ``split_name``, ``label`` and the given columns of the usable rows."""
-        identity = [named(self.row_id).cast("long").alias("row_id"), self.split.alias(SPLIT)]
-        label = named(self.label).cast("int").alias("label")
-        return self.check(panel).where(self.is_usable).select(*identity, label, *columns)
+        """``row_id``, the split, ``label`` and the given columns of the usable rows."""
+        row_id, label = named(self.row_id).cast("long").alias("row_id"), named(self.label).cast("int").alias("label")
+        return self.with_split(self.check(panel).where(self.is_usable)).select(row_id, SPLIT, IS_TEST, label, *columns)
 
     def encode(self, panel: DataFrame, *columns: Column | str) -> FeatureRows:
         """The usable rows with all their features, unscaled.
@@ -134,7 +139,7 @@ class Dataset:
     def rows(self) -> DataFrame:
         """Both splits, with the arrays ``raw`` and, standardised, ``features``."""
         arrays = {"raw": self.raw.vector, "features": self.scaler.apply(self.raw).vector}
-        return self.raw.frame.withColumns(arrays).drop(PROFILE)
+        return self.raw.frame.withColumns(arrays).drop(PROFILE, IS_TEST)
 
     def keep(self, wanted: Iterable[str]) -> "Dataset":
         """The dataset with only the wanted features, in their order. Unknown and repeated names are ignored."""

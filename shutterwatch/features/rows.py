@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.operators.joins import lookup_join
 from shutterwatch.operators.sampling import ShuffledRows
+from shutterwatch.runtime.checkpoints import materialize
 
 PROFILE = "profile"
 
@@ -89,6 +90,10 @@ class FeatureRows:
         spread_by = "row_id" if "row_id" in self.frame.columns else F.struct(*self.frame.columns)
         return lookup_join(self.frame, results, [PROFILE], spread_by)
 
+    def per_vector(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Every row with the columns that ``step``, such as a model's ``transform``, adds to its distinct vector."""
+        return self.attach(step(materialize(self.distinct())).drop("features"))
+
     def first_of_each(self, k: int, *within: str) -> "FeatureRows":
         """Of each set of rows with equal features and ``within`` columns, the ``k`` with the lowest ``row_id``.
 

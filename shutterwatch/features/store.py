@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.features.dataset import SPLIT, Dataset, in_split
+from shutterwatch.features.dataset import IS_TEST, SPLIT, Dataset, in_split
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.features.scaling import StandardizerModel
 from shutterwatch.functions.periods import TEST, TRAIN
@@ -59,11 +59,11 @@ class DatasetStore:
 
     def save(self, dataset: Dataset) -> None:
         """Write all pieces, replacing earlier ones. The manifest goes last and marks the store as whole."""
-        rows = dataset.rows
 
         def write(piece: tuple[str, str]) -> None:
             split, column = piece
-            self._tables.save(_TABLES[piece], rows.where(in_split(split)).select("row_id", column))
+            rows = Dataset(dataset.raw.where(in_split(split)), dataset.scaler).rows
+            self._tables.save(_TABLES[piece], rows.select("row_id", column))
 
         filesystem.write_note(self.spark, self._tables.path(_MANIFEST), {})
         map_concurrently(self.spark, write, _TABLES)
@@ -88,7 +88,7 @@ class DatasetStore:
             log.warning("No complete prepared dataset in %s", self.root)
             return None
         _check_pieces(pieces, len(names))
-        raw = FeatureRows.from_arrays(self.matched("raw"), names, "raw")
+        raw = FeatureRows.from_arrays(self.matched("raw").withColumn(IS_TEST, F.col(SPLIT) == TEST), names, "raw")
         return Dataset(raw, StandardizerModel.read().session(self.spark).load(scaler_path))
 
     def matched(self, *columns: str) -> DataFrame:

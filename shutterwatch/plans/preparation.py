@@ -50,7 +50,7 @@ def dataset_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def one_hot_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn category levels on the training months and encode all months alike, flagging unseen values."""
-    dated = read_panel(spark, data_dir).withColumn(SPLIT, LAYOUT.split).dropna(subset=SPLIT)
+    dated = LAYOUT.with_split(read_panel(spark, data_dir).where(F.col(LAYOUT.period).isNotNull()))
     encoder = FeatureEncoder([], LAYOUT.categories, LAYOUT.max_levels, "indicators").fit(dated.where(in_split(TRAIN)))
     return encoder.transform(dated).select(
         LAYOUT.row_id,

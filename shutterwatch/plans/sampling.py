@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.census import SEED
+from shutterwatch.features.dataset import in_split
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.operators.columns import union_all
 from shutterwatch.operators.neighbours import NeighbourIndex
@@ -24,7 +25,7 @@ _NEIGHBOURS = 5
 
 
 def _candidates(panel: DataFrame, split: str) -> DataFrame:
-    return panel.where(LAYOUT.split == split).select(LAYOUT.row_id, LAYOUT.period, LAYOUT.label)
+    return LAYOUT.with_split(panel).where(in_split(split)).select(LAYOUT.row_id, LAYOUT.period, LAYOUT.label)
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _fit_and_predict(
     if name in trained.searches:
         settings = trained.searches[name].best.settings()
         extras = [F.lit(settings[setting]).cast(kind).alias(column) for column, (setting, kind) in reported.items()]
-    scored = trained.models[name].transform(dataset.test.expanded())
+    scored = dataset.test.per_vector(trained.models[name].transform)
     return scored.select("row_id", F.col("label").alias(LAYOUT.label), "prediction", "score", *extras)
 
 
@@ -160,7 +160,7 @@ def model_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
             for at, name in enumerate(loaded)
         )
     )
-    return with_scores(pairs, dataset.test.expanded(), "scores").select(F.inline(by_model))
+    return dataset.test.per_vector(lambda vectors: with_scores(pairs, vectors, "scores")).select(F.inline(by_model))
 
 
 def cross_validate(spark: SparkSession, data_dir: str, learner: Learner | None = None, folds: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ from shutterwatch.sources.tables import read_input
 def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank neighbourhoods by the saved network's risk of inactivity in the test period, to target aid."""
     recent = read_panel(spark, data_dir).where(F.col(LAYOUT.period) >= LAYOUT.first_test_period)
-    placed, network = scorable_by(recent.dropna(subset=census.AREA), data_dir, "network")
+    placed, network = scorable_by(recent.where(F.col(census.AREA).isNotNull()), data_dir, "network")
     scored = with_risk(placed, network, SAVED_LAYOUT)
     areas = scored.groupBy(census.AREA).agg(
         *risk_totals(),

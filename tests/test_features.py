@@ -13,7 +13,7 @@ from shutterwatch.features.scaling import NoTrainingRowsError, Standardizer
 from shutterwatch.features.store import DatasetStore
 from shutterwatch.learning.logistic import LogisticLearner
 from shutterwatch.sources.tables import TableStore
-from tests.helpers import plan_of, rows_of, table_of
+from tests.helpers import configured, plan_of, rows_of, table_of
 
 LAYOUT = PanelLayout("id", "open", "month", numeric=["income"], categories=["sector", "absent"], first_test_period=10)
 
@@ -64,6 +64,16 @@ def test_a_dataset_keeps_usable_rows_and_scales_by_the_training_period(panel):
     assert "Exchange" not in plan_of(dataset.rows)
 
 
+def test_the_time_split_and_the_choice_of_columns_reach_the_scan(spark, panel, tmp_path):
+    panel.withColumn("notes", F.lit("unused")).write.parquet(str(tmp_path / "panel"))
+    dataset = Dataset.prepare(spark.read.parquet(str(tmp_path / "panel")), LAYOUT)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        train, test = plan_of(dataset.train.frame), plan_of(dataset.test.frame)
+    assert "LessThan(month,10)" in train
+    assert "GreaterThanOrEqual(month,10)" in test
+    assert "notes" not in train
+
+
 def test_keeping_features_ignores_unknown_and_repeated_names(panel):
     dataset = Dataset.prepare(panel, LAYOUT)
     kept = dataset.keep(["sector_b", "floor_space", "income", "sector_b"])
