@@ -1,5 +1,6 @@
 """NumPy views of Arrow batches, and sums of per-batch statistics over a whole table."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,6 +17,8 @@ FAN_IN = 16
 _MAX_RECEIVED = 1 << 25
 # Elements per temporary array; small enough to stay in the processor's cache.
 CHUNK_CELLS = 1 << 16
+# More objects than an interpreter freezes of its own accord.
+_FROZEN_AT_START = 10_000
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -86,7 +89,18 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column |
     return F.arrow_udf(apply, returns)(vectors)
 
 
+def _shorten_garbage_collection() -> None:
+    """Exempt what a Python worker has imported from garbage collection, once per worker.
+
+    PySpark collects after every task, and walking through pandas and Arrow takes longer than most of
+    the hundreds of short tasks in a training run.
+    """
+    if gc.get_freeze_count() < _FROZEN_AT_START:
+        gc.freeze()
+
+
 def _emit_total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    _shorten_garbage_collection()
     total = None
     for vector in vectors:
         total = vector if total is None else total + vector
