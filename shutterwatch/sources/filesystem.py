@@ -4,6 +4,7 @@ import json
 import re
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,30 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files directly in a folder, without those that Spark treats as hidden."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(f"Missing folder: {folder}")
+    names = (status.getPath().getName() for status in system.listStatus(location) if status.isFile())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder if it is absent, and return its full URI."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches what Spark calls by this full URI."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """The number of files at or under ``path``, their total size and the time at which it last changed."""
     system, location = _locate(spark, path)
