@@ -11,16 +11,6 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    mixed = values ^ (values >> 30)
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths begin, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

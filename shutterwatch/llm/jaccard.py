@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.arrays import list_array, mix, offsets_of, text_chunks
+from shutterwatch.llm.arrays import list_array, offsets_of, text_chunks
 from shutterwatch.llm.components import connected_components
 from shutterwatch.llm.corpus import encoded_texts, one_row_per_id, without
 from shutterwatch.llm.joins import broadcast_if_small, join_summary, shuffle_partitions
 from shutterwatch.llm.prefix_tree import PrefixTree
 from shutterwatch.llm.words import shingle_sets
 from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.hashing import mix
 
 _DIGEST = ["digest_low", "digest_high"]
 _CELL = ["hub", "stored_block", "probing_block"]

@@ -101,8 +101,8 @@ class KeyLayout:
         """Compress entries to a few bytes each, by coding every byte position of every column on its own."""
         columns = np.array([*self.paths(keys, self.order), numbers, numbers >> 32], dtype="<u4")
         stream = zstandard.ZstdCompressor(level=1).compressobj(columns.nbytes)
-        planes = (plane for column in columns for plane in column.view(np.uint8).reshape(-1, 4).T)
-        blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        planes = (plane.tobytes() for column in columns for plane in column.view(np.uint8).reshape(-1, 4).T)
+        blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
         return b"".join([*blocks, stream.flush()])
 
     def unpack(self, parcel: bytes) -> Entries:

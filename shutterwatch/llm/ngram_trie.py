@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 
 from shutterwatch.llm.arrays import list_array, offsets_of, run_starts
 from shutterwatch.llm.elias_fano import EliasFano
+from shutterwatch.sources.filesystem import in_task
 
 # A byte `code` stands for the probability 10 ** (-code ** 2 / COST_UNITS), which is finest near 1.
 # Costs are the whole numbers `code ** 2`, so their sums are the same in any order.
@@ -24,24 +24,17 @@ def costs_of(codes: np.ndarray) -> np.ndarray:
     return np.square(codes, dtype=np.int64)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
-
-
 def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Store named arrays in one Arrow file."""
     row = pa.record_batch({name: list_array(values, np.array([0, len(values)])) for name, values in arrays.items()})
-    system, path = _locate(uri)
+    system, path = in_task(uri)
     with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_batch(row)
 
 
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a file, mapped into memory. From a store that is not mounted, the file is fetched instead."""
-    system, path = _locate(uri)
+    system, path = in_task(uri)
     with pa.memory_map(path) if system.type_name == "local" else system.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.column_names}

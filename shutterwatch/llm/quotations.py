@@ -45,8 +45,8 @@ def _with_lines(messages: DataFrame) -> DataFrame:
         following = F.when(F.trim(following["text"]) == "", F.get("parsed", at + 2)).otherwise(following)
         return ~((F.zeroifnull(following["level"]) > line["level"]) & line["text"].rlike(_ATTRIBUTION))
 
-    parsed = messages.withColumn("raw", raw).withColumn("fences", fences).withColumn("parsed", F.transform("raw", parse))
-    return parsed.withColumn("lines", F.filter("parsed", is_content))
+    split = messages.withColumn("raw", raw).withColumn("fences", fences)
+    return split.withColumn("parsed", F.transform("raw", parse)).withColumn("lines", F.filter("parsed", is_content))
 
 
 def _excerpts(messages: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def cut_spans(text: Column, spans: Column) -> Column:
 
 
 def cut_repeats(documents: DataFrame, min_words: int = 50, within_documents: bool = False) -> DataFrame:
-    """Every document's ``doc_id``, the ``spans`` of :func:`repeated_spans`, ``removed_words`` and remaining ``text``."""
+    """Per ``doc_id``: the ``spans`` of :func:`repeated_spans`, ``removed_words`` and the ``text`` that remains."""
     documents = one_row_per_id(documents.select("doc_id", "text"))
     found = broadcast_if_small(repeated_spans(documents, min_words, within_documents))
     spans = F.coalesce("spans", F.array())

@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shutterwatch.llm.arrays import mix, ranges, run_starts
+from shutterwatch.llm.arrays import ranges, run_starts
 from shutterwatch.llm.words import Words, gram_hashes
+from shutterwatch.runtime.hashing import mix
 
 
 class Anchors(NamedTuple):

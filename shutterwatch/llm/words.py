@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shutterwatch.llm.arrays import mix, offsets_of, overlapping_longs, ranges
+from shutterwatch.llm.arrays import offsets_of, overlapping_longs, ranges
+from shutterwatch.runtime.hashing import mix
 
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _GRAM_BASE = 0x9E3779B97F4A7C15

@@ -58,8 +58,9 @@ def all_pairs_classes(texts: Texts, width: int, threshold: str) -> list[tuple]:
     sets = {}
     for key, words in zip(texts, map(words_of, texts.values()), strict=True):
         sets[key] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
+    least = Fraction(threshold)
     links = {
-        key: [other for other, b in sets.items() if other != key and a and len(a & b) >= Fraction(threshold) * len(a | b)]
+        key: [other for other, b in sets.items() if other != key and a and len(a & b) >= least * len(a | b)]
         for key, a in sets.items()
     }
     classes = {}

@@ -49,8 +49,8 @@ def test_leaks_are_those_of_all_windows(spark, either_plan):
     texts = [f"{prose(100 + key, 4 * key)} {items[key]} {prose(200 + key, 30)}" for key in range(12)]
     texts += [f"{prose(300, 20)} {edited(items[9], seed, 1 + seed % 3)}" for seed in range(9)]
     texts += [items[5].upper().replace(" ", ",\n"), items[8][:-30], items[8][:150], f"{template} {prose(400, 9)}"]
-    texts += [f"{items[1]} {items[2]} {items[1]}", f"{prose(500, 9000)} {items[4]}", "la " * 40, "too short", *ODD_TEXTS]
-    texts = dict(enumerate(texts))
+    texts += [f"{items[1]} {items[2]} {items[1]}", f"{prose(500, 9000)} {items[4]}"]
+    texts = dict(enumerate([*texts, "la " * 40, "too short", *ODD_TEXTS]))
     found = find_leaks(untidy(spark, texts), benchmark_of(spark, [*items.items(), (0, items[0]), (None, items[1])]))
     expected = all_window_leaks(texts, items)
     assert sum(similarity < 1 for *_, similarity in expected) >= 4
@@ -64,11 +64,11 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     windows = [item ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for item in items for flips in range(25)]
 
     def table(codes, key):
-        return table_of(spark, [(*row, 9) for row in enumerate(code - 2**63 for code in codes)], schema.format(key))
+        rows = [(at, code - 2**63, 9) for at, code in enumerate(codes)]
+        return table_of(spark, rows, f"{key} int, fingerprint long, size int")
 
-    schema = "{} int, fingerprint long, size int"
     found = within_radius(table(windows, "start"), table(items, "item_id"), radius)
-    distances = [(a, b, (window ^ item).bit_count()) for a, window in enumerate(windows) for b, item in enumerate(items)]
+    distances = [(a, b, (code ^ item).bit_count()) for a, code in enumerate(windows) for b, item in enumerate(items)]
     assert rows_of(found, "start", "item_id", "distance") == [pair for pair in distances if pair[2] <= radius]
 
 

@@ -37,7 +37,8 @@ def crowded_texts() -> dict:
         chain.append(edited(chain[-1], step, 1))
     counted = " ".join(f"w{number}" for number in range(12))
     texts = [edited(base, seed, seed % 4) for seed in range(60)] + chain + [*ODD_TEXTS, *ODD_TEXTS, base.upper()]
-    texts += [prose(seed, 4 + seed % 40, vocabulary=3) for seed in range(60)] + [prose(seed, 80) for seed in range(2, 20)]
+    texts += [prose(seed, 4 + seed % 40, vocabulary=3) for seed in range(60)]
+    texts += [prose(seed, 80) for seed in range(2, 20)]
     texts += [counted, counted.removesuffix(" w11"), prose(99, 20_000), edited(prose(99, 20_000), 0, 30)]
     return {(at * 37) % 1009 - 500: text for at, text in enumerate(texts)}
 
