@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import Fit, Kernel, Learner, LogOddsClassifier, positions_by, sigmoid
+from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid, measure, split_grid
 from shutterwatch.learning.leaves import Leaves
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import Frontier, Growth, Sample, SplitGrid, split_grid
+from shutterwatch.learning.splits import Growth, Measurement, SplitRule
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, map_batches, split_like, sum_batches
@@ -48,15 +49,13 @@ class BoostedModel(LogOddsClassifier):
 
 
 class _Request(NamedTuple):
-    """What one booster needs from a pass. Trees come with the salt of their row sample."""
+    """What one booster needs from a pass. ``salts`` draw the rows of the deepening and then of the settling trees."""
 
     unstored: Trees | None
-    sampler: Resampler
-    deepening: list[tuple[np.ndarray, Frontier]]
-    settling: list[tuple[np.ndarray, Trees]]
-
-    def sizes(self) -> list[int]:
-        return [frontier.size for _, frontier in self.deepening] + [2 * len(tree.left) for _, tree in self.settling]
+    row_rate: float
+    salts: np.ndarray
+    deepening: list[Frontier]
+    settling: list[Trees]
 
 
 class _Booster:
@@ -66,8 +65,7 @@ class _Booster:
         self.learner, self.slots = learner, slots
         self.base = data.prior_log_odds(slots)
         self.settled: list[Trees] = []
-        self._grid, self._width = split_grid(data), data.width
-        self._sampler = Resampler.subsample(learner.row_rate)
+        self._grid, self._width, self._vectors = split_grid(data), data.width, data.size
         self._salts = tree_salts(learner.seed, learner.trees)
         self._under_way: list[Growth] = []
         self._stored = 0
@@ -76,10 +74,9 @@ class _Booster:
         learner = self.learner
         columns = np.arange(self._width) if learner.columns is None else np.array(learner.columns)
         shuffled = np.random.default_rng([learner.seed, number]).permutation(columns)
-        allowed = np.isin(np.arange(self._width), shuffled[: max(1, int(learner.column_rate * len(columns)))])
-        return Growth(
-            self._grid, 1, lambda leaves, _: np.tile(allowed, (leaves, 1)), learner.max_depth, ridge=learner.ridge
-        )
+        allowed = shuffled[: max(1, int(learner.column_rate * len(columns)))]
+        rule = SplitRule(self._width, allowed, len(allowed), learner.max_depth, ridge=learner.ridge)
+        return Growth.from_roots(rule, self._salts[[number]], self._vectors)
 
     def unstored(self) -> Trees | None:
         """The settled trees that the stored margins do not include yet."""
@@ -92,18 +89,19 @@ class _Booster:
         started = len(self.settled) + len(self._under_way)
         if started < self.learner.trees:
             self._under_way.append(self._start_tree(started))
-        salted = [(self._salts[[number]], growth) for number, growth in enumerate(self._under_way, len(self.settled))]
-        deepening = [(salt, growth.frontier()) for salt, growth in salted if not growth.is_grown]
-        settling = [(salt, growth.trees) for salt, growth in salted[:1] if growth.is_grown]
-        return _Request(self.unstored(), self._sampler, deepening, settling)
-
-    def advance(self, request: _Request, sums: np.ndarray) -> None:
-        parts = iter(split_like(sums, request.sizes()))
+        growing = [at for at, growth in enumerate(self._under_way) if not growth.is_grown]
+        deepening = [Frontier.of(self._under_way[at], self._grid) for at in growing]
+        settling = [growth.trees for growth in self._under_way[:1] if growth.is_grown]
+        salts = self._salts[len(self.settled) :][growing + [0] * len(settling)]
+        return _Request(self.unstored(), self.learner.row_rate, salts, deepening, settling)
+
+    def advance(self, request: _Request, measurements: Iterator[Measurement], leaf_sums: Iterator[np.ndarray]) -> None:
+        """Take this booster's share of a pass's results."""
         growing = [growth for growth in self._under_way if not growth.is_grown]
-        for growth, (_, frontier) in zip(growing, request.deepening, strict=True):
-            growth.split(frontier, next(parts))
-        for _, tree in request.settling:
-            signal, weight = next(parts).reshape(2, -1)
+        for growth, frontier in zip(growing, request.deepening, strict=True):
+            growth.split(frontier.chosen, next(measurements))
+        for tree in request.settling:
+            signal, weight = next(leaf_sums).reshape(2, -1)
             steps = self.learner.learning_rate * signal / (weight + self.learner.ridge)
             self.settled.append(replace(tree, tree=tree.tree + len(self.settled), value=steps))
             self._under_way.pop(0)
@@ -117,22 +115,35 @@ def _margins(batch: Batch, unstored: Sequence[Trees | None]) -> np.ndarray:
     return margins
 
 
-def _request_sums(batch: Batch, grid: SplitGrid, requests: Sequence[_Request]) -> Iterator[np.ndarray]:
-    vectors = batch["features"]
-    rows, crossings = np.arange(len(vectors)), grid.crossings(vectors)
+def _gradients(batch: Batch, requests: Sequence[_Request]) -> list[np.ndarray]:
+    """Per request, the loss's gradient and curvature as pairs, with a row per salt and a column per vector."""
     probabilities = sigmoid(_margins(batch, [request.unstored for request in requests])).T
-
-    def gradients(at: int, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts, p = (batch["negatives"][:, at], batch["positives"][:, at]), probabilities[at]
-        negatives, positives = requests[at].sampler.draw(counts, batch["key"], salt)
-        return positives * (1 - p) - negatives * p, (negatives + positives) * p * (1 - p)
-
-    for at, request in enumerate(requests):
-        for salt, frontier in request.deepening:
-            yield frontier.sums(vectors, crossings, [Sample(0, *gradients(at, salt))])
-        for salt, tree in request.settling:
+    samplers, gradients = {request.row_rate: Resampler.subsample(request.row_rate) for request in requests}, []
+    for at, (request, p) in enumerate(zip(requests, probabilities, strict=True)):
+        counts = batch["negatives"][:, at], batch["positives"][:, at]
+        negatives, positives = samplers[request.row_rate].draw(counts, batch["key"], request.salts)
+        gradients.append(positives * (1 - p) - negatives * p + 1j * ((negatives + positives) * p * (1 - p)))
+    return gradients
+
+
+def _sightings(
+    vectors: np.ndarray, grid: SplitGrid, requests: Sequence[_Request], gradients: list[np.ndarray]
+) -> Iterator[Sighting]:
+    cells = grid.locate(vectors)
+    for request, amounts in zip(requests, gradients, strict=True):
+        yield from (Sighting(vectors, cells, [Sample(0, amounts[[at]])]) for at in range(len(request.deepening)))
+
+
+def _pass_sums(batch: Batch, grid: SplitGrid, requests: Sequence[_Request]) -> Iterator[np.ndarray]:
+    """The histograms of all deepening trees, and then the sums per leaf of all settling ones."""
+    vectors, gradients = batch["features"], _gradients(batch, requests)
+    frontiers, rows = (frontier for request in requests for frontier in request.deepening), np.arange(len(vectors))
+    for frontier, seen in zip(frontiers, _sightings(vectors, grid, requests, gradients), strict=True):
+        yield frontier.sums(seen)
+    for request, amounts in zip(requests, gradients, strict=True):
+        for tree in request.settling:
             leaves = tree.descend(vectors, rows, np.zeros_like(rows))
-            yield from (np.bincount(leaves, amount[0], len(tree.left)) for amount in gradients(at, salt))
+            yield from (np.bincount(leaves, part, len(tree.left)) for part in (amounts[-1].real, amounts[-1].imag))
 
 
 def _initial_state(data: TrainingSet, boosters: Sequence[_Booster]) -> DataFrame:
@@ -162,10 +173,20 @@ def _store_margins(state: DataFrame, boosters: Sequence[_Booster]) -> DataFrame:
 
 def _run_pass(data: TrainingSet, state: DataFrame, boosters: Sequence[_Booster]) -> None:
     grid, requests = split_grid(data), [booster.request() for booster in boosters]
-    sums = sum_batches(state, lambda batch: np.concatenate([*_request_sums(batch, grid, requests)]), data.partitions)
-    parts = split_like(sums, (sum(request.sizes()) for request in requests))
-    for booster, request, part in zip(boosters, requests, parts, strict=True):
-        booster.advance(request, part)
+    frontiers = [frontier for request in requests for frontier in request.deepening]
+    sizes = [one.size for one in frontiers] + [2 * len(tree.left) for request in requests for tree in request.settling]
+
+    def sightings(batch: Batch) -> Iterator[Sighting]:
+        return _sightings(batch["features"], grid, requests, _gradients(batch, requests))
+
+    def statistic(batch: Batch) -> np.ndarray:
+        return np.concatenate([*_pass_sums(batch, grid, requests)])
+
+    sums = split_like(sum_batches(state, statistic, data.partitions, sum(sizes)), sizes)
+    measurements = iter(measure(state, frontiers, sums[: len(frontiers)], sightings))
+    leaf_sums = iter(sums[len(frontiers) :])
+    for booster, request in zip(boosters, requests, strict=True):
+        booster.advance(request, measurements, leaf_sums)
 
 
 def _boost(data: TrainingSet, boosters: Sequence[_Booster]) -> None:

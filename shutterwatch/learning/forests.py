@@ -6,114 +6,38 @@ candidates that differ only in depth, split size or tree count are cut from one
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
-
-import numpy as np
 
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import ArrayClassifier, Fit, Kernel, Learner, positions_by
-from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import DEFAULT_BINS, Frontier, Growth, Sample, SplitGrid, split_grid
-from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
+from shutterwatch.learning.growing import ForestPlan, grow_forests
+from shutterwatch.learning.histograms import split_grid
+from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
-from shutterwatch.runtime.batches import Batch, row_chunks, split_like
 
 
-@dataclass(frozen=True)
-class ForestPlan:
-    """How to grow one forest.
+@dataclass(eq=False)
+class ForestModel(ArrayClassifier):
+    """Scores a row with the mean, over the trees, of the share of class 1 in its leaf.
 
-    A random forest bootstraps the rows and lets each split choose among a random square root of the
-    ``columns``; otherwise trees see everything. ``view`` derives other vectors from a batch's own.
+    The model is the first ``count`` of the ``grown`` trees, cut to its limits only when used, so that all
+    candidates of a search share one copy.
     """
 
-    grid: SplitGrid
-    slots: Slots
-    trees: int
-    max_depth: float
-    min_leaf: float = 1
-    is_random: bool = True
-    seed: int = SEED
-    columns: tuple[int, ...] | None = None
-    class_weights: tuple[float, float] = (1.0, 1.0)
-    view: Callable[[Batch], np.ndarray] | None = None
-
-
-class GrownForest(NamedTuple):
-    """The trees, and each feature's share of their decrease in impurity."""
-
-    trees: Trees
-    importances: np.ndarray
-
-
-def _start(plan: ForestPlan) -> Growth:
-    width = len(plan.grid.thresholds)
-    columns = np.arange(width) if plan.columns is None else np.array(plan.columns)
-    per_split = math.isqrt(len(columns)) if plan.is_random else len(columns)
-
-    def choose_features(leaves: int, pass_number: int) -> np.ndarray:
-        lots = np.random.default_rng([plan.seed, pass_number]).random((leaves, len(columns)))
-        allowed = np.zeros((leaves, width), dtype=bool)
-        np.put_along_axis(allowed, columns[lots.argsort(axis=1)[:, :per_split]], True, axis=1)
-        return allowed
-
-    # Half a row of slack, because sums of class weights are not exact.
-    min_leaf = (plan.min_leaf - 0.5) * min(plan.class_weights)
-    return Growth(plan.grid, plan.trees, choose_features, plan.max_depth, min_leaf)
-
-
-def _frontier_sums(data: TrainingSet, work: Sequence[tuple[ForestPlan, Frontier]], bootstrap: Resampler) -> np.ndarray:
-    def samples(plan: ForestPlan, batch: Batch) -> Iterator[Sample]:
-        counts, salts = class_counts(batch, plan.slots), tree_salts(plan.seed, plan.trees)
-        for chunk in row_chunks(plan.trees, len(batch["key"])):
-            if plan.is_random:
-                negatives, positives = bootstrap.draw(counts, batch["key"], salts[chunk])
-            else:
-                negatives, positives = (np.tile(count, (len(salts[chunk]), 1)) for count in counts)
-            signal = positives * plan.class_weights[1]
-            yield Sample(chunk.start, signal, signal + negatives * plan.class_weights[0])
+    grown: Trees
+    count: int
+    max_depth: float = math.inf
+    min_split: int = 0
 
-    def statistic(batch: Batch) -> np.ndarray:
-        seen, sums = {}, []
-        for plan, frontier in work:
-            if (plan.view, plan.grid) not in seen:
-                vectors = np.ascontiguousarray(plan.view(batch) if plan.view else batch["features"])
-                seen = {(plan.view, plan.grid): (vectors, plan.grid.crossings(vectors))}
-            sums.append(frontier.sums(*seen[plan.view, plan.grid], samples(plan, batch)))
-        return np.concatenate(sums)
-
-    return data.sum(statistic, sum(frontier.size for _, frontier in work))
-
-
-def _importances(gains: np.ndarray) -> np.ndarray:
-    per_tree = gains.sum(axis=1, keepdims=True)
-    shares = np.divide(gains, per_tree, out=np.zeros_like(gains), where=per_tree > 0)
-    return shares.sum(axis=0) / max(np.count_nonzero(per_tree), 1)
-
-
-def grow_forests(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[GrownForest]:
-    """Grow all forests together, in one pass over the data per level."""
-    bootstrap = Resampler.bootstrap()
-    growths = [_start(plan) for plan in plans]
-    while growing := [(plan, growth) for plan, growth in zip(plans, growths, strict=True) if not growth.is_grown]:
-        work = [(plan, growth.frontier(len(growing))) for plan, growth in growing]
-        sums = split_like(_frontier_sums(data, work, bootstrap), (frontier.size for _, frontier in work))
-        for (_, growth), (_, frontier), part in zip(growing, work, sums, strict=True):
-            growth.split(frontier, part)
-    return [GrownForest(growth.trees, _importances(growth.gains)) for growth in growths]
-
-
-@dataclass(eq=False)
-class ForestModel(ArrayClassifier):
-    """Scores a row with the mean, over the trees, of the share of class 1 in its leaf."""
-
-    trees: Trees
+    @property
+    def trees(self) -> Trees:
+        """The trees as they score."""
+        return self.grown.prune(self.count, self.max_depth, self.min_split)
 
     def kernel(self) -> Kernel:
-        trees = self.trees
-        return lambda vectors: trees.total(vectors) / len(trees.roots)
+        grown, limits = self.grown, (self.count, self.max_depth, self.min_split)
+        return lambda vectors: grown.prune(*limits).total(vectors) / limits[0]
 
     def describe_nodes(self, names: Sequence[str], max_depth: int) -> Iterator[tuple]:
         """The first tree's nodes: path, depth, feature, threshold, rows of class 0 and of class 1, and Gini.
@@ -140,27 +64,22 @@ def _cut_from_shared_forests(
     models = {}
     for members, forest in zip(families, grow_forests(data, list(map(largest, families))), strict=True):
         for at in members:
-            models[at] = ForestModel(forest.trees.prune(plans[at].trees, plans[at].max_depth, min_splits[at]))
+            models[at] = ForestModel(forest.trees, plans[at].trees, plans[at].max_depth, min_splits[at])
     return [models[at] for at in range(len(plans))]
 
 
 @dataclass(eq=False)
 class DecisionTreeLearner(Learner):
-    """One tree. ``max_depth`` None means no limit; ``min_split`` and ``min_leaf`` count rows.
-
-    Each feature offers at most ``bins`` thresholds.
-    """
+    """One tree. ``max_depth`` None means no limit; ``min_split`` and ``min_leaf`` count rows."""
 
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
-    bins: int = DEFAULT_BINS
 
     @staticmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
-        grids = {tree.bins: split_grid(data, tree.bins) for tree, _ in fits}
         plans = [
-            ForestPlan(grids[tree.bins], slots, 1, tree.max_depth or math.inf, tree.min_leaf, is_random=False)
+            ForestPlan(split_grid(data), slots, 1, tree.max_depth or math.inf, tree.min_leaf, is_random=False)
             for tree, slots in fits
         ]
         return _cut_from_shared_forests(data, plans, [tree.min_split for tree, _ in fits])

@@ -1,22 +1,20 @@
 """Bootstrap samples and subsamples of rows that exist only as counts.
 
 Resampling every one of ``n`` equal rows on its own leaves a Poisson or binomial number of them. That
-number is drawn here from a hash of the vector and the tree, so every pass and every retried task sees
-the same sample, however the data is partitioned.
+number is drawn here by inverting its exact distribution at a hash of the vector and the tree, so every pass
+and every retried task sees the same sample, however the data is partitioned.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from statistics import NormalDist
+from dataclasses import dataclass, field
 
 import numpy as np
 
-_QUANTILE_BITS = 8
-_LEVELS = (np.arange(1 << _QUANTILE_BITS) + 0.5) / (1 << _QUANTILE_BITS)
-_NORMAL_QUANTILES = np.array([NormalDist().inv_cdf(level) for level in _LEVELS])
-# Above this count the normal approximation takes over.
-_MAX_EXACT = 32
+# A uniform number takes the low bits of a key, and the rank of its count among those of a batch the others.
+_UNIFORM_BITS = 44
+# Outcomes more than so many standard deviations and so many rows from the mean are rarer than 2 ** -44.
+_DEVIATIONS = 8
+_EXTRA_ROWS = 12
 
 
 def tree_salts(seed: int, trees: int) -> np.ndarray:
@@ -24,40 +22,44 @@ def tree_salts(seed: int, trees: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 64, trees, dtype=np.uint64) | np.uint64(1)
 
 
-def _quantile_table(probability: Callable[[int, int], float]) -> np.ndarray:
-    outcomes = range(3 * _MAX_EXACT)
-    cumulative = (np.cumsum([probability(count, drawn) for drawn in outcomes]) for count in range(_MAX_EXACT + 1))
-    return np.concatenate([np.searchsorted(steps, _LEVELS) for steps in cumulative]).astype(np.uint8)
-
-
 @dataclass(frozen=True)
 class Resampler:
-    """The distribution of how often a row is drawn: its mean, its variance and quantiles of small sums."""
+    """Keeps every row with probability ``rate`` or, without one, draws it a Poisson number of times."""
 
-    mean: float
-    variance: float
-    quantiles: np.ndarray
+    rate: float | None
+    _distributions: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def bootstrap(cls) -> "Resampler":
-        """Every row is drawn a Poisson number of times, once on average."""
-        return cls(1.0, 1.0, _quantile_table(lambda n, k: math.exp(-n) * (n**k / math.factorial(k))))
+        """Every row is drawn once on average."""
+        return cls(None)
 
     @classmethod
     def subsample(cls, rate: float) -> "Resampler":
         """Every row is kept with probability ``rate``; at 1 nothing changes."""
-
-        def probability(n: int, k: int) -> float:
-            return math.comb(n, k) * rate**k * (1 - rate) ** (n - k) if k <= n else 0.0
-
-        return cls(rate, rate * (1 - rate), _quantile_table(probability))
+        return cls(rate)
+
+    def _distribution(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of rows that can come of ``count``, each with the greatest uniform number that gives it."""
+        if count not in self._distributions:
+            mean, reach = count * (self.rate or 1), _DEVIATIONS * math.sqrt(count) + _EXTRA_ROWS * (count > 0)
+            highest = min(mean + reach, count if self.rate else math.inf)
+            outcomes = np.arange(count if self.rate == 1 else max(int(mean - reach), 0), int(highest) + 1)
+            growth = (count - outcomes[:-1]) * self.rate / (1 - self.rate) if self.rate else count
+            chances = np.concatenate([[0], np.cumsum(np.log(growth / outcomes[1:]))])
+            cumulative = np.cumsum(np.exp(chances - chances.max()))
+            self._distributions[count] = outcomes, (cumulative / cumulative[-1] * (2**_UNIFORM_BITS - 1)).astype(int)
+        return self._distributions[count]
 
     def _draw(self, counts: np.ndarray, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        levels = ((salts[:, None] * keys) >> np.uint64(64 - _QUANTILE_BITS)).view(np.int64)
-        drawn = self.quantiles[levels + (np.minimum(counts, _MAX_EXACT) << _QUANTILE_BITS)].astype(float)
-        large = np.flatnonzero(counts > _MAX_EXACT)
-        noise = np.sqrt(self.variance * counts[large]) * _NORMAL_QUANTILES[levels[:, large]]
-        drawn[:, large] = np.rint(np.maximum(self.mean * counts[large] + noise, 0))
+        drawn, filled = np.zeros((len(salts), len(counts))), np.flatnonzero(counts)
+        if len(filled):
+            distinct = np.unique(counts[filled])
+            outcomes, limits = zip(*map(self._distribution, distinct.tolist()), strict=True)
+            limits = np.concatenate([limit + (rank << _UNIFORM_BITS) for rank, limit in enumerate(limits)])
+            uniform = (salts[:, None] * keys[filled] >> 64 - _UNIFORM_BITS).view(np.int64)
+            uniform += np.searchsorted(distinct, counts[filled]) << _UNIFORM_BITS
+            drawn[:, filled] = np.concatenate(outcomes)[np.searchsorted(limits, uniform)]
         return drawn
 
     def draw(
@@ -65,5 +67,4 @@ class Resampler:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The resampled negatives and positives, with a row per salt and a column per vector."""
         keys = keys.view(np.uint64)
-        swapped = (keys << np.uint64(32)) | (keys >> np.uint64(32))
-        return self._draw(counts[0], keys, salts), self._draw(counts[1], swapped, salts)
+        return self._draw(counts[0], keys, salts), self._draw(counts[1], keys << 32 | keys >> 32, salts)

@@ -1,184 +1,162 @@
-"""Growing trees one level per pass, from histograms summed over all partitions.
+"""Growing trees a level at a time, with every node's best split among all values of its features.
 
 Each row carries a ``signal`` and a ``weight``, and a split maximises ``signal² / (weight + ridge)``
 summed over its two sides. With positives and row counts that is the Gini criterion; with the gradient
-and curvature of a loss it is second-order boosting.
+and curvature of a loss it is second-order boosting. A pair is held as one complex number, signal first,
+which halves the additions.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from shutterwatch.functions.expressions import array_of
-from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
+from shutterwatch.runtime.hashing import mix
 
-DEFAULT_BINS = 64
-# Histogram cells per pass. Nodes beyond that wait for the next pass.
-_MAX_HISTOGRAM_CELLS = 1 << 24
+# Gains that differ by less than this share of a node's weight are equal.
+TIE = 1e-12
 
 
-class SplitGrid:
-    """The thresholds that a split may use, numbered feature by feature in ascending order."""
+class Cells(NamedTuple):
+    """The ``sums`` of a leaf's rows whose feature lies from ``low`` to ``high``, sorted by leaf, feature and value.
 
-    def __init__(self, thresholds: Sequence[np.ndarray]):
-        self.thresholds = list(thresholds)
-        sizes = np.array([len(values) for values in thresholds])
-        self.ends = np.cumsum(sizes)
-        self.starts = self.ends - sizes
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.value = np.concatenate(thresholds)
+    ``place`` is the leaf's position among those measured. Rows with a feature's lowest value have no cell, so
+    indicators that are off cost nothing.
+    """
 
-    def select(self, features: Iterable[int]) -> "SplitGrid":
-        """The grid for vectors made of the given features."""
-        return SplitGrid([self.thresholds[feature] for feature in features])
+    place: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    sums: np.ndarray
 
-    def crossings(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector (column), the highest threshold that each feature exceeds, padded with the grid's size.
+    @property
+    def is_first(self) -> np.ndarray:
+        """Whether each cell is the lowest of its leaf and feature."""
+        return (np.diff(self.place, prepend=-1) != 0) | (np.diff(self.feature, prepend=-1) != 0)
 
-        Features that exceed none, such as indicators that are off, are left out and cost nothing later.
-        """
-        none = len(self.value)
-        crossed = np.empty(vectors.shape[::-1], dtype=int)
-        for feature, (values, start) in enumerate(zip(self.thresholds, self.starts, strict=True)):
-            exceeded = np.searchsorted(values, vectors[:, feature])
-            crossed[feature] = np.where(exceeded > 0, start + exceeded - 1, none)
-        crossed.sort(axis=0)
-        return crossed[(crossed < none).any(axis=1)]
+    def upwards(self) -> np.ndarray:
+        """The sums of each cell and all higher ones of its leaf and feature."""
+        running = np.concatenate([[0], np.cumsum(self.sums)])
+        bounds = np.append(np.flatnonzero(self.is_first), len(self.sums))
+        return np.repeat(running[bounds[1:]], np.diff(bounds)) - running[:-1]
 
 
-def split_grid(data: TrainingSet, bins: int = DEFAULT_BINS) -> SplitGrid:
-    """Thresholds halfway between the quantiles of each feature, computed once per training set."""
-    key = ("split_grid", bins)
-    if key not in data.shared:
-        if not data.size:
-            raise ValueError("There are no training rows")
-        levels = array_of((step / bins for step in range(bins + 1)), "double")
-        values = data.tallies.select(F.posexplode("features").alias("feature", "value"))
-        sketches = values.groupBy("feature").agg(F.percentile_approx("value", levels)).collect()
-        quantiles = (np.unique(found) for _, found in sorted(sketches))
-        data.shared.setdefault(key, SplitGrid([(found[:-1] + found[1:]) / 2 for found in quantiles]))
-    return data.shared[key]
+class Measurement(NamedTuple):
+    """Some leaves' ``totals``, their numbers of distinct vectors and their cells, and each feature's lowest value."""
 
+    totals: np.ndarray
+    vectors: np.ndarray
+    cells: Cells
+    lowest: np.ndarray
 
-class Sample(NamedTuple):
-    """What some consecutive trees see of a batch: matrices with a row per tree and a column per vector."""
 
-    first_tree: int
-    signal: np.ndarray
-    weight: np.ndarray
+@dataclass(frozen=True)
+class SplitRule:
+    """Splits use ``per_split`` random ones of the ``columns`` and leave a weight of ``min_leaf`` on either side."""
+
+    width: int
+    columns: Sequence[int]
+    per_split: int
+    max_depth: float
+    min_leaf: float = 1.0
+    ridge: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.min_leaf <= 0 or self.max_depth < 1:
+            raise ValueError("Trees need a positive leaf size and a depth of at least 1")
 
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        """What a node with these sums predicts."""
+        return sums.real / np.maximum(sums.imag + self.ridge, 1e-100)
 
-@dataclass(frozen=True)
-class Frontier:
-    """The leaves to be split in one pass, and for each the features that it may use."""
+    def gains(self, above: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """What is gained by splitting ``above`` off ``totals``, whether or not both sides weigh enough."""
+        below = totals - above
+        return below.real * self.value(below) + above.real * self.value(above) - totals.real * self.value(totals)
 
-    trees: Trees
-    grid: SplitGrid
-    nodes: np.ndarray
-    allowed: np.ndarray
+    def best_borders(self, measured: Measurement) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cell above each leaf's first best split, if any gains; the sums above it; and every leaf's best gain."""
+        place, above = measured.cells.place, measured.cells.upwards()
+        totals, highest = measured.totals[place], np.zeros(len(measured.totals))
+        gains = self.gains(above, totals) * (np.minimum(above.imag, totals.imag - above.imag) >= self.min_leaf)
+        np.maximum.at(highest, place, gains)
+        leaders = np.flatnonzero(gains > np.maximum(highest[place] - TIE * totals.imag, TIE * totals.imag))
+        best = leaders[np.diff(place[leaders], prepend=-1) > 0]
+        return best, above[best], highest
 
-    @property
-    def candidates(self) -> np.ndarray:
-        """For every leaf (row) and threshold (column), whether that split may be chosen."""
-        return self.allowed[:, self.grid.feature]
 
-    @property
-    def size(self) -> int:
-        """The length of the result of :meth:`sums`."""
-        return 2 * (len(self.nodes) + int(self.allowed.sum(axis=0) @ (self.grid.ends - self.grid.starts)))
-
-    def sums(self, vectors: np.ndarray, crossings: np.ndarray, samples: Iterable[Sample]) -> np.ndarray:
-        """One batch's signal and weight, as pairs: in every leaf, then above every threshold that a leaf may use."""
-        count, width = len(self.nodes), len(self.grid.value) + 1
-        places = np.full(len(self.trees.left), count)
-        places[self.nodes] = np.arange(count)
-        # Each pair is held as one complex number, which halves the scattered additions.
-        totals, histograms = np.zeros(count + 1, dtype=complex), np.zeros((count + 1, width), dtype=complex)
-        for first_tree, signal, weight in samples:
-            drawn = np.flatnonzero(weight > 0)
-            tree = drawn // len(vectors)
-            row = drawn - tree * len(vectors)
-            place = places[self.trees.descend(vectors, row, first_tree + tree)]
-            amounts = np.stack([signal.ravel()[drawn], weight.ravel()[drawn]], axis=1).view(complex).ravel()
-            np.add.at(totals, place, amounts)
-            place *= width
-            for crossed in crossings:
-                np.add.at(histograms.ravel(), place + crossed[row], amounts)
-        for start, end in zip(self.grid.starts, self.grid.ends, strict=True):
-            if end - start > 1:
-                downwards = histograms[:, start:end][:, ::-1]
-                np.cumsum(downwards, axis=1, out=downwards)
-        return np.concatenate([totals[:-1], histograms[:-1, :-1][self.candidates]]).view(float)
+class OpenLeaves(NamedTuple):
+    """Leaves that may still split, with a bound on their distinct ``vectors``.
+
+    ``lots`` are random numbers that depend only on a leaf's tree and path, and fix the order in which it tries the
+    features. It has ``tried`` so many in vain.
+    """
+
+    nodes: np.ndarray
+    lots: np.ndarray
+    tried: np.ndarray
+    vectors: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "OpenLeaves":
+        """Some of the leaves."""
+        return OpenLeaves(*(values[chosen] for values in self))
 
 
 class Growth:
-    """Trees under construction: ask for the :meth:`frontier`, sum it over the data, then :meth:`split`.
+    """Trees under construction: measure some of the ``open`` leaves, then :meth:`split` them."""
 
-    ``choose_features`` gives the allowed features for a number of leaves and a pass number.
-    ``min_leaf`` is the least weight on either side of a split.
-    """
+    def __init__(self, rule: SplitRule, trees: Trees, leaves: OpenLeaves):
+        self.rule, self.trees, self.open = rule, trees, leaves
 
-    def __init__(
-        self,
-        grid: SplitGrid,
-        count: int,
-        choose_features: Callable[[int, int], np.ndarray],
-        max_depth: float,
-        min_leaf: float = 1.0,
-        ridge: float = 0.0,
-    ):
-        if min_leaf <= 0 or max_depth < 1:
-            raise ValueError("Trees need a positive leaf size and a depth of at least 1")
-        self._grid, self._choose_features = grid, choose_features
-        self._max_depth, self._min_leaf, self._ridge = max_depth, min_leaf, ridge
-        self._open = np.arange(count)
-        self._passes = 0
-        self.trees = Trees.unsplit(np.arange(count), np.zeros(count, dtype=int), np.zeros(count), np.zeros(count))
-        self.gains = np.zeros((count, len(grid.thresholds)))
+    @classmethod
+    def from_roots(cls, rule: SplitRule, lots: np.ndarray, vectors: int) -> "Growth":
+        """One unsplit tree per lot."""
+        roots, zeros = np.arange(len(lots)), np.zeros(len(lots), dtype=int)
+        trees = Trees.unsplit(roots, zeros, np.zeros(len(lots)), np.zeros(len(lots)))
+        return cls(rule, trees, OpenLeaves(roots, lots, zeros, zeros + vectors))
 
     @property
     def is_grown(self) -> bool:
         """Whether no leaf is left that could be split."""
-        return not len(self._open)
-
-    def frontier(self, sharing: int = 1) -> Frontier:
-        """What the next pass has to measure, if that many sets of trees are ``sharing`` it."""
-        nodes = self._open[: max(1, _MAX_HISTOGRAM_CELLS // sharing // (len(self._grid.value) + 1))]
-        return Frontier(self.trees, self._grid, nodes, self._choose_features(len(nodes), self._passes))
-
-    def _value(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0] / np.maximum(sums[1] + self._ridge, np.finfo(float).tiny)
-
-    def split(self, frontier: Frontier, sums: np.ndarray) -> None:
-        """Give every leaf of the frontier its best split, if any split gains something."""
-        totals, above = np.split(sums.reshape(-1, 2).T, [len(frontier.nodes)], axis=1)
-        place, column = np.nonzero(frontier.candidates)
-        valid = np.flatnonzero((above[1] >= self._min_leaf) & (totals[1, place] - above[1] >= self._min_leaf))
-        place, column, above = place[valid], column[valid], above[:, valid]
-        below = totals[:, place] - above
-        gain = below[0] * self._value(below) + above[0] * self._value(above) - (totals[0] * self._value(totals))[place]
-
-        highest = 1e-12 * totals[1]
-        np.maximum.at(highest, place, gain)
-        leaders = np.flatnonzero(gain == highest[place])
-        best = leaders[np.unique(place[leaders], return_index=True)[1]]
-        parents = frontier.nodes[place[best]]
-
-        sides = np.stack([below[:, best], above[:, best]], axis=2).reshape(2, -1)
+        return not len(self.open.nodes)
+
+    def allowed(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """For these open leaves (rows), the features that their next split may use."""
+        rule, leaves = self.rule, self.open.take(chosen)
+        columns, allowed = np.asarray(rule.columns), np.zeros((len(leaves.nodes), rule.width), dtype=bool)
+        if rule.per_split >= len(columns):
+            allowed[:, columns] = True
+            return allowed
+        orders = mix(leaves.lots[:, None] ^ mix(columns.astype(np.uint64) + 1)).argsort(axis=1)
+        turns = np.minimum(leaves.tried[:, None] + np.arange(rule.per_split), len(columns) - 1)
+        np.put_along_axis(allowed, columns[np.take_along_axis(orders, turns, axis=1)], True, axis=1)
+        return allowed
+
+    def split(self, chosen: np.ndarray | slice, measured: Measurement) -> None:
+        """Split these open leaves halfway between two of their values. One that cannot tries its next features."""
+        rule, leaves, cells = self.rule, self.open.take(chosen), measured.cells
+        best, above, _ = rule.best_borders(measured)
+        place, feature, after = cells.place[best], cells.feature[best], cells.low[best]
+        before = np.where(cells.is_first[best], measured.lowest[feature], cells.high[best - 1])
+        parents, sides = leaves.nodes[place], np.column_stack([measured.totals[place] - above, above]).ravel()
+
         tree, depth = np.repeat(self.trees.tree[parents], 2), np.repeat(self.trees.depth[parents] + 1, 2)
-        children = len(self.trees.left) + np.arange(len(tree))
-        trees = Trees.concat([self.trees, Trees.unsplit(tree, depth, self._value(sides), sides[1])])
-        trees.value[frontier.nodes], trees.weight[frontier.nodes] = self._value(totals), totals[1]
-        trees.feature[parents] = self._grid.feature[column[best]]
-        trees.threshold[parents] = self._grid.value[column[best]]
-        trees.left[parents] = children[::2]
-        np.add.at(self.gains, (trees.tree[parents], trees.feature[parents]), gain[best])
-
-        can_grow = (depth < self._max_depth) & (sides[1] >= 2 * self._min_leaf)
-        self._open = np.concatenate([self._open[len(frontier.nodes) :], children[can_grow]])
-        self._passes += 1
-        self.trees = trees
+        nodes = len(self.trees.left) + np.arange(len(tree))
+        trees = self.trees = Trees.concat([self.trees, Trees.unsplit(tree, depth, rule.value(sides), sides.imag)])
+        trees.value[leaves.nodes], trees.weight[leaves.nodes] = rule.value(measured.totals), measured.totals.imag
+        trees.feature[parents], trees.left[parents] = feature, nodes[::2]
+        trees.threshold[parents] = np.minimum(before / 2 + after / 2, np.nextafter(after, -np.inf))
+
+        lots = mix(leaves.lots[place, None] + np.array([1, 2], dtype=np.uint64)).ravel()
+        children = OpenLeaves(nodes, lots, np.zeros_like(nodes), np.repeat(measured.vectors[place], 2))
+        is_pure = (rule.ridge == 0) & ((sides.real == 0) | (sides.real == sides.imag))
+        can_grow = (depth < rule.max_depth) & (sides.imag >= 2 * rule.min_leaf) & ~is_pure
+        again = leaves._replace(tried=leaves.tried + rule.per_split, vectors=measured.vectors)
+        goes_on = (again.tried < len(rule.columns)) & (again.vectors > 1)
+        is_waiting = np.ones(len(self.open.nodes), dtype=bool)
+        goes_on[place] = is_waiting[chosen] = False
+        parts = self.open.take(is_waiting), again.take(goes_on), children.take(can_grow)
+        self.open = OpenLeaves(*map(np.concatenate, zip(*parts, strict=True)))

@@ -46,10 +46,11 @@ def _tally(rows: DataFrame, slots: int) -> DataFrame:
     )
 
 
-def _tally_singly(rows: DataFrame) -> DataFrame:
+def _tally_singly(rows: DataFrame, buckets: int, seed: int) -> DataFrame:
     label = F.col("label").cast("long")
     counts = [F.array(1 - label).alias("negatives"), F.array(label).alias("positives")]
-    return rows.select(PROFILE, *counts, F.xxhash64("row_id").alias("key"))
+    bucket = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(buckets))
+    return rows.select(PROFILE, *counts, F.xxhash64("row_id").alias("key"), bucket.alias("bucket"))
 
 
 def _in_one_slot(rows: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ class TrainingSet:
     is still one row. Inside a ``with`` block they are also cached.
     """
 
-    def __init__(self, rows: FeatureRows, slots: int, tallies: FeatureRows | None = None):
+    def __init__(self, rows: FeatureRows, slots: int, tallies: FeatureRows | None = None, together: str = "key"):
         self.spark = rows.frame.sparkSession
         self.rows = rows
         self.names = rows.names
@@ -80,7 +81,7 @@ class TrainingSet:
         for slot, size, *counts in by_slot.collect():
             self.size, self._totals[:, slot] = size, counts
         self.partitions = task_count(self.spark, self.size, _FEWEST_PER_TASK, _MOST_PER_TASK)
-        spread = tallies.map(lambda frame: frame.repartition(self.partitions, "key").sortWithinPartitions("key"))
+        spread = tallies.map(lambda frame: frame.repartition(self.partitions, together).sortWithinPartitions("key"))
         self.tallies = materialize(spread.expanded())
 
     @classmethod
@@ -93,9 +94,14 @@ class TrainingSet:
             raise ValueError(f"Labels must be 0 or 1, but include {sorted(shuffled.sizes)}")
         return cls(replace(rows, frame=shuffled.with_folds(slots, "slot").dropna(subset="label")), slots)
 
-    def unmerged(self) -> "TrainingSet":
-        """The same rows in one slot with a tally each, for methods that must treat equal rows differently."""
-        return TrainingSet(self.rows.map(_in_one_slot), 1, self.rows.map(_tally_singly))
+    def unmerged(self, bucket_rows: int, seed: int) -> "TrainingSet":
+        """The same rows in one slot with a tally each, for methods that must treat equal rows differently.
+
+        Each has a random ``bucket`` of about ``bucket_rows`` rows, which lies in one partition, ordered by key.
+        """
+        buckets = max(1, -(-self.row_count() // bucket_rows))
+        tallies = self.rows.map(lambda rows: _tally_singly(rows, buckets, seed))
+        return TrainingSet(self.rows.map(_in_one_slot), 1, tallies, together="bucket")
 
     def __enter__(self) -> "TrainingSet":
         self.tallies.persist()

@@ -59,11 +59,16 @@ class Trees:
         """For every node, whether it has no children."""
         return self.left == np.arange(len(self.left))
 
+    def step(self, vectors: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The node to which each of the ``rows`` of ``vectors`` goes on from its entry in ``nodes``."""
+        values = vectors.ravel()[rows * vectors.shape[1] + self.feature[nodes]]
+        return self.left[nodes] + (values > self.threshold[nodes])
+
     def descend(self, vectors: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of the ``rows`` of ``vectors`` reaches from its entry in ``nodes``."""
-        values, starts = vectors.ravel(), rows * vectors.shape[1]
+        vectors = np.ascontiguousarray(vectors)
         for _ in range(self.depth.max()):
-            nodes = self.left[nodes] + (values[starts + self.feature[nodes]] > self.threshold[nodes])
+            nodes = self.step(vectors, rows, nodes)
         return nodes
 
     def total(self, vectors: np.ndarray) -> np.ndarray:
@@ -76,6 +81,32 @@ class Trees:
             totals[chunk] = ordered_sum(self.value[leaves])
         return totals
 
+    def gains(self, trees: int, width: int) -> np.ndarray:
+        """Per tree (row) and feature, how much its splits lower the weighted variance of the values."""
+        parents = np.flatnonzero(~self.is_leaf)
+        left, gains = self.left[parents], np.zeros((trees, width))
+        balance = self.weight[left] * self.weight[left + 1] / self.weight[parents]
+        np.add.at(gains, (self.tree[parents], self.feature[parents]), balance * np.diff(self.value)[left] ** 2)
+        return gains
+
+    def silenced(self, nodes: np.ndarray) -> "Trees":
+        """The same trees with the value 0 in these nodes."""
+        value = self.value.copy()
+        value[nodes] = 0
+        return dataclasses.replace(self, value=value)
+
+    def graft(self, parts: Sequence[tuple[np.ndarray, "Trees"]]) -> "Trees":
+        """Replace leaves by subtrees. Each part names some leaves, and has their new versions as its first nodes."""
+        joined, start = Trees.concat([self, *(subtrees for _, subtrees in parts)]), len(self.left)
+        source = np.arange(len(joined.left))
+        for leaves, subtrees in parts:
+            source[leaves], source[start : start + len(leaves)] = start + np.arange(len(leaves)), -1
+            start += len(subtrees.left)
+        source, position = source[source >= 0], np.arange(len(source))
+        position[source] = np.arange(len(source))
+        moved = dataclasses.replace(joined, left=position[joined.left])
+        return Trees(**{name: values[source] for name, values in vars(moved).items()})
+
     def prune(self, trees: int, max_depth: float = np.inf, min_split: float = 0) -> "Trees":
         """The first ``trees`` trees, as they would have grown under tighter limits on depth and node size."""
         own = np.arange(len(self.left))

@@ -1,6 +1,5 @@
 """NumPy views of Arrow batches, and sums of per-batch statistics over a whole table."""
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -17,8 +16,6 @@ FAN_IN = 16
 _MAX_RECEIVED = 1 << 25
 # Elements per temporary array; small enough to stay in the processor's cache.
 CHUNK_CELLS = 1 << 16
-# More objects than an interpreter freezes of its own accord.
-_FROZEN_AT_START = 10_000
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -55,12 +52,24 @@ def task_count(spark: SparkSession, items: int, fewest: int, most: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(items / fewest)), math.ceil(items / most))
 
 
-def map_batches(frame: DataFrame, produce: Callable[[Batch], Iterable[Batch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that reads and yields NumPy columns."""
+def _read(batches: Iterator[pa.RecordBatch], whole_partitions: bool) -> Iterator[Batch]:
+    if whole_partitions:
+        batches = list(batches)
+        batches = [pa.Table.from_batches(batches)] if batches else []
+    return map(to_batch, batches)
+
+
+def map_batches(
+    frame: DataFrame, produce: Callable[[Batch], Iterable[Batch]], schema: str, whole_partitions: bool = False
+) -> DataFrame:
+    """``mapInArrow`` for a function that reads and yields NumPy columns.
+
+    ``whole_partitions`` makes one batch of each partition, for tables whose partitions have a bounded size.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for result in produce(to_batch(batch)):
+        for batch in _read(batches, whole_partitions):
+            for result in produce(batch):
                 yield pa.record_batch({name: to_arrow(values) for name, values in result.items()})
 
     return frame.mapInArrow(convert, schema)
@@ -89,18 +98,7 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column |
     return F.arrow_udf(apply, returns)(vectors)
 
 
-def _shorten_garbage_collection() -> None:
-    """Exempt what a Python worker has imported from garbage collection, once per worker.
-
-    PySpark collects after every task, and walking through pandas and Arrow takes longer than most of
-    the hundreds of short tasks in a training run.
-    """
-    if gc.get_freeze_count() < _FROZEN_AT_START:
-        gc.freeze()
-
-
 def _emit_total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    _shorten_garbage_collection()
     total = None
     for vector in vectors:
         total = vector if total is None else total + vector
@@ -117,7 +115,9 @@ def split_like(flat: np.ndarray, sizes: Iterable[int]) -> list[np.ndarray]:
     return np.split(flat, np.cumsum(list(sizes))[:-1])
 
 
-def sum_batches(frame: DataFrame, statistic: Statistic, partitions: int, size: int = 1) -> np.ndarray:
+def sum_batches(
+    frame: DataFrame, statistic: Statistic, partitions: int, size: int = 1, whole_partitions: bool = False
+) -> np.ndarray:
     """Sum a statistic of fixed size over all batches of a non-empty table; returns it flattened.
 
     Each of the table's ``partitions`` yields one partial sum. Those are merged in a tree of
@@ -125,7 +125,7 @@ def sum_batches(frame: DataFrame, statistic: Statistic, partitions: int, size: i
     statistic to have them merged further before they are fetched.
     """
     partial = frame.mapInArrow(
-        lambda batches: _emit_total(statistic(to_batch(batch)) for batch in batches), "total binary"
+        lambda batches: _emit_total(map(statistic, _read(batches, whole_partitions))), "total binary"
     )
     while partitions > max(1, min(FAN_IN, _MAX_RECEIVED // size)):
         partitions = math.ceil(partitions / FAN_IN)

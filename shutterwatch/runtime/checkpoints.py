@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
         active = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or active
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="shutterwatch-")
         if active is None:

@@ -1,9 +1,10 @@
-"""Size limits that choose between equivalent plans. Both can be set on the session."""
+"""Size limits that choose between equivalent plans. All can be set on the session."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shutterwatch.broadcastBytes"
 SORT_ROWS = "spark.shutterwatch.sortRows"
+SUBTREE_VECTORS = "spark.shutterwatch.subtreeVectors"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def sort_rows(spark: SparkSession) -> int:
     """The largest group that one task may sort; larger groups are cut into ranges."""
     return int(spark.conf.get(SORT_ROWS, str(1 << 20)))
+
+
+def subtree_vectors(spark: SparkSession) -> int:
+    """The most distinct vectors in a tree node that one task grows out; larger nodes are split by all tasks."""
+    return int(spark.conf.get(SUBTREE_VECTORS, str(1 << 17)))

@@ -1,7 +1,8 @@
 """``pyspark.ml`` persistence for stages that are written as dataclasses.
 
-A stage's fields go into its ML metadata as JSON; fields that hold a DataFrame or one of Spark's own
-models are saved beside it. Nothing is pickled, and only this package's classes are ever rebuilt.
+A stage's fields go into its ML metadata as JSON; fields that hold a DataFrame, a table of arrays such as
+tree nodes, or one of Spark's own models are saved beside it.
+Nothing is pickled, and only this package's classes are ever rebuilt.
 """
 
 import dataclasses
@@ -10,11 +11,13 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.param import Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
+from shutterwatch.runtime.batches import to_batch
 from shutterwatch.sources import filesystem
 
 _PACKAGE = __name__.partition(".")[0]
@@ -22,10 +25,21 @@ _PACKAGE = __name__.partition(".")[0]
 _METADATA = "metadata/part-00000"
 
 
-def _encode(value, folder: str, parts: Iterator[int]):
+def _are_columns(fields: dict) -> bool:
+    shapes = {value.shape if isinstance(value, np.ndarray) else () for value in fields.values()}
+    return len(shapes) == 1 and len(shapes.pop()) == 1
+
+
+def _encode(value, folder: str, parts: Iterator[int], spark: SparkSession):
     if dataclasses.is_dataclass(value):
-        fields = {field.name: _encode(getattr(value, field.name), folder, parts) for field in dataclasses.fields(value)}
-        return {"module": type(value).__module__, "class": type(value).__name__, "fields": fields}
+        fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
+        state = _encode(fields, folder, parts, spark)
+        return {"module": type(value).__module__, "class": type(value).__name__, "fields": state}
+    if isinstance(value, dict) and _are_columns(value):
+        name = f"columns-{next(parts)}"
+        table = pa.table(value)
+        spark.createDataFrame(table.append_column("_row", [np.arange(len(table))])).write.parquet(f"{folder}/{name}")
+        return {"columns": name}
     if isinstance(value, np.ndarray):
         return {"array": value.ravel().tolist(), "shape": value.shape, "dtype": value.dtype.name}
     if isinstance(value, DataFrame):
@@ -37,9 +51,9 @@ def _encode(value, folder: str, parts: Iterator[int]):
         Pipeline(stages=[value]).save(f"{folder}/{name}")
         return {"stage": name}
     if isinstance(value, dict):
-        return {"items": [[key, _encode(item, folder, parts)] for key, item in value.items()]}
+        return {"items": [[key, _encode(item, folder, parts, spark)] for key, item in value.items()]}
     if isinstance(value, list | tuple):
-        return [_encode(item, folder, parts) for item in value]
+        return [_encode(item, folder, parts, spark) for item in value]
     return value.item() if isinstance(value, np.generic) else value
 
 
@@ -49,9 +63,11 @@ def _decode(value, folder: str, spark: SparkSession):
             kind = getattr(importlib.import_module(module), name, None)
             if not dataclasses.is_dataclass(kind):
                 raise ValueError(f"Unknown stored class {module}.{name}")
-            return kind(**{field: _decode(item, folder, spark) for field, item in fields.items()})
+            return kind(**_decode(fields, folder, spark))
         case {"array": values, "shape": shape, "dtype": dtype}:
             return np.array(values, dtype=dtype).reshape(shape)
+        case {"columns": name}:
+            return to_batch(spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("_row").drop_columns("_row"))
         case {"table": name}:
             return spark.read.parquet(f"{folder}/{name}")
         case {"stage": name}:
@@ -71,8 +87,8 @@ class _Writer(MLWriter):
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        kind = type(self._stage)
-        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": _encode(self._stage, path, count())}
+        kind, state = type(self._stage), _encode(self._stage, path, count(), self.sparkSession)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": state}
         filesystem.write_note(self.sparkSession, f"{path}/{_METADATA}", metadata)
 
 

@@ -12,7 +12,7 @@ import pytest
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.runtime.checkpoints import materialize
-from shutterwatch.runtime.limits import BROADCAST_BYTES, SORT_ROWS
+from shutterwatch.runtime.limits import BROADCAST_BYTES, SORT_ROWS, SUBTREE_VECTORS
 from shutterwatch.session import build_session
 from tests.helpers import Planted, configured, feature_rows
 
@@ -64,6 +64,7 @@ def large_plans(spark):
     settings = {
         BROADCAST_BYTES: -1,
         SORT_ROWS: 0,
+        SUBTREE_VECTORS: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }

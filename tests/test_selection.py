@@ -1,8 +1,11 @@
 """The selection methods and the handling of their lists."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shutterwatch.learning.boosting import BoostedTreesLearner
+from shutterwatch.learning.training_set import TrainingSet
+from shutterwatch.runtime.limits import SUBTREE_VECTORS
 from shutterwatch.selection import boruta
 from shutterwatch.selection.backward import backward
 from shutterwatch.selection.boosted import by_shapley, compare_feature_sets
@@ -12,7 +15,7 @@ from shutterwatch.selection.result import Selection
 from shutterwatch.selection.screening import Correlations
 from shutterwatch.selection.significance import stepwise
 from shutterwatch.selection.suite import run_selectors
-from tests.helpers import rows_of, training_set
+from tests.helpers import configured, rows_of, training_set
 
 SMALL_BOOSTER = BoostedTreesLearner(max_depth=3, trees=15)
 
@@ -42,6 +45,16 @@ def test_boruta_confirms_the_planted_features_however_its_trials_are_batched(pla
     assert rows_of(boruta.boruta(planted.data, max_trials=10, max_depth=3).details) == rows_of(selection.details)
 
 
+def test_boruta_is_the_same_for_any_batches_partitions_and_plan(spark, planted, monkeypatch):
+    coin = F.pmod(F.xxhash64("row_id", "label"), F.lit(2))
+    noise = TrainingSet.of(planted.data.rows.map(lambda frame: frame.withColumn("label", coin)), slots=1)
+    expected = rows_of(boruta.boruta(noise, max_trials=7, max_depth=3).details)
+    assert any(0 < hits < 7 for _, _, hits, *_ in expected)
+    monkeypatch.setattr("shutterwatch.learning.training_set._FEWEST_PER_TASK", 10**6)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50, SUBTREE_VECTORS: 1000}):
+        assert rows_of(boruta.boruta(noise, max_trials=7, max_depth=3).details) == expected
+
+
 def test_boruta_decides_by_a_binomial_test():
     decisions = [boruta.decide(hits, 10, 0.02) for hits in (1, 2, 8, 9)]
     assert decisions == ["rejected", "tentative", "tentative", "confirmed"]
@@ -56,6 +69,14 @@ def test_elimination_drops_the_planted_features_last(planted):
     assert len(selection.features) == np.argmax([row.cv_accuracy for row in ranked]) + 1
 
 
+def test_elimination_keeps_features_that_only_deep_trees_can_use(spark):
+    sections = np.arange(1200) % 60
+    data = training_set(spark, sections[:, None] == np.arange(14), sections < 14, slots=2)
+    deep, shallow = (recursive_elimination(data, folds=2, trees=8, **depth) for depth in ({}, {"max_depth": 6}))
+    assert (len(deep.features), deep.details.agg(F.max("cv_accuracy")).first()[0]) == (14, 1.0)
+    assert shallow.details.agg(F.max("cv_accuracy")).first()[0] < 0.95
+
+
 def test_stepwise_drops_a_proxy_once_its_causes_have_entered(spark):
     random = np.random.default_rng(3)
     causes = random.normal(size=(3000, 2))

@@ -1,14 +1,20 @@
 """Resampling, decision trees, forests and boosting."""
 
+import math
+
 import numpy as np
 import pytest
 
-from shutterwatch.learning import splits
+from shutterwatch.learning import histograms
 from shutterwatch.learning.base import Fit, sigmoid
 from shutterwatch.learning.boosting import BoostedTreesLearner
-from shutterwatch.learning.forests import DecisionTreeLearner, ForestPlan, RandomForestLearner, grow_forests
+from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
+from shutterwatch.learning.growing import ForestPlan, assess_forests, grow_forests
+from shutterwatch.learning.histograms import split_grid
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import split_grid
+from shutterwatch.learning.training_set import class_counts
+from shutterwatch.runtime.batches import to_batch
+from shutterwatch.runtime.limits import SUBTREE_VECTORS
 from tests.helpers import configured, training_set
 
 
@@ -23,32 +29,67 @@ def test_resampled_counts_have_the_mean_and_variance_of_resampled_rows(count):
         assert (negatives - positives).var() == pytest.approx(2 * variance * count, rel=0.06)
 
 
-def best_gini(vectors, labels, thresholds, min_leaf: int) -> float:
-    """The lowest summed impurity of any allowed split, or of none."""
+def test_rare_outcomes_are_drawn_as_often_as_they_should_be():
+    keys, counts = np.random.default_rng(0).integers(-(2**63), 2**63, 4000), np.full(4000, 40)
+    drawn, _ = Resampler.subsample(0.99).draw((counts, counts), keys, tree_salts(1, 500))
+    for lost in range(6):
+        assert np.mean(drawn == 40 - lost) == pytest.approx(math.comb(40, lost) * 0.01**lost * 0.99 ** (40 - lost), 0.3)
 
-    def impurity(part: np.ndarray) -> float:
-        return 2 * part.sum() * (1 - part.mean())
 
-    sides = (vectors[:, feature] > cut for feature, cuts in enumerate(thresholds) for cut in cuts)
-    allowed = (above for above in sides if min_leaf <= above.sum() <= len(labels) - min_leaf)
-    return min([impurity(labels), *(impurity(labels[above]) + impurity(labels[~above]) for above in allowed)])
+def best_gini(vectors: np.ndarray, labels: np.ndarray, min_leaf: int) -> float:
+    """The lowest summed impurity of a split between any two values of any feature, or of none."""
+    size, positives, below = len(labels), labels.sum(), np.arange(1, len(labels))
+    impurities = [2 * positives * (1 - positives / size)]
+    for values in vectors.T:
+        left = np.cumsum(labels[np.argsort(values)])[:-1]
+        allowed = (np.diff(np.sort(values)) > 0) & (np.minimum(below, size - below) >= min_leaf)
+        impurities.extend(2 * (positives - left**2 / below - (positives - left) ** 2 / (size - below))[allowed])
+    return min(impurities)
 
 
-@pytest.mark.parametrize("learner", [DecisionTreeLearner(), DecisionTreeLearner(max_depth=6, min_split=60, min_leaf=9)])
-def test_every_node_counts_its_rows_and_takes_the_best_split(planted, learner):
-    tree, thresholds = learner.train(planted.data).trees, split_grid(planted.data).thresholds
+def assert_best_splits(learner: DecisionTreeLearner, data, vectors: np.ndarray, labels: np.ndarray) -> None:
+    (model,) = learner.train_batch(data, [Fit(learner, data.all_slots)])
+    tree = model.trees
     impurity = 2 * tree.weight * tree.value * (1 - tree.value)
     for node, path in tree.walk():
-        inside = np.ones(len(planted.labels), dtype=bool)
+        inside = np.ones(len(labels), dtype=bool)
         for feature, threshold, is_above in path:
-            inside &= (planted.vectors[:, feature] > threshold) == is_above
-        assert (tree.weight[node], tree.value[node]) == (inside.sum(), planted.labels[inside].mean())
+            inside &= (vectors[:, feature] > threshold) == is_above
+        assert (tree.weight[node], tree.value[node]) == (inside.sum(), labels[inside].mean())
         if len(path) == learner.max_depth or inside.sum() < learner.min_split:
             assert tree.is_leaf[node]
         else:
             reached = impurity[node] if tree.is_leaf[node] else impurity[tree.left[node] :][:2].sum()
-            best = best_gini(planted.vectors[inside], planted.labels[inside], thresholds, learner.min_leaf)
-            assert reached == pytest.approx(best, abs=1e-8)
+            assert reached == pytest.approx(best_gini(vectors[inside], labels[inside], learner.min_leaf), abs=1e-8)
+
+
+@pytest.mark.parametrize("learner", [DecisionTreeLearner(), DecisionTreeLearner(max_depth=6, min_split=60, min_leaf=9)])
+def test_every_node_counts_its_rows_and_takes_the_best_split(planted, learner, either_plan):
+    assert_best_splits(learner, planted.data, planted.vectors, planted.labels)
+
+
+def test_heavy_values_among_thousands_of_others_are_told_apart(spark, either_plan):
+    random = np.random.default_rng(0)
+    incomes = np.concatenate([random.uniform(20_000, 70_000, 12_000), np.repeat([45_000, 45_001], 15_000)])
+    labels = np.concatenate([random.integers(0, 2, 12_000), np.repeat([0, 1], 15_000)])
+    vectors = np.column_stack([incomes, random.integers(0, 3, len(labels))])
+    data = training_set(spark, vectors, labels)
+    assert_best_splits(DecisionTreeLearner(max_depth=4, min_leaf=3), data, vectors, labels)
+
+
+def test_forests_are_the_same_wherever_their_nodes_are_split(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "_GRID_VALUES", 16)
+    random = np.random.default_rng(0)
+    vectors = np.column_stack([random.normal(size=(1500, 2)), random.integers(0, 2, (1500, 3))])
+    data = training_set(spark, vectors, vectors[:, 0] * vectors[:, 2] + random.logistic(size=1500) / 3 > 0, slots=2)
+    plan = ForestPlan(split_grid(data), frozenset({0}), 5, 5, class_weights=(0.7, 1.9), held_out=frozenset({1}))
+    (expected,), tallies = grow_forests(data, [plan]), to_batch(data.tallies.toArrow())
+    hits = np.choose(expected.trees.total(tallies["features"]) > 2.5, class_counts(tallies, plan.held_out)).sum()
+    for limit in (0, 200, 10**6):
+        with configured(spark, {SUBTREE_VECTORS: limit}):
+            (forest,), (assessment,) = grow_forests(data, [plan]), assess_forests(data, [plan])
+        np.testing.assert_array_equal(forest.trees.total(vectors), expected.trees.total(vectors))
+        assert assessment == (pytest.approx(expected.importances), hits)
 
 
 def test_an_unlimited_tree_grows_beyond_depth_thirty(spark):
@@ -65,10 +106,10 @@ def test_constant_features_give_a_single_leaf(spark):
     assert BoostedTreesLearner(trees=2, row_rate=1).train(data).kernel()(np.ones((1, 2))) == pytest.approx([0.75])
 
 
-def test_nodes_that_do_not_fit_in_one_pass_wait_for_the_next(planted, monkeypatch):
+def test_nodes_that_do_not_fit_in_one_pass_wait_for_the_next(planted, monkeypatch, large_plans):
     fit = Fit(DecisionTreeLearner(max_depth=4), planted.data.all_slots)
     (whole,) = DecisionTreeLearner.train_batch(planted.data, [fit])
-    monkeypatch.setattr(splits, "_MAX_HISTOGRAM_CELLS", 150)
+    monkeypatch.setattr(histograms, "_MAX_HISTOGRAM_CELLS", 150)
     (piecemeal,) = DecisionTreeLearner.train_batch(planted.data, [fit])
     np.testing.assert_array_equal(whole.kernel()(planted.vectors), piecemeal.kernel()(planted.vectors))
 
@@ -110,6 +151,42 @@ def test_every_boosted_tree_takes_the_newton_step_after_all_earlier_ones(planted
     assert planted.test_auc(model) > 0.85
 
 
+def sequential_steps(vectors: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+    """Every row's step in one boosted tree whose splits all use the same, current gradients."""
+    total, weight = gradient.sum(), curvature.sum()
+    best, is_above = total**2 / (weight + 1) + 1e-9, None
+    for values in vectors.T if depth else ():
+        for cut in np.unique(values)[:-1]:
+            part, part_weight = gradient @ (values > cut), curvature @ (values > cut)
+            gain = part**2 / (part_weight + 1) + (total - part) ** 2 / (weight - part_weight + 1)
+            if gain > best:
+                best, is_above = gain, values > cut
+    steps = np.full(len(vectors), 0.1 * total / (weight + 1))
+    for side in () if is_above is None else (is_above, ~is_above):
+        steps[side] = sequential_steps(vectors[side], gradient[side], curvature[side], depth - 1)
+    return steps
+
+
+def test_the_first_boosted_tree_splits_at_the_best_of_thousands_of_values(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(3000, 2))
+    labels = vectors[:, 0] - vectors[:, 1] ** 2 + random.logistic(size=3000) > 0
+    model, p = BoostedTreesLearner(3, trees=1, row_rate=1).train(training_set(spark, vectors, labels)), labels.mean()
+    expected = sequential_steps(vectors, labels - p, np.full(3000, p * (1 - p)), 3)
+    np.testing.assert_allclose(model.trees.total(vectors), expected, atol=1e-12)
+
+
+def test_overlapping_trees_reach_the_loss_of_sequential_boosting(planted):
+    model = BoostedTreesLearner(max_depth=3, trees=30, row_rate=1.0).train(planted.data)
+    vectors, labels, log_odds = planted.vectors, planted.labels, np.full(len(planted.labels), model.base)
+    for _ in range(30):
+        p = sigmoid(log_odds)
+        log_odds += sequential_steps(vectors, labels - p, p * (1 - p), 3)
+    both = np.array([model.log_odds_kernel()(vectors), log_odds])
+    overlapping, sequential = (np.logaddexp(0, both) - labels * both).mean(axis=1)
+    assert overlapping == pytest.approx(sequential, rel=0.01)
+
+
 def test_a_booster_keeps_to_its_columns(planted):
     trees = BoostedTreesLearner(max_depth=2, trees=5, columns=[1, 3]).train(planted.data).trees
     assert 1 in trees.feature[~trees.is_leaf]
