@@ -133,18 +133,15 @@ def solve_logits(data: TrainingSet, problems: Sequence[LogitProblem]) -> list[Lo
     for _ in range(_MAX_PASSES):
         running = [descent for descent in descents if descent.is_running]
         if not running:
-            break
+            return [descent.solution for descent in descents]
         for descent, sums in zip(running, _newton_sums(data, running), strict=True):
             descent.advance(sums)
-    return [descent.solution for descent in descents]
+    raise ArithmeticError("A logistic fit did not converge; are the features finite and standardised?")
 
 
 def fit_penalised(data: TrainingSet, problems: Sequence[LogitProblem]) -> list[LogisticModel]:
     """The models for problems with a positive ridge, which always have an optimum."""
-    solutions = solve_logits(data, problems)
-    if not all(solutions):
-        raise ArithmeticError("A logistic fit did not converge; are the features finite and standardised?")
-    return [solution.model for solution in solutions]
+    return [solution.model for solution in solve_logits(data, problems)]
 
 
 @dataclass(eq=False)

@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from shutterwatch.features.rows import FeatureRows
+from shutterwatch.learning import logistic
 from shutterwatch.learning.backtest import backtest_by_year
 from shutterwatch.learning.logistic import LogisticLearner
 from shutterwatch.learning.mllib import weighted_instances
@@ -113,3 +114,9 @@ def test_backtest_equals_standardising_and_fitting_year_by_year(spark, planted):
         log_odds = (scaled[tested] * weights[:-1]).sum(axis=1) + weights[-1]
         assert row.accuracy == pytest.approx(np.mean((log_odds > 0) == planted.labels[tested]))
         assert row.auc == pytest.approx(pairwise_auc(planted.labels[tested], log_odds))
+
+
+def test_running_out_of_passes_is_an_error_and_not_a_missing_optimum(planted, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.solve_logits(planted.data, [logistic.LogitProblem([0, 1], planted.data.all_slots)])
