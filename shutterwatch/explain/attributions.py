@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.features.rows import PROFILE, FeatureRows, row_mean
+from shutterwatch.features.rows import FeatureRows, row_mean
 from shutterwatch.functions.expressions import array_of
 from shutterwatch.operators.ordering import top_k, with_rank
 from shutterwatch.runtime.batches import task_count
@@ -52,17 +52,19 @@ class Attributions:
         return cls(vectors.limit(0).withColumn("phi", F.col("features")), names, 0.0)
 
     def _by_feature(self, frame: DataFrame, *kept: str) -> DataFrame:
-        return frame.select(*kept, "features", F.posexplode("phi").alias("at", "phi")).select(
+        errors = [F.col("std_error")[F.col("at")].alias("std_error")] if "std_error" in frame.columns else []
+        return frame.select(*frame.drop("phi").columns, F.posexplode("phi").alias("at", "phi")).select(
             *kept,
             array_of(self.names)[F.col("at")].alias("feature"),
             F.col("features")[F.col("at")].alias("feature_value"),
             "phi",
             F.lit(self.base_value).alias("base_value"),
+            *errors,
         )
 
     def per_row(self, rows: FeatureRows) -> DataFrame:
-        """``(row_id, feature, feature_value, phi, base_value)`` for the rows that were explained."""
-        return self._by_feature(rows.attach(self.vectors.select(PROFILE, "features", "phi")), "row_id")
+        """``(row_id, feature, feature_value, phi, base_value)`` for the explained rows; estimates add ``std_error``."""
+        return self._by_feature(rows.attach(self.vectors.drop("row_id", "weight")), "row_id")
 
     def importance(self) -> DataFrame:
         """Per feature: the strength, mean, spread and direction of its attributions, and its rank by strength."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shutterwatch.explain.attributions import Attributions, count_vectors
 from shutterwatch.explain.dependence import dependence_curves
 from shutterwatch.explain.reports import leading_features, quick_ranking, write_explanation
-from shutterwatch.explain.sampled_shapley import permutation_shapley, stratified_background
+from shutterwatch.explain.sampled_shapley import DEFAULT_WALKS, permutation_shapley
 from shutterwatch.explain.tree_shapley import tree_shapley
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.learning.imported import NamedModel, on_shared_features
@@ -61,12 +61,18 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependence_curves(*booster, attributions.vectors.drop("phi"), leading, SAVED_LAYOUT.numeric)
 
 
-def network_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute the saved network's probability for every test record, by a method that suits any model."""
+def network_shapley_values(
+    spark: SparkSession, data_dir: str, walks: int = DEFAULT_WALKS, with_errors: bool = False
+) -> DataFrame:
+    """Attribute the saved network's probability for every test record, by a method that suits any model.
+
+    More ``walks`` per record lower the error of the estimates, which ``with_errors`` adds as ``std_error``.
+    """
     panel, (model, names) = scorable_by(read_panel(spark, data_dir), data_dir, "network")
     rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
     vectors = count_vectors(rows)
-    return permutation_shapley(model, names, vectors, stratified_background(model, vectors)).per_row(rows)
+    values = permutation_shapley(model, names, vectors, vectors, walks).per_row(rows)
+    return values if with_errors else values.drop("std_error")
 
 
 def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,18 +82,20 @@ def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | Non
     return Workspace.at(spark, out_dir).reports.report("quick_ranking", ranking, ["importance_rank"])
 
 
-def explain_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_best_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, walks: int = DEFAULT_WALKS
+) -> DataFrame:
     """Explain the saved model with the best test AUC: ranking, leading case, dependence curves and summary."""
     panel, saved = read_panel(spark, data_dir), loadable_models(spark, data_dir)
     models, shared_names = on_shared_features(saved)
-    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, shared_names, TEST))
+    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, shared_names, TEST), skip_failures=True)
     best = scored.metrics().where("is_best").first()
     if best is None:
         return small_frame(spark, [], _RANKING_SCHEMA)
     model, names = saved[best.model_name]
     rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
     reports = Workspace.at(spark, out_dir).reports
-    ranking = write_explanation(reports, best.model_name, model, rows, SAVED_LAYOUT.numeric)
+    ranking = write_explanation(reports, best.model_name, model, rows, SAVED_LAYOUT.numeric, walks)
     return ranking.withColumn("model_name", F.lit(best.model_name)).select(
         "feature", "model_name", "mean_abs_shap", "mean_shap", "std_shap", "importance_rank"
     )

@@ -6,12 +6,7 @@ import pytest
 from shutterwatch.explain.attributions import count_vectors
 from shutterwatch.explain.dependence import dependence_curves
 from shutterwatch.explain.reports import quick_ranking
-from shutterwatch.explain.sampled_shapley import (
-    given_background,
-    kernel_shapley,
-    permutation_shapley,
-    stratified_background,
-)
+from shutterwatch.explain.sampled_shapley import given_background, kernel_shapley, permutation_shapley
 from shutterwatch.explain.tree_shapley import tree_shapley
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.learning.knn import KnnLearner
@@ -73,11 +68,33 @@ def test_nothing_is_attributed_if_either_side_is_empty(spark, explained, backgro
 def test_sampled_values_add_up_and_are_close_to_the_exact_ones(spark, either_plan):
     rows, score = named_rows(spark, VECTORS), NETWORK.kernel()
     vectors = count_vectors(rows)
-    attributions = permutation_shapley(NETWORK, NAMES, vectors, stratified_background(NETWORK, vectors))
+    attributions = permutation_shapley(NETWORK, NAMES, vectors, vectors)
     phi = phi_matrix(attributions, rows)
     np.testing.assert_allclose(attributions.base_value + phi.sum(axis=1), score(VECTORS), atol=1e-12)
     np.testing.assert_allclose(phi, [exact_shapley(score, vector, VECTORS) for vector in VECTORS], atol=0.01)
-    assert attributions.base_value == pytest.approx(score(VECTORS).mean(), abs=1 / 512)
+    assert attributions.base_value == pytest.approx(score(VECTORS).mean(), abs=1e-12)
+
+
+def test_standard_errors_cover_the_errors_and_shrink_with_more_walks(spark):
+    rows, background = named_rows(spark, VECTORS), count_vectors(named_rows(spark, OTHERS))
+    exact, sizes = np.ravel([exact_shapley(NETWORK.kernel(), vector, OTHERS) for vector in VECTORS]), []
+    for walks in (32, 1024):
+        values = permutation_shapley(NETWORK, NAMES, count_vectors(rows), background, walks).per_row(rows)
+        values = values.orderBy("row_id", "feature").toPandas()
+        sizes.append(np.linalg.norm(values["std_error"]))
+        assert 0.3 < np.linalg.norm(values["phi"] - exact) / sizes[-1] < 1.5
+    assert sizes[1] < sizes[0] / 4
+
+
+def test_kernel_values_from_sampled_sets_are_close_to_the_exact_ones(spark):
+    random = np.random.default_rng(1)
+    model = NetworkModel(random.normal(size=(9, 6)) / 2, random.normal(size=6), random.normal(size=6))
+    vectors = random.normal(size=(20, 9))
+    rows = FeatureRows.from_arrays(feature_rows(spark, vectors))
+    found = kernel_shapley(model, rows.names, count_vectors(rows), given_background(model, rows.expanded()))
+    phi = np.array([phi for _, phi in rows_of(found.vectors, "row_id", "phi")])
+    exact = np.array([exact_shapley(model.kernel(), vector, vectors) for vector in vectors])
+    assert np.abs(phi - exact).mean() < 0.15 * np.abs(exact).mean()
 
 
 def test_kernel_values_are_exact_when_all_sets_are_tried(spark):
@@ -88,8 +105,8 @@ def test_kernel_values_are_exact_when_all_sets_are_tried(spark):
 
 def test_a_model_that_needs_joins_can_be_explained_too(spark):
     model = KnnLearner(k=3).fit(feature_rows(spark, OTHERS, OTHERS[:, 0] > 2))
-    rows, background = named_rows(spark, VECTORS[:6]), given_background(model, feature_rows(spark, OTHERS[:8]))
-    attributions = permutation_shapley(model, NAMES, count_vectors(rows), background)
+    rows, background = named_rows(spark, VECTORS[:6]), count_vectors(named_rows(spark, OTHERS[:8]))
+    attributions = permutation_shapley(model, NAMES, count_vectors(rows), background, walks=16)
     scores = [score for _, score in rows_of(model.transform(rows.expanded()), "row_id", "score")]
     np.testing.assert_allclose(attributions.base_value + phi_matrix(attributions, rows).sum(axis=1), scores, atol=1e-12)
 
