@@ -1,7 +1,7 @@
 """Normalisation and repair of free text.
 
-Spark has no Unicode normalisation, so these steps run in an Arrow UDF. Census text is highly
-repetitive: each batch is dictionary-encoded, and only its distinct values reach Python.
+Spark has no Unicode normalisation, so these steps run in an Arrow UDF. Each batch is dictionary-encoded, Arrow's
+kernels rewrite its distinct values, and only those that are not ASCII are handled one by one in Python.
 """
 
 import re
@@ -9,65 +9,67 @@ import unicodedata
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Corrections = Sequence[tuple[str, str]]
 
-# A zero typed for the letter o, and the accented letters that repair folds to plain ones.
-_LOOKALIKES = str.maketrans("0àáâãäèéëìíïñòóöùúü", "oaaaaaeeeiiinooouuu")
+# The accented letters that repair folds to plain ones.
+_ACCENTS = str.maketrans("àáâãäèéëìíïñòóöùúü", "aaaaaeeeiiinooouuu")
 # Unicode white space and the four ASCII separators, as Python's str.strip understands it.
 _BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
-def _per_distinct_value(function: Callable[[str], str], text: Column | str) -> Column:
+def _on_distinct_values(function: Callable[[pa.Array], pa.Array], text: Column | str) -> Column:
     def apply(values: pa.Array) -> pa.Array:
         encoded = values.dictionary_encode()
-        results = [function(value) for value in encoded.dictionary.to_numpy(zero_copy_only=False)]
-        return pa.array(results, values.type).take(encoded.indices)
+        return function(encoded.dictionary).take(encoded.indices)
 
     return F.arrow_udf(apply, "string")(text)
 
 
-def _to_ascii(value: str) -> str:
-    return unicodedata.normalize("NFKD", value.strip().lower()).encode("ascii", "ignore").decode()
+def _unless_ascii(values: pa.Array, function: Callable[[str], str], otherwise: pa.Array) -> pa.Array:
+    is_special = pc.invert(pc.string_is_ascii(values))
+    results = [function(value) for value in values.filter(is_special).to_numpy(zero_copy_only=False)]
+    return pc.replace_with_mask(otherwise, is_special, pa.array(results, values.type))
 
 
-def _corrector(corrections: Corrections, whole_words: bool) -> Callable[[str], str]:
-    template = r"(?<!\w){}(?!\w)" if whole_words else "{}"
-    rules = [
-        (wrong, re.compile(template.format(re.escape(wrong))), right.replace("\\", r"\\"))
-        for wrong, right in corrections
-    ]
+def _to_ascii(values: pa.Array) -> pa.Array:
+    def decompose(value: str) -> str:
+        return unicodedata.normalize("NFKD", value.strip().lower()).encode("ascii", "ignore").decode()
 
-    def correct(value: str) -> str:
-        value = value.lower().translate(_LOOKALIKES)
-        for wrong, pattern, right in rules:
-            if wrong in value:
-                value = pattern.sub(right, value)
-        return " ".join(value.split())
+    return _unless_ascii(values, decompose, pc.ascii_lower(pc.utf8_trim_whitespace(values)))
 
-    return correct
+
+def _correct(values: pa.Array, corrections: Corrections, whole_words: bool) -> pa.Array:
+    values = _unless_ascii(values, lambda value: value.lower().translate(_ACCENTS), pc.ascii_lower(values))
+    values = pc.replace_substring(values, "0", "o")
+    for wrong, right in corrections:
+        if whole_words:
+            values = pc.replace_substring_regex(values, rf"\b{re.escape(wrong)}\b", right.replace("\\", r"\\"))
+        else:
+            values = pc.replace_substring(values, wrong, right)
+    return pc.binary_join(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(values)), pa.scalar(" ", values.type))
 
 
 def normalize_text(text: Column | str) -> Column:
     """Strip, lower-case, decompose (NFKD) and delete what is not ASCII, in that order."""
-    return _per_distinct_value(_to_ascii, text)
+    return _on_distinct_values(_to_ascii, text)
 
 
 def correct_text(text: Column | str, corrections: Corrections, whole_words: bool = False) -> Column:
-    """Lower-case, fold look-alike characters, apply the corrections and tidy white space.
+    """Lower-case, fold accents and a zero typed for an o, apply the corrections and tidy white space.
 
     Each correction rewrites the result of the one before. Corrections match inside words unless
-    ``whole_words`` is set.
+    ``whole_words`` is set, when no ASCII letter or digit may touch them.
     """
-    return _per_distinct_value(_corrector(corrections, whole_words), text)
+    return _on_distinct_values(lambda values: _correct(values, corrections, whole_words), text)
 
 
 def clean_text(text: Column | str, corrections: Corrections, whole_words: bool = False) -> Column:
     """:func:`normalize_text` followed by :func:`correct_text`, in one step."""
-    correct = _corrector(corrections, whole_words)
-    return _per_distinct_value(lambda value: correct(_to_ascii(value)), text)
+    return _on_distinct_values(lambda values: _correct(_to_ascii(values), corrections, whole_words), text)
 
 
 def strip_blanks(value: Column) -> Column:
