@@ -38,12 +38,21 @@ class KnnModel(Classifier):
     names: list[str]
     k: int
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._index: NeighbourIndex | None = None
+
+    def index(self) -> NeighbourIndex:
+        """The examples arranged for searching, which is done when they are first needed."""
+        self._index = self._index or NeighbourIndex(self.examples, self.k)
+        return self._index
+
     @staticmethod
     def add_scores(models: Sequence["KnnModel"], rows: DataFrame, name: str) -> DataFrame:
         parts = [f"_{name}_{at}" for at in range(len(models))]
         queries = scored = FeatureRows.from_arrays(rows.select(F.struct("*").alias("row"), "features"), models[0].names)
         for members in positions_by(id(model.examples) for model in models).values():
-            index = NeighbourIndex(models[members[0]].examples, max(models[at].k for at in members))
+            index = max((models[at] for at in members), key=lambda model: model.k).index()
             votes = [weighted_vote(F.col("neighbours"), models[at].k).alias(parts[at]) for at in members]
             scored = replace(scored, frame=scored.attach(index.search(queries.distinct()).select(PROFILE, *votes)))
         return scored.frame.select("row.*", *parts).withColumn(name, F.array(*parts)).drop(*parts)

@@ -1,26 +1,30 @@
 """Nearest-neighbour join by Euclidean distance, with neither side broadcast.
 
-The searched rows are divided into the Voronoi cells of a few pivots. A query first searches its own
-cell, which bounds the distance of its k-th neighbour, and then only the cells that reach within that
-bound. See Lu, Shen, Chen and Ooi (2012), "Efficient processing of k nearest neighbor joins using
-MapReduce". Crowded cells are split on both sides.
+The searched rows are divided into the Voronoi cells of a few pivots, and crowded cells are divided again, to any
+depth. A query first searches its own cell, which bounds the distance of its k-th neighbour, and then only the
+cells that reach within that bound. See Lu, Shen, Chen and Ooi (2012), "Efficient processing of k nearest neighbor
+joins using MapReduce". Cells that many queries visit, or that hold many equal rows, are split into blocks.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.batches import Batch, map_batches, map_vectors, row_chunks, task_count, to_batch, to_numpy
 from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.limits import broadcast_bytes
 from shutterwatch.runtime.small import small_frame
 
 # Rows per side that one search compares.
 BLOCK_ROWS = 2048
-MAX_CELLS = 16384
+# The most pivots that a vector meets on one level.
+FAN_OUT = 128
 
 _MATCH_SCHEMA = "query long, distance double, row_id long, label int"
 _DISTANCE_CELLS = 1 << 18
@@ -58,51 +62,90 @@ def _blocks_per_cell(rows: DataFrame, block_rows: int) -> dict[int, int]:
     return {cell: math.ceil(count / block_rows) for cell, count in rows.groupBy("cell").count().collect()}
 
 
+@dataclass
+class _PivotTree:
+    """For every divided cell, its pivots and the number of the first one's cell. Cell 0 is the whole space."""
+
+    divisions: dict[int, tuple[np.ndarray, int]] = field(default_factory=dict)
+    cells: int = 1
+
+    def divide(self, cell: int, pivots: np.ndarray) -> None:
+        self.divisions[cell] = pivots, self.cells
+        self.cells += len(pivots)
+
+    def visit(self, vectors: np.ndarray, reach: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """Undivided cells, with the vectors that lie in each or, given their ``reach``, within that of its borders."""
+        pending = [(0, np.arange(len(vectors)))]
+        while pending:
+            cell, rows = pending.pop()
+            if cell not in self.divisions:
+                yield cell, rows
+                continue
+            pivots, first = self.divisions[cell]
+            squares, error = _squared_distances(vectors[rows], pivots)
+            nearest = squares.argmin(axis=1)
+            enters = nearest[:, None] == np.arange(len(pivots))
+            if reach is not None:
+                gaps, gap_error = _squared_distances(pivots, pivots)
+                lead = squares - squares.min(axis=1, keepdims=True) - 4 * error
+                enters |= lead / (2 * np.sqrt(gaps[nearest] + 2 * gap_error)) <= reach[rows, None]
+            pending += [(first + at, rows[enters[:, at]]) for at in np.flatnonzero(enters.any(axis=0)).tolist()]
+
+    def home_cells(self, vectors: np.ndarray) -> np.ndarray:
+        cells = np.empty(len(vectors), dtype=np.int64)
+        for cell, rows in self.visit(vectors):
+            cells[rows] = cell
+        return cells
+
+
 class NeighbourIndex:
     """Rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector.
 
     Of rows with equal features only the ``k`` lowest ids can ever be found, and equal queries
-    find the same; callers save most of the work by merging both first.
+    find the same; callers save most of the work by merging both first. There is about one pivot per block.
     """
 
-    def __init__(self, rows: DataFrame, k: int, block_rows: int = BLOCK_ROWS):
+    def __init__(self, rows: DataFrame, k: int, block_rows: int = BLOCK_ROWS, fan_out: int = FAN_OUT):
         if k < 1:
             raise ValueError("At least one neighbour must be asked for")
-        self.k = k
-        self._block_rows = block_rows
-        points = materialize(rows.select("row_id", "features", "label"))
-        cells = min(math.ceil(points.count() / block_rows), MAX_CELLS)
-        drawn = points.orderBy(F.xxhash64("row_id")).limit(cells).select("features").toArrow()
-        self._pivots = np.unique(to_numpy(drawn["features"]), axis=0)
-        self._points = materialize(points.withColumn("cell", self._home_cell()))
-        self._point_blocks = _blocks_per_cell(self._points, 2 * block_rows)
+        self.k, self._block_rows, self._tree = k, block_rows, _PivotTree()
+        self._points = materialize(rows.select("row_id", "features", "label", self._home_cell().alias("cell")))
+        self._point_blocks, tried = _blocks_per_cell(self._points, 2 * block_rows), set()
+        while crowded := {cell: n for cell, n in self._point_blocks.items() if n > 4 and cell not in tried}:
+            tried |= crowded.keys()
+            self._divide({cell: min(2 * blocks, fan_out) for cell, blocks in crowded.items()})
+            self._points = materialize(self._points.withColumn("cell", self._home_cell()))
+            self._point_blocks = _blocks_per_cell(self._points, 2 * block_rows)
+
+    @property
+    def largest_cell(self) -> int:
+        """A bound on the rows in one cell: eight blocks' worth, unless most of them are equal."""
+        return 2 * self._block_rows * max(self._point_blocks.values(), default=0)
+
+    def _divide(self, parts: dict[int, int]) -> None:
+        """Give each of these cells so many of its rows as pivots."""
+        wanted = Lookup(small_frame(self._points.sparkSession, parts.items(), "cell long, parts int"), ["cell"])
+        draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("row_id", "cell")))
+        drawn = wanted.attach(self._points, "row_id", "inner").withColumn("draw", draw)
+        drawn = drawn.where(F.col("draw") <= max(parts.values())).where("draw <= parts").select("cell", "features")
+        cells, vectors = to_batch(drawn.toArrow().sort_by("cell")).values()
+        cells, starts = np.unique(cells, return_index=True)
+        for cell, pivots in zip(cells.tolist(), np.split(vectors, starts[1:]), strict=True):
+            if len(pivots := np.unique(pivots, axis=0)) > 1:
+                self._tree.divide(cell, pivots)
 
     def _home_cell(self) -> Column:
-        pivots = self._pivots
-        if len(pivots) <= 1:
-            return F.lit(0).cast("long")
-
-        def nearest_pivot(vectors: np.ndarray) -> np.ndarray:
-            chunks = row_chunks(len(vectors), len(pivots), _DISTANCE_CELLS)
-            return np.concatenate([_squared_distances(vectors[chunk], pivots)[0].argmin(axis=1) for chunk in chunks])
-
-        return map_vectors(nearest_pivot, "features", "long")
+        return map_vectors(self._tree.home_cells, "features", "long") if self._tree.divisions else F.expr("0L")
 
     def _other_cells(self, queries: DataFrame) -> DataFrame:
-        """One row per query and foreign cell whose border with the query's own lies within its ``reach``."""
-        pivots = self._pivots
+        """One row per query and foreign cell whose border lies within the query's ``reach``."""
+        tree = self._tree
 
         def probes(batch: Batch) -> Iterator[Batch]:
-            for chunk in row_chunks(len(batch["query"]), len(pivots), _DISTANCE_CELLS):
-                vectors, home, reach = batch["features"][chunk], batch["cell"][chunk], batch["reach"][chunk]
-                rows = np.arange(len(vectors))
-                squares, error = _squared_distances(vectors, pivots)
-                gaps, gap_error = _squared_distances(pivots[home], pivots)
-                lead = squares - squares[rows, home][:, None] - 4 * error
-                is_near = lead / (2 * np.sqrt(gaps + 2 * gap_error)) <= reach[:, None]
-                is_near[rows, home] = False
-                query, cell = np.nonzero(is_near)
-                yield {"query": batch["query"][chunk][query], "features": vectors[query], "cell": cell}
+            for cell, rows in tree.visit(batch["features"], batch["reach"]):
+                if len(rows := rows[batch["cell"][rows] != cell]):
+                    cells = np.full(len(rows), cell)
+                    yield {"query": batch["query"][rows], "features": batch["features"][rows], "cell": cells}
 
         return map_batches(queries, probes, "query long, features array<double>, cell long")
 
@@ -112,13 +155,13 @@ class NeighbourIndex:
         query_blocks = _blocks_per_cell(probes, self._block_rows)
         sizes = [(cell, n, self._point_blocks[cell]) for cell, n in query_blocks.items() if cell in self._point_blocks]
         tasks = task_count(probes.sparkSession, sum(q * p for _, q, p in sizes), 1, _MAX_SEARCHES_PER_TASK)
+        layout = small_frame(probes.sparkSession, sizes, "cell long, query_blocks long, point_blocks long")
+        layout = F.broadcast(layout) if 24 * len(sizes) <= broadcast_bytes(probes.sparkSession) else layout
 
         def blocks(rows: DataFrame, own: str, other: str, identity: str, *payload: str) -> GroupedData:
             keys = ["cell", "query_block", "point_block"]
-            # At most MAX_CELLS rows.
-            layout = small_frame(rows.sparkSession, sizes, "cell long, query_blocks long, point_blocks long")
             return (
-                rows.join(F.broadcast(layout), "cell")
+                rows.join(layout, "cell")
                 .withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
                 # Fresh column identities, because both sides may come from one table.
@@ -153,7 +196,7 @@ class NeighbourIndex:
         vectors = materialize(numbered.withColumn("cell", self._home_cell()))
         nobody = F.array().cast("array<struct<distance: double, row_id: long, label: int>>")
         result = self._merge(vectors.withColumn("neighbours", nobody), self._search(vectors))
-        if len(self._pivots) > 1:
+        if self._tree.divisions:
             result = materialize(result)
             farthest = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
             bounded = result.select("query", "features", "cell", (farthest / (1 + slack)).alias("reach"))

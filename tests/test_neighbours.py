@@ -29,6 +29,21 @@ def test_search_over_many_cells_equals_brute_force_and_slack_keeps_its_bound(spa
         assert all(found.distance <= 2 * distance for found, (distance, _) in zip(row.neighbours, truth, strict=True))
 
 
+def test_cells_are_divided_until_small_and_continuous_points_are_still_found_exactly(spark, large_plans):
+    random = np.random.default_rng(1)
+    points, queries = (random.normal(size=(count, 3)) ** 3 for count in (3000, 150))
+    index = NeighbourIndex(feature_rows(spark, points), k=5, block_rows=16, fan_out=5)
+    assert index.largest_cell <= 8 * 16
+    for row in index.search(feature_rows(spark, queries)).collect():
+        assert [(found.distance, found.row_id) for found in row.neighbours] == nearest(points, queries[row.row_id], 5)
+    near_enough = [
+        found.distance <= nearest(points, queries[row.row_id], 5)[-1][0]
+        for row in index.search(feature_rows(spark, queries), slack=1.0).collect()
+        for found in row.neighbours
+    ]
+    assert 0.9 <= np.mean(near_enough) < 1
+
+
 @pytest.mark.parametrize("points", [0, 2])
 def test_fewer_points_than_neighbours(spark, points):
     index = NeighbourIndex(feature_rows(spark, np.eye(2)[:points]), k=5)
