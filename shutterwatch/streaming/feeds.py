@@ -1,6 +1,8 @@
 """Streams of records from folders of Parquet files."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,20 @@ from pyspark.sql.types import StructType
 from shutterwatch.sources.tables import TableStore
 
 _PARTS = "parts.parquet"
+MAX_FILES_PER_BATCH = 256
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The records of the Parquet files that appear in ``folder``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, staging: TableStore, row_id: str, batches: int = 3) -> DataFrame:
-    """Backfill from a stored table, as a stream of about ``batches`` batches.
+    """Backfill from a stored table, in about ``batches`` batches, or in more if those would be too large.
 
     A table of enough files is read where it lies. A file source cannot split a single file, so a smaller
     table is first dealt into parts in ``staging``, once, by the hash of ``row_id``.
@@ -29,10 +36,21 @@ def replay(spark: SparkSession, path: str, staging: TableStore, row_id: str, bat
         path, table = staging.path(_PARTS), staging.load(_PARTS)
         if table is None:
             table = staging.save(_PARTS, dealt, partition_by=["_part"])
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = min(max(1, math.ceil(len(table.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
     return read_arrivals(spark, path, table.schema, files_per_batch).drop("_part")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so that it may outgrow the executors' heap."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -17,7 +17,7 @@ from shutterwatch.learning.risk import ALERT_LEVEL, risk_totals, with_risk
 from shutterwatch.operators.columns import all_present
 from shutterwatch.sources.tables import TableStore
 from shutterwatch.streaming.donor_fill import maintain_filled
-from shutterwatch.streaming.feeds import drain
+from shutterwatch.streaming.feeds import drain, state_on_disk
 from shutterwatch.streaming.sinks import UpsertTable
 
 
@@ -75,7 +75,8 @@ def latest_status(records: DataFrame, root: str) -> DataFrame:
             "record_count",
         )
     )
-    return _upsert(states, [census.PREMISES], root)
+    with state_on_disk(records.sparkSession):
+        return _upsert(states, [census.PREMISES], root)
 
 
 def monthly_activity(records: DataFrame, root: str) -> DataFrame:

@@ -69,3 +69,12 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
         drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))), str(tmp_path / "state"))
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == [(n, n % 3) for n in range(60)]
+
+
+def test_a_larger_table_gives_more_batches_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shutterwatch.streaming.feeds.MAX_FILES_PER_BATCH", 2)
+    path, sizes = str(tmp_path / "table"), []
+    spark.range(0, 100, numPartitions=10).write.parquet(path)
+    stream = replay(spark, path, TableStore(spark, str(tmp_path / "staging")), "id")
+    drain(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path / "state"))
+    assert sizes == [20] * 5
