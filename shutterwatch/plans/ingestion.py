@@ -1,77 +1,108 @@
-"""Jobs that turn delivered files into stored tables."""
+"""Jobs that turn delivered files into stored tables.
+
+Those that take a ``csv_dir`` read the files in that folder in place of the table of lines in ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch import census
 from shutterwatch.cleaning import area_figures
-from shutterwatch.operators.columns import all_present, union_all
+from shutterwatch.functions.numbers import parse_integer
+from shutterwatch.operators.columns import all_present, lower_case_names, union_all
 from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, CENSUS_LINES, PANEL_LINES
 from shutterwatch.runtime.concurrency import map_concurrently, run_concurrently
-from shutterwatch.sources.census_files import census_records, monthly_files, panel_files, panel_records
-from shutterwatch.sources.csv_files import CsvFiles
+from shutterwatch.sources import filesystem
+from shutterwatch.sources.census_files import census_records, monthly_files, panel_files
+from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines
 from shutterwatch.sources.deliveries import DeliveryStore
-from shutterwatch.sources.tables import FORMATS, read_input
+from shutterwatch.sources.tables import FORMATS, TableStore, read_input
 from shutterwatch.workspace import Workspace
 
 
-def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def _census_lines(spark: SparkSession, data_dir: str, csv_dir: str | None, charset: str) -> DataFrame:
+    return read_lines(spark, csv_dir, charset) if csv_dir else read_input(spark, data_dir, CENSUS_LINES)
+
+
+def _panel_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    return decode_lines(read_lines(spark, csv_dir)) if csv_dir else read_input(spark, data_dir, PANEL_LINES)
+
+
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("NOT is_rejected").drop("is_rejected", "reject")
+
+
+def _store_parsed(tables: TableStore, name: str, rejects_name: str, parsed: DataFrame) -> DataFrame:
+    """Write records and rejects in one pass, as two partitions; publish the rejects and return the records."""
+    stored = tables.save(name, parsed, partition_by=["is_rejected"])
+    tables.save(rejects_name, stored.where("is_rejected").select("reject.*"))
+    return _accepted(stored)
+
+
+def check_required_columns(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Check every panel file's header before loading, naming all required columns that it lacks."""
-    return panel_files(read_input(spark, data_dir, PANEL_LINES)).header_check()
+    return panel_files(_panel_lines(spark, data_dir, csv_dir)).header_check()
 
 
-def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_column_types(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Infer each panel file's column types from all its rows; a single odd value decides a type."""
-    return CsvFiles(read_input(spark, data_dir, PANEL_LINES)).column_types()
+    return CsvFiles(_panel_lines(spark, data_dir, csv_dir)).column_types()
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Find, per column name, the one type that fits all panel files and how many types they disagree on."""
-    return CsvFiles(read_input(spark, data_dir, PANEL_LINES)).common_types()
+    return CsvFiles(_panel_lines(spark, data_dir, csv_dir)).common_types()
 
 
 def load_panel_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, force_reload: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    force_reload: bool = False,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Load the cleaned CSV files into a typed, stored panel, or reuse the stored one.
 
     Files without the required columns are refused and reported, and malformed lines are set aside with
-    the reason, so that one bad delivery neither stops the load nor disappears unnoticed.
+    the reason, so that one bad delivery neither stops the load nor disappears unnoticed. Only a load that
+    also finished these reports is reused.
     """
     workspace = Workspace.at(spark, out_dir)
-    stored = None if force_reload else workspace.tables.load("loaded_panel.parquet")
-    if stored is not None:
-        return stored
-    files = panel_files(read_input(spark, data_dir, PANEL_LINES))
-    panel, *_ = run_concurrently(
+    marker, finished = workspace.tables.path("loaded_panel.json"), {"is_finished": True, "csv_dir": csv_dir}
+    if not force_reload and filesystem.exists(spark, marker) and filesystem.read_note(spark, marker) == finished:
+        if (stored := workspace.tables.load("loaded_panel.parquet")) is not None:
+            return _accepted(stored)
+    files = panel_files(_panel_lines(spark, data_dir, csv_dir))
+    filesystem.write_note(spark, marker, {"is_finished": False})
+    parsed = lower_case_names(files.parsed())
+    panel = _store_parsed(workspace.tables, "loaded_panel.parquet", "rejected_panel_lines.parquet", parsed)
+    run_concurrently(
         spark,
-        lambda: workspace.tables.save("loaded_panel.parquet", panel_records(files)),
-        lambda: workspace.tables.save("rejected_panel_lines.parquet", files.rejects()),
         lambda: workspace.reports.report("refused_files", files.refused(), ["file_id"]),
+        lambda: workspace.record_labels(panel),
     )
-    workspace.record_labels(panel)
+    filesystem.write_note(spark, marker, finished)
     return panel
 
 
-def ingest_monthly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_monthly_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, charset: str = "utf-8"
+) -> DataFrame:
     """Stack monthly census files of differing character sets, headers and column orders into one raw table.
 
     The stored table is replaced as a whole, so a rerun adds no row twice. Lines that cannot be read are
     set aside with the reason.
     """
+    parsed = monthly_files(_census_lines(spark, data_dir, csv_dir, charset)).parsed(parse_integer)
     tables = Workspace.at(spark, out_dir).tables
-    files = monthly_files(read_input(spark, data_dir, CENSUS_LINES))
-    stacked, _ = run_concurrently(
-        spark,
-        lambda: tables.save("stacked_census.parquet", census_records(files)),
-        lambda: tables.save("rejected_census_lines.parquet", files.rejects()),
-    )
-    return stacked
+    return _store_parsed(tables, "stacked_census.parquet", "rejected_census_lines.parquet", parsed)
 
 
-def rejected_census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_census_lines(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, charset: str = "utf-8"
+) -> DataFrame:
     """List the census lines that give no record and why, to send back to whoever delivered them."""
-    rejects = monthly_files(read_input(spark, data_dir, CENSUS_LINES)).rejects()
+    rejects = monthly_files(_census_lines(spark, data_dir, csv_dir, charset)).rejects()
     return rejects.select("line_id", "file_id", "file_name", "reason")
 
 

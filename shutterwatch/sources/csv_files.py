@@ -10,17 +10,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.delimited import decode_line, missing_as_null, split_fields
+from shutterwatch.functions.delimited import FIELD_TYPES, decode_line, missing_as_null, narrowest_type, split_fields
 from shutterwatch.functions.expressions import array_of, named
-from shutterwatch.functions.numbers import is_decimal, parse_decimal, parse_integer, parse_whole_number
+from shutterwatch.functions.numbers import parse_decimal, parse_integer, parse_whole_number
 from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.checkpoints import materialize
 
 IntegerParser = Callable[[Column, str], Column]
 
-# From the narrowest type to the one that holds anything.
-_TYPES = ("bigint", "double", "string")
-
 
 def read_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFrame:
     """The lines of the files at ``path`` as a table of deliveries; ``charset`` may also be ``iso-8859-1``.
@@ -60,17 +57,6 @@ def _typed(text: Column, kind: str, parse_int: IntegerParser = parse_whole_numbe
     return parse_decimal(text) if kind == "double" else missing_as_null(text).try_cast(kind)
 
 
-def _narrowest_type(field: Column) -> Column:
-    """The aggregate that names the first of the ``_TYPES`` to hold every value; ``double`` if there is none."""
-    breadth = (
-        F.when(missing_as_null(field).isNull(), None)
-        .when(parse_integer(field).isNotNull(), _TYPES.index("bigint"))
-        .when(is_decimal(field) | F.trim(field).isin("inf", "-inf"), _TYPES.index("double"))
-        .otherwise(_TYPES.index("string"))
-    )
-    return F.coalesce(array_of(_TYPES)[F.max(breadth)], F.lit("double"))
-
-
 class CsvFiles:
     """A table of lines, split into fields and checked against each file's header.
 
@@ -87,18 +73,17 @@ class CsvFiles:
     ):
         self._lines = lines
         self._columns = dict(columns or {})
-        first = F.min_by(F.struct("line_id", "file_name", "line_text"), "line_id")
+        first_lines = Lookup(lines.groupBy("file_id").agg(F.min("line_id").alias("line_id")), ["file_id", "line_id"])
         names = F.col("names")
         wanted = array_of(self._columns)
         needed = array_of(required)
         headers = (
-            lines.groupBy("file_id")
-            .agg(first.alias("first"))
+            first_lines.attach(lines, "line_id", "inner")
             .select(
                 "file_id",
-                F.col("first.line_id").alias("header_id"),
-                F.col("first.file_name").alias("header_file"),
-                split_fields(prepare_header(F.col("first.line_text"))).alias("names"),
+                F.col("line_id").alias("header_id"),
+                F.col("file_name").alias("header_file"),
+                split_fields(prepare_header(F.col("line_text"))).alias("names"),
             )
             .withColumns(
                 {
@@ -150,10 +135,15 @@ class CsvFiles:
 
     def records(self, parse_int: IntegerParser = parse_whole_number) -> DataFrame:
         """One row per good line: ``line_id``, ``file_id`` and the declared columns, null where absent or malformed."""
+        return self.parsed(parse_int).where("NOT is_rejected").drop("is_rejected", "reject")
+
+    def parsed(self, parse_int: IntegerParser = parse_whole_number) -> DataFrame:
+        """Records and rejects from one parse: where ``is_rejected``, ``reject`` is a row of :meth:`rejects`."""
+        is_rejected = F.col("reason").isNotNull()
 
         def parse_all(kind: str, places: list[int]) -> Column:
             texts = F.transform(array_of(places, "int"), lambda at: F.get("fields", F.col("positions")[at]))
-            return F.transform(texts, lambda text: _typed(text, kind, parse_int)).alias(kind)
+            return F.when(~is_rejected, F.transform(texts, lambda text: _typed(text, kind, parse_int))).alias(kind)
 
         # One loop per type. An expression per column would compile to a method too large for the JVM to optimise.
         by_kind: dict[str, list[int]] = {}
@@ -162,9 +152,14 @@ class CsvFiles:
             places = by_kind.setdefault(kind, [])
             columns.append(named(kind)[len(places)].alias(name))
             places.append(at)
-        good = self._data_lines().where(F.col("reason").isNull())
-        parsed = good.select("line_id", "file_id", *(parse_all(kind, places) for kind, places in by_kind.items()))
-        return parsed.select("line_id", "file_id", *columns)
+        parsed = self._data_lines().select(
+            "line_id",
+            "file_id",
+            F.when(is_rejected, F.struct(*self._lines.columns, "reason")).alias("reject"),
+            is_rejected.alias("is_rejected"),
+            *(parse_all(kind, places) for kind, places in by_kind.items()),
+        )
+        return parsed.select("line_id", "file_id", *columns, "reject", "is_rejected")
 
     def column_types(self) -> DataFrame:
         """Per file and header field: the narrowest type that holds all its values, and their counts."""
@@ -174,7 +169,7 @@ class CsvFiles:
             .select("file_id", F.posexplode("fields").alias("at", "field"))
             .groupBy("file_id", "at")
             .agg(
-                _narrowest_type(F.col("field")).alias("kind"),
+                narrowest_type(F.col("field")).alias("kind"),
                 F.count(missing_as_null(F.col("field"))).alias("values"),
                 F.count("*").alias("lines"),
             )
@@ -192,7 +187,7 @@ class CsvFiles:
     def common_types(self) -> DataFrame:
         """Per column name over all files: the type that holds every value, and how far the files disagree."""
         has_values = F.col("value_count") > 0
-        breadth = F.when(has_values, F.array_position(array_of(_TYPES), F.col("inferred_type")))
+        breadth = F.when(has_values, F.array_position(array_of(FIELD_TYPES), F.col("inferred_type")))
         return (
             self.column_types()
             .groupBy("column_name")
@@ -221,6 +216,6 @@ def scan_csv(
     texts = spark.read.options(**options, mode="FAILFAST").csv(path)
     kinds = dict(columns or {})
     if undeclared := [name for name in texts.columns if name not in kinds]:
-        inferred = texts.agg(*(_narrowest_type(named(name)) for name in undeclared)).first()
+        inferred = texts.agg(*(narrowest_type(named(name)) for name in undeclared)).first()
         kinds |= zip(undeclared, inferred, strict=True)
     return texts.select([_typed(named(name), kinds[name]).alias(name) for name in texts.columns])
