@@ -19,7 +19,8 @@ log = logging.getLogger("shutterwatch")
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
-    study = Study(Workspace.at(spark, options.out), methods=options.methods, models=options.models)
+    workspace = Workspace.at(spark, options.out)
+    study = Study(workspace, methods=options.methods, models=options.models, all_numeric=options.all_numeric)
     last_stage = "evaluate" if options.skip_reports else "report"
     if options.model_only:
         result = study.run_models_only(force_retrain=options.force_retrain, last_stage=last_stage)
@@ -31,8 +32,9 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.name]
-    has_outputs = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.out) if has_outputs else job(spark, options.data)
+    settings = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
+    settings |= {name: getattr(options, name) for name in ("csv_dir", "charset") if getattr(options, name)}
+    result = job(spark, options.data, **settings)
     if options.out:
         result = Workspace.at(spark, options.out).tables.save(f"result_{options.name}.parquet", result)
     result.show(options.show)
@@ -51,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--force-reload", action="store_true", help="load and prepare again even if stored")
     study.add_argument("--force-retrain", action="store_true", help="train again even if models are stored")
     study.add_argument("--skip-reports", action="store_true", help="write no explanation and no chart tables")
+    study.add_argument("--all-numeric", action="store_true", help="use every numeric column that is no leak")
     study.add_argument("--methods", nargs="+", choices=METHODS, default=METHODS, help="selection methods to run")
     study.add_argument("--models", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES, help="models to train")
     study.set_defaults(action=_run_study)
@@ -62,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="folder with the input tables")
     job.add_argument("--out", help="folder for the result and everything else that the job writes")
+    job.add_argument("--csv-dir", help="folder of CSV files, for the jobs that read delivered files")
+    job.add_argument("--charset", choices=["utf-8", "iso-8859-1"], help="character set of those files")
     job.add_argument("--show", type=int, default=20, help="how many result rows to print")
     job.set_defaults(action=_run_job)
     return parser

@@ -86,31 +86,25 @@ AREA_RENAMES = {206: "palos de la frontera"}
 
 # Columns that identify a record, place it or give its label away: by name, by prefix and by fragment.
 LEAKY_COLUMNS = (
+    "row_id",
     "actividad",
+    "fecha_reporte",
+    "Fecha_Reporte",
+    "Mes",
+    "Año",
     "rotulo",
+    "clase_vial_acceso",
     "desc_vial_acceso",
-    "fecha_reporte",
-    "mes",
-    "anio",
+    "nom_acceso",
     "num_acceso",
     "cal_acceso",
-    "latitud_local",
-    "longitud_local",
-    "id_local",
-    "id_distrito_local",
     "cod_barrio_local",
-    "id_tipo_acceso_local",
-    "id_seccion",
-    "id_epigrafe",
     "desc_epigrafe",
-    "id_division",
     "desc_division",
     "desc_situacion_local",
-    "clase_vial_acceso",
-    "nom_acceso",
 )
 LEAKY_PREFIXES = ("id_", "cod_barrio_local_", "latitud_local", "longitud_local", "desc_epigrafe_", "desc_division_")
-LEAKY_FRAGMENTS = ("distrito",)
+DISTRICT_FRAGMENT = "distrito"
 
 # Columns of a monthly census file with their types.
 CENSUS_FILE_COLUMNS = {

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch import census
+from shutterwatch.features.discovery import NUMERIC, verdict_of
 from shutterwatch.features.encoding import Feature, FeatureEncoder, encode_features
 from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.features.scaling import Standardizer, StandardizerModel
 from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import is_finite
 from shutterwatch.functions.periods import TEST, TRAIN, time_split
-from shutterwatch.operators.columns import drop_matching, keep_numeric, require_columns
+from shutterwatch.operators.columns import require_columns
+from shutterwatch.runtime.checkpoints import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +46,9 @@ class PanelLayout:
 
     def with_all_numeric(self, panel: DataFrame) -> "PanelLayout":
         """Take every numeric column as a feature, except those that identify, place or date a record."""
-        candidates = panel.drop(self.row_id, self.label, self.period)
-        safe = drop_matching(candidates, census.LEAKY_COLUMNS, census.LEAKY_PREFIXES, census.LEAKY_FRAGMENTS)
-        return replace(self, numeric=tuple(keep_numeric(safe).columns))
+        # Dropping ignores case, so the listed columns also go from a panel whose names were lower-cased.
+        candidates = panel.drop(self.row_id, self.label, self.period, census.YEAR, *census.LEAKY_COLUMNS).schema
+        return replace(self, numeric=tuple(column.name for column in candidates if verdict_of(column) == NUMERIC))
 
     def check(self, panel: DataFrame) -> DataFrame:
         """Return the panel if it has the label, the numeric features and the period."""
@@ -105,15 +107,27 @@ class PanelLayout:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Rows of ``row_id``, ``split_name`` and ``label`` with their ``raw`` features, and the fitted scaler."""
+    """Rows of ``row_id``, ``split_name`` and ``label`` with their ``raw`` features, and the fitted scaler.
+
+    A freshly prepared dataset also has the ``row_id`` of the panel's ``unusable`` rows.
+    """
 
     raw: FeatureRows
     scaler: StandardizerModel
+    unusable: DataFrame | None = None
 
     @classmethod
     def prepare(cls, panel: DataFrame, layout: PanelLayout = PanelLayout()) -> "Dataset":
-        """Encode the panel's usable rows and standardise them by the statistics of the training period."""
-        return cls.standardize(layout.encode(panel))
+        """Encode the panel's usable rows and standardise them by the statistics of the training period.
+
+        The panel is read twice, for its levels and its rows. All later steps read a stored copy of a few numbers a row.
+        """
+        encoded = layout.encoder().fit(layout.check(panel)).encode(panel)
+        label = F.when(layout.is_usable, named(layout.label).cast("int")).alias("label")
+        columns = [named(layout.row_id).cast("long").alias("row_id"), SPLIT, IS_TEST, label, PROFILE]
+        rows = encoded.map(lambda frame: materialize(layout.with_split(frame).select(columns)))
+        dataset = cls.standardize(rows.where(F.col("label").isNotNull()))
+        return replace(dataset, unusable=rows.frame.where(F.col("label").isNull()).select("row_id"))
 
     @classmethod
     def standardize(cls, encoded: FeatureRows) -> "Dataset":
@@ -151,4 +165,4 @@ class Dataset:
             log.warning("Ignoring features that were not prepared: %s", sorted(set(wanted) - set(names)))
         positions = [self.names.index(name) for name in names]
         means, scales = ([values[at] for at in positions] for values in (self.scaler.means, self.scaler.scales))
-        return Dataset(self.raw.keep(names), StandardizerModel(means, scales))
+        return replace(self, raw=self.raw.keep(names), scaler=StandardizerModel(means, scales))

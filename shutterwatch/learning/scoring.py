@@ -1,5 +1,6 @@
 """Score and compare several models at once."""
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -14,6 +15,8 @@ from shutterwatch.runtime.batches import map_vectors
 from shutterwatch.runtime.checkpoints import materialize
 from shutterwatch.runtime.small import small_frame
 
+log = logging.getLogger(__name__)
+
 
 def score_in_place(models: Mapping[str, LogOddsClassifier], rows: DataFrame, is_scorable: Column) -> DataFrame:
     """``(model_name, row_id, log_odds, score, prediction)`` without any shuffle; null where not ``is_scorable``."""
@@ -40,14 +43,30 @@ class ScoredRows:
     """Rows with a ``row_id`` and a ``label``, scored by named models.
 
     Each distinct vector is scored once. Predictions and metrics both come from those stored scores,
-    so they always agree, and the metrics never touch the single rows again.
+    so they always agree, and the metrics never touch the single rows again. With ``skip_failures``, a model
+    that cannot score is left out, and ``skipped`` has its error by name.
     """
 
-    def __init__(self, models: Mapping[str, Classifier], rows: FeatureRows):
-        self._names, self._models, self._rows = list(models), list(models.values()), rows
+    def __init__(self, models: Mapping[str, Classifier], rows: FeatureRows, skip_failures: bool = False):
         label = F.col("label")
         counts = [F.count_if(label == 0).alias("negatives"), F.count_if(label == 1).alias("positives")]
         vectors = materialize(rows.aggregate(*counts))
+        self._rows, self.skipped = rows, {}
+        try:
+            self._score(models, vectors)
+        except Exception:
+            if not skip_failures:
+                raise
+            for name, model in models.items():
+                try:
+                    self._score({name: model}, vectors)
+                except Exception as error:
+                    self.skipped[name] = f"{type(error).__name__}: {error}"
+                    log.warning("Skipping %s, which cannot score: %s", name, error)
+            self._score({name: model for name, model in models.items() if name not in self.skipped}, vectors)
+
+    def _score(self, models: Mapping[str, Classifier], vectors: DataFrame) -> None:
+        self._names, self._models = list(models), list(models.values())
         self._vectors = materialize(with_scores(self._models, vectors, "scores").drop("features"))
 
     def _by_model(self, scored: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from shutterwatch.functions.expressions import named
 
@@ -56,27 +55,14 @@ def merge_twin_columns(frame: DataFrame, primary: str, twins: Sequence[str]) ->
     return frame.withColumn(primary, F.coalesce(*map(named, sources))).drop(*twins)
 
 
-def drop_matching(
-    frame: DataFrame, names: Sequence[str] = (), prefixes: Sequence[str] = (), fragments: Sequence[str] = ()
-) -> DataFrame:
-    """Drop the columns whose lower-cased name is listed, starts with a prefix or contains a fragment."""
-
-    def matches(name: str) -> bool:
-        return name in names or name.startswith(tuple(prefixes)) or any(part in name for part in fragments)
-
-    return frame.drop(*(name for name in frame.columns if matches(name.lower())))
-
-
-def keep_numeric(frame: DataFrame) -> DataFrame:
-    """Keep the numeric and boolean columns."""
-    return frame.select([named(f.name) for f in frame.schema if isinstance(f.dataType, NumericType | BooleanType)])
-
-
-def align_schema(frame: DataFrame, schema: StructType, fill: object = 0) -> DataFrame:
-    """Give the table exactly the columns of ``schema``: absent ones hold ``fill``, and extra ones go."""
-    return frame.select(
-        [(named(f.name) if f.name in frame.columns else F.lit(fill)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with underscores added to any that Spark, which ignores case, would take for an earlier one."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        while name.lower() in chosen:
+            name += "_"
+        chosen[name.lower()] = name
+    return list(chosen.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -38,7 +38,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score the test period with the saved models, write predictions and comparison, and name the best."""
     panel = read_panel(spark, data_dir)
     models, names = on_shared_features(loadable_models(spark, data_dir))
-    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, names, TEST))
+    scored = ScoredRows(models, SAVED_LAYOUT.split_with_features(panel, names, TEST), skip_failures=True)
     _, comparison = Workspace.at(spark, out_dir).record_evaluation(scored)
     return comparison.drop("row_count")
 

@@ -24,10 +24,8 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Only income, population and indicators of the low-cardinality categories become features. Ids,
     positions, periods and the status, which gives the label away, never reach a model.
     """
-    panel = read_panel(spark, data_dir)
-    dataset = Dataset.prepare(panel, LAYOUT)
-    data = TrainingSet.of(dataset.train, slots=1)
-    Workspace.at(spark, out_dir).record_preparation(panel, LAYOUT, dataset, data)
+    dataset = prepared_dataset(spark, data_dir)
+    Workspace.at(spark, out_dir).record_preparation(dataset, TrainingSet.of(dataset.train, slots=1))
     return dataset.rows.withColumnsRenamed({"label": LAYOUT.label, "raw": "raw_values", "features": "scaled_values"})
 
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.census import LABEL
-from shutterwatch.features.dataset import Dataset, PanelLayout
+from shutterwatch.census import INCOME, LABEL
+from shutterwatch.features.dataset import SPLIT, Dataset
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.features.store import DatasetStore
 from shutterwatch.functions.periods import TEST, TRAIN
@@ -66,15 +66,14 @@ class Workspace:
         """Report how many records have each label."""
         self.reports.save("rows_per_label.csv", records.groupBy(LABEL).agg(F.count("*").alias("row_count")))
 
-    def record_preparation(self, panel: DataFrame, layout: PanelLayout, dataset: Dataset, data: TrainingSet) -> None:
-        """Store the dataset; report the unusable rows and the features collinear with the first numeric one."""
-        train, test = (F.count_if(layout.is_usable & (layout.split == split)) for split in (TRAIN, TEST))
-        usage = panel.agg(
-            train.alias("train_rows"), test.alias("test_rows"), (F.count("*") - train - test).alias("unusable_rows")
-        )
+    def record_preparation(self, dataset: Dataset, data: TrainingSet, anchor: str = INCOME) -> None:
+        """Store a fresh dataset; report its unusable rows and the features collinear with ``anchor``."""
+        rows = dataset.raw.frame.select(SPLIT).unionByName(dataset.unusable, allowMissingColumns=True)
+        kinds = {"train_rows": TRAIN, "test_rows": TEST, "unusable_rows": None}
+        usage = rows.agg(*(F.count_if(F.col(SPLIT).eqNullSafe(split)).alias(name) for name, split in kinds.items()))
 
         def report_collinear() -> None:
-            correlations = Correlations.of(data).against(layout.numeric[0]) if layout.numeric else []
+            correlations = Correlations.of(data).against(anchor) if anchor in data.names else []
             high = [(feature, r) for feature, r, is_high in correlations if is_high]
             collinear = small_frame(self.spark, high, "feature string, abs_r double")
             self.reports.report("collinear_features", collinear, [F.desc("abs_r")])
@@ -114,10 +113,15 @@ class Workspace:
         )
 
     def record_evaluation(self, scored: ScoredRows) -> tuple[DataFrame, DataFrame]:
-        """Write the predictions and the comparison of the models, best AUC first; returns both."""
-        predictions, comparison = run_concurrently(
+        """Write the predictions and the comparison of the models, best AUC first, and return both.
+
+        Models that could not score are reported with their errors.
+        """
+        skipped = small_frame(self.spark, scored.skipped.items(), "model_name string, error string")
+        predictions, comparison, _ = run_concurrently(
             self.spark,
             lambda: self.tables.save("predictions.parquet", scored.predictions()),
             lambda: self.reports.report("model_comparison", scored.metrics(), [F.desc("auc"), F.desc("is_best")]),
+            lambda: self.reports.save("skipped_models.csv", skipped),
         )
         return predictions, comparison

@@ -12,7 +12,9 @@ from shutterwatch.features.encoding import FeatureEncoder, learn_levels
 from shutterwatch.features.scaling import NoTrainingRowsError, Standardizer
 from shutterwatch.features.store import DatasetStore
 from shutterwatch.learning.logistic import LogisticLearner
+from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.sources.tables import TableStore
+from shutterwatch.workspace import Workspace
 from tests.helpers import configured, plan_of, rows_of, table_of
 
 LAYOUT = PanelLayout("id", "open", "month", numeric=["income"], categories=["sector", "absent"], first_test_period=10)
@@ -66,7 +68,7 @@ def test_a_dataset_keeps_usable_rows_and_scales_by_the_training_period(panel):
 
 def test_the_time_split_and_the_choice_of_columns_reach_the_scan(spark, panel, tmp_path):
     panel.withColumn("notes", F.lit("unused")).write.parquet(str(tmp_path / "panel"))
-    dataset = Dataset.prepare(spark.read.parquet(str(tmp_path / "panel")), LAYOUT)
+    dataset = Dataset.standardize(LAYOUT.encode(spark.read.parquet(str(tmp_path / "panel"))))
     with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         train, test = plan_of(dataset.train.frame), plan_of(dataset.test.frame)
     assert "LessThan(month,10)" in train
@@ -103,6 +105,22 @@ def test_discovered_numeric_features_leave_out_leaks(spark):
     assert PanelLayout().with_all_numeric(table_of(spark, [], schema)).numeric == ("renta_media", "floor_space")
 
 
+def test_preparing_and_storing_reads_the_panel_twice(spark, panel, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    dataset = Dataset.prepare(panel.mapInArrow(count_reads, panel.schema), LAYOUT)
+    workspace = Workspace.at(spark, str(tmp_path))
+    workspace.record_preparation(dataset, TrainingSet.of(dataset.train), "income")
+    usable = dataset.rows.count()
+    assert reads.value == 2 * panel.count()
+    assert workspace.reports.load("row_usage.csv").first().unusable_rows == panel.count() - usable > 0
+
+
 def test_features_that_a_saved_model_names(panel):
     rows = LAYOUT.with_features(panel.where("id < 3"), ["sector_a", "floor_space", "income", "sector_z"])
     assert rows_of(rows.expanded(), "id", "features") == [(1, [0, 0, 1, 0]), (2, [1, 0, 3, 0])]

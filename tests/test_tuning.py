@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from shutterwatch.learning.base import Fit, Learner, train_all
@@ -21,6 +22,7 @@ from shutterwatch.learning.scoring import ScoredRows
 from shutterwatch.learning.store import ModelStore
 from shutterwatch.learning.svm import LinearSvmLearner
 from shutterwatch.learning.tuning import Search, first_best, grid, log_uniform, random_draws
+from shutterwatch.workspace import Workspace
 from tests.helpers import newton_logistic, pairwise_auc, rows_of, table_of, training_set
 
 MEMBERS = {
@@ -157,3 +159,15 @@ def test_imported_models_with_gaps_are_refused(spark):
         booster_from_leaves(table_of(spark, [(1, 0.5, [("a", None, True)])], LEAVES))
     with pytest.raises(BrokenModelError):
         network_from_units(table_of(spark, [(1, 0.0, 1.0, [("a", float("inf"))])], UNITS))
+
+
+def test_a_model_that_cannot_score_is_reported_and_skipped(spark, planted, tmp_path):
+    models = {"too_narrow": LogisticModel(np.ones(3), 0.0), "sound": LogisticModel(np.ones(5), 0.0)}
+    workspace = Workspace.at(spark, str(tmp_path))
+    predictions, comparison = workspace.record_evaluation(ScoredRows(models, planted.test, skip_failures=True))
+    assert rows_of(comparison, "model_name", "is_best") == [("sound", True)]
+    assert predictions.count() == 1000
+    ((name, error),) = rows_of(workspace.reports.load("skipped_models.csv"))
+    assert name == "too_narrow" and "ValueError" in error
+    with pytest.raises(PythonException):
+        ScoredRows(models, planted.test)
