@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 _TOPICS = (
     "ingestion",
+    "folders",
     "cleaning",
     "profiling",
     "preparation",

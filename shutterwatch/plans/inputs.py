@@ -18,6 +18,7 @@ CENSUS = "census_raw"
 CENSUS_LINES = "census_lines"
 PANEL = "premises_panel"
 PANEL_LINES = "panel_lines"
+CSV_ARCHIVE = "csv_files"
 AREA_SHEET = "area_indicators"
 LOGGED_SCORES = "holdout_scores"
 FEATURE_LISTS = "feature_lists"

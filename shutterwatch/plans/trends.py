@@ -4,14 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch import census, cleaning
+from shutterwatch.explain.watchlist import watchlist
 from shutterwatch.functions.periods import is_calendar_month
 from shutterwatch.learning.risk import risk_totals, with_risk
 from shutterwatch.operators.columns import all_present
 from shutterwatch.operators.history import count_transitions, year_before
 from shutterwatch.operators.ordering import running_totals
-from shutterwatch.plans.inputs import CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, scorable_by
+from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, scorable_by
 from shutterwatch.runtime.checkpoints import materialize
-from shutterwatch.sources.tables import read_input
+from shutterwatch.runtime.concurrency import run_concurrently
+from shutterwatch.sources.tables import read_input, read_inputs
+from shutterwatch.workspace import Workspace
+
+
+def closure_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List each district's open premises by their risk of inactivity, with the main reason, to target and justify aid.
+
+    It starts from the raw census, and stores the list and every attribution of the listed premises.
+    """
+    records, sheet = read_inputs(spark, data_dir, CENSUS, AREA_SHEET)
+    panel = cleaning.add_area_figures(cleaning.clean_records(records), sheet)
+    found = watchlist(*scorable_by(panel, data_dir, "booster"), SAVED_LAYOUT)
+    tables = Workspace.at(spark, out_dir).tables
+    listed, _ = run_concurrently(
+        spark,
+        lambda: tables.save("watchlist.parquet", found.premises),
+        lambda: tables.save("watchlist_attributions.parquet", found.attributions),
+    )
+    return listed
 
 
 def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """What must hold for the jobs whose results SQL cannot state, checked by brute force in memory."""
 
+import csv
+import io
 import math
+import re
 from collections.abc import Callable
 from functools import cached_property
 
@@ -9,12 +12,17 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from shutterwatch import census
 from shutterwatch.learning.catalog import MODEL_NAMES
-from tests.helpers import exact_shapley, newton_logistic
+from shutterwatch.plans.cleaning_sql import BUILT_PANEL
+from tests.helpers import exact_shapley, newton_logistic, run_sql
 
 Check = Callable[[pd.DataFrame, "Tables"], None]
 CHECKS: dict[str, Check] = {}
 
+# Exact attributions for all rows take every pair of distinct vectors, so they are computed up to so many.
+_ENUMERABLE_VECTORS = 400
+
 
 def checks(*jobs: str) -> Callable[[Check], Check]:
     def register(check: Check) -> Check:
@@ -38,11 +46,27 @@ def linear(vectors, weights: np.ndarray) -> np.ndarray:
     return (np.asarray(vectors) * weights[:-1]).sum(axis=1) + weights[-1]
 
 
+def all_exact_shapley(log_odds: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Every row's values against all rows. For a pair of rows, only the features in which they differ are players."""
+    vectors, which, counts = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
+    differs, phi = vectors[:, None] != vectors, np.zeros(vectors.shape)
+    for size in range(1, differs.sum(axis=2).max() + 1):
+        own, other = np.nonzero(differs.sum(axis=2) == size)
+        players = np.nonzero(differs[own, other])[1].reshape(-1, size)
+        for members in (np.arange(2**size)[:, None] >> np.arange(size) & 1).astype(bool) if len(own) else ():
+            mixed, joined = vectors[other], members.sum()
+            np.put_along_axis(mixed, players[:, members], vectors[own[:, None], players[:, members]], axis=1)
+            worth = logistic(log_odds(mixed)) * counts[other] / len(rows) / math.comb(size, joined)
+            credits = np.where(members, 1 / max(joined, 1), -1 / max(size - joined, 1))
+            np.add.at(phi, (own[:, None], players), worth[:, None] * credits)
+    return phi[which]
+
+
 class Tables:
     """A data folder read with pandas, with its features built independently of the library."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder, self._attributions = folder, {}
         self.panel = panel = self.read("premises_panel").set_index("row_id").sort_index()
         numbers = panel[["renta_media", "total_poblacion"]]
         is_labelled = panel["fecha_reporte"].notna() & panel["actividad"].isin([0, 1])
@@ -122,6 +146,45 @@ class Tables:
 
         return log_odds, self.features(names)
 
+    def exact_attributions(self, name: str) -> pd.DataFrame:
+        """Shapley values of a saved model's probability for the test rows, by enumerating all feature sets."""
+        if name not in self._attributions:
+            log_odds, features = self.saved_model(name)
+            test = features[~self.is_train]
+            phi = all_exact_shapley(log_odds, test.to_numpy())
+            self._attributions[name] = pd.DataFrame(phi, test.index, test.columns)
+        return self._attributions[name]
+
+    @cached_property
+    def csv_texts(self) -> dict[int, pd.DataFrame]:
+        """The sound files of the archive, read by the standard library."""
+        field, files = r'(?:"(?:[^"]|"")*+"|[^",\n]*+)', {}
+        for file in self.read("csv_files").sort_values("file_id").itertuples():
+            encoding = "latin-1" if file.file_charset == "iso-8859-1" else "utf-8-sig"
+            text = file.file_bytes.decode(encoding, "surrogateescape")
+            if re.search("[\udc80-\udcff]", text) or not re.fullmatch(rf"{field}(?:(?:,|\r?\n){field})*+", text):
+                continue
+            header, *rows = [row for row in csv.reader(io.StringIO(text, newline="\n")) if row] or [[]]
+            if header and len(set(header)) == len(header) >= max(map(len, rows), default=0):
+                rows = [row + [""] * (len(header) - len(row)) for row in rows]
+                texts = pd.DataFrame(rows, range(1, len(rows) + 1), header, dtype=object)
+                files[file.file_id] = texts.mask(texts.isin(["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]))
+        return files
+
+    @cached_property
+    def csv_table(self) -> pd.DataFrame:
+        """Those files as one typed table, indexed by file and record."""
+
+        def typed(column: pd.Series) -> pd.Series:
+            values = column.dropna().astype(str).str.strip(" ")
+            if len(values) and values.str.fullmatch(r"[+-]?[0-9]+").all():
+                return values.map(int).astype("Int64").reindex(column.index)
+            is_decimal = values.str.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?inf").all()
+            return column.astype(float) if is_decimal else column
+
+        texts = pd.concat(self.csv_texts, names=["file_id", "record_no"])
+        return pd.DataFrame({name: typed(column) for name, column in texts.items()})
+
     def nearest(self, row_id: int, k: int) -> pd.Series:
         return np.sqrt(((self.train - self.test.loc[row_id]) ** 2).sum(axis=1)).sort_values(kind="stable")[:k]
 
@@ -504,6 +567,9 @@ def estimated_attributions(result, tables):
     for row_id in tables.some_test_ids(2):
         exact = exact_shapley(lambda mixed: logistic(log_odds(mixed)), test.loc[row_id].to_numpy(), test.to_numpy())
         assert (phi.loc[row_id] - exact).abs().mean() < 0.005
+    if len(test.drop_duplicates()) <= _ENUMERABLE_VECTORS:
+        errors = (phi - tables.exact_attributions("network")).abs().to_numpy()
+        assert errors.mean() < 0.002 and np.quantile(errors, 0.99) < 0.01
 
 
 @checks("quick_shapley_ranking", "explain_best_model")
@@ -516,3 +582,97 @@ def estimated_ranking(result, tables):
         assert_allclose(result["mean_shap"], 0, atol=0.02)
     else:
         assert result["explained_rows"][0] == min(1000, len(tables.test))
+    if len(features[~tables.is_train].drop_duplicates()) <= _ENUMERABLE_VECTORS:
+        exact = tables.exact_attributions(result["model_name"][0] if "model_name" in result else "network")
+        exact = exact[result["feature"]]
+        if "model_name" in result:
+            assert_allclose(result["mean_abs_shap"], exact.abs().mean(), atol=0.003)
+            assert_allclose(result["std_shap"], exact.std(ddof=0), atol=0.003)
+        else:
+            assert_allclose(result["mean_abs_shap"], exact.abs().mean(), rtol=0.25, atol=0.01)
+
+
+@checks("csv_scan")
+def typed_cells(result, tables):
+    assert len(result) == sum(texts.size for texts in tables.csv_texts.values()) > 0
+    for name, cells in result.set_index(["file_id", "record_no"]).sort_index().groupby("column_name"):
+        expected = tables.csv_table[name].dropna()
+        kind = {"Int64": "bigint", "float64": "double"}.get(expected.dtype.name, "string")
+        assert set(cells["inferred_type"]) == {kind} and cells.filter(like="_value").count().sum() == len(expected)
+        assert cells[f"{kind}_value"].dropna().to_dict() == expected.to_dict()
+
+
+def discovered(table: pd.DataFrame) -> dict[str, tuple[str, int]]:
+    def verdict(name: str, column: pd.Series) -> tuple[str, int]:
+        is_text = not pd.api.types.is_numeric_dtype(column)
+        if name in census.CATEGORIES and is_text and column.nunique() <= 30:
+            return "encoded", max(column.nunique() - 1, 0)
+        has_prefix = name.startswith(census.LEAKY_PREFIXES)
+        reasons = name in census.LEAKY_COLUMNS, has_prefix, "distrito" in name.lower(), is_text
+        return (("listed", "prefix", "district", "text")[reasons.index(True)], 0) if any(reasons) else ("numeric", 1)
+
+    return {name: verdict(name, column) for name, column in table.items()}
+
+
+@checks("discover_features")
+def column_verdicts(result, tables):
+    expected = [
+        (table_name, name, *verdict, (table[name].isna() | table[name].isin([np.inf, -np.inf])).sum())
+        for table_name, table in {"premises_panel": tables.panel.reset_index(), "csv_files": tables.csv_table}.items()
+        for name, verdict in discovered(table).items()
+    ]
+    assert sorted(result.itertuples(index=False, name=None)) == sorted(expected)
+    assert ("csv_files", "consumo_kwh", "numeric") in [row[:3] for row in expected]
+
+
+@checks("model_csv_folder")
+def folder_models(result, tables):
+    table, verdicts = tables.csv_table, pd.DataFrame(discovered(tables.csv_table)).loc[0]
+    indicators = pd.get_dummies(table.loc[:, verdicts == "encoded"], drop_first=True)
+    raw = pd.concat([table.loc[:, verdicts == "numeric"], indicators], axis=1).astype(float)
+    raw = raw[np.isfinite(raw).all(axis=1) & table["Fecha_Reporte"].notna() & table["actividad"].isin([0, 1])]
+    labels, is_train = table["actividad"][raw.index].astype(int), table["Fecha_Reporte"][raw.index].astype(int) < 202401
+    scaled = (raw - raw[is_train].mean()) / raw[is_train].std(ddof=0).replace(0, 1)
+    train, test, known = scaled[is_train].to_numpy(), scaled[~is_train], labels[is_train].to_numpy()
+    assert set(zip(result["train_rows"], result["feature_count"], strict=True)) == {train.shape}
+    assert_array_equal(result["prediction"], result["score"] > 0.5)
+    scores = result.pivot(index=["file_id", "record_no"], columns="model_name", values="score").sort_index()
+    assert list(scores.index) == list(test.index) and len(result) == 3 * len(test)
+    optimum = newton_logistic(train, known, 1.0)
+    assert_allclose(scores["logistic_regression"], logistic(linear(test, optimum)), atol=1e-6)
+    for vector, score in zip(test.to_numpy(), scores["knn"], strict=True):
+        distances = np.linalg.norm(train - vector, axis=1)
+        voters = np.argsort(distances, kind="stable")[:5]
+        weights = 1 / distances[voters] if distances.min() else distances[voters] == 0
+        assert score == pytest.approx(np.average(known[voters], weights=weights))
+    quality = scores.apply(lambda column: rank_auc(labels[~is_train], column))
+    assert quality["random_forest"] >= quality["logistic_regression"] - 0.05
+
+
+@checks("closure_watchlist")
+def ranked_premises(result, tables):
+    panel = run_sql(tables.folder, BUILT_PANEL).to_pandas().sort_values(["fecha_reporte", "row_id"])
+    log_odds, features = tables.saved_model("booster")
+    scorable, names = panel.dropna(subset=["renta_media", "total_poblacion"]), list(features)
+    spelt = pd.DataFrame({column: f"{column}_" + scorable[column] for column in (census.ACCESS, census.SECTION)})
+    vectors = pd.DataFrame({name: scorable.get(name, (spelt == name).any(axis=1)) for name in names}).astype(float)
+    current = panel.dropna(subset=["id_local", "fecha_reporte"]).drop_duplicates("id_local", keep="last")
+    listed = current[current.index.isin(scorable.index)].query("fecha_reporte >= 202401 and actividad == 1")
+    listed = listed.assign(odds=log_odds(vectors.loc[listed.index].to_numpy())).sort_values(["odds", "id_local"])
+    found = result.set_index("id_local").loc[listed["id_local"]]
+    assert len(result) == len(listed) > 0
+    assert_array_equal(found["row_id"], listed["row_id"])
+    assert_allclose(found["risk"], 1 - logistic(listed["odds"]), atol=1e-12)
+    assert_array_equal(found["risk_rank"], listed.groupby("id_distrito_local", dropna=False).cumcount() + 1)
+
+    # Shapley values add up over leaves, and a leaf's game has only the few features that it tests.
+    own, phi = vectors.loc[listed.index[0]], pd.Series(0.0, names)
+    for leaf in tables.read("booster_leaves").itertuples():
+        if tested := sorted({test["feature"] for test in leaf.path_tests}):
+            tests = [(tested.index(test["feature"]), test["threshold"], test["is_above"]) for test in leaf.path_tests]
+            phi[tested] += leaf.leaf_value * exact_shapley(
+                lambda mixed, tests=tests: math.prod((mixed[:, at] > cut) == side for at, cut, side in tests),
+                own[tested].to_numpy(),
+                vectors.loc[scorable["fecha_reporte"] < 202401, tested].to_numpy(),
+            )
+    assert tuple(found[["main_reason", "reason_phi"]].iloc[0]) == (phi.idxmin(), pytest.approx(phi.min(), abs=1e-9))

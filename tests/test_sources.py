@@ -5,14 +5,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shutterwatch.plans.ingestion import load_panel_files
+from shutterwatch.operators.columns import MissingColumnsError
+from shutterwatch.plans.folders import csv_scan, model_csv_folder
+from shutterwatch.plans.ingestion import ingest_monthly_files, load_panel_files
 from shutterwatch.sources import filesystem
 from shutterwatch.sources.census_files import census_records, monthly_files, read_panel_source
 from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines, scan_csv
+from shutterwatch.sources.csv_folder import CsvFolder, list_files
 from shutterwatch.sources.deliveries import DeliveryStore
 from shutterwatch.sources.tables import TableStore, read_inputs
 from shutterwatch.workspace import Workspace
-from tests.helpers import configured, rows_of, table_of
+from tests.helpers import configured, plan_of, rows_of, table_of
 
 AWKWARD_TEXTS = [
     *(None, "", " ", "NA", "null", "007", " padded\t", "#comment", "a,b", '"', '""', 'say "hi"', '"quoted"'),
@@ -142,6 +145,75 @@ def test_a_loaded_panel_accounts_for_every_line_and_is_reused(spark, rough_dir,
         load_panel_files(spark, str(tmp_path / "gone"), out, force_reload=True)
 
 
+def test_a_load_that_stops_before_its_reports_is_done_again(spark, rough_dir, tmp_path, monkeypatch):
+    save = TableStore.save
+
+    def stop_at_rejects(store, name, *arguments, **options):
+        if name.startswith("rejected"):
+            raise OSError("stopped after writing the panel")
+        return save(store, name, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(TableStore, "save", stop_at_rejects)
+        load_panel_files(spark, rough_dir, str(tmp_path))
+    load_panel_files(spark, rough_dir, str(tmp_path))
+    workspace = Workspace.at(spark, str(tmp_path))
+    assert workspace.tables.load("rejected_panel_lines.parquet").count() > 0
+    assert workspace.reports.names() == ["refused_files.csv", "rows_per_label.csv"]
+
+
+def test_a_folder_of_monthly_files_is_ingested_with_one_parse_per_line(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "in").mkdir()
+    (folder / "2024-01.csv").write_bytes(b"id_local,rotulo\n8,caf\xe9\ntoo,many,fields\n")
+    save, plans = TableStore.save, []
+
+    def note_plan(store, name, frame, **options):
+        plans.append(plan_of(frame))
+        return save(store, name, frame, **options)
+
+    monkeypatch.setattr(TableStore, "save", note_plan)
+    records = ingest_monthly_files(spark, "unused", str(tmp_path / "out"), str(folder), "iso-8859-1")
+    assert rows_of(records, "id_local", "rotulo") == [(8, "café")]
+    assert ["regexp_extract_all" in plan for plan in plans] == [True, False]
+
+
+def test_a_folder_is_read_in_splits_and_damaged_files_are_refused_whole(spark, tmp_path, either_plan):
+    signs = ['two\nlines, "quoted"', "\n\n", "dos\r\nline", " café ", '"', "plain"] * 60
+    records = "".join('{},"{}"\r\n\n'.format(at, sign.replace('"', '""')) for at, sign in enumerate(signs))
+    # The damaged files are made up for the test.
+    files = {
+        "a big+one.csv": f"\ufeff\r\nn,sign\r\n{records}".encode(),
+        "b.csv": b'sign,N,"n"\ncaf\xe9,inf,"NA"\n""\nshort, -1.5 ',
+        "c.csv": b"only,header",
+        "d.csv": b"",
+        "e.csv": b"n\ncaf\xe9\n",
+        "f.csv": b'n\nword\n"cut\noff',
+        "g.csv": b'n\nstray"\nquotes"\n',
+        "h.csv": b"n,n\nword,1\n",
+        "i.csv": b"n\nword\n1,2\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 333}):
+        folder = CsvFolder.read(str(tmp_path), list_files(spark, str(tmp_path), {"b.csv": "iso-8859-1"}))
+    reasons = ["no_header", "undecodable", "broken_quoting", "broken_quoting", "repeated_name", "too_many_fields"]
+    assert rows_of(folder.refused, "file_name", "reason") == list(zip(list(files)[3:], reasons, strict=True))
+    assert folder.types == {"n": "bigint", "only": "double", "sign": "string", "N": "double", "header": "double"}
+    assert rows_of(folder.table("row_id", "record_no"), "row_id", "record_no", "n", "sign", "N_") == [
+        *((at + 1, at + 1, at, sign, None) for at, sign in enumerate(signs)),
+        *((361, 1, None, "café", float("inf")), (362, 2, None, None, None), (363, 3, None, "short", -1.5)),
+    ]
+
+
+def test_a_missing_folder_and_unfit_columns_are_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="gone"):
+        csv_scan(spark, "unused", csv_dir=str(tmp_path / "gone"))
+    assert csv_scan(spark, "unused", csv_dir=str(tmp_path)).count() == 0
+    (tmp_path / "a.csv").write_text("actividad,Renta_Media,Fecha_Reporte\n1,much,202401\n")
+    with pytest.raises(MissingColumnsError, match="Renta_Media, Total_Poblacion$"):
+        model_csv_folder(spark, "unused", csv_dir=str(tmp_path))
+
+
 def test_the_latest_delivery_wins_despite_stops_replays_and_late_batches(spark, tmp_path, monkeypatch):
     def parse(lines):
         return lines.where("line_id % 100 > 0").select("line_id", "file_id")
