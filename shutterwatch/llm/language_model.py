@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.arrays import list_array, offsets_of, run_starts, text_chunks
 from shutterwatch.llm.corpus import encoded_texts, one_row_per_id
-from shutterwatch.llm.joins import join_summary
+from shutterwatch.llm.joins import join_summary, shuffle_partitions
 from shutterwatch.llm.ngram_tables import (
     ADDED_COUNT,
     FIRST_WORD,
@@ -31,15 +31,15 @@ from shutterwatch.llm.ngram_tables import (
     NgramTables,
     ShardReader,
     Vocabulary,
-    add_up,
     tokens_of,
 )
 from shutterwatch.llm.ngram_trie import COST_UNITS
+from shutterwatch.llm.parcels import PARCEL_SCHEMA, add_up, receive, send
 from shutterwatch.runtime.batches import to_batch
 from shutterwatch.runtime.checkpoints import fresh_folder, materialize
+from shutterwatch.runtime.hashing import mix
 from shutterwatch.sources import filesystem
 
-_PARCEL_SCHEMA = "shard int, parcel binary"
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 # To place the shards' borders, so many tokens per shard are read and so many of their contexts are fetched.
 _READ_PER_SHARD = 50_000
@@ -94,11 +94,6 @@ def _map_ngrams(
     return texts.mapInArrow(convert, schema)
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"], strict=True))
-    return ((shard, (parcel.as_py() for _, parcel in group)) for shard, group in groupby(rows, lambda row: row[0]))
-
-
 def _place_borders(texts: DataFrame, tables: NgramTables, tokens: int, shard_tokens: int) -> NgramTables:
     """Cut the contexts at the quantiles of a sample. The borders decide where n-grams lie, not what they score."""
     share = min(1.0, _READ_PER_SHARD / shard_tokens)
@@ -114,14 +109,14 @@ def _add_order(texts: DataFrame, tables: NgramTables, discount: float) -> NgramT
     words, shards = len(tables.files) + 2, len(tables.borders) + 1
 
     def count(keys: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        return tables.parcels(*np.unique(tables.layout.shorten(keys, words), return_counts=True))
+        return tables.parcels(*np.unique(tables.layout.shorten(keys, words), return_counts=True), words)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parcels in _by_shard(batches):
-            name = tables.write_shard(*add_up(tables.layout.unpack_all(parcels)), discount)
-            yield pa.record_batch({"shard": [shard], "name": [name]})
+        for shard, records in receive(batches):
+            keys, counts = add_up((tables.layout.join(paths), counts) for *paths, counts in records)
+            yield pa.record_batch({"shard": [shard], "name": [tables.write_shard(keys, counts, discount)]})
 
-    parcels = _map_ngrams(texts, tables, count, _PARCEL_SCHEMA).repartitionById(shards, "shard")
+    parcels = _map_ngrams(texts, tables, count, PARCEL_SCHEMA).repartitionById(shards, "address")
     names = dict(parcels.mapInArrow(build, "shard long, name string").collect())
     return replace(tables, files=(*tables.files, [names.get(shard) for shard in range(shards)]))
 
@@ -221,17 +216,24 @@ class NgramModel:
         )
 
     def _ngram_terms(self, texts: DataFrame) -> DataFrame:
-        """Each shard's part of each text's score."""
-        tables = self.tables
+        """Each text's n-grams go to their shards, which send the sums of their costs back to the text."""
+        tables, addresses = self.tables, shuffle_partitions(texts.sparkSession)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, parcels in _by_shard(batches):
+            for _, records in receive(batches):
                 reader = ShardReader(tables)
-                for keys, ids in tables.layout.unpack_all(parcels):
-                    distinct, places = np.unique(keys, return_inverse=True)
-                    ids, costs = add_up([(ids, reader.costs(distinct, tables.layout.order)[places])])
-                    yield pa.record_batch({"doc_id": ids, "score": costs / -COST_UNITS})
+                for *paths, ids in records:
+                    firsts = run_starts(ids)
+                    costs = np.add.reduceat(reader.full_costs(tables.layout.join(paths)), firsts)
+                    yield send(mix(ids[firsts].view(np.uint64)) % addresses, [ids[firsts], costs])
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, records in receive(batches):
+                ids, costs = add_up(records)
+                yield pa.record_batch({"doc_id": ids, "score": costs / -COST_UNITS})
 
+        asked = _map_ngrams(texts, tables, partial(tables.parcels, words=tables.layout.order), PARCEL_SCHEMA)
         # Any task can map any shard, so Spark may divide the parcels of a much used one among several.
-        parcels = _map_ngrams(texts, tables, tables.parcels, _PARCEL_SCHEMA).hint("rebalance", "shard")
-        return parcels.sortWithinPartitions("shard").mapInArrow(look_up, "doc_id long, score double")
+        answers = asked.hint("rebalance", "address").sortWithinPartitions("address").mapInArrow(look_up, PARCEL_SCHEMA)
+        answers = answers.repartition("address").sortWithinPartitions("address")
+        return answers.mapInArrow(total, "doc_id long, score double")

@@ -6,25 +6,22 @@ the shorter n-grams that it backs off to in its own range, but for one context p
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 from shutterwatch.llm.arrays import run_starts, runs
 from shutterwatch.llm.ngram_trie import COST_UNITS, NgramTrie, costs_of, map_arrays, quantize, write_arrays
+from shutterwatch.llm.parcels import Columns, send
 from shutterwatch.llm.words import Words, split_words
 from shutterwatch.runtime.batches import row_chunks
 
 START, RARE, FIRST_WORD = 1, 2, 3
 ADDED_COUNT = 0.1
 _END_HASH = 0
-_WORKING_KEYS = 1 << 19
-
-# N-gram keys with a number for each: its count, or the document in which it stands.
-Entries = tuple[np.ndarray, np.ndarray]
+# Keys that are looked up together; few enough for their working arrays to stay in the processor's cache.
+_LOOKUPS_AT_ONCE = 1 << 15
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -33,24 +30,31 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 class Vocabulary:
-    """The symbols of the frequent words, by falling count, and the unigram distribution over all symbols."""
+    """The symbols of the frequent words, by falling count, and the unigram distribution over all symbols.
+
+    The words' hashes are sorted, and a directory tells where those with the same leading bits begin.
+    """
 
     def __init__(self, folder: str):
         arrays = map_arrays(f"{folder}/vocabulary.arrow")
         self._hashes, self._symbols, self.probabilities = arrays["hashes"], arrays["symbols"], arrays["probabilities"]
-        self.codes = arrays["codes"]
+        self.codes, self._directory = arrays["codes"], arrays["directory"]
+        self._shift = 65 - len(self._directory).bit_length()
 
     @staticmethod
     def write(folder: str, hashes: np.ndarray, counts: np.ndarray, tokens: int, types: int) -> None:
         """Store the frequent words. ``RARE`` gets the probability of all other words, the unknown one included."""
-        hashes, counts = hashes[order := np.argsort(hashes)], counts[order]
+        order, leading_bits = np.argsort(hashes.view(np.uint64)), len(hashes).bit_length() + 1
+        hashes, counts = hashes[order].view(np.uint64), counts[order]
+        prefixes = np.arange(1 << leading_bits, dtype=np.uint64) << 64 - leading_bits
         symbols = np.argsort(np.argsort(-counts, kind="stable")) + FIRST_WORD
         weights = np.full(FIRST_WORD + len(counts), ADDED_COUNT)
         weights[symbols] += counts
         weights[RARE] += tokens - counts.sum() + ADDED_COUNT * (types - len(counts))
         probabilities = weights / (tokens + ADDED_COUNT * (types + 1))
         arrays = {
-            "hashes": np.append(hashes, np.iinfo(np.int64).max),
+            "hashes": np.append(hashes, ~np.uint64(0)),
+            "directory": np.searchsorted(hashes, prefixes).astype(np.int32),
             "symbols": np.append(symbols, RARE).astype(np.int32),
             "probabilities": probabilities,
             "codes": quantize(probabilities),
@@ -59,18 +63,17 @@ class Vocabulary:
 
     def symbols(self, tokens: Words) -> np.ndarray:
         """The symbol of every token."""
-        distinct = pa.array(tokens.hashes.view(np.int64)).dictionary_encode()
-        hashes = distinct.dictionary.to_numpy()
-        places = np.empty(len(hashes), dtype=int)
-        order = np.argsort(hashes)
-        places[order] = np.searchsorted(self._hashes, hashes[order])
-        symbols = np.where(self._hashes[places] == hashes, self._symbols[places], RARE).astype(np.int64)
-        return symbols[distinct.indices.to_numpy()]
+        places = self._directory[tokens.hashes >> self._shift].astype(np.intp)
+        behind = np.flatnonzero(self._hashes[places] < tokens.hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes[places[behind]] < tokens.hashes[behind]]
+        return np.where(self._hashes[places] == tokens.hashes, self._symbols[places], RARE).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class KeyLayout:
-    """How the symbols of an n-gram of up to ``order`` words lie in a key, and how keys travel between tasks."""
+    """How the symbols of an n-gram of up to ``order`` words lie in a key."""
 
     order: int
 
@@ -94,46 +97,14 @@ class KeyLayout:
 
     def paths(self, keys: np.ndarray, words: int) -> list[np.ndarray]:
         """The symbols of n-grams of ``words`` words, one column per slot."""
-        slots = [*range(self.order - 1, self.order - words, -1), 0]
-        return [keys >> slot * self.bits & (1 << self.bits) - 1 for slot in slots]
-
-    def pack(self, keys: np.ndarray, numbers: np.ndarray) -> bytes:
-        """Compress entries to a few bytes each, by coding every byte position of every column on its own."""
-        columns = np.array([*self.paths(keys, self.order), numbers, numbers >> 32], dtype="<u4")
-        stream = zstandard.ZstdCompressor(level=1).compressobj(columns.nbytes)
-        planes = (plane.tobytes() for column in columns for plane in column.view(np.uint8).reshape(-1, 4).T)
-        blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        return b"".join([*blocks, stream.flush()])
-
-    def unpack(self, parcel: bytes) -> Entries:
-        """The inverse of :meth:`pack`."""
-        planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(self.order + 2, 4, -1)
-        *paths, low, high = np.stack(list(planes.swapaxes(0, 1)), axis=-1).view("<u4")[..., 0].astype(np.int64)
-        return sum(column << slot * self.bits for slot, column in enumerate(reversed(paths))), high << 32 | low
-
-    def unpack_all(self, parcels: Iterable[bytes], at_once: int = _WORKING_KEYS) -> Iterator[Entries]:
-        """The entries of many parcels, about ``at_once`` at a time."""
-        waiting, size = [], 0
-        for parcel in parcels:
-            waiting.append(self.unpack(parcel))
-            size += len(waiting[-1][0])
-            if size >= at_once:
-                yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
-                waiting, size = [], 0
-        if waiting:
-            yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
-
-
-def add_up(parts: Iterable[Entries]) -> Entries:
-    """The distinct keys, sorted, with the sums of their numbers. Memory grows only with the distinct keys."""
-    keys = numbers = np.zeros(0, dtype=np.int64)
-    for more_keys, more_numbers in parts:
-        keys, numbers = np.concatenate([keys, more_keys]), np.concatenate([numbers, more_numbers])
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        firsts = run_starts(keys)
-        keys, numbers = keys[firsts], np.add.reduceat(numbers[order], firsts)
-    return keys, numbers
+        return [keys >> slot * self.bits & (1 << self.bits) - 1 for slot in self._slots(words)]
+
+    def join(self, paths: Columns) -> np.ndarray:
+        """The inverse of :meth:`paths`."""
+        return sum(column << slot * self.bits for column, slot in zip(paths, self._slots(len(paths)), strict=True))
+
+    def _slots(self, words: int) -> list[int]:
+        return [*range(self.order - 1, self.order - words, -1), 0]
 
 
 @dataclass(frozen=True)
@@ -147,16 +118,11 @@ class NgramTables:
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each n-gram."""
-        shards = np.searchsorted(self.borders, keys >> self.layout.bits, "right")
-        return shards.astype(np.min_scalar_type(len(self.borders)))
+        return np.searchsorted(self.borders, keys >> self.layout.bits, "right")
 
-    def parcels(self, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-        """One row of packed entries per shard."""
-        shards = self.shards(keys)
-        order = np.argsort(shards, kind="stable")
-        shards, keys, numbers = shards[order], keys[order], numbers[order]
-        parcels = pa.array([self.layout.pack(keys[rows], numbers[rows]) for rows in runs(shards)], pa.binary())
-        return pa.record_batch({"shard": shards[run_starts(shards)].astype(np.int32), "parcel": parcels})
+    def parcels(self, keys: np.ndarray, numbers: np.ndarray, words: int) -> pa.RecordBatch:
+        """Address n-grams of ``words`` words to their shards, as records of their symbols and a number."""
+        return send(self.shards(keys), [*self.layout.paths(keys, words), numbers])
 
     def write_shard(self, keys: np.ndarray, counts: np.ndarray, discount: float) -> str:
         """Smooth and store one shard of the next order, whose counts are complete; returns the file's name.
@@ -169,8 +135,8 @@ class NgramTables:
         totals, types = np.add.reduceat(counts, contexts), np.diff(contexts, append=len(keys))
         spread, owners = discount * types / totals, np.repeat(np.arange(len(types)), types)
         codes = np.empty(len(keys), dtype=np.uint8)
-        for part in row_chunks(len(keys), 1, _WORKING_KEYS):
-            shorter = 10 ** (reader.costs(keys[part], words - 1) / -COST_UNITS)
+        for part in row_chunks(len(keys), 1, _LOOKUPS_AT_ONCE):
+            shorter = np.exp(reader.costs(keys[part], words - 1) * (-np.log(10) / COST_UNITS))
             codes[part] = quantize((counts[part] - discount) / totals[owners[part]] + spread[owners[part]] * shorter)
         name = f"order{words}-{uuid.uuid4().hex}.arrow"
         write_arrays(f"{self.folder}/{name}", NgramTrie.encode(self.layout.paths(keys, words), quantize(spread), codes))
@@ -184,6 +150,15 @@ class ShardReader:
         self._tables, self._unigram_codes = tables, Vocabulary(tables.folder).codes
         self._tries: dict[str, NgramTrie] = {}
 
+    def full_costs(self, keys: np.ndarray) -> np.ndarray:
+        """:meth:`costs` under the whole model, for keys in any order."""
+        # Positions replace the keys' last bits, as sorting numbers is much faster than finding their order.
+        bits, costs = len(keys).bit_length(), np.empty_like(keys)
+        order = np.sort(keys >> bits << bits | np.arange(len(keys))) & (1 << bits) - 1
+        for part in row_chunks(len(keys), 1, _LOOKUPS_AT_ONCE):
+            costs[order[part]] = self.costs(keys[order[part]], self._tables.layout.order)
+        return costs
+
     def costs(self, keys: np.ndarray, words: int) -> np.ndarray:
         """The cost of each sorted key's last word under the model of ``words`` words, backing off where needed."""
         layout = self._tables.layout

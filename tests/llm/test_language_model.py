@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from shutterwatch.llm.elias_fano import EliasFano
 from shutterwatch.llm.language_model import NgramModel
-from shutterwatch.llm.ngram_tables import RARE, KeyLayout, ShardReader, Vocabulary
+from shutterwatch.llm.ngram_tables import RARE, ShardReader, Vocabulary
 from shutterwatch.llm.ngram_trie import NgramTrie, map_arrays, write_arrays
+from shutterwatch.llm.parcels import pack, unpack
 from shutterwatch.llm.queries import language_model_scores
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, untidy, words_of
@@ -87,8 +88,8 @@ def test_a_mapped_trie_finds_paths_and_contexts(tmp_path_factory, stored, asked)
 
 
 def test_parcels_keep_any_key_and_id():
-    keys, ids = np.array([0, 2**63 - 1, 12345]), np.array([-(2**63), 2**63 - 1, -1])
-    assert np.array_equal(KeyLayout(3).unpack(KeyLayout(3).pack(keys, ids)), [keys, ids])
+    columns = np.array([[0, 2**63 - 1, 12345], [-(2**63), 2**63 - 1, -1], [0, 0, 0], [255, 256, 1]])
+    assert np.array_equal(unpack(pack(columns)), columns)
 
 
 @pytest.mark.parametrize(("order", "symbols", "shard_tokens"), [(2, 10**6, 10**6), (3, 40, 700), (4, 10**6, 1500)])
