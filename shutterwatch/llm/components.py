@@ -7,35 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.llm.joins import join_summary
+from shutterwatch.runtime.batches import task_count
 from shutterwatch.runtime.checkpoints import materialize
 
+_FEWEST_PER_TASK = 1 << 9
+_MOST_PER_TASK = 1 << 21
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, tasks: int) -> DataFrame:
     """Add ``lowest``, the smallest of each edge's ``node`` and all its ``other`` ends."""
     lowest = F.least(F.min("other"), F.col("node")).alias("lowest")
-    return join_summary(edges, edges.groupBy("node").agg(lowest, F.count("*").alias("count")), ["node"], ["other"])
+    nodes = edges.groupBy("node").agg(lowest, F.count("*").alias("count")).coalesce(tasks)
+    return join_summary(edges, nodes, ["node"], ["other"]).coalesce(tasks)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    larger = _with_lowest(_both_ways(edges)).where("other > node")
-    return materialize(larger.selectExpr("other AS node", "lowest AS other").distinct())
+    larger = _with_lowest(_both_ways(edges), tasks).where("other > node")
+    return materialize(larger.selectExpr("other AS node", "lowest AS other").distinct().coalesce(tasks))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its lowest one."""
-    moved = _with_lowest(edges).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
-    return materialize(moved.distinct())
+    moved = _with_lowest(edges, tasks).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
+    return materialize(moved.distinct().coalesce(tasks))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that has a smaller neighbour has no further neighbour."""
     nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where("lowest < node AND degree > 1").count() == 0
+    return nodes.where("lowest < node AND degree > 1").coalesce(tasks).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,6 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     edges = materialize(edges.where("other < node").distinct())
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+    # Links are usually far fewer than the rows for which the session's partitions were chosen.
+    tasks = task_count(edges.sparkSession, edges.count(), _FEWEST_PER_TASK, _MOST_PER_TASK)
+    edges = edges.coalesce(tasks)
+    while not _are_stars(edges, tasks):
+        edges = _small_star(_large_star(edges, tasks), tasks)
     return edges.withColumnRenamed("other", "component")

@@ -5,7 +5,9 @@
 3. The other sets are put in one global order, rarest shingle first. Two similar sets then share a shingle within
    their short prefixes. Each shingle has a hub, the first set that holds it, and a set visits the hubs of its
    prefix. Near copies agree on a few hubs, however long they are.
-4. A hub's visitors are dealt into bounded blocks. One block is stored in a prefix tree and another walks down it.
+4. Sets of one size that differ only in shingles of their own, such as filled-in templates, are twins: each is
+   equally similar to any other set. One of them makes the visits for all.
+5. A hub's visitors are dealt into bounded blocks. One block is stored in a prefix tree and another walks down it.
    The task returns link counts and a spanning forest, never the pairs.
 """
 
@@ -31,6 +33,7 @@ _CELL = ["hub", "stored_block", "probing_block"]
 # How much more of the hash space is searched for unshared shingles than a wholly original set would need.
 _SCREEN_MARGIN = 0.12
 _BLOCK_SHINGLES = 1 << 20
+_LINK_SCHEMA = "set_id long, links long, root long"
 
 
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
@@ -96,13 +99,28 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
     return materialize(ordered.join(sets, "set_id").where(prefix > 0).select("set_id", "size", "copies", *columns))
 
 
-def _cells(ordered: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for every pair of blocks in which it takes part, with its prefix tokens of that hub."""
-    visits = ordered.selectExpr("set_id", "size(tokens) AS length", "explode(array_distinct(hubs)) AS hub")
+def _twins(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set: its first twin as ``leader``, the ``documents`` of all twins, and its ``twin_links`` among those."""
+    key = ["size", "length", "hash", "second_hash"]
+    hashes = "xxhash64(tokens) AS hash", "xxhash64(size, tokens) AS second_hash"
+    sets = ordered.selectExpr("set_id", "size", "copies", "size(tokens) AS length", *hashes, "hubs")
+    sets = sets.withColumn("hubs", F.array_distinct("hubs"))
+    groups = sets.groupBy(key).agg(
+        F.min("set_id").alias("leader"), F.sum("copies").alias("documents"), F.count("*").alias("count")
+    )
+    are_linked = F.expr(f"length * {threshold.denominator}L >= (2 * size - length) * {threshold.numerator}")
+    twin_links = F.when(are_linked, F.col("documents") - F.col("copies")).otherwise(0).alias("twin_links")
+    twins = join_summary(sets, groups, key, ["set_id"])
+    return materialize(twins.select("set_id", "length", "hubs", "leader", "documents", twin_links))
+
+
+def _cells(ordered: DataFrame, twins: DataFrame, block_sets: int) -> DataFrame:
+    """Each leader once for every pair of blocks in which it takes part, with its prefix tokens of that hub."""
+    visits = twins.where("set_id = leader").select("set_id", "length", "documents", F.explode("hubs").alias("hub"))
     blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("length") / _BLOCK_SHINGLES))
     hubs = visits.groupBy("hub").agg(F.count("*").alias("count"), blocks.alias("blocks")).where("count > 1")
     visits = join_summary(visits, hubs, ["hub"], ["set_id"]).select(
-        "set_id", "hub", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")
+        "set_id", "documents", "hub", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")
     )
     prefix = F.slice("tokens", 1, F.size("hubs"))
     openers = F.filter(prefix, lambda _, at: F.col("hubs")[at] == F.col("hub"))
@@ -111,13 +129,13 @@ def _cells(ordered: DataFrame, block_sets: int) -> DataFrame:
         .withColumn("openers", openers)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"stored_block": F.least("block", "partner"), "probing_block": F.greatest("block", "partner")})
-        .select(*_CELL, "block", "set_id", "size", "copies", "tokens", "openers")
+        .select(*_CELL, "block", "set_id", "size", "documents", "tokens", "openers")
     )
 
 
 def _join_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set with a link in this cell: the number of documents it links to, and the smallest set it reaches."""
-    ids, sizes, copies, blocks = (cell[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
+    ids, sizes, copies, blocks = (cell[name].to_numpy() for name in ("set_id", "size", "documents", "block"))
     tokens = [row.values.to_numpy() for row in cell["tokens"]]
     stored, probing = (np.flatnonzero(blocks == cell[side][0].as_py()) for side in ("stored_block", "probing_block"))
     links, roots = np.zeros(len(ids), dtype=np.int64), ids.copy()
@@ -136,6 +154,20 @@ def _join_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _links(ordered: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """For each set that links to another: its ``links`` to documents with other sets, and its ``component``."""
+    twins = _twins(ordered, threshold)
+    cells = _cells(ordered, twins, block_sets).repartition(shuffle_partitions(ordered.sparkSession), *_CELL)
+    found = materialize(cells.groupBy(*_CELL).applyInArrow(lambda cell: _join_cell(cell, threshold), _LINK_SCHEMA))
+    components = connected_components(found.select("set_id", "root")).toDF("leader", "component")
+    leaders = found.groupBy(F.col("set_id").alias("leader")).agg(F.sum("links").alias("links"))
+    sets = twins.groupBy("leader").count().join(leaders, "leader", "left").join(components, "leader", "left")
+    linked = join_summary(twins.select("set_id", "leader", "twin_links"), sets, ["leader"], ["set_id"]).selectExpr(
+        "set_id", "twin_links + zeroifnull(links) AS links", "coalesce(component, leader) AS component"
+    )
+    return linked.where("links > 0")
+
+
 def jaccard_classes(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 1024
 ) -> DataFrame:
@@ -160,12 +192,7 @@ def jaccard_classes(
     sets = digests.where("size > 0").select("set_id", "size", F.col("count").alias("copies"))
 
     ordered = _ordered_sets(texts, _linkable(texts, sets, shingle_words, ratio), shingle_words, ratio)
-    cells = _cells(ordered, block_sets).repartition(shuffle_partitions(documents.sparkSession), *_CELL)
-    found = materialize(
-        cells.groupBy(*_CELL).applyInArrow(lambda cell: _join_cell(cell, ratio), "set_id long, links long, root long")
-    )
-    components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id", "left")
+    linked = _links(ordered, ratio, block_sets)
 
     has_words = F.col("n_shingles") > 0
     return join_summary(profiles, digests.join(linked, "set_id", "left"), _DIGEST, ["doc_id"]).select(

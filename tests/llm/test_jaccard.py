@@ -31,7 +31,7 @@ def test_a_tree_finds_exactly_the_similar_pairs_that_it_may_open(stored, probes,
 
 
 def crowded_texts() -> dict:
-    """A third near copies of one text, a chain that drifts apart, copies, texts of few words and odd ones."""
+    """A third near copies of one text, a chain that drifts apart, copies, templates, texts of few words, odd ones."""
     base, chain = prose(0, 150), [prose(1, 150)]
     for step in range(15):
         chain.append(edited(chain[-1], step, 1))
@@ -39,6 +39,9 @@ def crowded_texts() -> dict:
     texts = [edited(base, seed, seed % 4) for seed in range(60)] + chain + [*ODD_TEXTS, *ODD_TEXTS, base.upper()]
     texts += [prose(seed, 4 + seed % 40, vocabulary=3) for seed in range(60)]
     texts += [prose(seed, 80) for seed in range(2, 20)]
+    for fields, template in enumerate([prose(70, 200), prose(71, 200), prose(72, 60), prose(73, 60)]):
+        texts += [f"{template} {f'filled{fields}x{copy} ' * (1 + fields)}{prose(80, 2)}" for copy in range(5)]
+    texts += [prose(71, 200), prose(73, 60), texts[-1], texts[-6], texts[-11]]
     texts += [counted, counted.removesuffix(" w11"), prose(99, 20_000), edited(prose(99, 20_000), 0, 30)]
     return {(at * 37) % 1009 - 500: text for at, text in enumerate(texts)}
 
