@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions.delimited import FIELD_TYPES, decode_line, missing_as_null, narrowest_type, split_fields
 from shutterwatch.functions.expressions import array_of, named
-from shutterwatch.functions.numbers import parse_decimal, parse_integer, parse_whole_number
+from shutterwatch.functions.numbers import parse_decimal, parse_whole_number
 from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.checkpoints import materialize
 
