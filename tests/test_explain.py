@@ -106,7 +106,7 @@ def test_kernel_values_are_exact_when_all_sets_are_tried(spark):
 def test_a_model_that_needs_joins_can_be_explained_too(spark):
     model = KnnLearner(k=3).fit(feature_rows(spark, OTHERS, OTHERS[:, 0] > 2))
     rows, background = named_rows(spark, VECTORS[:6]), count_vectors(named_rows(spark, OTHERS[:8]))
-    attributions = permutation_shapley(model, NAMES, count_vectors(rows), background, walks=16)
+    attributions = permutation_shapley(model, NAMES, count_vectors(rows), background, walks=32)
     scores = [score for _, score in rows_of(model.transform(rows.expanded()), "row_id", "score")]
     np.testing.assert_allclose(attributions.base_value + phi_matrix(attributions, rows).sum(axis=1), scores, atol=1e-12)
 
