@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once; the arrays derived from it take about twenty times as much.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -39,19 +39,20 @@ def _build_dictionary(blocks: list[bytes]) -> bytes:
         return b"".join(blocks)[:_DICTIONARY_BYTES]
 
 
-def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(texts: list[memoryview], dictionary: bytes) -> np.ndarray:
     compress = zstandard.ZstdCompressor(
         _COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     ).compress
 
-    def size_of(text: bytes) -> int:
+    def size_of(text: memoryview) -> int:
         return sum(len(compress(text[at : at + BLOCK_BYTES])) for at in range(0, len(text), BLOCK_BYTES))
 
     return np.array([size_of(text) for text in texts], dtype=float)
 
 
-def _evidence(texts: list[bytes], pairs: Sequence[DictionaryPair]) -> np.ndarray:
+def _evidence(column: pa.Array, pairs: Sequence[DictionaryPair]) -> np.ndarray:
     """Per text: the margin, and the two things that shrink it whatever the quality, repetition and shortness."""
+    texts = [memoryview(text.as_buffer()) for text in column]
     bad, good = np.mean([[_compressed_sizes(texts, dictionary) for dictionary in pair] for pair in pairs], axis=0)
     lengths = np.array([len(text) for text in texts])
     evidence = np.column_stack([bad - good, lengths - good, np.full(len(texts), _PRIOR_BYTES)])
@@ -131,7 +132,7 @@ class CompressionClassifier:
             evidence = np.empty((len(texts), 3))
             for fold, pair in enumerate(dictionaries):
                 held_out = folds.to_numpy() == fold
-                evidence[held_out] = _evidence(texts.filter(held_out).to_pylist(), [pair])
+                evidence[held_out] = _evidence(texts.filter(held_out), [pair])
             return to_arrow(evidence)
 
         evidence = F.arrow_udf(unseen_evidence, "array<double>")("text", "fold")
@@ -144,7 +145,7 @@ class CompressionClassifier:
         dictionaries, weights = self.dictionaries, np.array(self.weights)
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(_probabilities(_evidence(texts.to_pylist(), dictionaries), weights))
+            return pa.array(_probabilities(_evidence(texts, dictionaries), weights))
 
         return F.arrow_udf(probabilities, "double")(utf8(text))
 
