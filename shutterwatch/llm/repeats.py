@@ -1,10 +1,11 @@
 """Remove the passages that an earlier document already holds, by sparse suffix arrays.
 
 1. Every text is reduced to its anchors (see :mod:`shutterwatch.llm.suffixes`), about one word in twenty.
-2. Only where an anchor's n-gram recurs are the words around it shuffled, to the task of that n-gram.
+2. Only where an anchor's n-gram recurs are the words around it shuffled, to the task of that n-gram. Equal
+   stretches of words that a task reads together are sent once.
 3. The task sorts these suffixes, compares neighbours and extends their matches to the left and right.
 4. An n-gram with too many suffixes is dealt into blocks. A block settles all but the earliest copy of each
-   passage, and those few are then compared between the blocks by their fingerprints.
+   passage, and those are then compared between the blocks by their fingerprints.
 """
 
 import re
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 from shutterwatch.functions.expressions import named
 from shutterwatch.llm.arrays import list_array, offsets_of, ranges, run_starts, text_chunks, whole_groups
 from shutterwatch.llm.corpus import encoded_texts, one_row_per_id, unused_name
-from shutterwatch.llm.joins import broadcast_if_small, join_summary
+from shutterwatch.llm.joins import broadcast_if_small, join_summary, shuffle_partitions
+from shutterwatch.llm.parcels import PARCEL_SCHEMA, receive, send
 from shutterwatch.llm.suffixes import Anchors, SparseSuffixArray, find_anchors
 from shutterwatch.llm.words import Words, split_words
 from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.hashing import mix
 
-_SUFFIX_SCHEMA = "seed long, blocks int, doc_id long, position int, before int, codes array<int>"
-_FINDING_SCHEMA = "doc_id long, start int, end int, fingerprint long"
+_SUFFIX_SCHEMA = """seed long, blocks int, doc_id long, position int, before int, codes array<int>,
+    copy_ids array<long>, copy_positions array<int>"""
+_PASSAGES_PER_ADDRESS = 1 << 21
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = re.compile(rf"({_WORD}[\x20\x09-\x0D]*)".encode())
 
@@ -41,53 +45,76 @@ def _anchored(
 
 
 def _recurring_seeds(texts: DataFrame, length: int, within_documents: bool, block_suffixes: int) -> DataFrame:
-    """Per document, the ``seeds`` of its anchors that recur, each with the number of blocks its suffixes need."""
+    """Per document: the ``numbers`` of anchors whose n-gram recurs, one per n-gram, and the ``blocks`` each needs."""
 
     def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, _, anchors, rows in _anchored(batches, length):
-            found = pa.table({"doc_id": chunk["doc_id"].take(rows), "seed": anchors.seeds})
-            counted = found.group_by(["doc_id", "seed"], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "suffixes"}).to_batches()
+            numbers = (np.arange(len(rows)) - np.searchsorted(rows, rows)).astype(np.int32)
+            found = pa.table({"doc_id": chunk["doc_id"].take(rows), "seed": anchors.seeds, "number": numbers})
+            by_seed = found.group_by(["doc_id", "seed"], use_threads=False)
+            counted = by_seed.aggregate([("number", "min"), ([], "count_all")])
+            yield from counted.rename_columns({"number_min": "number", "count_all": "suffixes"}).to_batches()
 
-    holders = materialize(texts.mapInArrow(count_seeds, "doc_id long, seed long, suffixes long"))
+    holders = materialize(texts.mapInArrow(count_seeds, "doc_id long, seed long, number int, suffixes long"))
     seeds = holders.groupBy("seed").agg(F.count("*").alias("count"), F.sum("suffixes").alias("total"))
     seeds = seeds.where("total > 1" if within_documents else "count > 1")
-    seed = F.struct("seed", F.ceil(F.col("total") / block_suffixes).cast("int").alias("blocks"))
+    anchor = F.struct("number", F.ceil(F.col("total") / block_suffixes).cast("int").alias("blocks"))
     recurring = join_summary(holders.drop("suffixes"), seeds, ["seed"], ["doc_id"])
-    return recurring.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
+    lists = recurring.groupBy("doc_id").agg(F.collect_list(anchor).alias("anchors"))
+    return lists.selectExpr("doc_id", "anchors.number AS numbers", "anchors.blocks")
+
+
+def _are_repeats(firsts: np.ndarray, rows: np.ndarray, ids: np.ndarray, within_documents: bool) -> np.ndarray:
+    """Whether each of the ``rows``, which are in corpus order, repeats the first row that equals it."""
+    return firsts < rows if within_documents else ids[firsts] < ids[rows]
+
+
+def _combine(words: Words, anchors: Anchors, places: pa.RecordBatch, within_documents: bool) -> pa.RecordBatch:
+    """The suffixes of one chunk. Those that wholly repeat another there are only listed with it, as its copies."""
+    stretches = words.hashes[ranges(anchors.starts, anchors.lengths)]
+    bounds = offsets_of(anchors.lengths)[:-1]
+    digests = np.add.reduceat(mix(stretches + ranges(0, anchors.lengths).view(np.uint64)), bounds)
+    order = np.lexsort((places["doc_id"].to_numpy(), digests))
+    firsts, ids = np.searchsorted(digests[order], digests[order]), places["doc_id"].to_numpy()[order]
+    is_copy = _are_repeats(firsts, np.arange(len(order)), ids, within_documents)
+    kept, copies = order[~is_copy], offsets_of(np.bincount(firsts[is_copy], minlength=len(order))[~is_copy])
+    codes = stretches[ranges(bounds[kept], anchors.lengths[kept])].astype(np.int32)
+    return pa.record_batch(
+        {
+            "seed": anchors.seeds[kept],
+            **{name: places[name].take(kept) for name in places.column_names},
+            "before": (anchors.positions - anchors.starts)[kept].astype(np.int32),
+            "codes": list_array(codes, offsets_of(anchors.lengths[kept])),
+            "copy_ids": list_array(ids[is_copy], copies),
+            "copy_positions": list_array(places["position"].to_numpy()[order[is_copy]], copies),
+        }
+    )
 
 
-def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The suffixes at the listed ``seeds`` of each text, as 32-bit codes of the words that their passages cover."""
+def _suffixes(texts: DataFrame, length: int, within_documents: bool) -> DataFrame:
+    """The suffixes at the listed n-grams of each text, as 32-bit codes of the words that their passages cover."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, anchors, rows in _anchored(batches, length):
-            listed, blocks = chunk["seeds"].flatten().flatten()
-            entries = pc.index_in(anchors.seeds, listed)
+            first_anchors = np.searchsorted(rows, chunk["numbers"].value_parent_indices())
+            entries = pc.index_in(anchors.seeds, pa.array(anchors.seeds[first_anchors + chunk["numbers"].flatten()]))
             recurs = entries.is_valid().to_numpy(zero_copy_only=False)
-            seeds, positions, starts, lengths, rows = (values[recurs] for values in (*anchors, rows))
-            yield pa.record_batch(
-                {
-                    "seed": seeds,
-                    "blocks": blocks.take(entries.drop_null()),
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "position": (positions - words.offsets[rows]).astype(np.int32),
-                    "before": (positions - starts).astype(np.int32),
-                    "codes": list_array(words.hashes[ranges(starts, lengths)].astype(np.int32), offsets_of(lengths)),
-                }
-            )
+            anchors, rows = Anchors(*(values[recurs] for values in anchors)), rows[recurs]
+            places = {
+                "blocks": chunk["blocks"].flatten().take(entries.drop_null()),
+                "doc_id": chunk["doc_id"].take(rows),
+                "position": (anchors.positions - words.offsets[rows]).astype(np.int32),
+            }
+            yield _combine(words, anchors, pa.record_batch(places), within_documents)
 
     return texts.mapInArrow(extract, _SUFFIX_SCHEMA)
 
 
-def _findings(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, fingerprints: np.ndarray | None) -> pa.RecordBatch:
-    fingerprints = pa.nulls(len(ids), pa.int64()) if fingerprints is None else fingerprints
-    columns = [ids, starts.astype(np.int32), ends.astype(np.int32), fingerprints]
-    return pa.record_batch(columns, ["doc_id", "start", "end", "fingerprint"])
-
+def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> np.ndarray:
+    """Records of ``(fingerprint, doc_id, start, end)``, as columns.
 
-def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat within their block and, with a fingerprint, the passages that other blocks may hold."""
+    Spans that repeat within their block have the fingerprint 0. The others are passages that another block may hold.
+    """
     seeds, block, blocks, ids, positions, before = (
         suffixes[name].to_numpy() for name in ("seed", "block", "blocks", "doc_id", "position", "before")
     )
@@ -95,23 +122,39 @@ def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> Iterato
     groups = np.searchsorted(run_starts(seeds, block), np.arange(len(ids)), "right")
     array = SparseSuffixArray(groups, codes.flatten().to_numpy(), codes.value_lengths().to_numpy(), before, length)
     # All passages of a suffix contain its anchor, so those that repeat form one span.
-    nearest, farthest = np.full(len(ids), length), np.full(len(ids), -1)
+    nearest, farthest, records = np.full(len(ids), length), np.full(len(ids), -1), []
     for offset, rows, firsts in array.passages():
-        repeats = firsts < rows if within_documents else ids[firsts] < ids[rows]
+        repeats = _are_repeats(firsts, rows, ids, within_documents)
         repeated, unsettled = rows[repeats], rows[~repeats & (blocks[rows] > 1)]
         nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], offset), offset
-        if len(unsettled):
-            starts = positions[unsettled] - offset
-            yield _findings(ids[unsettled], starts, starts + length, array.fingerprints(unsettled, offset))
-    found = farthest >= 0
-    yield _findings(ids[found], (positions - farthest)[found], (positions - nearest + length)[found], None)
-
-
-def _settle_between_blocks(passages: DataFrame, within_documents: bool) -> DataFrame:
-    place = F.struct("doc_id", "start") if within_documents else F.col("doc_id")
-    firsts = passages.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    copies = join_summary(passages, firsts.where("count > 1"), ["fingerprint"], ["doc_id", "start"])
-    return copies.where(F.col("first") < place)
+        starts = positions[unsettled] - offset
+        records.append([array.fingerprints(unsettled, offset) | 1, ids[unsettled], starts, starts + length])
+    spans = np.array([np.zeros_like(ids), ids, positions - farthest, positions - nearest + length])
+    copy_ids, copy_positions = (pc.list_flatten(suffixes[name]).to_numpy() for name in ("copy_ids", "copy_positions"))
+    originals = pc.list_parent_indices(suffixes["copy_ids"].combine_chunks()).to_numpy()
+    bounds = copy_positions - before[originals], copy_positions + array.after[originals]
+    return np.hstack([spans[:, farthest >= 0], [np.zeros_like(copy_ids), copy_ids, *bounds], *records])
+
+
+def _touching_merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Fewer spans that cover the same words."""
+    by_start, by_end = np.lexsort((starts, ids)), np.lexsort((ends, ids))
+    ids, starts, ends = ids[by_start], starts[by_start].astype(np.int32), ends[by_end].astype(np.int32)
+    opens = np.ones(len(ids), dtype=bool)
+    opens[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])
+    return pa.record_batch({"doc_id": ids[opens], "start": starts[opens], "end": ends[np.roll(opens, -1)]})
+
+
+def _settle(parts: Iterator[np.ndarray], within_documents: bool) -> Iterator[pa.RecordBatch]:
+    """The spans among such records, and the passages that an earlier one equals. Only the earliest stay in memory."""
+    earliest = np.zeros((4, 0), dtype=np.int64)
+    for part in parts:
+        records = np.hstack([earliest, part])
+        fingerprints, ids, *_ = records = records[:, np.lexsort(records[2::-1])]
+        firsts = np.searchsorted(fingerprints, fingerprints)
+        repeats = (fingerprints == 0) | _are_repeats(firsts, np.arange(len(ids)), ids, within_documents)
+        yield _touching_merged(*records[1:, repeats])
+        earliest = records[:, ~repeats]
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -140,18 +183,23 @@ def repeated_spans(
         raise ValueError("A passage needs at least one word")
     texts = encoded_texts(one_row_per_id(documents.select("doc_id", "text")))
     seeds = broadcast_if_small(_recurring_seeds(texts, min_words, within_documents, block_suffixes))
-    suffixes = _suffixes(texts.join(seeds, "doc_id"), min_words)
+    suffixes = _suffixes(texts.join(seeds, "doc_id"), min_words, within_documents)
     suffixes = suffixes.withColumn("block", F.pmod(F.hash("doc_id", "position"), F.col("blocks")))
+    divided = seeds.selectExpr("sum(size(array_remove(blocks, 1)))").first()[0] or 0
+    addresses = max(shuffle_partitions(documents.sparkSession), divided * min_words // _PASSAGES_PER_ADDRESS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in whole_groups(batches, ["seed", "block"]):
-            yield from _compare(blocks, min_words, within_documents)
+            records = _compare(blocks, min_words, within_documents)
+            yield send(mix(np.where(records[0], records[0], records[1]).view(np.uint64)) % addresses, records)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in receive(batches):
+            yield from _settle(parts, within_documents)
 
     in_blocks = suffixes.repartition("seed", "block").sortWithinPartitions("seed", "block", "doc_id", "position")
-    findings = materialize(in_blocks.mapInArrow(compare, _FINDING_SCHEMA))
-    late = _settle_between_blocks(findings.where("fingerprint IS NOT NULL"), within_documents)
-    span = ["doc_id", "start", "end"]
-    return _merge_spans(findings.where("fingerprint IS NULL").select(span).union(late.select(span)))
+    findings = in_blocks.mapInArrow(compare, PARCEL_SCHEMA).repartition("address").sortWithinPartitions("address")
+    return _merge_spans(findings.mapInArrow(settle, "doc_id long, start int, end int"))
 
 
 def _cut(text: bytes, spans: list[dict]) -> bytes:
