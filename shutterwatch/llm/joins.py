@@ -35,9 +35,9 @@ def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], spre
     limit = max(_HOT_ROWS, int((total or 0) * _HOT_SHARE / shuffle_partitions(facts.sparkSession)))
     if (largest or 0) <= limit:
         return facts.join(summary, keys)
-    salts = F.ceil(F.col("count") / limit)
-    hot = summary.where(F.col("count") > limit).select(*keys, salts.alias("_salts"))
+    hot = summary.where(F.col("count") > limit).withColumn("_salts", F.ceil(F.col("count") / limit))
     salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
-    salted = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
+    salted = facts.join(F.broadcast(hot.select(*keys, "_salts")), keys, "left").withColumn("_salt", salt)
+    copies = hot.withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))")).drop("_salts")
+    others = summary.where(F.col("count") <= limit).withColumn("_salt", F.expr("0L"))
+    return salted.join(others.unionByName(copies), [*keys, "_salt"]).drop("_salt", "_salts")
