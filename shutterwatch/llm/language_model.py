@@ -6,7 +6,7 @@ corpus. To count or to score, tasks send compressed parcels of n-grams to the sh
 whole model.
 
 Frequent words have a symbol of their own. The rare ones share a symbol within n-grams and divide its probability
-by their exact counts, which stay in a distributed table.
+by their exact counts, which have shards of their own.
 """
 
 import math
@@ -20,27 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.arrays import list_array, offsets_of, run_starts, text_chunks
+from shutterwatch.llm.arrays import text_chunks
 from shutterwatch.llm.corpus import encoded_texts, one_row_per_id
-from shutterwatch.llm.joins import join_summary, shuffle_partitions
+from shutterwatch.llm.joins import shuffle_partitions
+from shutterwatch.llm.ngram_scoring import answer, ask, total
 from shutterwatch.llm.ngram_tables import (
     ADDED_COUNT,
+    CHUNK_BYTES,
     FIRST_WORD,
-    RARE,
     KeyLayout,
     NgramTables,
-    ShardReader,
+    RareWords,
     Vocabulary,
     tokens_of,
 )
-from shutterwatch.llm.ngram_trie import COST_UNITS
-from shutterwatch.llm.parcels import PARCEL_SCHEMA, add_up, receive, send
+from shutterwatch.llm.parcels import PARCEL_SCHEMA, add_up, receive
 from shutterwatch.runtime.batches import to_batch
 from shutterwatch.runtime.checkpoints import fresh_folder, materialize
-from shutterwatch.runtime.hashing import mix
 from shutterwatch.sources import filesystem
 
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
 # To place the shards' borders, so many tokens per shard are read and so many of their contexts are fetched.
 _READ_PER_SHARD = 50_000
 _SAMPLES_PER_SHARD = 64
@@ -61,7 +59,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = (tokens_of(chunk["text"]).hashes.view(np.int64) for chunk in text_chunks([batch]))
+            chunks = (tokens_of(chunk["text"]).hashes.view(np.int64) for chunk in text_chunks([batch], CHUNK_BYTES))
             words, counts = add_up(np.unique(hashes, return_counts=True) for hashes in chunks)
             yield pa.record_batch({"word": words, "frequency": counts})
 
@@ -79,17 +77,26 @@ def _write_vocabulary(words: DataFrame, folder: str, symbols: int) -> tuple[int,
     return tokens, types, rare_up_to
 
 
+def _write_rare_words(words: DataFrame, folder: str, shards: int) -> list[str | None]:
+    def write(shard: pa.Table) -> pa.Table:
+        name = RareWords.write(folder, shard["word"].to_numpy(), shard["frequency"].to_numpy())
+        return pa.table({"shard": shard["shard"][:1], "name": [name]})
+
+    dealt = words.withColumn("shard", F.pmod("word", F.lit(shards)))
+    names = dict(dealt.groupBy("shard").applyInArrow(write, "shard long, name string").collect())
+    return [names.get(shard) for shard in range(shards)]
+
+
 def _map_ngrams(
-    texts: DataFrame, tables: NgramTables, produce: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str
+    texts: DataFrame, tables: NgramTables, produce: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``produce`` to the n-gram keys of each chunk of texts and the ``doc_id`` of each key."""
+    """Apply ``produce`` to the n-gram keys of each chunk of texts."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(tables.folder)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             tokens = tokens_of(chunk["text"])
-            keys = tables.layout.keys(vocabulary.symbols(tokens), tokens.offsets)
-            yield produce(keys, np.repeat(chunk["doc_id"].to_numpy(), tokens.counts))
+            yield produce(tables.layout.keys(vocabulary.symbols(tokens), tokens.offsets))
 
     return texts.mapInArrow(convert, schema)
 
@@ -99,7 +106,7 @@ def _place_borders(texts: DataFrame, tables: NgramTables, tokens: int, shard_tok
     share = min(1.0, _READ_PER_SHARD / shard_tokens)
     stride = math.ceil(shard_tokens * share / _SAMPLES_PER_SHARD)
     read = texts.sample(share, seed=0)
-    drawn = _map_ngrams(read, tables, lambda keys, _: pa.record_batch({"key": keys[::stride]}), "key long")
+    drawn = _map_ngrams(read, tables, lambda keys: pa.record_batch({"key": keys[::stride]}), "key long")
     contexts = np.sort(drawn.toArrow()["key"].to_numpy()) >> tables.layout.bits
     step = max(1, round(len(contexts) / max(1, math.ceil(tokens / shard_tokens))))
     return replace(tables, borders=np.unique(contexts[step::step]))
@@ -108,7 +115,7 @@ def _place_borders(texts: DataFrame, tables: NgramTables, tokens: int, shard_tok
 def _add_order(texts: DataFrame, tables: NgramTables, discount: float) -> NgramTables:
     words, shards = len(tables.files) + 2, len(tables.borders) + 1
 
-    def count(keys: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+    def count(keys: np.ndarray) -> pa.RecordBatch:
         return tables.parcels(*np.unique(tables.layout.shorten(keys, words), return_counts=True), words)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,17 +161,18 @@ class NgramModel:
             raise ValueError("The order must be 2 to 5, and the discount must lie between 0 and 1")
         spark, layout = documents.sparkSession, KeyLayout(order)
         texts = encoded_texts(one_row_per_id(documents.select("doc_id", "text")))
-        folder = folder or fresh_folder(spark, "ngram-model")
+        folder = filesystem.make_folder(spark, folder or fresh_folder(spark, "ngram-model"))
         with _freeing_shuffles(spark):
-            _word_counts(texts).write.parquet(f"{folder}/words")
-            (folder,) = filesystem.matching_paths(spark, folder)
-            words = spark.read.parquet(f"{folder}/words")
+            words = materialize(_word_counts(texts))
             tokens, types, rare_up_to = _write_vocabulary(words, folder, min(symbols, (1 << layout.bits) - FIRST_WORD))
-            tables = _place_borders(texts, NgramTables(folder, layout, np.zeros(0, dtype=int)), tokens, shard_tokens)
+            rare = words.where(F.col("frequency") <= rare_up_to)
+            word_files = _write_rare_words(rare, folder, types // shard_tokens + 1)
+            tables = NgramTables(folder, layout, np.zeros(0, dtype=int), word_files)
+            tables = _place_borders(texts, tables, tokens, shard_tokens)
             for _ in range(order - 1):
                 tables = _add_order(texts, tables, discount)
-        note = {"borders": tables.borders.tolist(), "files": tables.files, "corpus": [tokens, types, rare_up_to]}
-        filesystem.write_note(spark, f"{folder}/model.json", note)
+        note = {"borders": tables.borders.tolist(), "word_files": word_files, "files": tables.files}
+        filesystem.write_note(spark, f"{folder}/model.json", {**note, "corpus": [tokens, types, rare_up_to]})
         return cls(tables, tokens, types, rare_up_to)
 
     @classmethod
@@ -172,7 +180,8 @@ class NgramModel:
         """The model that :meth:`fit` stored in ``folder``."""
         note = filesystem.read_note(spark, f"{folder}/model.json")
         (folder,), layout = filesystem.matching_paths(spark, folder), KeyLayout(len(note["files"]) + 1)
-        return cls(NgramTables(folder, layout, np.array(note["borders"], int), tuple(note["files"])), *note["corpus"])
+        tables = NgramTables(folder, layout, np.array(note["borders"], int), note["word_files"], tuple(note["files"]))
+        return cls(tables, *note["corpus"])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, the ``n_known`` of them that the corpus has, and two log10 probabilities.
@@ -180,60 +189,14 @@ class NgramModel:
         ``base_score`` is that of the whole text under the exact add-0.1 unigram model, ``score`` under this one.
         """
         texts = encoded_texts(one_row_per_id(documents.select("doc_id", "text")))
-        unigrams = materialize(self._unigram_terms(texts))
-        terms = unigrams.drop("rare_words")
-        for more in (self._rare_word_terms(unigrams), self._ngram_terms(texts)):
-            terms = terms.unionByName(more, allowMissingColumns=True)
-        return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
-
-    def _unigram_terms(self, texts: DataFrame) -> DataFrame:
-        """The sums as they would be if all of a text's ``rare_words`` were unknown, before any n-gram is scored."""
-        folder, unknown = self.tables.folder, math.log10(ADDED_COUNT / (self.tokens + ADDED_COUNT * (self.types + 1)))
-
-        def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary = Vocabulary(folder)
-            for chunk in text_chunks(batches):
-                tokens = tokens_of(chunk["text"])
-                symbols = vocabulary.symbols(tokens)
-                rare_offsets = offsets_of(symbols == RARE)[tokens.offsets]
-                among_rare = np.diff(rare_offsets) * (unknown - math.log10(vocabulary.probabilities[RARE]))
-                of_symbols = np.add.reduceat(np.log10(vocabulary.probabilities[symbols]), tokens.offsets[:-1])
-                sums = tokens.counts, tokens.counts - np.diff(rare_offsets), of_symbols + among_rare, among_rare
-                rare_words = list_array(tokens.hashes[symbols == RARE].view(np.int64), rare_offsets)
-                yield pa.record_batch([chunk["doc_id"], *sums, rare_words], ["doc_id", *_SUMS, "rare_words"])
-
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare_words array<long>"
-        return texts.mapInArrow(add_terms, schema)
-
-    def _rare_word_terms(self, unigrams: DataFrame) -> DataFrame:
-        """What each rare word that the corpus has gains over an unknown one."""
-        uses = unigrams.select("doc_id", F.explode("rare_words").alias("word"))
-        words = unigrams.sparkSession.read.parquet(f"{self.tables.folder}/words")
-        known = uses.groupBy("word").count().join(words.where(F.col("frequency") <= self.rare_up_to), "word")
-        gain = F.log10(F.col("frequency") / ADDED_COUNT + 1)
-        return join_summary(uses, known, ["word"], ["doc_id"]).select(
-            "doc_id", F.lit(1).alias("n_known"), gain.alias("base_score"), gain.alias("score")
-        )
-
-    def _ngram_terms(self, texts: DataFrame) -> DataFrame:
-        """Each text's n-grams go to their shards, which send the sums of their costs back to the text."""
-        tables, addresses = self.tables, shuffle_partitions(texts.sparkSession)
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, records in receive(batches):
-                reader = ShardReader(tables)
-                for *paths, ids in records:
-                    firsts = run_starts(ids)
-                    costs = np.add.reduceat(reader.full_costs(tables.layout.join(paths)), firsts)
-                    yield send(mix(ids[firsts].view(np.uint64)) % addresses, [ids[firsts], costs])
-
-        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, records in receive(batches):
-                ids, costs = add_up(records)
-                yield pa.record_batch({"doc_id": ids, "score": costs / -COST_UNITS})
-
-        asked = _map_ngrams(texts, tables, partial(tables.parcels, words=tables.layout.order), PARCEL_SCHEMA)
+        unknown = math.log10(ADDED_COUNT / (self.tokens + ADDED_COUNT * (self.types + 1)))
         # Any task can map any shard, so Spark may divide the parcels of a much used one among several.
-        answers = asked.hint("rebalance", "address").sortWithinPartitions("address").mapInArrow(look_up, PARCEL_SCHEMA)
-        answers = answers.repartition("address").sortWithinPartitions("address")
-        return answers.mapInArrow(total, "doc_id long, score double")
+        return (
+            texts.mapInArrow(partial(ask, self.tables, unknown), PARCEL_SCHEMA)
+            .hint("rebalance", "address")
+            .sortWithinPartitions("address")
+            .mapInArrow(partial(answer, self.tables, shuffle_partitions(texts.sparkSession)), PARCEL_SCHEMA)
+            .repartition("address")
+            .sortWithinPartitions("address")
+            .mapInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        )

@@ -19,6 +19,8 @@ from shutterwatch.runtime.batches import row_chunks
 
 START, RARE, FIRST_WORD = 1, 2, 3
 ADDED_COUNT = 0.1
+# Text whose n-grams are sent together; larger chunks repeat more of them and fill fewer, fuller parcels.
+CHUNK_BYTES = 4 << 20
 _END_HASH = 0
 # Keys that are looked up together; few enough for their working arrays to stay in the processor's cache.
 _LOOKUPS_AT_ONCE = 1 << 15
@@ -71,6 +73,26 @@ class Vocabulary:
         return np.where(self._hashes[places] == tokens.hashes, self._symbols[places], RARE).astype(np.int64)
 
 
+class RareWords:
+    """One shard of the exact counts of the words without a symbol; without a file ``name`` it knows none."""
+
+    def __init__(self, folder: str, name: str | None):
+        self._words, self._counts = map_arrays(f"{folder}/{name}").values() if name else np.zeros((2, 1), dtype=int)
+
+    @staticmethod
+    def write(folder: str, words: np.ndarray, counts: np.ndarray) -> str:
+        """Store a shard under a new name, and return that."""
+        name, order = f"words-{uuid.uuid4().hex}.arrow", np.argsort(words)
+        counts = counts[order].astype(np.min_scalar_type(counts.max()))
+        write_arrays(f"{folder}/{name}", {"words": words[order], "counts": counts})
+        return name
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        """How often the corpus has each word."""
+        places = np.searchsorted(self._words[:-1], words)
+        return np.where(self._words[places] == words, self._counts[places], 0)
+
+
 @dataclass(frozen=True)
 class KeyLayout:
     """How the symbols of an n-gram of up to ``order`` words lie in a key."""
@@ -109,11 +131,15 @@ class KeyLayout:
 
 @dataclass(frozen=True)
 class NgramTables:
-    """Where a model's tries are: ``files[words - 2][shard]`` in ``folder``, with the shards' context ``borders``."""
+    """Where a model's tries are: ``files[words - 2][shard]`` in ``folder``, with the shards' context ``borders``.
+
+    The counts of a rare word are in ``word_files[hash % len(word_files)]``.
+    """
 
     folder: str
     layout: KeyLayout
     borders: np.ndarray
+    word_files: list[str | None]
     files: tuple[list[str | None], ...] = ()
 
     def shards(self, keys: np.ndarray) -> np.ndarray:

@@ -79,9 +79,10 @@ class NgramTrie:
             # Neighbouring paths that take the same step share its search.
             wanted = paths[depth][rows]
             steps = run_starts(nodes, wanted)
-            first, end = pointers[nodes[steps]], pointers[nodes[steps] + 1]
-            targets = symbols[first] + wanted[steps]
-            places = np.minimum(symbols.successors(targets), end)
+            parents = run_starts(nodes[steps])
+            siblings, parents = np.diff(parents, append=len(steps)), nodes[steps[parents]]
+            targets = np.repeat(symbols[pointers[parents]], siblings) + wanted[steps]
+            places = np.minimum(symbols.successors(targets), np.repeat(pointers[parents + 1], siblings))
             children = np.repeat(np.where(symbols[places] == targets, places - 1, -1), np.diff(steps, append=len(rows)))
             rows, nodes = rows[children >= 0], children[children >= 0]
         codes[rows], is_stored[rows] = self.path_codes[nodes], True

@@ -67,13 +67,17 @@ def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[n
         yield address, _unpack_all(parcel for _, parcel in group)
 
 
-def add_up(parts: Iterable[Columns]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of ``(key, number)`` records, sorted, with their sums. Memory grows only with the keys."""
-    keys = numbers = np.zeros(0, dtype=np.int64)
-    for more_keys, more_numbers in parts:
-        keys, numbers = np.concatenate([keys, more_keys]), np.concatenate([numbers, more_numbers])
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        firsts = run_starts(keys)
-        keys, numbers = keys[firsts], np.add.reduceat(numbers[order], firsts)
-    return keys, numbers
+def add_runs(keys: np.ndarray, *numbers: np.ndarray) -> Columns:
+    """One record for each run of equal keys, with the sums of its numbers."""
+    firsts = run_starts(keys)
+    return [keys[firsts], *(np.add.reduceat(column, firsts) for column in numbers)]
+
+
+def add_up(parts: Iterable[Columns]) -> Columns:
+    """One record per key, the first column, in order and with the others summed. Memory grows only with the keys."""
+    totals = []
+    for part in parts:
+        columns = [np.concatenate(pair) for pair in zip(totals, part, strict=True)] if totals else part
+        order = np.argsort(columns[0], kind="stable")
+        totals = add_runs(*(column[order] for column in columns))
+    return totals
