@@ -9,7 +9,7 @@ conversation in one task: messages are numbered range by range and ordered by :m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.joins import join_summary
+from shutterwatch.llm.joins import broadcast_if_small, join_summary
 from shutterwatch.llm.reply_trees import MESSAGE, reply_order
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.runtime.checkpoints import materialize
@@ -49,8 +49,8 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     return split.withColumn("parsed", F.transform("raw", parse)).withColumn("lines", F.filter("parsed", is_content))
 
 
-def _excerpts(messages: DataFrame) -> DataFrame:
-    """Per message, ``excerpts``: the ``level``, ``hash`` and ``length`` of each passage's lines and sentences."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each ``row`` with its own ``content``, and as ``excerpts`` the level, hash and length of lines and sentences."""
 
     def of_level(level: Column) -> Column:
         lines = F.filter("lines", lambda line: line["level"] == level)["text"]
@@ -64,7 +64,9 @@ def _excerpts(messages: DataFrame) -> DataFrame:
         )
 
     excerpts = F.flatten(F.transform(F.array_distinct("lines.level"), of_level))
-    return _with_lines(messages).select("thread", "place", excerpts.alias("excerpts"))
+    own_lines = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["text"], "\n")
+    columns = {"row": F.monotonically_increasing_id(), "content": F.btrim(own_lines, F.lit("\n")), "excerpts": excerpts}
+    return materialize(_with_lines(messages).withColumns(columns).select("thread", "place", "role", *columns))
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
@@ -94,16 +96,14 @@ def link_messages(messages: DataFrame) -> DataFrame:
     last, equal turns are ordered by a hash, and null ids form one conversation. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    messages, key = _identified(messages), ["thread", "place"]
-    distinct = materialize(_excerpts(messages).dropDuplicates(key))
-    numbered = materialize(running_totals(distinct, ["thread"], ["place"], {"number": F.lit(1)}).drop("overall"))
-    links = numbered.drop("excerpts").join(_quoted_messages(numbered), MESSAGE, "left")
+    parsed = _parsed(_identified(messages))
+    distinct = parsed.groupBy("thread", "place").agg(F.min("row").alias("row"))
+    numbers = materialize(running_totals(distinct, ["thread"], ["place"], {"number": F.lit(1)}).select("row", *MESSAGE))
+    numbered = parsed.join(broadcast_if_small(numbers.drop("thread")), "row")
+    links = numbers.join(_quoted_messages(numbered), MESSAGE, "left")
     links = materialize(links.withColumn("reply_to", F.coalesce("quoted", F.nullifzero(F.col("number") - 1))))
-    ordered = links.join(reply_order(links), MESSAGE)
-
-    own_lines = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["text"], "\n")
-    contents = _with_lines(messages).select(*key, "role", F.btrim(own_lines, F.lit("\n")).alias("content"))
-    return contents.dropDuplicates(key).join(ordered, key).select(
+    ordered = broadcast_if_small(links.join(reply_order(links), MESSAGE).drop("thread", "quoted"))
+    return parsed.join(ordered, "row").select(
         "thread.conv_id", "place.turn", "role", "content", "number", "reply_to", "quote_level", "position", "depth"
     )
 

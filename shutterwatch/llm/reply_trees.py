@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.operators.ordering import running_totals
+from shutterwatch.runtime.batches import task_count
 from shutterwatch.runtime.checkpoints import materialize
 
 MESSAGE = ["thread", "number"]
 
+_FEWEST_PER_TASK = 1 << 12
+_MOST_PER_TASK = 1 << 21
+
 
 def _tour(links: DataFrame) -> DataFrame:
     """Each ``step`` and the one ``before`` it: entering a message is its number, and leaving it the negative."""
@@ -31,15 +35,20 @@ def _tour(links: DataFrame) -> DataFrame:
     )
 
 
+def _stored(steps: DataFrame, count: int) -> DataFrame:
+    """Steps are far smaller than the texts for which the session's partitions were chosen, and dwindle."""
+    return materialize(steps.coalesce(task_count(steps.sparkSession, count, _FEWEST_PER_TASK, _MOST_PER_TASK)))
+
+
 def reply_order(links: DataFrame) -> DataFrame:
     """``position`` and ``depth`` of every ``thread`` and ``number``, where one message per thread has no ``reply_to``.
 
     Replies to the same message keep the order of their numbers.
     """
-    steps, settled = materialize(_tour(links)), []
-    while not (jumping := steps.where("before IS NOT NULL")).isEmpty():
-        followers = jumping.selectExpr("thread", "before AS step", "struct(step, entered, open) AS next")
-        pairs = materialize(steps.join(followers, ["thread", "step"], "left"))
+    steps, settled = _stored(_tour(links), 2 * links.count()), []
+    while (counts := steps.selectExpr("count(*) AS steps", "count(before) AS jumping").first()).jumping:
+        followers = steps.selectExpr("thread", "before AS step", "struct(step, entered, open) AS next")
+        pairs = _stored(steps.join(followers, ["thread", "step"], "left"), counts.steps)
         # A step that has added up its whole past stays only as long as another one points at it.
         settled.append(pairs.where("before IS NULL AND next IS NULL").drop("next"))
         followed = pairs.where("next IS NOT NULL")
