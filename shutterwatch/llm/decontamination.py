@@ -12,11 +12,11 @@ of two passages is their weighted Jaccard index: the sum of the smaller weights
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shutterwatch.functions.expressions import array_of
 from shutterwatch.llm.corpus import one_row_per_id, without
 from shutterwatch.llm.joins import broadcast_if_small, shuffle_partitions
 from shutterwatch.runtime.checkpoints import materialize
@@ -25,6 +25,14 @@ _BITS = 64
 _BLOCK_BITS = 11
 _BLOCKS = -(-_BITS // _BLOCK_BITS)
 _WINDOW = ["doc_id", "start", "size"]
+# A bit is set if the shingles that have it hold most of the weight. Bits i and i + 32 are counted together, in the
+# two halves of one sum, as a passage weighs far less than 2^31.
+_SIMHASH = """aggregate(sequence(0, 31), 0L, (bits, i) -> aggregate(
+    entries, 0L, (votes, entry) -> votes + (shiftright(entry.shingle, i) & (shiftleft(1L, 32) + 1)) * entry.weight,
+    votes -> bits
+        | shiftleft(BIGINT(2 * (votes % shiftleft(1L, 32)) > total), i)
+        | shiftleft(BIGINT(2 * shiftright(votes, 32) > total), i + 32)
+)) AS fingerprint"""
 
 
 def _words(text: Column | str) -> Column:
@@ -51,21 +59,9 @@ def _all_shingles(table: DataFrame, key: str, width: int) -> DataFrame:
 def _sketches(shingles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per passage: the ``weights`` of its shingles, their ``total`` and the SimHash ``fingerprint``."""
     weighted = shingles.groupBy(*keys, "shingle").agg(F.sum("rarity").alias("weight"))
-    # Two bits share a sum, in its two halves, as a passage weighs far less than 2^31.
-    half = _BITS // 2
-    votes = [F.sum(F.shiftright("shingle", bit).bitwiseAND(1 << half | 1) * F.col("weight")) for bit in range(half)]
-    passages = weighted.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("total"),
-        F.array(*votes).alias("votes"),
-    )
-
-    def majority(bit: int) -> Column:
-        ayes = F.shiftright(F.col("votes")[bit % half], bit // half * half).bitwiseAND((1 << half) - 1)
-        return F.shiftleft((2 * ayes > F.col("total")).cast("long"), bit)
-
-    fingerprint = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(_BITS)))
-    return passages.select(*keys, "weights", "total", fingerprint.alias("fingerprint"))
+    entries = F.collect_list(F.struct("shingle", "weight")).alias("entries")
+    passages = weighted.groupBy(*keys).agg(entries, F.sum("weight").alias("total"))
+    return materialize(passages.selectExpr(*keys, "map_from_entries(entries) AS weights", "total", _SIMHASH))
 
 
 def _block(fingerprint: Column, block: Column | int) -> Column:
@@ -81,7 +77,7 @@ def _with_blocks(sketches: DataFrame) -> DataFrame:
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Add ``item_id`` and ``distance`` to the windows, once for each item of their ``size`` within the radius."""
     tolerance = radius // _BLOCKS
-    flips = F.lit([flip for flip in range(1 << _BLOCK_BITS) if flip.bit_count() <= tolerance])
+    flips = array_of((flip for flip in range(1 << _BLOCK_BITS) if flip.bit_count() <= tolerance), "int")
     index = _with_blocks(items).withColumn("flip", F.explode(flips))
     index = index.selectExpr("size", "block", "bits ^ flip AS bits", "item_id", "fingerprint AS item_fingerprint")
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
@@ -137,7 +133,7 @@ def find_leaks(
     rarity = highest_rarity + 1 - F.length(F.bin(F.count_distinct("item_id")))
     rarities = broadcast_if_small(item_shingles.groupBy("shingle").agg(rarity.alias("rarity")))
     item_shingles = item_shingles.join(rarities, "shingle")
-    items = materialize(_sketches(item_shingles, ["item_id", "size"]))
+    items = _sketches(item_shingles, ["item_id", "size"])
     wanted = item_shingles.join(items.select("item_id", "total"), "item_id").groupBy("shingle", "size", "rarity")
     wanted = broadcast_if_small(wanted.agg(F.floor(F.min("total") * threshold).alias("needed")))
 
