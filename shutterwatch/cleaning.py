@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shutterwatch import census
 from shutterwatch.functions.periods import month_of, year_of
 from shutterwatch.functions.recoding import binary_label, override_by_key, recode
+from shutterwatch.functions.spelling import cleans_to
 from shutterwatch.functions.text import clean_text, strip_blanks
 from shutterwatch.operators.columns import has_columns, map_columns, merge_twin_columns, present
 from shutterwatch.operators.coordinates import add_degrees
@@ -27,7 +28,8 @@ def cleaned(text: Column) -> Column:
 def is_active(raw_status: Column) -> Column:
     """Whether a status, however it is spelt, says that the premises is open. Null does not."""
     open_statuses = [status for status, meaning in census.STATUS_RECODING.items() if meaning == census.ACTIVE_STATUS]
-    return F.coalesce(cleaned(raw_status).isin(open_statuses), F.lit(False))
+    matches = (cleans_to(raw_status, status, census.TEXT_CORRECTIONS) for status in open_statuses)
+    return F.greatest(F.lit(False), *matches)
 
 
 def merge_premises_ids(records: DataFrame) -> DataFrame:
