@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
+from shutterwatch.llm import ngram_trie
 from shutterwatch.llm.elias_fano import EliasFano
 from shutterwatch.llm.language_model import NgramModel
 from shutterwatch.llm.ngram_tables import RARE, ShardReader, Vocabulary
@@ -87,6 +89,14 @@ def test_a_mapped_trie_finds_paths_and_contexts(tmp_path_factory, stored, asked)
     assert found.tolist() == [paths.get(path, contexts.get(path[:2], 0)) for path in asked + stored]
 
 
+def test_arrays_are_fetched_from_a_store_that_cannot_be_mapped(tmp_path, monkeypatch):
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(ngram_trie, "in_task", lambda name: (store, name))
+    write_arrays("shard.arrow", {"codes": np.arange(5, dtype=np.uint8), "empty": np.zeros(0, np.int64)})
+    fetched = map_arrays("shard.arrow")
+    assert {name: values.tolist() for name, values in fetched.items()} == {"codes": [0, 1, 2, 3, 4], "empty": []}
+
+
 def test_parcels_keep_any_key_and_id():
     columns = np.array([[0, 2**63 - 1, 12345], [-(2**63), 2**63 - 1, -1], [0, 0, 0], [255, 256, 1]])
     assert np.array_equal(unpack(pack(columns)), columns)
