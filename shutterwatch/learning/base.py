@@ -2,6 +2,7 @@
 
 import dataclasses
 from abc import abstractmethod
+from collections import ChainMap
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -124,6 +125,11 @@ class Fit(NamedTuple):
 class Learner(StoredStage, Estimator):
     """The settings of a classifier. ``fit`` takes rows of ``row_id``, ``features`` and a 0/1 ``label``."""
 
+    @property
+    def grows_with_data(self) -> bool:
+        """Whether nothing but the training rows limits the memory that a fitted model takes."""
+        return False
+
     @staticmethod
     @abstractmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[Classifier]:
@@ -142,15 +148,19 @@ class Learner(StoredStage, Estimator):
             return self.train(data)
 
 
-def train_all(data: TrainingSet, fits: Sequence[Fit]) -> list[Classifier]:
-    """Train any mix of learners. Each kind runs as one batch, and no fit is repeated on the same data."""
+def train_all(data: TrainingSet, fits: Sequence[Fit], remember: bool = True) -> list[Classifier]:
+    """Train any mix of learners; each kind runs as one batch.
+
+    Unless told not to ``remember`` them, the training set keeps the models, so that no fit is repeated on it.
+    """
+    fitted = data.shared if remember else ChainMap({}, data.shared)
     keys = [(repr(fit.learner), fit.slots) for fit in fits]
-    new = list({key: fit for key, fit in zip(keys, fits, strict=True) if key not in data.shared}.items())
+    new = list({key: fit for key, fit in zip(keys, fits, strict=True) if key not in fitted}.items())
 
     def train_kind(kind: tuple[Callable, list[int]]) -> None:
         train_batch, positions = kind
         batch_keys, batch = zip(*(new[at] for at in positions), strict=True)
-        data.shared.update(zip(batch_keys, train_batch(data, batch), strict=True))
+        fitted.update(zip(batch_keys, train_batch(data, batch), strict=True))
 
     map_concurrently(data.spark, train_kind, positions_by(fit.learner.train_batch for _, fit in new).items())
-    return [data.shared[key] for key in keys]
+    return [fitted[key] for key in keys]

@@ -76,6 +76,10 @@ class DecisionTreeLearner(Learner):
     min_split: int = 2
     min_leaf: int = 1
 
+    @property
+    def grows_with_data(self) -> bool:
+        return not self.max_depth
+
     @staticmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
         plans = [
@@ -93,6 +97,10 @@ class RandomForestLearner(Learner):
     trees: int = 100
     seed: int = SEED
 
+    @property
+    def grows_with_data(self) -> bool:
+        return not self.max_depth
+
     @staticmethod
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
         grid = split_grid(data)

@@ -14,7 +14,7 @@ from shutterwatch.learning.base import Classifier, Fit, Learner, stack_scores, t
 from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.operators.columns import union_all
 from shutterwatch.runtime.concurrency import map_concurrently
-from shutterwatch.runtime.limits import sort_rows
+from shutterwatch.runtime.limits import sort_rows, subtree_vectors
 from shutterwatch.runtime.small import small_frame
 
 Distribution = Callable[[np.random.Generator], object]
@@ -120,13 +120,30 @@ class Search:
     measure: str = "f1"
 
     def run(self, data: TrainingSet) -> SearchResult:
-        """Validate all candidates. Their fits on all rows ride along in the same passes, which saves the refit."""
+        """Validate all candidates and train the best on all rows.
+
+        All folds share their passes over the data, except where models of unlimited size meet a large training set.
+        Then only one fold's models are held at a time, and only the winner is trained on all rows.
+        """
         if self.measure not in MEASURES:
             raise ValueError(f"Unknown measure {self.measure!r}; use one of: {', '.join(MEASURES)}")
-        folds, count = data.folds(self.folds), len(self.candidates)
-        parts = [*(data.all_slots - fold for fold in folds), data.all_slots]
-        models = train_all(data, [Fit(candidate, slots) for slots in parts for candidate in self.candidates])
-        *by_fold, final = (models[start : start + count] for start in range(0, len(models), count))
-        scores = held_out_scores(data, folds, by_fold)
+        folds = data.folds(self.folds)
+        are_large = any(each.grows_with_data for each in self.candidates) and data.size > subtree_vectors(data.spark)
+        scores = self._score_in_turn(data, folds) if are_large else self._score_together(data, folds)
         best = first_best(scores[self.measure].mean(axis=1))
-        return SearchResult(self.candidates, scores, [data.row_count(fold) for fold in folds], best, final[best])
+        fold_rows = [data.row_count(fold) for fold in folds]
+        return SearchResult(self.candidates, scores, fold_rows, best, self.candidates[best].train(data))
+
+    def _score_together(self, data: TrainingSet, folds: Sequence[Slots]) -> FoldScores:
+        """The fits on all rows ride along and are remembered, which saves the winner's passes."""
+        parts, count = [*(data.all_slots - fold for fold in folds), data.all_slots], len(self.candidates)
+        models = train_all(data, [Fit(candidate, slots) for slots in parts for candidate in self.candidates])
+        return held_out_scores(data, folds, [models[at * count : (at + 1) * count] for at in range(len(folds))])
+
+    def _score_in_turn(self, data: TrainingSet, folds: Sequence[Slots]) -> FoldScores:
+        def score(fold: Slots) -> FoldScores:
+            fits = [Fit(candidate, data.all_slots - fold) for candidate in self.candidates]
+            return held_out_scores(data, [fold], [train_all(data, fits, remember=False)])
+
+        by_fold = [score(fold) for fold in folds]
+        return {measure: np.hstack([scores[measure] for scores in by_fold]) for measure in MEASURES}

@@ -12,7 +12,7 @@ from shutterwatch.learning.base import Fit, Learner, train_all
 from shutterwatch.learning.boosting import BoostedTreesLearner
 from shutterwatch.learning.catalog import train_models
 from shutterwatch.learning.ensembles import StackingLearner, VotingLearner
-from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
+from shutterwatch.learning.forests import DecisionTreeLearner, ForestModel, RandomForestLearner
 from shutterwatch.learning.imported import BrokenModelError, booster_from_leaves, network_from_units
 from shutterwatch.learning.knn import KnnLearner
 from shutterwatch.learning.logistic import LogisticLearner, LogisticModel
@@ -22,8 +22,9 @@ from shutterwatch.learning.scoring import ScoredRows
 from shutterwatch.learning.store import ModelStore
 from shutterwatch.learning.svm import LinearSvmLearner
 from shutterwatch.learning.tuning import Search, first_best, grid, log_uniform, random_draws
+from shutterwatch.runtime.limits import SUBTREE_VECTORS
 from shutterwatch.workspace import Workspace
-from tests.helpers import newton_logistic, pairwise_auc, rows_of, table_of, training_set
+from tests.helpers import configured, newton_logistic, pairwise_auc, rows_of, table_of, training_set
 
 MEMBERS = {
     "forest": RandomForestLearner(max_depth=4, trees=20),
@@ -62,6 +63,23 @@ def test_stacking_is_not_fooled_by_a_member_that_memorises(spark):
     assert abs(stack.weights[0]) < 0.5 < 2 < stack.weights[1]
 
 
+def test_a_search_of_large_trees_keeps_only_the_winner_and_decides_alike(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(400, 2))
+    data = training_set(spark, vectors, vectors[:, 0] + random.logistic(size=400) > 0, slots=2)
+    search = Search(grid(DecisionTreeLearner(), max_depth=[None, 2], min_leaf=[1, 4]), folds=2)
+    with configured(spark, {SUBTREE_VECTORS: 399}):
+        in_turn = search.run(data)
+    assert [model for model in data.shared.values() if isinstance(model, ForestModel)] == [in_turn.model]
+
+    data.shared.clear()
+    together = search.run(data)
+    assert in_turn.best_index == together.best_index
+    for measure, values in together.scores.items():
+        np.testing.assert_allclose(in_turn.scores[measure], values)
+    np.testing.assert_allclose(in_turn.model.kernel()(vectors), together.model.kernel()(vectors))
+
+
 def test_cross_validation_equals_fitting_fold_by_fold(planted, large_plans):
     result = Search([LogisticLearner()], folds=3).run(planted.data)
     rows = planted.data.rows.expanded().toPandas()
