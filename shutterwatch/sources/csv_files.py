@@ -6,6 +6,7 @@ very large file is as parallel as many small ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,9 @@ def decode_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def tidy_header(header: Column) -> Column:
-    """The header in lower case, without a leading byte order mark or the ``?`` that replaced one."""
-    return F.lower(F.regexp_replace(header, r"\A[\x{FEFF}?]", ""))
+    """The header with A-Z in lower case, without a leading byte order mark or the ``?`` that replaced one."""
+    # Census columns have ASCII names, and ``lower`` would first make each JVM build a case table of all of Unicode.
+    return F.translate(F.regexp_replace(header, r"\A[\x{FEFF}?]", ""), ascii_uppercase, ascii_lowercase)
 
 
 def _typed(text: Column, kind: str, parse_int: IntegerParser = parse_whole_number) -> Column:
