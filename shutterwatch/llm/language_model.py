@@ -5,15 +5,15 @@ model, with probabilities quantised to a byte. It is cut into shards of bounded
 corpus. To count or to score, tasks send compressed parcels of n-grams to the shards, so that no machine needs the
 whole model.
 
-Frequent words have a symbol of their own. The rare ones share a symbol within n-grams and divide its probability
-by their exact counts, which have shards of their own.
+Every word keeps its identity in the n-grams. Frequent words travel as short symbols from a table that all tasks map;
+the rare ones travel as their hashes, and their counts have shards of their own.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,17 @@ from shutterwatch.llm.corpus import encoded_texts, one_row_per_id
 from shutterwatch.llm.joins import shuffle_partitions
 from shutterwatch.llm.ngram_scoring import answer, ask, total
 from shutterwatch.llm.ngram_tables import (
-    ADDED_COUNT,
     CHUNK_BYTES,
-    FIRST_WORD,
-    KeyLayout,
+    SIGN_BIT,
     NgramTables,
     RareWords,
     Vocabulary,
+    count_paths,
+    merge_counts,
+    paths_of,
     tokens_of,
 )
-from shutterwatch.llm.parcels import PARCEL_SCHEMA, add_up, receive
+from shutterwatch.llm.parcels import PARCEL_SCHEMA, Columns, add_up, pack_mixed, receive, send, unpack_mixed
 from shutterwatch.runtime.batches import to_batch
 from shutterwatch.runtime.checkpoints import fresh_folder, materialize
 from shutterwatch.sources import filesystem
@@ -82,21 +83,22 @@ def _write_rare_words(words: DataFrame, folder: str, shards: int) -> list[str |
         name = RareWords.write(folder, shard["word"].to_numpy(), shard["frequency"].to_numpy())
         return pa.table({"shard": shard["shard"][:1], "name": [name]})
 
-    dealt = words.withColumn("shard", F.pmod("word", F.lit(shards)))
+    ids = words.withColumn("word", F.col("word").bitwiseOR(SIGN_BIT))
+    dealt = ids.withColumn("shard", F.pmod("word", F.lit(shards)))
     names = dict(dealt.groupBy("shard").applyInArrow(write, "shard long, name string").collect())
     return [names.get(shard) for shard in range(shards)]
 
 
 def _map_ngrams(
-    texts: DataFrame, tables: NgramTables, produce: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    texts: DataFrame, tables: NgramTables, words: int, produce: Callable[[Columns], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``produce`` to the n-gram keys of each chunk of texts."""
+    """Apply ``produce`` to the n-grams of ``words`` words in each chunk of texts."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(tables.folder)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             tokens = tokens_of(chunk["text"])
-            yield produce(tables.layout.keys(vocabulary.symbols(tokens), tokens.offsets))
+            yield produce(paths_of(vocabulary.ids(tokens), tokens.offsets, words))
 
     return texts.mapInArrow(convert, schema)
 
@@ -105,25 +107,52 @@ def _place_borders(texts: DataFrame, tables: NgramTables, tokens: int, shard_tok
     """Cut the contexts at the quantiles of a sample. The borders decide where n-grams lie, not what they score."""
     share = min(1.0, _READ_PER_SHARD / shard_tokens)
     stride = math.ceil(shard_tokens * share / _SAMPLES_PER_SHARD)
-    read = texts.sample(share, seed=0)
-    drawn = _map_ngrams(read, tables, lambda keys: pa.record_batch({"key": keys[::stride]}), "key long")
-    contexts = np.sort(drawn.toArrow()["key"].to_numpy()) >> tables.layout.bits
+
+    def draw(paths: Columns) -> pa.RecordBatch:
+        return pa.record_batch({"route": tables.routes([column[::stride] for column in paths])})
+
+    drawn = _map_ngrams(texts.sample(share, seed=0), tables, tables.order, draw, "route long")
+    contexts = np.sort(drawn.toArrow()["route"].to_numpy())
     step = max(1, round(len(contexts) / max(1, math.ceil(tokens / shard_tokens))))
     return replace(tables, borders=np.unique(contexts[step::step]))
 
 
+def _bigram_parcels(texts: DataFrame, tables: NgramTables) -> DataFrame:
+    """Counted bigrams for their shards. Those that end in a rare word first fetch its unigram code from its shard."""
+
+    def count(paths: Columns) -> pa.RecordBatch:
+        before, last, counts = count_paths(paths, np.ones_like(paths[0]))
+        addresses, rare = tables.shards([before, last]), np.flatnonzero(last < 0)
+        addresses[rare] = tables.word_shards(last[rare])
+        return send(addresses, [before, last, np.zeros_like(last), counts], pack_mixed)
+
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, rare_words = Vocabulary(tables.folder), lru_cache(maxsize=1)(tables.rare_words)
+        for batch in batches:
+            is_complete = batch["address"].to_numpy() <= len(tables.borders)
+            yield batch.filter(is_complete)
+            for address, records in receive([batch.filter(~is_complete)], unpack_mixed):
+                for before, last, _, counts in records:
+                    codes = vocabulary.codes_for(rare_words(address).counts(last))
+                    yield tables.parcels([before, last], codes.astype(np.int64), counts)
+
+    counted = _map_ngrams(texts, tables, 2, count, PARCEL_SCHEMA)
+    return counted.hint("rebalance", "address").sortWithinPartitions("address").mapInArrow(add_codes, PARCEL_SCHEMA)
+
+
 def _add_order(texts: DataFrame, tables: NgramTables, discount: float) -> NgramTables:
     words, shards = len(tables.files) + 2, len(tables.borders) + 1
 
-    def count(keys: np.ndarray) -> pa.RecordBatch:
-        return tables.parcels(*np.unique(tables.layout.shorten(keys, words), return_counts=True), words)
+    def count(paths: Columns) -> pa.RecordBatch:
+        *distinct, counts = count_paths(paths, np.ones_like(paths[0]))
+        return tables.parcels(distinct, counts)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, records in receive(batches):
-            keys, counts = add_up((tables.layout.join(paths), counts) for *paths, counts in records)
-            yield pa.record_batch({"shard": [shard], "name": [tables.write_shard(keys, counts, discount)]})
+        for shard, records in receive(batches, unpack_mixed):
+            yield pa.record_batch({"shard": [shard], "name": [tables.write_shard(merge_counts(records), discount)]})
 
-    parcels = _map_ngrams(texts, tables, count, PARCEL_SCHEMA).repartitionById(shards, "address")
+    parcels = _bigram_parcels(texts, tables) if words == 2 else _map_ngrams(texts, tables, words, count, PARCEL_SCHEMA)
+    parcels = parcels.repartitionById(shards, "address")
     names = dict(parcels.mapInArrow(build, "shard long, name string").collect())
     return replace(tables, files=(*tables.files, [names.get(shard) for shard in range(shards)]))
 
@@ -154,20 +183,20 @@ class NgramModel:
     ) -> "NgramModel":
         """Learn from all documents and store the model in a new ``folder``, by default under the checkpoint folder.
 
-        At most ``symbols`` words get a symbol, and no more than fit ``63 // order`` bits. A shard covers about
-        ``shard_tokens`` tokens of the corpus, which bounds a task's memory and has no effect on the scores.
+        At most ``symbols`` words are in the table that all tasks map, and a shard covers about ``shard_tokens``
+        tokens of the corpus. Both bound a task's memory and have no effect on the scores.
         """
         if not 2 <= order <= 5 or not 0 < discount < 1:
             raise ValueError("The order must be 2 to 5, and the discount must lie between 0 and 1")
-        spark, layout = documents.sparkSession, KeyLayout(order)
+        spark = documents.sparkSession
         texts = encoded_texts(one_row_per_id(documents.select("doc_id", "text")))
         folder = filesystem.make_folder(spark, folder or fresh_folder(spark, "ngram-model"))
         with _freeing_shuffles(spark):
             words = materialize(_word_counts(texts))
-            tokens, types, rare_up_to = _write_vocabulary(words, folder, min(symbols, (1 << layout.bits) - FIRST_WORD))
+            tokens, types, rare_up_to = _write_vocabulary(words, folder, symbols)
             rare = words.where(F.col("frequency") <= rare_up_to)
             word_files = _write_rare_words(rare, folder, types // shard_tokens + 1)
-            tables = NgramTables(folder, layout, np.zeros(0, dtype=int), word_files)
+            tables = NgramTables(folder, order, np.zeros(0, dtype=int), word_files)
             tables = _place_borders(texts, tables, tokens, shard_tokens)
             for _ in range(order - 1):
                 tables = _add_order(texts, tables, discount)
@@ -179,8 +208,8 @@ class NgramModel:
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """The model that :meth:`fit` stored in ``folder``."""
         note = filesystem.read_note(spark, f"{folder}/model.json")
-        (folder,), layout = filesystem.matching_paths(spark, folder), KeyLayout(len(note["files"]) + 1)
-        tables = NgramTables(folder, layout, np.array(note["borders"], int), note["word_files"], tuple(note["files"]))
+        (folder,), order = filesystem.matching_paths(spark, folder), len(note["files"]) + 1
+        tables = NgramTables(folder, order, np.array(note["borders"], int), note["word_files"], tuple(note["files"]))
         return cls(tables, *note["corpus"])
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -189,10 +218,9 @@ class NgramModel:
         ``base_score`` is that of the whole text under the exact add-0.1 unigram model, ``score`` under this one.
         """
         texts = encoded_texts(one_row_per_id(documents.select("doc_id", "text")))
-        unknown = math.log10(ADDED_COUNT / (self.tokens + ADDED_COUNT * (self.types + 1)))
         # Any task can map any shard, so Spark may divide the parcels of a much used one among several.
         return (
-            texts.mapInArrow(partial(ask, self.tables, unknown), PARCEL_SCHEMA)
+            texts.mapInArrow(partial(ask, self.tables), PARCEL_SCHEMA)
             .hint("rebalance", "address")
             .sortWithinPartitions("address")
             .mapInArrow(partial(answer, self.tables, shuffle_partitions(texts.sparkSession)), PARCEL_SCHEMA)

@@ -4,7 +4,6 @@ Answers are records of a document's id and its ``TERMS``. Logarithms travel as w
 their sums do not depend on the order of addition.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,70 +13,70 @@ from shutterwatch.llm.arrays import text_chunks
 from shutterwatch.llm.ngram_tables import (
     ADDED_COUNT,
     CHUNK_BYTES,
-    RARE,
+    UNKNOWN,
     NgramTables,
     RareWords,
     ShardReader,
     Vocabulary,
+    paths_of,
     tokens_of,
 )
-from shutterwatch.llm.ngram_trie import COST_UNITS
-from shutterwatch.llm.parcels import Columns, add_runs, add_up, receive, send
+from shutterwatch.llm.ngram_trie import COST_UNITS, costs_of
+from shutterwatch.llm.parcels import Columns, add_runs, add_up, pack_mixed, receive, send, unpack_mixed
 from shutterwatch.runtime.hashing import mix
 
 TERMS = ("n_tokens", "n_known", "base_score", "score")
 _LOG_UNITS = 1 << 32
+_UNITS_PER_COST = -(_LOG_UNITS // COST_UNITS)
 
 
 def _in_units(logarithms: np.ndarray) -> np.ndarray:
     return np.rint(logarithms * _LOG_UNITS).astype(np.int64)
 
 
-def ask(tables: NgramTables, unknown: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ask(tables: NgramTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Address the texts' n-grams to their shards, and their rare words to the word shards that follow those.
 
-    The last address gets what is known already: the unigram terms if every rare word had the log10 probability
-    of an ``unknown`` one.
+    The last address gets what is known already: the unigram terms if every rare word were an unknown one.
     """
-    vocabulary, first_word_shard = Vocabulary(tables.folder), len(tables.borders) + 1
+    vocabulary, last_address = Vocabulary(tables.folder), len(tables.borders) + 1 + len(tables.word_files)
     for chunk in text_chunks(batches, CHUNK_BYTES):
         ids, tokens = chunk["doc_id"].to_numpy(), tokens_of(chunk["text"])
-        symbols, owners = vocabulary.symbols(tokens), np.repeat(ids, tokens.counts)
-        yield tables.parcels(tables.layout.keys(symbols, tokens.offsets), owners, tables.layout.order)
+        words, owners = vocabulary.ids(tokens), np.repeat(ids, tokens.counts)
+        yield tables.parcels(paths_of(words, tokens.offsets, tables.order), owners)
 
-        rare = np.flatnonzero(symbols == RARE)
-        words, rare_counts = tokens.hashes[rare].view(np.int64), np.diff(np.searchsorted(rare, tokens.offsets))
-        yield send(first_word_shard + words % len(tables.word_files), [words, owners[rare]])
+        rare = np.flatnonzero(words < 0)
+        yield send(tables.word_shards(words[rare]), [words[rare], owners[rare]], pack_mixed)
 
-        among_rare = rare_counts * (unknown - math.log10(vocabulary.probabilities[RARE]))
-        of_symbols = np.add.reduceat(np.log10(vocabulary.probabilities[symbols]), tokens.offsets[:-1])
-        terms = [tokens.counts, tokens.counts - rare_counts, _in_units(of_symbols + among_rare), _in_units(among_rare)]
-        yield send(np.full(len(ids), first_word_shard + len(tables.word_files)), [ids, *terms])
+        known = tokens.counts - np.diff(np.searchsorted(rare, tokens.offsets))
+        base = np.add.reduceat(np.log10(vocabulary.probabilities[np.maximum(words, UNKNOWN)]), tokens.offsets[:-1])
+        terms = [tokens.counts, known, _in_units(base), np.zeros_like(ids)]
+        yield send(np.full(len(ids), last_address), [ids, *terms], pack_mixed)
 
 
 def _ngram_terms(tables: NgramTables, records: Iterator[np.ndarray]) -> Iterator[Columns]:
     reader = ShardReader(tables)
     for *paths, owners in records:
-        ids, costs = add_runs(owners, reader.full_costs(tables.layout.join(paths)))
-        yield [ids, *[np.zeros_like(ids)] * 3, costs * -(_LOG_UNITS // COST_UNITS)]
+        ids, costs = add_runs(owners, reader.full_costs(paths))
+        yield [ids, *[np.zeros_like(ids)] * 3, costs * _UNITS_PER_COST]
 
 
-def _rare_word_terms(shard: RareWords, records: Iterator[np.ndarray]) -> Iterator[Columns]:
-    """What the rare words that the corpus has gain over unknown ones."""
+def _rare_word_terms(vocabulary: Vocabulary, shard: RareWords, records: Iterator[np.ndarray]) -> Iterator[Columns]:
+    """What the rare words that the corpus has gain over unknown ones, and the unigram costs of both."""
     for words, owners in records:
         counts = shard.counts(words)
-        gains = _in_units(np.log10(counts / ADDED_COUNT + 1))
-        yield add_runs(owners, np.zeros_like(owners), (counts > 0).astype(np.int64), gains, gains)
+        gains, costs = _in_units(np.log10(counts / ADDED_COUNT + 1)), costs_of(vocabulary.codes_for(counts))
+        yield add_runs(owners, np.zeros_like(owners), (counts > 0).astype(np.int64), gains, costs * _UNITS_PER_COST)
 
 
 def answer(tables: NgramTables, addresses: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Look up what was asked, and deal the terms to so many ``addresses`` by document."""
-    for address, records in receive(batches):
+    for address, records in receive(batches, unpack_mixed):
         word_shard = address - len(tables.borders) - 1
         if word_shard < 0:
             records = _ngram_terms(tables, records)
         elif word_shard < len(tables.word_files):
-            records = _rare_word_terms(RareWords(tables.folder, tables.word_files[word_shard]), records)
+            records = _rare_word_terms(Vocabulary(tables.folder), tables.rare_words(address), records)
         yield from (send(mix(terms[0].view(np.uint64)) % addresses, terms) for terms in records)
 
 

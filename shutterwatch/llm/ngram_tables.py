@@ -1,23 +1,26 @@
 """The sharded tables of an n-gram model, as one task builds and reads them.
 
-An n-gram is one 63-bit key: the word before the predicted one, then the words before that, and last the predicted
-word. Shorter n-grams leave the slots of the farthest words at 0. Shards are ranges of contexts, so a shard finds
-the shorter n-grams that it backs off to in its own range, but for one context per order.
+Every word has an id of its own: a small symbol if it is frequent, and otherwise its hash with the sign bit set.
+N-grams are paths, one column of ids per word: the word before the predicted one, then the words before that, and
+last the predicted word. Shards are ranges of contexts, so a shard finds the shorter n-grams that it backs off to in
+its own range, but for one context per order. Each shard numbers the rare words that it holds for its trie.
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from shutterwatch.llm.arrays import run_starts, runs
+from shutterwatch.llm.arrays import run_starts
 from shutterwatch.llm.ngram_trie import COST_UNITS, NgramTrie, costs_of, map_arrays, quantize, write_arrays
-from shutterwatch.llm.parcels import Columns, send
+from shutterwatch.llm.parcels import WORKING_RECORDS, Columns, pack_mixed, send
 from shutterwatch.llm.words import Words, split_words
 from shutterwatch.runtime.batches import row_chunks
 
-START, RARE, FIRST_WORD = 1, 2, 3
+START, UNKNOWN, FIRST_WORD = 1, 2, 3
+SIGN_BIT = -(1 << 63)
 ADDED_COUNT = 0.1
 # Text whose n-grams are sent together; larger chunks repeat more of them and fill fewer, fuller parcels.
 CHUNK_BYTES = 4 << 20
@@ -32,7 +35,7 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 class Vocabulary:
-    """The symbols of the frequent words, by falling count, and the unigram distribution over all symbols.
+    """The symbols of the frequent words, by falling count, and their unigram probabilities.
 
     The words' hashes are sorted, and a directory tells where those with the same leading bits begin.
     """
@@ -45,32 +48,36 @@ class Vocabulary:
 
     @staticmethod
     def write(folder: str, hashes: np.ndarray, counts: np.ndarray, tokens: int, types: int) -> None:
-        """Store the frequent words. ``RARE`` gets the probability of all other words, the unknown one included."""
+        """Store the frequent words. ``UNKNOWN`` gets the probability of a word that the corpus lacks."""
         order, leading_bits = np.argsort(hashes.view(np.uint64)), len(hashes).bit_length() + 1
         hashes, counts = hashes[order].view(np.uint64), counts[order]
         prefixes = np.arange(1 << leading_bits, dtype=np.uint64) << 64 - leading_bits
         symbols = np.argsort(np.argsort(-counts, kind="stable")) + FIRST_WORD
         weights = np.full(FIRST_WORD + len(counts), ADDED_COUNT)
         weights[symbols] += counts
-        weights[RARE] += tokens - counts.sum() + ADDED_COUNT * (types - len(counts))
         probabilities = weights / (tokens + ADDED_COUNT * (types + 1))
         arrays = {
             "hashes": np.append(hashes, ~np.uint64(0)),
             "directory": np.searchsorted(hashes, prefixes).astype(np.int32),
-            "symbols": np.append(symbols, RARE).astype(np.int32),
+            "symbols": np.append(symbols, -1).astype(np.int32),
             "probabilities": probabilities,
             "codes": quantize(probabilities),
         }
         write_arrays(f"{folder}/vocabulary.arrow", arrays)
 
-    def symbols(self, tokens: Words) -> np.ndarray:
-        """The symbol of every token."""
+    def ids(self, tokens: Words) -> np.ndarray:
+        """The id of every token."""
         places = self._directory[tokens.hashes >> self._shift].astype(np.intp)
         behind = np.flatnonzero(self._hashes[places] < tokens.hashes)
         while len(behind):
             places[behind] += 1
             behind = behind[self._hashes[places[behind]] < tokens.hashes[behind]]
-        return np.where(self._hashes[places] == tokens.hashes, self._symbols[places], RARE).astype(np.int64)
+        rare_ids = tokens.hashes.view(np.int64) | SIGN_BIT
+        return np.where(self._hashes[places] == tokens.hashes, self._symbols[places], rare_ids)
+
+    def codes_for(self, counts: np.ndarray) -> np.ndarray:
+        """The unigram codes of words that the corpus has so often."""
+        return quantize((counts / ADDED_COUNT + 1) * self.probabilities[UNKNOWN])
 
 
 class RareWords:
@@ -93,79 +100,132 @@ class RareWords:
         return np.where(self._words[places] == words, self._counts[places], 0)
 
 
-@dataclass(frozen=True)
-class KeyLayout:
-    """How the symbols of an n-gram of up to ``order`` words lie in a key."""
+def _rare_ids(paths: Columns) -> np.ndarray:
+    """The distinct ids of the rare words in order, and then a 0 at which every search ends."""
+    ids = np.sort(np.concatenate([*(column[column < 0] for column in paths), [0]]))
+    return ids[run_starts(ids)]
 
-    order: int
 
-    @property
-    def bits(self) -> int:
-        """The width of a symbol."""
-        return 63 // self.order
+def _numbered(ids: np.ndarray, rare_ids: np.ndarray, first: int) -> np.ndarray:
+    """The ids as symbols: ``rare_ids`` count from ``first`` on, and other rare words are ``UNKNOWN``."""
+    symbols, rare = ids.copy(), np.flatnonzero(ids < 0)
+    places = np.searchsorted(rare_ids, ids[rare])
+    symbols[rare] = np.where(rare_ids[places] == ids[rare], first + places, UNKNOWN)
+    return symbols
+
+
+def _sort_keys(paths: Columns) -> np.ndarray:
+    """Numbers that compare as the paths do in a trie, where rare words follow the frequent ones."""
+    keys = np.zeros(len(paths[0]), dtype=np.int64)
+    for column in paths:
+        rare, first = np.flatnonzero(column < 0), int(column.max(initial=0)) + 1
+        rare_ids, ranks = np.unique(column[rare], return_inverse=True)
+        span = first + len(rare_ids)
+        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= span
+        keys += np.maximum(column, 0)
+        keys[rare] += first + ranks
+    return keys
+
+
+def count_paths(paths: Columns, counts: np.ndarray) -> Columns:
+    """The distinct paths in the order of a trie, followed by a column of their summed counts."""
+    keys = _sort_keys(paths)
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    kept = order[firsts]
+    return [*(column[kept] for column in paths), np.add.reduceat(counts[order], firsts)]
+
 
-    def keys(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The full n-gram that ends in each token; ``START`` stands for whatever precedes a text."""
-        keys, earlier = symbols.copy(), symbols
-        for slot in reversed(range(1, self.order)):
-            earlier = np.roll(earlier, 1)
-            earlier[offsets[:-1]] = START
-            keys |= earlier << slot * self.bits
-        return keys
+def merge_counts(parts: Iterable[Columns]) -> Columns:
+    """:func:`count_paths` over one or more parts of such columns. Memory grows only with the distinct paths."""
+    waiting, limit = [], 4 * WORKING_RECORDS
 
-    def shorten(self, keys: np.ndarray, words: int) -> np.ndarray:
-        """The n-grams of just the last ``words`` words."""
-        return keys & ~((1 << (self.order - words) * self.bits) - 1 << self.bits)
+    def merged() -> Columns:
+        *paths, counts = (np.concatenate(pieces) for pieces in zip(*waiting, strict=True))
+        waiting.clear()
+        return count_paths(paths, counts)
 
-    def paths(self, keys: np.ndarray, words: int) -> list[np.ndarray]:
-        """The symbols of n-grams of ``words`` words, one column per slot."""
-        return [keys >> slot * self.bits & (1 << self.bits) - 1 for slot in self._slots(words)]
+    for part in parts:
+        if sum(len(columns[0]) for columns in waiting) > limit:
+            waiting.append(merged())
+            limit = max(limit, 2 * len(waiting[0][0]))
+        waiting.append(part)
+    return merged()
 
-    def join(self, paths: Columns) -> np.ndarray:
-        """The inverse of :meth:`paths`."""
-        return sum(column << slot * self.bits for column, slot in zip(paths, self._slots(len(paths)), strict=True))
 
-    def _slots(self, words: int) -> list[int]:
-        return [*range(self.order - 1, self.order - words, -1), 0]
+def paths_of(ids: np.ndarray, offsets: np.ndarray, words: int) -> Columns:
+    """The n-gram of ``words`` words that ends in each token; ``START`` stands for whatever precedes a text."""
+    context, earlier = [], ids
+    for _ in range(words - 1):
+        earlier = np.roll(earlier, 1)
+        earlier[offsets[:-1]] = START
+        context.append(earlier)
+    return [*context, ids]
 
 
 @dataclass(frozen=True)
 class NgramTables:
     """Where a model's tries are: ``files[words - 2][shard]`` in ``folder``, with the shards' context ``borders``.
 
-    The counts of a rare word are in ``word_files[hash % len(word_files)]``.
+    The counts of a rare word are in ``word_files[id % len(word_files)]``.
     """
 
     folder: str
-    layout: KeyLayout
+    order: int
     borders: np.ndarray
     word_files: list[str | None]
     files: tuple[list[str | None], ...] = ()
 
-    def shards(self, keys: np.ndarray) -> np.ndarray:
+    def routes(self, paths: Columns) -> np.ndarray:
+        """The low bits of each context's ids, side by side. They decide where an n-gram lies, not which it is."""
+        bits = 63 // self.order
+        return sum((column & (1 << bits) - 1) << 63 - slot * bits for slot, column in enumerate(paths[:-1], 1))
+
+    def shards(self, paths: Columns) -> np.ndarray:
         """The shard of each n-gram."""
-        return np.searchsorted(self.borders, keys >> self.layout.bits, "right")
+        return np.searchsorted(self.borders, self.routes(paths), "right")
+
+    def word_shards(self, ids: np.ndarray) -> np.ndarray:
+        """The address of each rare word's shard; these follow the shards of the n-grams."""
+        return len(self.borders) + 1 + ids % len(self.word_files)
+
+    def rare_words(self, address: int) -> RareWords:
+        """The word shard at an address."""
+        return RareWords(self.folder, self.word_files[address - len(self.borders) - 1])
 
-    def parcels(self, keys: np.ndarray, numbers: np.ndarray, words: int) -> pa.RecordBatch:
-        """Address n-grams of ``words`` words to their shards, as records of their symbols and a number."""
-        return send(self.shards(keys), [*self.layout.paths(keys, words), numbers])
+    def parcels(self, paths: Columns, *numbers: np.ndarray) -> pa.RecordBatch:
+        """Address n-grams to their shards, as records of their ids and some numbers."""
+        return send(self.shards(paths), [*paths, *numbers], pack_mixed)
 
-    def write_shard(self, keys: np.ndarray, counts: np.ndarray, discount: float) -> str:
+    def write_shard(self, records: Columns, discount: float) -> str:
         """Smooth and store one shard of the next order, whose counts are complete; returns the file's name.
 
+        A record is a path and its count. Between them, a bigram has the unigram code of its last word if that is rare.
         Every n-gram gives up ``discount`` of its count, and its context spreads that by the next shorter model.
         Each attempt writes under a new name, so a task that is lost halfway spoils nothing.
         """
         words, reader = len(self.files) + 2, ShardReader(self)
-        contexts = run_starts(keys >> self.layout.bits)
-        totals, types = np.add.reduceat(counts, contexts), np.diff(contexts, append=len(keys))
+        paths, counts = records[:words], records[-1]
+        contexts = run_starts(*paths[:-1])
+        totals, types = np.add.reduceat(counts, contexts), np.diff(contexts, append=len(counts))
         spread, owners = discount * types / totals, np.repeat(np.arange(len(types)), types)
-        codes = np.empty(len(keys), dtype=np.uint8)
-        for part in row_chunks(len(keys), 1, _LOOKUPS_AT_ONCE):
-            shorter = np.exp(reader.costs(keys[part], words - 1) * (-np.log(10) / COST_UNITS))
+        codes, last_codes = np.empty((2, len(counts)), dtype=np.uint8)
+        for part in row_chunks(len(counts), 1, _LOOKUPS_AT_ONCE):
+            costs, last_codes[part] = reader.costs([column[part] for column in (*paths[:-2], paths[-1])])
+            if words == 2:
+                last_codes[part] = records[words][part]
+                costs += costs_of(last_codes[part])
+            shorter = np.exp(costs * (-np.log(10) / COST_UNITS))
             codes[part] = quantize((counts[part] - discount) / totals[owners[part]] + spread[owners[part]] * shorter)
-        name = f"order{words}-{uuid.uuid4().hex}.arrow"
-        write_arrays(f"{self.folder}/{name}", NgramTrie.encode(self.layout.paths(keys, words), quantize(spread), codes))
+
+        rare_ids, ends_rare = _rare_ids(paths), paths[-1] < 0
+        symbols = [_numbered(column, rare_ids, reader.first_rare) for column in paths]
+        rare_codes = np.zeros(len(rare_ids), dtype=np.uint8)
+        rare_codes[symbols[-1][ends_rare] - reader.first_rare] = last_codes[ends_rare]
+        name, trie = f"order{words}-{uuid.uuid4().hex}.arrow", NgramTrie.encode(symbols, quantize(spread), codes)
+        write_arrays(f"{self.folder}/{name}", {"rare_ids": rare_ids, "rare_codes": rare_codes, **trie})
         return name
 
 
@@ -174,30 +234,44 @@ class ShardReader:
 
     def __init__(self, tables: NgramTables):
         self._tables, self._unigram_codes = tables, Vocabulary(tables.folder).codes
-        self._tries: dict[str, NgramTrie] = {}
-
-    def full_costs(self, keys: np.ndarray) -> np.ndarray:
-        """:meth:`costs` under the whole model, for keys in any order."""
-        # Positions replace the keys' last bits, as sorting numbers is much faster than finding their order.
-        bits, costs = len(keys).bit_length(), np.empty_like(keys)
-        order = np.sort(keys >> bits << bits | np.arange(len(keys))) & (1 << bits) - 1
-        for part in row_chunks(len(keys), 1, _LOOKUPS_AT_ONCE):
-            costs[order[part]] = self.costs(keys[order[part]], self._tables.layout.order)
+        self.first_rare = len(self._unigram_codes)
+        self._tries: dict[str, tuple[np.ndarray, np.ndarray, NgramTrie]] = {}
+
+    def full_costs(self, paths: Columns) -> np.ndarray:
+        """The costs of n-grams in any order, less the unigram cost of a rare last word, which its word shard adds."""
+        # Positions replace the routes' last bits, as sorting numbers is much faster than finding their order.
+        routes = self._tables.routes(paths)
+        bits, costs = len(routes).bit_length(), np.empty_like(routes)
+        order = np.sort(routes >> bits << bits | np.arange(len(routes))) & (1 << bits) - 1
+        for part in row_chunks(len(routes), 1, _LOOKUPS_AT_ONCE):
+            found, last_codes = self.costs([column[order[part]] for column in paths])
+            costs[order[part]] = found - costs_of(last_codes)
         return costs
 
-    def costs(self, keys: np.ndarray, words: int) -> np.ndarray:
-        """The cost of each sorted key's last word under the model of ``words`` words, backing off where needed."""
-        layout = self._tables.layout
-        keys = layout.shorten(keys, words)
-        if words == 1:
-            return costs_of(self._unigram_codes[keys])
-        is_stored, codes = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.uint8)
-        shards = self._tables.shards(keys)
-        for rows in runs(shards):
-            if name := self._tables.files[words - 2][shards[rows.start]]:
-                if name not in self._tries:
-                    self._tries[name] = NgramTrie(map_arrays(f"{self._tables.folder}/{name}"))
-                is_stored[rows], codes[rows] = self._tries[name].look_up(layout.paths(keys[rows], words))
-        costs = costs_of(codes)
-        costs[~is_stored] += self.costs(keys[~is_stored], words - 1)
-        return costs
+    def costs(self, paths: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each path's last word, backing off where needed, and that word's unigram code if it is rare.
+
+        A shard knows a rare word only after words that it has followed. Elsewhere its unigram code counts as 0.
+        """
+        last = paths[-1]
+        is_stored, (codes, last_codes) = np.zeros(len(last), dtype=bool), np.zeros((2, len(last)), dtype=np.uint8)
+        if len(paths) == 1:
+            return costs_of(self._unigram_codes[np.maximum(last, 0)] * (last >= 0)), last_codes
+        shards = self._tables.shards(paths)
+        for shard in np.unique(shards[run_starts(shards)]):
+            if name := self._tables.files[len(paths) - 2][shard]:
+                rows, (rare_ids, rare_codes, trie) = np.flatnonzero(shards == shard), self._open(name)
+                symbols = [_numbered(column[rows], rare_ids, self.first_rare) for column in paths]
+                is_stored[rows], codes[rows] = trie.look_up(symbols)
+                rare = np.flatnonzero(is_stored[rows] & (symbols[-1] >= self.first_rare))
+                last_codes[rows[rare]] = rare_codes[symbols[-1][rare] - self.first_rare]
+        costs, missing = costs_of(codes), np.flatnonzero(~is_stored)
+        shorter, last_codes[missing] = self.costs([column[missing] for column in (*paths[:-2], last)])
+        costs[missing] += shorter
+        return costs, last_codes
+
+    def _open(self, name: str) -> tuple[np.ndarray, np.ndarray, NgramTrie]:
+        if name not in self._tries:
+            arrays = map_arrays(f"{self._tables.folder}/{name}")
+            self._tries[name] = arrays.pop("rare_ids"), arrays.pop("rare_codes"), NgramTrie(arrays)
+        return self._tries[name]

@@ -1,6 +1,6 @@
 """Shuffle many small records as compressed parcels, at a few bytes each instead of a Spark row each."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -40,18 +40,35 @@ def unpack(parcel: bytes) -> np.ndarray:
     return columns.view("<i8")[..., 0]
 
 
-def send(addresses: np.ndarray, columns: Columns) -> pa.RecordBatch:
+def pack_mixed(columns: Columns) -> bytes:
+    """Like :func:`pack`, for small numbers among which a few negative ones would need all byte positions."""
+    small = pack([np.maximum(column, -1) + 1 for column in columns])
+    negative = np.concatenate([column[column < 0] for column in columns])
+    return len(small).to_bytes(4, "little") + small + (pack([negative]) if len(negative) else b"")
+
+
+def unpack_mixed(parcel: bytes) -> np.ndarray:
+    """The inverse of :func:`pack_mixed`, with a row per column."""
+    end = 4 + int.from_bytes(parcel[:4], "little")
+    columns = unpack(parcel[4:end])
+    columns -= 1
+    if end < len(parcel):
+        columns[columns < 0] = unpack(parcel[end:])[0]
+    return columns
+
+
+def send(addresses: np.ndarray, columns: Columns, packer: Callable = pack) -> pa.RecordBatch:
     """One row per address, with a parcel of its records in their order."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     addresses = addresses[order].astype(np.int32)
-    parcels = [pack([column[order[rows]] for column in columns]) for rows in runs(addresses)]
+    parcels = [packer([column[order[rows]] for column in columns]) for rows in runs(addresses)]
     return pa.record_batch({"address": addresses[run_starts(addresses)], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _unpack_all(parcels: Iterable[pa.BinaryScalar]) -> Iterator[np.ndarray]:
+def _unpack_all(parcels: Iterable[pa.BinaryScalar], unpacker: Callable) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for parcel in parcels:
-        waiting.append(unpack(parcel.as_py()))
+        waiting.append(unpacker(parcel.as_py()))
         size += waiting[-1].shape[1]
         if size >= WORKING_RECORDS:
             yield np.hstack(waiting)
@@ -60,11 +77,13 @@ def _unpack_all(parcels: Iterable[pa.BinaryScalar]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+def receive(
+    batches: Iterable[pa.RecordBatch], unpacker: Callable = unpack
+) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """From rows that are grouped by address: each address, and its records a working set at a time."""
     rows = (row for batch in batches for row in zip(batch["address"].to_pylist(), batch["parcel"], strict=True))
     for address, group in groupby(rows, lambda row: row[0]):
-        yield address, _unpack_all(parcel for _, parcel in group)
+        yield address, _unpack_all((parcel for _, parcel in group), unpacker)
 
 
 def add_runs(keys: np.ndarray, *numbers: np.ndarray) -> Columns:

@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from shutterwatch.llm import ngram_trie
+from shutterwatch.llm import ngram_tables, ngram_trie
 from shutterwatch.llm.elias_fano import EliasFano
 from shutterwatch.llm.language_model import NgramModel
-from shutterwatch.llm.ngram_tables import RARE, ShardReader, Vocabulary
-from shutterwatch.llm.ngram_trie import NgramTrie, map_arrays, write_arrays
-from shutterwatch.llm.parcels import pack, unpack
+from shutterwatch.llm.ngram_tables import FIRST_WORD, ShardReader, Vocabulary, merge_counts
+from shutterwatch.llm.ngram_trie import NgramTrie, costs_of, map_arrays, write_arrays
+from shutterwatch.llm.parcels import pack, pack_mixed, unpack, unpack_mixed
 from shutterwatch.llm.queries import language_model_scores
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, untidy, words_of
@@ -29,24 +29,23 @@ def rounded(probability: float) -> float:
 
 
 class PlainModel:
-    def __init__(self, texts, order: int, rare_up_to: int = 0):
-        self.order, self.rare_up_to, self.followers = order, rare_up_to, defaultdict(Counter)
+    def __init__(self, texts, order: int):
+        self.order, self.followers = order, defaultdict(Counter)
         self.counts = Counter(token for text in texts for token in [*words_of(text), "end"])
         self.mass = self.counts.total() + 0.1 * (len(self.counts) + 1)
-        self.rare = 0.1 + sum(count + 0.1 for count in self.counts.values() if count <= rare_up_to)
         for *context, word in (gram for text in texts for gram in self.grams(text)):
             for skipped in range(order - 1):
                 self.followers[tuple(context[skipped:])][word] += 1
         self.totals = {context: followers.total() for context, followers in self.followers.items()}
 
     def grams(self, text):
-        symbols = [token if self.counts[token] > self.rare_up_to else "rare" for token in [*words_of(text), "end"]]
+        symbols = [*words_of(text), "end"]
         padded = ["start"] * (self.order - 1) + symbols
         return [tuple(padded[at : at + self.order]) for at in range(len(symbols))]
 
     def probability(self, context: tuple, word) -> float:
         if not context:
-            return rounded((self.rare if word == "rare" else self.counts[word] + 0.1) / self.mass)
+            return rounded((self.counts[word] + 0.1) / self.mass)
         shorter, followers = self.probability(context[1:], word), self.followers.get(context)
         if not followers:
             return shorter
@@ -59,7 +58,6 @@ class PlainModel:
         counts = [self.counts[token] for token in [*words_of(text), "end"]]
         base = sum(math.log10((count + 0.1) / self.mass) for count in counts)
         score = sum(math.log10(self.probability(gram[:-1], gram[-1])) for gram in self.grams(text))
-        score += sum(math.log10((count + 0.1) / self.rare) for count in counts if count <= self.rare_up_to)
         return len(counts), sum(count > 0 for count in counts), pytest.approx(base), pytest.approx(score)
 
 
@@ -100,21 +98,42 @@ def test_arrays_are_fetched_from_a_store_that_cannot_be_mapped(tmp_path, monkeyp
 def test_parcels_keep_any_key_and_id():
     columns = np.array([[0, 2**63 - 1, 12345], [-(2**63), 2**63 - 1, -1], [0, 0, 0], [255, 256, 1]])
     assert np.array_equal(unpack(pack(columns)), columns)
+    assert np.array_equal(unpack_mixed(pack_mixed(columns)), columns)
 
 
-@pytest.mark.parametrize(("order", "symbols", "shard_tokens"), [(2, 10**6, 10**6), (3, 40, 700), (4, 10**6, 1500)])
+def test_paths_too_wide_for_one_number_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(ngram_tables, "WORKING_RECORDS", 50)
+    paths = np.random.default_rng(0).choice([3, 2**30, -1, -(2**63)], (5, 3000))
+    *distinct, counts = merge_counts(np.hsplit(np.vstack([paths, np.ones(3000, int)]), 30))
+    assert sorted(zip(zip(*distinct), counts)) == sorted(Counter(zip(*paths)).items())
+
+
+@pytest.mark.parametrize(
+    ("order", "symbols", "shard_tokens"), [(2, 10**6, 10**6), (3, 40, 700), (4, 10**6, 1500), (5, 40, 300)]
+)
 def test_scores_are_those_of_a_plain_model_however_it_is_sharded(spark, tmp_path, order, symbols, shard_tokens):
     training = dict(enumerate([*(prose(seed, 150, 400) for seed in range(30)), "ren " * 2500, *ODD_TEXTS], -5))
     scored = training | {100 + seed: prose(100 + seed, 80, 900) for seed in range(10)}
     NgramModel.fit(untidy(spark, training), str(tmp_path / "model"), order, 0.9, symbols, shard_tokens)
     model = NgramModel.load(spark, str(tmp_path / "model"))
     assert (len(model.tables.borders) > 1) == (shard_tokens < 10**6) and (model.rare_up_to > 0) == (symbols == 40)
-    plain = PlainModel(training.values(), order, model.rare_up_to)
+    plain = PlainModel(training.values(), order)
     assert rows_of(model.score(untidy(spark, scored))) == [(key, *plain.row(text)) for key, text in scored.items()]
 
-    context = model.tables.layout.keys(np.array([3] * (order - 1) + [0]), np.array([0, order]))[-1]
-    every_word = context + np.arange(RARE, len(Vocabulary(model.tables.folder).codes))
-    assert np.sum(10 ** (ShardReader(model.tables).costs(every_word, order) / -4096)) == pytest.approx(1, abs=0.05)
+    vocabulary, unknown = Vocabulary(model.tables.folder), {"words": [-1], "counts": [0]}
+    shards = [unknown, *(map_arrays(f"{model.tables.folder}/{name}") for name in model.tables.word_files if name)]
+    rare, counts = (np.concatenate([shard[name] for shard in shards]) for name in ("words", "counts"))
+    every_word = np.append(rare, np.arange(FIRST_WORD, len(vocabulary.codes)))
+    costs = ShardReader(model.tables).full_costs([*[np.full_like(every_word, FIRST_WORD)] * (order - 1), every_word])
+    costs[: len(rare)] += costs_of(vocabulary.codes_for(counts))
+    assert np.sum(10 ** (costs / -4096)) == pytest.approx(1, abs=0.05)
+
+
+def test_words_without_a_symbol_keep_their_own_ngrams(spark):
+    scored = {1: "amber birch cedar dune", 2: "dune cedar birch amber", 3: "amber birch elm dune"}
+    rows = rows_of(NgramModel.fit(documents_of(spark, {1: scored[1]}), symbols=1).score(documents_of(spark, scored)))
+    assert rows == [(key, *PlainModel([scored[1]], 3).row(text)) for key, text in scored.items()]
+    assert rows[0][-1] > rows[1][-1]
 
 
 def test_a_model_of_nothing_and_nothing_to_score(spark):
