@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.decontamination import drop_contaminated
 from shutterwatch.llm.jaccard import drop_near_duplicates
-from shutterwatch.llm.packing import pack_documents
+from shutterwatch.llm.packing import form_batches
 from shutterwatch.llm.quality import CompressionClassifier
 from shutterwatch.llm.repeats import drop_repeats
 from shutterwatch.llm.tokens import Tokenizer
@@ -40,8 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a padded batch; returns one row per sequence."""
-    return pack_documents(docs, Tokenizer.from_file())
+    """Place every token in a padded batch; returns one row per sequence, with its padded ``input_ids``."""
+    return form_batches(docs, Tokenizer.from_file())
 
 
 STAGES = [

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.arrays import offsets_of
 from shutterwatch.llm.corpus import one_row_per_id
+from shutterwatch.llm.joins import broadcast_if_small
 from shutterwatch.llm.tokens import Tokenizer
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.runtime.batches import to_batch
-from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.checkpoints import fresh_folder, materialize
 from shutterwatch.runtime.small import collect_bounded
 
 
@@ -94,16 +95,40 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, **settings: int)
     return plan_batches(documents.select("doc_id", tokenizer.count().alias("n_tokens")), **settings)
 
 
+def _token_ids(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    return one_row_per_id(documents.select("doc_id", "text")).select("doc_id", tokenizer.encode().alias("tokens"))
+
+
+def _padded_rows(tokens: DataFrame, plan: DataFrame, pad_id: int) -> DataFrame:
+    """The plan with the padded ``input_ids`` of every sequence."""
+    length = F.col("n_tokens").cast("int")
+    own = F.slice("tokens", F.col("token_start").cast("int") + 1, length)
+    padded = F.concat(own, F.array_repeat(F.lit(pad_id), F.col("padded_length") - length))
+    return tokens.join(broadcast_if_small(plan), "doc_id").select(*plan.columns, padded.alias("input_ids"))
+
+
+def form_batches(documents: DataFrame, tokenizer: Tokenizer, pad_id: int = -1, **settings: int) -> DataFrame:
+    """Plan as :func:`pack_documents` does and carry the plan out, encoding every text only once.
+
+    Returns the plan's rows with their padded ``input_ids``. The rows of a batch lie together in one partition, in the
+    order of their slots. The default ``pad_id`` is no token of any vocabulary. The encoded texts are kept in a new
+    folder under ``spark.checkpoint.dir``.
+    """
+    spark = documents.sparkSession
+    encoded, folder = _token_ids(documents, tokenizer), fresh_folder(spark, "tokens")
+    # Parquet's dictionaries store token ids more compactly than a checkpoint does.
+    encoded.withColumn("n_tokens", F.size("tokens")).write.parquet(folder, compression="zstd")
+    tokens = spark.read.parquet(folder)
+    plan = plan_batches(tokens, **settings)
+    rows = _padded_rows(tokens.drop("n_tokens"), plan, pad_id)
+    return rows.repartition("batch_id").sortWithinPartitions("batch_id", "slot")
+
+
 def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
     """Carry a plan out: per ``batch_id`` the ``doc_ids``, true ``lengths`` and padded ``input_ids`` of its rows."""
-    places = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.drop("doc_id").columns)).alias("places"))
-    texts = one_row_per_id(documents.select("doc_id", "text")).join(places, "doc_id")
-    sequences = texts.withColumn("tokens", tokenizer.encode()).select("doc_id", "tokens", F.inline("places"))
-    length = F.col("n_tokens").cast("int")
-    tokens = F.slice("tokens", F.col("token_start").cast("int") + 1, length)
-    padded = F.concat(tokens, F.array_repeat(F.lit(pad_id), F.col("padded_length") - length))
-    rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids")))).alias("batch")
+    sequences = _padded_rows(_token_ids(documents, tokenizer), plan, pad_id)
+    rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "input_ids"))).alias("batch")
     batches = sequences.groupBy("batch_id").agg(rows)
     return batches.selectExpr(
-        "batch_id", "batch.doc_id AS doc_ids", "batch.n_tokens AS lengths", "batch.ids AS input_ids"
+        "batch_id", "batch.doc_id AS doc_ids", "batch.n_tokens AS lengths", "batch.input_ids AS input_ids"
     )

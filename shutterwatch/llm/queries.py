@@ -9,7 +9,7 @@ from shutterwatch.llm.jaccard import jaccard_classes
 from shutterwatch.llm.language_model import NgramModel
 from shutterwatch.llm.lengths import LengthHistogram
 from shutterwatch.llm.neighbours import VectorIndex
-from shutterwatch.llm.packing import pack_documents
+from shutterwatch.llm.packing import form_batches
 from shutterwatch.llm.quality import CompressionClassifier
 from shutterwatch.llm.repeats import cut_repeats
 from shutterwatch.llm.sharding import assign_shards, record_size
@@ -89,5 +89,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and row of every sequence of up to 2,048 tokens, in the 16 length buckets that pad the least."""
-    return pack_documents(read_input(spark, data_dir, "documents"), Tokenizer.from_file())
+    """The batch, row and padded ids of every sequence of up to 2,048 tokens, in the 16 buckets that pad the least."""
+    return form_batches(read_input(spark, data_dir, "documents"), Tokenizer.from_file())

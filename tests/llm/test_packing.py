@@ -1,19 +1,27 @@
 """Optimal length buckets and the batches in them."""
 
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shutterwatch.llm.packing import fill_batches, optimal_borders, pack_documents, plan_batches
+from shutterwatch.llm.packing import fill_batches, form_batches, optimal_borders, pack_documents, plan_batches
 from shutterwatch.llm.queries import packed_batches
 from shutterwatch.llm.tokens import Tokenizer
 from tests.helpers import table_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, untidy
 
 
+def assert_hold_all_tokens(rows, texts):
+    restored, encode = {}, Tokenizer.from_file().encoder()
+    for row in sorted(rows, key=lambda row: row.token_start):
+        assert row.input_ids[row.n_tokens :] == [-1] * (row.padded_length - row.n_tokens)
+        restored.setdefault(row.doc_id, []).extend(row.input_ids[: row.n_tokens])
+    assert restored == {key: encode(text or "") for key, text in texts.items()}
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 50), min_size=1, max_size=11), st.integers(1, 5))
 def test_no_other_borders_pad_less(histogram, buckets):
@@ -56,6 +64,14 @@ def test_filled_batches_give_back_every_token(spark):
     assert restored == {key: encode(text or "") for key, text in texts.items()}
 
 
+def test_formed_batches_lie_together_in_slot_order(spark, large_plans):
+    texts, tokenizer = dict(enumerate([prose(0, 900), prose(1, 40), *ODD_TEXTS])), Tokenizer.from_file()
+    rows = form_batches(untidy(spark, texts), tokenizer, context_tokens=128, buckets=3, batch_tokens=512).collect()
+    slots = [[row.slot for row in batch] for _, batch in groupby(rows, lambda row: row.batch_id)]
+    assert len(slots) == len({row.batch_id for row in rows}) and all(own == list(range(len(own))) for own in slots)
+    assert_hold_all_tokens(rows, texts)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_tables_without_tokens(spark, texts):
     plan = pack_documents(documents_of(spark, texts), Tokenizer.from_file()).collect()
@@ -66,3 +82,7 @@ def test_the_job_places_all_tokens_with_little_padding(spark, corpus_dir, corpus
     plan, encode = packed_batches(spark, corpus_dir).toPandas(), Tokenizer.from_file().encoder()
     assert plan.n_tokens.sum() == sum(len(encode(text or "")) for text in corpus.values())
     assert plan.n_tokens.sum() > 0.9 * plan.padded_length.sum()
+
+
+def test_the_job_returns_the_padded_tokens(spark, corpus_dir, corpus):
+    assert_hold_all_tokens(packed_batches(spark, corpus_dir).collect(), corpus)

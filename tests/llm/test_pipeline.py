@@ -46,6 +46,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, corpus_dir,
     leaking = {key for key, text in trimmed.text.dropna().items() if any(item in text for item in items)}
     assert leaking and not leaking & set(clean.index) and len(clean) >= len(trimmed) - len(leaking) - 2
     assert set(plan.doc_id) == set(clean.index)
+    assert plan.input_ids.map(len).tolist() == plan.padded_length.tolist()
 
 
 def test_no_documents_pass_through_every_stage(spark, corpus_dir, documents, tmp_path):
