@@ -9,6 +9,8 @@ of two passages is their weighted Jaccard index: the sum of the smaller weights
 3. Fingerprints are cut into blocks. If two differ in at most ``radius`` bits, one block differs in at most
    ``radius // blocks``, so an equi-join on the items' block variants finds every fingerprint within the radius.
 4. The exact similarity decides.
+
+An item with fewer words than a shingle is one shingle. Only an equal window resembles it, so it is looked up directly.
 """
 
 from collections.abc import Sequence
@@ -110,6 +112,20 @@ def _window_shingles(texts: DataFrame, width: int) -> DataFrame:
     return windows.withColumn("position", _positions(F.col("start"), count)).select(*_WINDOW, _shingle(width))
 
 
+def _with_short_items(leaks: DataFrame, documents: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """Add to the leaks each document's first copy of every item that has words, but fewer than ``width``."""
+    items = benchmark.select("item_id", _words("text").alias("passage")).where(F.size("passage").between(1, width - 1))
+    lengths = items.agg(F.collect_set(F.size("passage"))).first()[0]
+    if not lengths:
+        return leaks
+    texts = documents.select("doc_id", _words("text").alias("words")).withColumn("length", F.explode(F.lit(lengths)))
+    windows = texts.withColumn("start", _positions(F.lit(0), F.size("words") - F.col("length") + 1))
+    windows = windows.select("doc_id", "start", F.slice("words", F.col("start") + 1, "length").alias("passage"))
+    copies = windows.join(broadcast_if_small(items), "passage").groupBy("doc_id", "item_id")
+    firsts = copies.agg(F.min("start").alias("start"))
+    return leaks.unionByName(firsts.withColumns({"similarity": F.lit(1.0), "distance": F.lit(0)}))
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, radius: int = 17
 ) -> DataFrame:
@@ -119,9 +135,11 @@ def find_leaks(
     ``distance``. A window has as many words as the item, or is the whole of a shorter text. It matches if its
     fingerprint is within ``radius`` and its similarity reaches ``threshold``; of equally good ones the first counts.
     At a similarity of 0.8 about 10 bits differ, and fewer than one window in a hundred exceeds the default radius.
+    An edited word changes up to ``shingle_words`` shingles, so by default one edit can hide an item under 49 words.
 
-    Null texts, and documents and items of fewer than ``shingle_words`` words, match nothing. Ids of both tables are
-    made keys by :func:`one_row_per_id`, other columns are ignored, and an empty table gives an empty result.
+    An item of fewer than ``shingle_words`` words is one shingle, and matches wherever its words stand in a row. Null
+    texts and those without words match nothing. Ids of both tables are made keys by :func:`one_row_per_id`, other
+    columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -150,7 +168,7 @@ def find_leaks(
     pairs = pairs.withColumn("similarity", F.expr("shared / (total + item_total - shared)"))
     best = F.max_by(F.struct("start", "similarity", "distance"), F.struct("similarity", -F.col("start")))
     leaks = pairs.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
-    return leaks.where(F.col("similarity") >= threshold)
+    return _with_short_items(leaks.where(F.col("similarity") >= threshold), documents, benchmark, shingle_words)
 
 
 def mark_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:

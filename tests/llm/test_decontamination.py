@@ -17,9 +17,9 @@ def benchmark_of(spark, items):
     return with_clashes(table_of(spark, items, "item_id long, text string"))
 
 
-def shingles_of(text: str | None) -> list[tuple]:
+def shingles_of(text: str | None, width: int = 5) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
 
 def all_window_leaks(texts: dict, items: dict) -> list[tuple]:
@@ -38,7 +38,12 @@ def all_window_leaks(texts: dict, items: dict) -> list[tuple]:
                 similarities = [weight(item & window) / weight(item | window) for window in windows]
                 if (best := max(similarities)) >= 0.8:
                     leaks.append((doc_id, item_id, similarities.index(best), best))
-    return leaks
+    for item_id, item in items.items():
+        if 0 < (width := len(shingles_of(item, 1))) < 5:
+            (whole,) = shingles_of(item, width)
+            windows = {doc_id: shingles_of(text, width) for doc_id, text in texts.items()}
+            leaks += [(doc_id, item_id, own.index(whole), 1.0) for doc_id, own in windows.items() if whole in own]
+    return sorted(leaks)
 
 
 def test_leaks_are_those_of_all_windows(spark, either_plan):
@@ -57,6 +62,14 @@ def test_leaks_are_those_of_all_windows(spark, either_plan):
     assert rows_of(found, "doc_id", "item_id", "start", "similarity") == expected
 
 
+def test_items_shorter_than_a_shingle_are_found(spark):
+    # The items and texts are made up for this test.
+    items = [(1, "Amber birch, cedar dune?"), (2, "elm"), (3, "?!"), (4, None)]
+    texts = {1: "fern amber BIRCH cedar dune elm elm", 2: "Elm.", 3: "amber birch cedar elms dune", 4: "?!", 5: None}
+    found = find_leaks(documents_of(spark, texts), benchmark_of(spark, items))
+    assert rows_of(found) == [(1, 1, 1, 1.0, 0), (1, 2, 5, 1.0, 0), (2, 2, 0, 1.0, 0)]
+
+
 @pytest.mark.parametrize("radius", [0, 5, 17])
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     chance = random.Random(0)
