@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.corpus import utf8
 from shutterwatch.llm.decontamination import find_leaks, mark_contaminated
+from shutterwatch.llm.infilling import FillInMiddle
 from shutterwatch.llm.jaccard import jaccard_classes
 from shutterwatch.llm.language_model import NgramModel
 from shutterwatch.llm.lengths import LengthHistogram
@@ -13,7 +14,10 @@ from shutterwatch.llm.packing import form_batches
 from shutterwatch.llm.quality import CompressionClassifier
 from shutterwatch.llm.repeats import cut_repeats
 from shutterwatch.llm.sharding import assign_shards, record_size
+from shutterwatch.llm.simhash import simhash_classes
 from shutterwatch.llm.tokens import Tokenizer
+from shutterwatch.llm.vector_codes import compress_vectors
+from shutterwatch.operators.joins import lookup_join
 from shutterwatch.sources.tables import read_input, read_inputs
 
 
@@ -22,6 +26,10 @@ def _remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def _hex(number: Column, digits: int) -> Column:
+    return F.format_string(f"%0{digits}x", number)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. The labels of a third of them are held out to judge it by."""
     documents, labels = read_inputs(spark, data_dir, "documents", "labels")
@@ -91,3 +99,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch, row and padded ids of every sequence of up to 2,048 tokens, in the 16 buckets that pad the least."""
     return form_batches(read_input(spark, data_dir, "documents"), Tokenizer.from_file())
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes for it and for all vectors of its label."""
+    codebooks, rows = compress_vectors(read_input(spark, data_dir, "embeddings"), carry=["label"])
+    # Inside a struct, null labels are a group like any other.
+    rows = rows.withColumn("group", F.struct("label"))
+    totals = rows.groupBy("group").agg(F.sum("error").alias("label_error"))
+    return lookup_join(rows, totals, ["group"], "vec_id", "inner").select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda code: _hex(code, 2)), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests that prove that its text can be restored."""
+    return FillInMiddle().rearrange(read_input(spark, data_dir, "documents")).digests()
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its class among those that differ in at most two bits."""
+    classes = simhash_classes(read_input(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return classes.withColumn("fingerprint", _hex(F.col("fingerprint"), 16))

@@ -30,3 +30,27 @@ SELECT doc_id, n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n, [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        coalesce(array_to_string(units[1:low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:n], ''), '') AS tail,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
