@@ -18,6 +18,7 @@ from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import is_finite
 from shutterwatch.functions.periods import TEST, TRAIN, time_split
 from shutterwatch.operators.columns import require_columns
+from shutterwatch.operators.headers import Headers, header_of, make_room
 from shutterwatch.runtime.checkpoints import materialize
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,8 @@ SPLIT = "split_name"
 # The split once more as a plain comparison of the period, which Spark can push down to the scan.
 IS_TEST = "is_test"
 
+_ADDED = (PROFILE, SPLIT, IS_TEST)
+
 
 def in_split(split: str) -> Column:
     """True for the rows of one side of the time split."""
@@ -34,7 +37,7 @@ def in_split(split: str) -> Column:
 
 @dataclass(frozen=True)
 class PanelLayout:
-    """What a panel's columns mean. Only ``numeric`` and ``categories`` ever become features."""
+    """What a panel's columns mean, by exact header. Only ``numeric`` and ``categories`` ever become features."""
 
     row_id: str = census.ROW_ID
     label: str = census.LABEL
@@ -43,12 +46,18 @@ class PanelLayout:
     categories: Sequence[str] = census.CATEGORIES
     max_levels: int = census.MAX_LEVELS
     first_test_period: int = census.FIRST_TEST_PERIOD
+    headers: Headers = Headers()
+
+    def bound_to(self, panel: DataFrame) -> "PanelLayout":
+        """The layout whose conditions find the panel's columns under their physical names."""
+        return replace(self, headers=Headers.of(panel))
 
     def with_all_numeric(self, panel: DataFrame) -> "PanelLayout":
         """Take every numeric column as a feature, except those that identify, place or date a record."""
-        # Dropping ignores case, so the listed columns also go from a panel whose names were lower-cased.
-        candidates = panel.drop(self.row_id, self.label, self.period, census.YEAR, *census.LEAKY_COLUMNS).schema
-        return replace(self, numeric=tuple(column.name for column in candidates if verdict_of(column) == NUMERIC))
+        # In any spelling, so that the listed columns also go from a panel whose names were lower-cased.
+        leaks = {name.lower() for name in (self.row_id, self.label, self.period, census.YEAR, *census.LEAKY_COLUMNS)}
+        numbers = (header_of(column) for column in panel.schema if verdict_of(column) == NUMERIC)
+        return replace(self, numeric=tuple(header for header in numbers if header.lower() not in leaks))
 
     def check(self, panel: DataFrame) -> DataFrame:
         """Return the panel if it has the label, the numeric features and the period."""
@@ -57,22 +66,23 @@ class PanelLayout:
     @property
     def split(self) -> Column:
         """``train``, ``test`` or null."""
-        return time_split(named(self.period), self.first_test_period)
+        return time_split(self.headers.column(self.period), self.first_test_period)
 
     @property
     def has_label(self) -> Column:
         """True where the label is 0 or 1."""
-        return named(self.label).isin(0, 1)
+        return self.headers.column(self.label).isin(0, 1)
 
     @property
     def has_numbers(self) -> Column:
         """True where all numeric features are finite, which is all that scoring needs."""
-        return reduce(operator.and_, (is_finite(named(name).cast("double")) for name in self.numeric), F.lit(True))
+        values = map(self.headers.column, self.numeric)
+        return reduce(operator.and_, (is_finite(value.cast("double")) for value in values), F.lit(True))
 
     @property
     def is_usable(self) -> Column:
         """True for rows that can train or test a model."""
-        return named(self.period).isNotNull() & self.has_label & self.has_numbers
+        return self.headers.column(self.period).isNotNull() & self.has_label & self.has_numbers
 
     def encoder(self) -> FeatureEncoder:
         """The stage that learns this layout's features."""
@@ -80,12 +90,15 @@ class PanelLayout:
 
     def with_split(self, panel: DataFrame) -> DataFrame:
         """Add ``split_name`` and ``is_test``; both are null without a period."""
-        return panel.withColumns({SPLIT: self.split, IS_TEST: named(self.period) >= self.first_test_period})
+        layout = self.bound_to(panel)
+        is_test = layout.headers.column(self.period) >= self.first_test_period
+        return panel.withColumns({SPLIT: layout.split, IS_TEST: is_test})
 
     def usable_rows(self, panel: DataFrame, *columns: Column | str) -> DataFrame:
         """``row_id``, the split, ``label`` and the given columns of the usable rows."""
-        row_id, label = named(self.row_id).cast("long").alias("row_id"), named(self.label).cast("int").alias("label")
-        return self.with_split(self.check(panel).where(self.is_usable)).select(row_id, SPLIT, IS_TEST, label, *columns)
+        layout, row_id = self.bound_to(self.check(panel)), named(self.row_id).cast("long").alias("row_id")
+        label = layout.headers.column(self.label).cast("int").alias("label")
+        return self.with_split(panel.where(layout.is_usable)).select(row_id, SPLIT, IS_TEST, label, *columns)
 
     def encode(self, panel: DataFrame, *columns: Column | str) -> FeatureRows:
         """The usable rows with all their features, unscaled.
@@ -93,7 +106,7 @@ class PanelLayout:
         Levels come from the whole panel. They use no label, and a level that first appears in the
         test period then shows up as a feature that is constant in training.
         """
-        encoded = self.encoder().fit(self.check(panel)).encode(panel)
+        encoded = self.encoder().fit(self.check(panel)).encode(make_room(panel, *_ADDED))
         return encoded.map(lambda rows: self.usable_rows(rows, PROFILE, *columns))
 
     def with_features(self, records: DataFrame, names: Sequence[str]) -> FeatureRows:
@@ -122,8 +135,9 @@ class Dataset:
 
         The panel is read twice, for its levels and its rows. All later steps read a stored copy of a few numbers a row.
         """
-        encoded = layout.encoder().fit(layout.check(panel)).encode(panel)
-        label = F.when(layout.is_usable, named(layout.label).cast("int")).alias("label")
+        panel = make_room(layout.check(panel), *_ADDED)
+        layout, encoded = layout.bound_to(panel), layout.encoder().fit(panel).encode(panel)
+        label = F.when(layout.is_usable, layout.headers.column(layout.label).cast("int")).alias("label")
         columns = [named(layout.row_id).cast("long").alias("row_id"), SPLIT, IS_TEST, label, PROFILE]
         rows = encoded.map(lambda frame: materialize(layout.with_split(frame).select(columns)))
         dataset = cls.standardize(rows.where(F.col("label").isNotNull()))

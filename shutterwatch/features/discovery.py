@@ -11,6 +11,7 @@ from shutterwatch import census
 from shutterwatch.features.encoding import learn_levels
 from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import finite_or_null
+from shutterwatch.operators.headers import header_of
 from shutterwatch.runtime.concurrency import run_concurrently
 
 ENCODED, NUMERIC = "encoded", "numeric"
@@ -27,11 +28,12 @@ class ColumnVerdict(NamedTuple):
 
 def verdict_of(column: StructField) -> str:
     """``numeric`` for a column that is a feature as it stands, otherwise the first reason why it is not."""
-    if column.name in census.LEAKY_COLUMNS:
+    header = header_of(column)
+    if header in census.LEAKY_COLUMNS:
         return "listed"
-    if column.name.startswith(census.LEAKY_PREFIXES):
+    if header.startswith(census.LEAKY_PREFIXES):
         return "prefix"
-    if census.DISTRICT_FRAGMENT in column.name.lower():
+    if census.DISTRICT_FRAGMENT in header.lower():
         return "district"
     return "text" if isinstance(column.dataType, StringType) else NUMERIC
 
@@ -39,7 +41,7 @@ def verdict_of(column: StructField) -> str:
 def judge_columns(
     panel: DataFrame, categories: Sequence[str] = census.CATEGORIES, max_levels: int = census.MAX_LEVELS
 ) -> list[ColumnVerdict]:
-    """A verdict on every column. Those of the ``categories`` that are text of few enough levels are ``encoded``."""
+    """A verdict on every header. Those of the ``categories`` that are text of few enough levels are ``encoded``."""
 
     def count_missing() -> Sequence[int]:
         values = (
@@ -48,13 +50,14 @@ def judge_columns(
         )
         return panel.agg(F.array(*(F.count_if(value.isNull()) for value in values))).first()[0]
 
-    texts = [name for name, kind in panel.dtypes if name in categories and kind == "string"]
+    columns = {header_of(column): column for column in panel.schema}
+    texts = [name for name, column in columns.items() if name in categories and isinstance(column.dataType, StringType)]
     levels, missing = run_concurrently(
         panel.sparkSession, lambda: learn_levels(panel, texts, max_levels), count_missing
     )
     return [
-        ColumnVerdict(column.name, ENCODED, len(levels[column.name][1:]), gaps)
-        if column.name in levels
-        else ColumnVerdict(column.name, verdict_of(column), int(verdict_of(column) == NUMERIC), gaps)
-        for column, gaps in zip(panel.schema, missing, strict=True)
+        ColumnVerdict(name, ENCODED, len(levels[name][1:]), gaps)
+        if name in levels
+        else ColumnVerdict(name, verdict_of(column), int(verdict_of(column) == NUMERIC), gaps)
+        for (name, column), gaps in zip(columns.items(), missing, strict=True)
     ]

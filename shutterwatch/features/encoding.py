@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterwatch.features.rows import PROFILE, FeatureRows, profile_of
-from shutterwatch.functions.expressions import array_of, named
-from shutterwatch.operators.columns import present
+from shutterwatch.functions.expressions import array_of
+from shutterwatch.operators.headers import Headers, header_of
 from shutterwatch.operators.profiling import stack_values
 from shutterwatch.sources.stages import StoredStage
 
@@ -25,9 +25,10 @@ def learn_levels(frame: DataFrame, columns: Sequence[str], max_levels: int) -> d
     levels: dict[str, list[str]] = {column: [] for column in columns}
     if levels:
         position = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-        values = stack_values(frame, columns).distinct().withColumn("position", position)
+        headers = dict(zip(map(Headers.of(frame).physical, columns), columns, strict=True))
+        values = stack_values(frame, list(headers)).distinct().withColumn("position", position)
         for row in values.where(F.col("position") <= max_levels + 1).collect():
-            levels[row.column_name].append(row.value)
+            levels[headers[row.column_name]].append(row.value)
     return {column: sorted(values) for column, values in levels.items() if len(values) <= max_levels}
 
 
@@ -49,9 +50,9 @@ class Feature(NamedTuple):
         return cls(name)
 
 
-def _code(column: str, levels: Sequence[str]) -> Column:
+def _code(value: Column, levels: Sequence[str]) -> Column:
     """The value's position among the levels, from 1; 0 for null and any other value."""
-    return F.coalesce(F.array_position(array_of(levels), named(column)), F.lit(0))
+    return F.coalesce(F.array_position(array_of(levels), value), F.lit(0))
 
 
 def encode_features(frame: DataFrame, features: Sequence[Feature]) -> FeatureRows:
@@ -67,7 +68,8 @@ def encode_features(frame: DataFrame, features: Sequence[Feature]) -> FeatureRow
             levels[column].append(level)
             part = f"double({part} = {len(levels[column])})"
         terms.append(part)
-    parts = [_code(column, known) if known else named(column).cast("double") for column, known in levels.items()]
+    values = zip(map(Headers.of(frame).column, levels), levels.values(), strict=True)
+    parts = [_code(value, known) if known else value.cast("double") for value, known in values]
     return FeatureRows(frame.withColumn(PROFILE, profile_of(parts)), [feature.name for feature in features], terms)
 
 
@@ -93,17 +95,18 @@ class FeatureEncoderModel(StoredStage, Model):
         """What ``transform`` computes, in compact form."""
         return encode_features(frame, self.features)
 
-    def hot_names(self) -> Column:
+    def hot_names(self, headers: Headers = Headers()) -> Column:
         """The names of a row's indicators that are 1."""
         hot = [
-            F.when(_code(column, levels[1:]) > 0, F.concat(F.lit(f"{column}_"), named(column)))
-            for column, levels in self.levels.items()
+            F.when(_code(headers.column(name), levels[1:]) > 0, F.concat(F.lit(f"{name}_"), headers.column(name)))
+            for name, levels in self.levels.items()
         ]
         return F.array_compact(F.array(*hot).cast("array<string>"))
 
-    def has_unseen(self) -> Column:
+    def has_unseen(self, headers: Headers = Headers()) -> Column:
         """True where an encoded column holds a non-null value that is none of its levels."""
-        unseen = (named(column).isNotNull() & ~named(column).isin(values) for column, values in self.levels.items())
+        values = zip(map(headers.column, self.levels), self.levels.values(), strict=True)
+        unseen = (value.isNotNull() & ~value.isin(known) for value, known in values)
         return reduce(operator.or_, unseen, F.lit(False))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -120,5 +123,6 @@ class FeatureEncoder(StoredStage, Estimator):
     output_col: str = "raw"
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        levels = learn_levels(dataset, present(dataset, self.categories), self.max_levels)
+        headers = set(map(header_of, dataset.schema))
+        levels = learn_levels(dataset, [name for name in self.categories if name in headers], self.max_levels)
         return FeatureEncoderModel(list(self.numeric), levels, self.output_col)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.expressions import named
+from shutterwatch.operators.headers import header_of
 
 
 class MissingColumnsError(ValueError):
@@ -15,8 +16,9 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str = "The table") -> DataFrame:
-    """Return the table if it has all required columns; otherwise fail, naming every absent one."""
-    missing = [name for name in required if name not in frame.columns]
+    """Return the table if it has all required headers; otherwise fail, naming every absent one."""
+    headers = set(map(header_of, frame.schema))
+    missing = [name for name in required if name not in headers]
     if missing:
         raise MissingColumnsError(f"{what} lacks the required columns: {', '.join(missing)}")
     return frame
@@ -55,16 +57,6 @@ def merge_twin_columns(frame: DataFrame, primary: str, twins: Sequence[str]) ->
     return frame.withColumn(primary, F.coalesce(*map(named, sources))).drop(*twins)
 
 
-def distinct_names(names: Iterable[str]) -> list[str]:
-    """The names, with underscores added to any that Spark, which ignores case, would take for an earlier one."""
-    chosen: dict[str, str] = {}
-    for name in names:
-        while name.lower() in chosen:
-            name += "_"
-        chosen[name.lower()] = name
-    return list(chosen.values())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

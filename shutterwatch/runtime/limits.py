@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shutterwatch.broadcastBytes"
 SORT_ROWS = "spark.shutterwatch.sortRows"
+SPLIT_BYTES = "spark.shutterwatch.splitBytes"
 SUBTREE_VECTORS = "spark.shutterwatch.subtreeVectors"
 
 
@@ -17,6 +18,11 @@ def sort_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SORT_ROWS, str(1 << 20)))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes per split of a text file whose character set Spark's own reader cannot split."""
+    return int(spark.conf.get(SPLIT_BYTES, str(64 << 20)))
+
+
 def subtree_vectors(spark: SparkSession) -> int:
     """The most distinct vectors in a tree node that one task grows out; larger nodes are split by all tasks."""
     return int(spark.conf.get(SUBTREE_VECTORS, str(1 << 17)))

@@ -11,35 +11,61 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterwatch.functions.delimited import FIELD_TYPES, decode_line, missing_as_null, narrowest_type, split_fields
+from shutterwatch.functions.delimited import (
+    FIELD_TYPES,
+    IntegerParser,
+    as_declared,
+    decode_line,
+    missing_as_null,
+    narrowest_type,
+    split_fields,
+)
 from shutterwatch.functions.expressions import array_of, named
-from shutterwatch.functions.numbers import parse_decimal, parse_whole_number
+from shutterwatch.functions.numbers import parse_whole_number
 from shutterwatch.operators.joins import Lookup
 from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.sources.charsets import UTF_8, Charset, describe_files, transcoded_lines
 
-IntegerParser = Callable[[Column, str], Column]
 
-
-def read_lines(spark: SparkSession, path: str, charset: str = "utf-8") -> DataFrame:
-    """The lines of the files at ``path`` as a table of deliveries; ``charset`` may also be ``iso-8859-1``.
-
-    ``line_id`` is unique and lowest on a file's header. A file that is written again is a new delivery.
-    """
-    if charset not in ("utf-8", "iso-8859-1"):
-        raise ValueError(f"Unknown character set {charset!r}; use utf-8 or iso-8859-1")
+def _lines_in(spark: SparkSession, path: str, charset: Charset) -> tuple[DataFrame, str]:
+    """The lines' ``content``, and which of the two character sets of a table of deliveries it is in."""
+    if not charset.is_native:
+        files = describe_files(spark, path).withColumn("file_charset", F.lit(charset.name))
+        content = F.regexp_replace(F.col("content").cast("string"), r"\r\z", "")
+        return transcoded_lines(files, "path", "file_name", "delivered_at").withColumn("content", content), UTF_8
     file = F.col("_metadata")
     lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("position"),
-        file["file_block_start"].alias("offset"),
-        F.xxhash64(file["file_path"], file["file_modification_time"]).alias("file_id"),
+        file["file_path"].alias("path"),
         file["file_name"].alias("file_name"),
         file["file_modification_time"].alias("delivered_at"),
-        F.lit(charset).alias("file_charset"),
-        F.col("value").cast("binary").alias("line_bytes"),
+        file["file_block_start"].alias("offset"),
+        F.col("value").cast("binary").alias("content"),
     )
+    for kept in (UTF_8, "iso-8859-1"):
+        if charset == Charset.named(kept):
+            return lines, kept
+    return lines.withColumn("content", charset.decode(F.col("content"))), UTF_8
+
+
+def read_lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFrame:
+    """The lines of the files at ``path`` as a table of deliveries.
+
+    Lines in UTF-8 and Latin-1 keep their bytes. Any other ``charset`` is converted to UTF-8, and a line that is not
+    valid in it has no bytes. ``line_id`` is unique and lowest on a file's header. A file that is written again is a
+    new delivery.
+    """
+    lines, stored_charset = _lines_in(spark, path, Charset.named(charset))
     # Splits are not read in file order, so the lines of each file's first split are moved to the front.
-    line_id = F.when(F.col("offset") == 0, F.col("position") - (1 << 62)).otherwise(F.col("position"))
-    return materialize(lines.withColumn("line_id", line_id).drop("position", "offset"))
+    line_id = F.monotonically_increasing_id() - F.when(F.col("offset") == 0, 1 << 62).otherwise(0)
+    deliveries = lines.select(
+        F.xxhash64("path", "delivered_at").alias("file_id"),
+        "file_name",
+        "delivered_at",
+        F.lit(stored_charset).alias("file_charset"),
+        F.col("content").cast("binary").alias("line_bytes"),
+        line_id.alias("line_id"),
+    )
+    return materialize(deliveries)
 
 
 def decode_lines(deliveries: DataFrame) -> DataFrame:
@@ -53,12 +79,6 @@ def tidy_header(header: Column) -> Column:
     return F.translate(F.regexp_replace(header, r"\A[\x{FEFF}?]", ""), ascii_uppercase, ascii_lowercase)
 
 
-def _typed(text: Column, kind: str, parse_int: IntegerParser = parse_whole_number) -> Column:
-    if kind in ("int", "bigint"):
-        return parse_int(text, kind)
-    return parse_decimal(text) if kind == "double" else missing_as_null(text).try_cast(kind)
-
-
 class CsvFiles:
     """A table of lines, split into fields and checked against each file's header.
 
@@ -145,7 +165,8 @@ class CsvFiles:
 
         def parse_all(kind: str, places: list[int]) -> Column:
             texts = F.transform(array_of(places, "int"), lambda at: F.get("fields", F.col("positions")[at]))
-            return F.when(~is_rejected, F.transform(texts, lambda text: _typed(text, kind, parse_int))).alias(kind)
+            values = F.transform(texts, lambda text: as_declared(text, kind, parse_int))
+            return F.when(~is_rejected, values).alias(kind)
 
         # One loop per type. An expression per column would compile to a method too large for the JVM to optimise.
         by_kind: dict[str, list[int]] = {}
@@ -200,24 +221,3 @@ class CsvFiles:
                 F.size(F.collect_set(F.when(has_values, F.col("inferred_type")))).alias("types_seen"),
             )
         )
-
-
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str] | None = None,
-    charset: str = "utf-8",
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read files that share one header and character set, with Spark's own reader; a malformed record fails.
-
-    ``columns`` declares types. Those of all other columns are inferred from all rows, in one more pass.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
-    """
-    options = {"header": True, "escape": '"', "encoding": charset, "multiLine": multi_line, "enforceSchema": False}
-    texts = spark.read.options(**options, mode="FAILFAST").csv(path)
-    kinds = dict(columns or {})
-    if undeclared := [name for name in texts.columns if name not in kinds]:
-        inferred = texts.agg(*(narrowest_type(named(name)) for name in undeclared)).first()
-        kinds |= zip(undeclared, inferred, strict=True)
-    return texts.select([_typed(named(name), kinds[name]).alias(name) for name in texts.columns])

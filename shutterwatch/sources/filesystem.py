@@ -42,13 +42,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the files directly in a folder, without those that Spark treats as hidden."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly in a folder by name, without those that Spark treats as hidden."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         raise FileNotFoundError(f"Missing folder: {folder}")
-    names = (status.getPath().getName() for status in system.listStatus(location) if status.isFile())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    sizes = ((status.getPath().getName(), status.getLen()) for status in system.listStatus(location) if status.isFile())
+    return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

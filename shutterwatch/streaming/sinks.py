@@ -39,6 +39,10 @@ class AppendTable:
             return small_frame(self.store.spark, [], schema)
         return self.store.spark.read.schema(schema).parquet(*(self.store.path(f"{n}.parquet") for n in batch_ids))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read_batches([batch_id]).drop(_BATCH)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         return self._read_batches(self._batch_ids(before)).drop(_BATCH)

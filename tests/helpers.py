@@ -90,6 +90,11 @@ def feature_rows(spark: SparkSession, vectors: np.ndarray, labels: np.ndarray |
     return spark.createDataFrame(pa.table({name: to_arrow(values) for name, values in columns.items()}))
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file in a folder and its subfolders, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

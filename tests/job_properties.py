@@ -15,6 +15,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from shutterwatch import census
 from shutterwatch.learning.catalog import MODEL_NAMES
 from shutterwatch.plans.cleaning_sql import BUILT_PANEL
+from shutterwatch.plans.shared_sql import DECIMAL
 from tests.helpers import exact_shapley, newton_logistic, run_sql
 
 Check = Callable[[pd.DataFrame, "Tables"], None]
@@ -602,6 +603,16 @@ def typed_cells(result, tables):
         assert cells[f"{kind}_value"].dropna().to_dict() == expected.to_dict()
 
 
+@checks("stream_csv_folder")
+def streamed_cells(result, tables):
+    typed_cells(result, tables)
+    patterns = {"double": r" *[+-]?[0-9]{1,18} *", "string": rf" *(?:{DECIMAL}|-?inf) *", "bigint": "(?!)"}
+    for (name, kind), cells in result.groupby(["column_name", "inferred_type"]):
+        values = {key: texts[name].dropna() for key, texts in tables.csv_texts.items() if name in texts}
+        needing = [key for key, own in values.items() if not all(re.fullmatch(patterns[kind], one) for one in own)]
+        assert set(cells["type_file_id"].fillna(-1)) == {min(needing, default=-1)}
+
+
 def discovered(table: pd.DataFrame) -> dict[str, tuple[str, int]]:
     def verdict(name: str, column: pd.Series) -> tuple[str, int]:
         is_text = not pd.api.types.is_numeric_dtype(column)

@@ -10,8 +10,8 @@ from shutterwatch.plans.folders import csv_scan, model_csv_folder
 from shutterwatch.plans.ingestion import ingest_monthly_files, load_panel_files
 from shutterwatch.sources import filesystem
 from shutterwatch.sources.census_files import census_records, monthly_files, read_panel_source
-from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines, scan_csv
-from shutterwatch.sources.csv_folder import CsvFolder, list_files
+from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines
+from shutterwatch.sources.csv_folder import CsvFolder, list_files, scan_csv
 from shutterwatch.sources.deliveries import DeliveryStore
 from shutterwatch.sources.tables import TableStore, read_inputs
 from shutterwatch.workspace import Workspace
@@ -120,7 +120,7 @@ def test_files_on_disk_are_read_in_splits_under_their_own_headers(spark, tmp_pat
 
 def test_a_csv_scan_infers_the_types_that_are_not_declared(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'code,count,share,sign\n007,1,1,"caf\xe9\n""bar"""\n008,NA,.5,None\n')
-    table = scan_csv(spark, str(tmp_path), {"code": "string"}, charset="iso-8859-1", multi_line=True)
+    table = scan_csv(spark, str(tmp_path), {"code": "string"}, charset="iso-8859-1")
     assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "string"]
     assert rows_of(table) == [("007", 1, 1.0, 'café\n"bar"'), ("008", None, 0.5, None)]
 
