@@ -1,49 +1,53 @@
-"""A folder of fitted models, kept by name."""
+"""A folder of fitted models, kept by name and version."""
 
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from shutterwatch.learning.base import Classifier
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.sources import filesystem
+from shutterwatch.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """The current model of each name under ``root``, and any dated versions beside it."""
+    """The versions of each model under ``root``. Nothing is overwritten, so a save that is stopped changes nothing."""
 
     spark: SparkSession
     root: str
 
-    def save(self, name: str, model: Classifier) -> None:
-        """Save the model under its name, replacing an earlier one."""
-        model.write().session(self.spark).overwrite().save(filesystem.child_path(self.root, name))
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, filesystem.child_path(self.root, name))
+
+    def save(self, name: str, model: Classifier) -> str:
+        """Write the model as a new, dated version and then make it the current one; returns the version."""
+        return self._versions(name).publish(model.write().session(self.spark).save)
 
     def save_all(self, models: Mapping[str, Classifier]) -> None:
         """Save several models by name."""
         map_concurrently(self.spark, lambda entry: self.save(*entry), models.items())
 
-    def save_version(self, name: str, model: Classifier) -> str:
-        """Save the model under its name and the time, keeping earlier versions; returns the dated name."""
-        version = f"{name}.{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-        model.write().session(self.spark).save(filesystem.child_path(self.root, version))
-        return version
-
     def versions(self, name: str) -> list[str]:
-        """The dated names of a model, oldest first."""
-        paths = filesystem.matching_paths(self.spark, filesystem.child_path(self.root, name) + ".[0-9]*")
-        return [path.rpartition("/")[2] for path in paths]
-
-    def load(self, name: str) -> Classifier | None:
-        """The model rebuilt from its files; a missing or unreadable one is reported and gives None."""
-        path = filesystem.child_path(self.root, name)
-        if not filesystem.exists(self.spark, path):
+        """The finished versions of a model, oldest first."""
+        return self._versions(name).names()
+
+    def restore(self, name: str, version: str) -> None:
+        """Make an earlier version the current one again."""
+        self._versions(name).restore(version)
+
+    def load(self, name: str, version: str | None = None) -> Classifier | None:
+        """A version of the model, by default the current one; a missing or unreadable one is reported and gives None.
+
+        A model that was saved straight to the folder of its name is current until it gets a version.
+        """
+        versions = self._versions(name)
+        path = versions.path(version) or (None if version else versions.root)
+        if path is None or not filesystem.exists(self.spark, f"{path}/metadata"):
             log.warning("No stored model named %s", name)
             return None
         try:

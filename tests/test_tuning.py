@@ -23,6 +23,7 @@ from shutterwatch.learning.store import ModelStore
 from shutterwatch.learning.svm import LinearSvmLearner
 from shutterwatch.learning.tuning import Search, first_best, grid, log_uniform, random_draws
 from shutterwatch.runtime.limits import SUBTREE_VECTORS
+from shutterwatch.sources import filesystem
 from shutterwatch.workspace import Workspace
 from tests.helpers import configured, newton_logistic, pairwise_auc, rows_of, table_of, training_set
 
@@ -149,8 +150,11 @@ def test_the_store_replaces_by_name_keeps_versions_and_skips_what_it_cannot_read
     store = ModelStore(spark, str(tmp_path))
     for intercept in (1.0, 2.0):
         store.save("line", LogisticModel(np.zeros(1), intercept))
-        store.save_version("line", LogisticModel(np.zeros(1), intercept))
-    assert [store.load(name).intercept for name in ("line", *store.versions("line"))] == [2.0, 1.0, 2.0]
+    assert [store.load("line", version).intercept for version in (None, *store.versions("line"))] == [2.0, 1.0, 2.0]
+    store.restore("line", store.versions("line")[0])
+    assert (store.load("line").intercept, len(store.versions("line")), store.load("line", "other")) == (1.0, 2, None)
+    with pytest.raises(LookupError, match="other"):
+        store.restore("line", "other")
 
     # The cut-off and the foreign model are made up for the test.
     broken = {"cut": '{"state": {"mod', "foreign": '{"state": {"module": "os", "class": "getcwd", "fields": {}}}'}
@@ -161,6 +165,25 @@ def test_the_store_replaces_by_name_keeps_versions_and_skips_what_it_cannot_read
     assert caplog.text.count("unreadable model") == 2
 
 
+@pytest.mark.parametrize("last_step", ["/metadata/", "/pointers/"])
+def test_a_save_that_is_stopped_leaves_the_earlier_model(spark, tmp_path, monkeypatch, last_step):
+    store, write_note = ModelStore(spark, str(tmp_path)), filesystem.write_note
+    first = store.save("line", LogisticModel(np.zeros(1), 1.0))
+
+    def stop_there(session, path, note):
+        if last_step in path:
+            raise OSError("stopped")
+        write_note(session, path, note)
+
+    for name in ("line", "new"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(filesystem, "write_note", stop_there)
+            store.save(name, LogisticModel(np.zeros(1), 2.0))
+    assert (store.load("line").intercept, store.versions("line"), store.load("new")) == (1.0, [first], None)
+    store.save("line", LogisticModel(np.zeros(1), 3.0))
+    assert store.load("line").intercept == 3.0
+
+
 def test_imported_models_follow_their_tables(spark):
     leaves = [(1, 0.5, []), (2, 2.0, [("b", 1.0, True), ("b", 3.0, False)]), (3, -4.0, [("a", 0.5, True)])]
     booster, names = booster_from_leaves(table_of(spark, leaves, LEAVES))
