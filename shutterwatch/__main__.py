@@ -20,7 +20,8 @@ log = logging.getLogger("shutterwatch")
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace.at(spark, options.out)
-    study = Study(workspace, methods=options.methods, models=options.models, all_numeric=options.all_numeric)
+    settings = {name: getattr(options, name) for name in ("methods", "models", "all_numeric", "charset")}
+    study = Study(workspace, **settings)
     last_stage = "evaluate" if options.skip_reports else "report"
     if options.model_only:
         result = study.run_models_only(force_retrain=options.force_retrain, last_stage=last_stage)
@@ -50,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--panel", help="the cleaned panel, a .parquet or .csv file or folder")
     source.add_argument("--model-only", action="store_true", help="start from the stored prepared dataset")
     study.add_argument("--out", required=True, help="folder for stored stages and reports")
+    study.add_argument("--charset", default="utf-8", help="character set of a CSV panel")
     study.add_argument("--force-reload", action="store_true", help="load and prepare again even if stored")
     study.add_argument("--force-retrain", action="store_true", help="train again even if models are stored")
     study.add_argument("--skip-reports", action="store_true", help="write no explanation and no chart tables")
@@ -66,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder with the input tables")
     job.add_argument("--out", help="folder for the result and everything else that the job writes")
     job.add_argument("--csv-dir", help="folder of CSV files, for the jobs that read delivered files")
-    job.add_argument("--charset", choices=["utf-8", "iso-8859-1"], help="character set of those files")
+    job.add_argument("--charset", help="character set of those files, such as latin-1, cp1252 or utf-16")
     job.add_argument("--show", type=int, default=20, help="how many result rows to print")
     job.set_defaults(action=_run_job)
     return parser

@@ -49,6 +49,24 @@ TEXT_COLUMNS = (
     "desc_epigrafe",
 )
 
+# The columns of the modelling panel, in order.
+PANEL_COLUMNS = (
+    ROW_ID,
+    PREMISES,
+    PERIOD,
+    *AREA_COLUMNS,
+    LATITUDE,
+    LONGITUDE,
+    ACCESS,
+    STATUS,
+    SIGN,
+    "id_seccion",
+    SECTION,
+    "id_epigrafe",
+    LABEL,
+    *INDICATORS,
+)
+
 # Address parts and codes that nothing reads after cleaning.
 UNUSED_COLUMNS = ("cod_barrio_local", "id_tipo_acceso_local", "nom_acceso", "num_acceso", "cal_acceso")
 

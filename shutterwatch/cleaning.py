@@ -37,12 +37,12 @@ def merge_premises_ids(records: DataFrame) -> DataFrame:
     return merge_twin_columns(records, census.PREMISES, census.PREMISES_TWINS)
 
 
-def fill_areas(records: DataFrame) -> DataFrame:
+def fill_areas(records: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Give records without a district or neighbourhood those of their premises' first complete record."""
     fields = present(records, census.AREA_COLUMNS)
     if not (fields and has_columns(records, census.PREMISES, census.ROW_ID)):
         return records
-    return DonorFill(census.PREMISES, fields, census.ROW_ID).apply(records).drop(DONOR_ID)
+    return DonorFill(census.PREMISES, fields, census.ROW_ID).apply(records, donors).drop(DONOR_ID)
 
 
 def clean_texts(records: DataFrame) -> DataFrame:
@@ -87,14 +87,14 @@ def rename_areas(records: DataFrame) -> DataFrame:
     return records.withColumn(census.AREA_NAME, name)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """All cleaning steps. Every record stays, and unused columns are dropped last.
 
     Cleaning never makes or removes a null, so donors are chosen from the raw text and all text is
-    cleaned just once, after filling.
+    cleaned just once, after filling. ``donors`` replace those that the records themselves would give.
     """
-    steps = (merge_premises_ids, fill_areas, clean_texts, locate, add_label, split_period, trim_codes, rename_areas)
-    for step in steps:
+    records = fill_areas(merge_premises_ids(records), donors)
+    for step in (clean_texts, locate, add_label, split_period, trim_codes, rename_areas):
         records = step(records)
     return records.drop(*census.UNUSED_COLUMNS)
 

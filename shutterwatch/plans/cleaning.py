@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from shutterwatch import census, cleaning
 from shutterwatch.functions import text
+from shutterwatch.monthly_panel import ADDED_BY, REPAIRED_BY, MonthlyPanel
 from shutterwatch.operators.columns import present
 from shutterwatch.operators.imputation import DONOR_ID
+from shutterwatch.operators.joins import lookup_join
 from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, LAYOUT
+from shutterwatch.sources.period_table import PeriodTable
 from shutterwatch.sources.tables import read_input, read_inputs
 from shutterwatch.workspace import Workspace
 
@@ -26,22 +29,6 @@ _CLEAN_COLUMNS = (
     census.RECODED_STATUS,
     census.LABEL,
 )
-_PANEL_COLUMNS = (
-    census.ROW_ID,
-    census.PREMISES,
-    census.PERIOD,
-    *census.AREA_COLUMNS,
-    census.LATITUDE,
-    census.LONGITUDE,
-    census.ACCESS,
-    census.STATUS,
-    census.SIGN,
-    "id_seccion",
-    census.SECTION,
-    "id_epigrafe",
-    census.LABEL,
-    *census.INDICATORS,
-)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +74,55 @@ def enrich_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw census end to end and store it: ids, text, areas, coordinates, label, dates and codes."""
+    """Clean the raw census end to end and store it by month: ids, text, areas, coordinates, label and codes."""
     workspace = Workspace.at(spark, out_dir)
     records = cleaning.clean_records(read_input(spark, data_dir, CENSUS))
-    stored = workspace.tables.save("clean_census.parquet", records.select(present(records, _CLEAN_COLUMNS)))
+    table = PeriodTable(workspace.tables, "clean_census.parquet", census.PERIOD)
+    stored = table.save(records.select(present(records, _CLEAN_COLUMNS)))
     if census.LABEL in stored.columns:
         workspace.record_labels(stored)
     return stored
 
 
 def build_panel_from_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the modelling panel: the cleaned census with each area's income and population.
+    """Build the modelling panel and store it by month: the cleaned census with each area's income and population.
 
     Records for which the sheet has no figures stay in the panel and are counted in a report.
     """
     records, sheet = read_inputs(spark, data_dir, CENSUS, AREA_SHEET)
     workspace = Workspace.at(spark, out_dir)
     panel = LAYOUT.check(cleaning.add_area_figures(cleaning.clean_records(records), sheet))
-    stored = workspace.tables.save("built_panel.parquet", panel.select(present(panel, _PANEL_COLUMNS)))
+    table = PeriodTable(workspace.tables, "built_panel.parquet", census.PERIOD)
+    stored = table.save(panel.select(present(panel, census.PANEL_COLUMNS)))
     gaps = [F.count_if(F.col(name).isNull()).alias(f"without_{name}") for name in census.INDICATORS]
     workspace.reports.save("missing_indicators.csv", stored.agg(F.count("*").alias("row_count"), *gaps))
     return stored
+
+
+def refresh_panel_by_month(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_month: int = 202412
+) -> DataFrame:
+    """Add a new month's delivery to the panel stored by month, rewriting only the months that change.
+
+    The delivery is the census from the first record of ``new_month`` on, late records of other months included, and
+    the panel is built from what precedes it. Every stored row is returned as ``added``, ``kept`` or, if a donor that
+    has only now arrived changed it, ``repaired``. The rewritten months are reported.
+    """
+    records, sheet = read_inputs(spark, data_dir, CENSUS, AREA_SHEET)
+    workspace, delivery = Workspace.at(spark, out_dir), str(new_month)
+    (first_row,) = records.where(F.col(census.PERIOD) == new_month).agg(F.min(census.ROW_ID)).first()
+    is_new = F.lit(False) if first_row is None else F.col(census.ROW_ID) >= first_row
+    panel = MonthlyPanel(workspace.tables)
+    panel.start(records.where(~is_new), sheet, f"before {delivery}")
+    rewritten = panel.apply(records.where(is_new), sheet, delivery)
+    rewritten = workspace.reports.report("rewritten_months", rewritten, [census.PERIOD])
+
+    # Inside a struct, the null month matches itself.
+    month = F.struct(census.PERIOD).alias("month")
+    stored = LAYOUT.check(panel.table.read()).select("*", month)
+    change = F.when(F.col(ADDED_BY) == delivery, "added").when(F.col(REPAIRED_BY) == delivery, "repaired")
+    return lookup_join(stored, rewritten.select(month, "added_rows"), ["month"], census.ROW_ID).select(
+        *census.PANEL_COLUMNS,
+        change.otherwise("kept").alias("row_change"),
+        F.col("added_rows").isNotNull().alias("month_rewritten"),
+    )

@@ -54,3 +54,18 @@ SELECT row_id, id_local, fecha_reporte, {", ".join(census.AREA_COLUMNS)}, latitu
        renta_media, total_poblacion
 FROM ({CLEAN_CENSUS}) LEFT JOIN area_figures USING (id_barrio_local, anio)
 """
+
+REFRESHED_PANEL = f"""
+WITH earlier AS (
+    WITH census_raw AS (
+        FROM main.census_raw WHERE row_id < ALL (SELECT row_id FROM main.census_raw WHERE fecha_reporte = 202412)
+    )
+    SELECT row_id, panel AS old_row FROM ({BUILT_PANEL}) panel
+)
+SELECT *, bool_or(row_change != 'kept') OVER (PARTITION BY fecha_reporte) AS month_rewritten
+FROM (
+    SELECT panel.*, CASE WHEN earlier.row_id IS NULL THEN 'added' WHEN panel IS DISTINCT FROM old_row THEN 'repaired'
+                         ELSE 'kept' END AS row_change
+    FROM ({BUILT_PANEL}) panel LEFT JOIN earlier ON panel.row_id = earlier.row_id
+)
+"""

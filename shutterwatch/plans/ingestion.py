@@ -1,6 +1,7 @@
 """Jobs that turn delivered files into stored tables.
 
-Those that take a ``csv_dir`` read the files in that folder in place of the table of lines in ``data_dir``.
+Those that take a ``csv_dir`` read the files in that folder, in any ``charset``, in place of the table of lines in
+``data_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from shutterwatch import census
 from shutterwatch.cleaning import area_figures
 from shutterwatch.functions.numbers import parse_integer
 from shutterwatch.operators.columns import all_present, lower_case_names, union_all
-from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, CENSUS_LINES, PANEL_LINES
+from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, CENSUS_LINES, PANEL_LINES, read_panel
 from shutterwatch.runtime.concurrency import map_concurrently, run_concurrently
 from shutterwatch.sources import filesystem
 from shutterwatch.sources.census_files import census_records, monthly_files, panel_files
 from shutterwatch.sources.csv_files import CsvFiles, decode_lines, read_lines
 from shutterwatch.sources.deliveries import DeliveryStore
+from shutterwatch.sources.period_table import PeriodTable
 from shutterwatch.sources.tables import FORMATS, TableStore, read_input
 from shutterwatch.workspace import Workspace
 
@@ -24,8 +26,8 @@ def _census_lines(spark: SparkSession, data_dir: str, csv_dir: str | None, chars
     return read_lines(spark, csv_dir, charset) if csv_dir else read_input(spark, data_dir, CENSUS_LINES)
 
 
-def _panel_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    return decode_lines(read_lines(spark, csv_dir)) if csv_dir else read_input(spark, data_dir, PANEL_LINES)
+def _panel_lines(spark: SparkSession, data_dir: str, csv_dir: str | None, charset: str) -> DataFrame:
+    return decode_lines(read_lines(spark, csv_dir, charset)) if csv_dir else read_input(spark, data_dir, PANEL_LINES)
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
@@ -39,19 +41,23 @@ def _store_parsed(tables: TableStore, name: str, rejects_name: str, parsed: Data
     return _accepted(stored)
 
 
-def check_required_columns(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def check_required_columns(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, charset: str = "utf-8"
+) -> DataFrame:
     """Check every panel file's header before loading, naming all required columns that it lacks."""
-    return panel_files(_panel_lines(spark, data_dir, csv_dir)).header_check()
+    return panel_files(_panel_lines(spark, data_dir, csv_dir, charset)).header_check()
 
 
-def infer_column_types(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def infer_column_types(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, charset: str = "utf-8"
+) -> DataFrame:
     """Infer each panel file's column types from all its rows; a single odd value decides a type."""
-    return CsvFiles(_panel_lines(spark, data_dir, csv_dir)).column_types()
+    return CsvFiles(_panel_lines(spark, data_dir, csv_dir, charset)).column_types()
 
 
-def schema_drift(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: str, csv_dir: str | None = None, charset: str = "utf-8") -> DataFrame:
     """Find, per column name, the one type that fits all panel files and how many types they disagree on."""
-    return CsvFiles(_panel_lines(spark, data_dir, csv_dir)).common_types()
+    return CsvFiles(_panel_lines(spark, data_dir, csv_dir, charset)).common_types()
 
 
 def load_panel_files(
@@ -60,6 +66,7 @@ def load_panel_files(
     out_dir: str | None = None,
     force_reload: bool = False,
     csv_dir: str | None = None,
+    charset: str = "utf-8",
 ) -> DataFrame:
     """Load the cleaned CSV files into a typed, stored panel, or reuse the stored one.
 
@@ -68,11 +75,12 @@ def load_panel_files(
     also finished these reports is reused.
     """
     workspace = Workspace.at(spark, out_dir)
-    marker, finished = workspace.tables.path("loaded_panel.json"), {"is_finished": True, "csv_dir": csv_dir}
+    marker = workspace.tables.path("loaded_panel.json")
+    finished = {"is_finished": True, "csv_dir": csv_dir, "charset": charset}
     if not force_reload and filesystem.exists(spark, marker) and filesystem.read_note(spark, marker) == finished:
         if (stored := workspace.tables.load("loaded_panel.parquet")) is not None:
             return _accepted(stored)
-    files = panel_files(_panel_lines(spark, data_dir, csv_dir))
+    files = panel_files(_panel_lines(spark, data_dir, csv_dir, charset))
     filesystem.write_note(spark, marker, {"is_finished": False})
     parsed = lower_case_names(files.parsed())
     panel = _store_parsed(workspace.tables, "loaded_panel.parquet", "rejected_panel_lines.parquet", parsed)
@@ -148,3 +156,16 @@ def table_store_reload(spark: SparkSession, data_dir: str, out_dir: str | None =
         return tables.save(f"census.{stored_format}", records).select(F.lit(stored_format).alias("stored_format"), "*")
 
     return union_all(map_concurrently(spark, export, FORMATS))
+
+
+def read_stored_months(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: int | None = census.FIRST_TEST_PERIOD,
+    last: int | None = None,
+) -> DataFrame:
+    """Store the panel by month and read a range of months, by default the test period, from their folders alone."""
+    table = PeriodTable(Workspace.at(spark, out_dir).tables, "panel_by_month.parquet", census.PERIOD)
+    table.save(read_panel(spark, data_dir))
+    return table.read(first, last)

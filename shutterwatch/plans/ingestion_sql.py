@@ -121,3 +121,5 @@ FROM winners LEFT JOIN records USING (file_id) GROUP BY ALL
 RECONCILED_INDICATORS = f"WITH {AREA_FIGURES} SELECT * FROM area_figures"
 
 EXPORTED_CENSUS = "SELECT unnest(['csv', 'parquet']) AS stored_format, * FROM census_raw"
+
+TEST_PERIOD_ROWS = "FROM premises_panel WHERE fecha_reporte >= 202401"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shutterwatch.functions.expressions import named
@@ -82,20 +82,31 @@ class TableStore:
         folder = filesystem.qualified(self.spark, path) + "/"
         return any(unquote(urlparse(file).path).startswith(folder) for file in frame.inputFiles())
 
+    def _writer(self, name: str, frame: DataFrame, partition_by: Sequence[str], replaced: str) -> DataFrameWriter:
+        writer = frame.write.format(format_of(name)).mode("overwrite").option("partitionOverwriteMode", replaced)
+        if format_of(name) == "csv":
+            writer = writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        return writer.partitionBy(*partition_by)
+
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table, replacing an earlier one of that name, and return it as read from its files."""
-        stored_format, path = format_of(name), self.path(name)
+        path = self.path(name)
         if self._reads_from(frame, path):
             frame = materialize(frame)
-        writer = frame.write.format(stored_format).mode("overwrite").option("partitionOverwriteMode", "static")
-        if stored_format == "csv":
-            writer = writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-        writer.partitionBy(*partition_by).save(path)
+        self._writer(name, frame, partition_by, "static").save(path)
         filesystem.write_note(self.spark, f"{path}/{_SCHEMA_NOTE}", frame.schema.jsonValue())
         return self.load(name)
 
-    def load(self, name: str) -> DataFrame | None:
-        """The table with its original types, or None if it is absent or was never finished."""
+    def replace_partitions(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
+        """Overwrite just those partitions of a saved table for which ``frame`` has rows."""
+        self._writer(name, frame, partition_by, "dynamic").save(self.path(name))
+
+    def partitions(self, name: str) -> list[str]:
+        """The folders of the table's first partition column, such as ``month=202401``."""
+        return [path.rpartition("/")[2] for path in filesystem.matching_paths(self.spark, f"{self.path(name)}/*=*")]
+
+    def load(self, name: str, partitions: Sequence[str] | None = None) -> DataFrame | None:
+        """The table, or some of its :meth:`partitions`, with its original types; None if it was never finished."""
         stored_format, path = format_of(name), self.path(name)
         if not filesystem.exists(self.spark, f"{path}/{_SCHEMA_NOTE}"):
             return None
@@ -105,7 +116,8 @@ class TableStore:
             # Null is written as nothing and empty text as "". The reader tells them apart only if its
             # own word for null is one that no field holds.
             reader = reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-        table = reader.load(path)
+        folders = [path] if partitions is None else [f"{path}/{folder}" for folder in partitions]
+        table = reader.option("basePath", path).load(folders)
         return table if table.columns == schema.names else table.select([named(name) for name in schema.names])
 
     def report(self, name: str, summary: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
