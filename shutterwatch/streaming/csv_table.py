@@ -105,7 +105,8 @@ class CsvTable:
         """Take in the files that have appeared in the folder since the last call. They must appear whole."""
 
         def take_in(listing: DataFrame, batch_id: int) -> None:
-            self._apply([row.path for row in listing.collect()], describe, batch_id)
+            # Spark lists a batch's files once more for each one whose name looks like a pattern.
+            self._apply(sorted({row.path for row in listing.collect()}), describe, batch_id)
 
         require_inputs(self._spark, folder)
         reader = self._spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
