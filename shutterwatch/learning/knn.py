@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from shutterwatch.features.rows import PROFILE, FeatureRows
 from shutterwatch.learning.base import Classifier, Fit, Learner, positions_by
-from shutterwatch.learning.training_set import TrainingSet
+from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.operators.neighbours import NeighbourIndex
 from shutterwatch.runtime.checkpoints import materialize
-
-_REMEMBERED = ("row_id", "features", "label")
+from shutterwatch.runtime.concurrency import map_concurrently
 
 
 def weighted_vote(neighbours: Column, k: int) -> Column:
@@ -32,27 +31,17 @@ def weighted_vote(neighbours: Column, k: int) -> Column:
 
 @dataclass(eq=False)
 class KnnModel(Classifier):
-    """Scores by the vote of the ``k`` nearest ``examples``; of equally near ones, the lowest ids vote."""
+    """Scores by the vote of the ``k`` nearest rows of the ``index``; of equally near ones, the lowest ids vote."""
 
-    examples: DataFrame
+    index: NeighbourIndex
     names: list[str]
     k: int
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self._index: NeighbourIndex | None = None
-
-    def index(self) -> NeighbourIndex:
-        """The examples arranged for searching, which is done when they are first needed."""
-        self._index = self._index or NeighbourIndex(self.examples, self.k)
-        return self._index
-
     @staticmethod
     def add_scores(models: Sequence["KnnModel"], rows: DataFrame, name: str) -> DataFrame:
         parts = [f"_{name}_{at}" for at in range(len(models))]
         queries = scored = FeatureRows.from_arrays(rows.select(F.struct("*").alias("row"), "features"), models[0].names)
-        for members in positions_by(id(model.examples) for model in models).values():
-            index = max((models[at] for at in members), key=lambda model: model.k).index()
+        for index, members in positions_by(model.index for model in models).items():
             votes = [weighted_vote(F.col("neighbours"), models[at].k).alias(parts[at]) for at in members]
             scored = replace(scored, frame=scored.attach(index.search(queries.distinct()).select(PROFILE, *votes)))
         return scored.frame.select("row.*", *parts).withColumn(name, F.array(*parts)).drop(*parts)
@@ -60,7 +49,7 @@ class KnnModel(Classifier):
 
 @dataclass(eq=False)
 class KnnLearner(Learner):
-    """Remembers every training row that can be among the ``k`` nearest of some vector."""
+    """Indexes every training row that can be among the ``k`` nearest of some vector."""
 
     k: int = 5
 
@@ -68,8 +57,10 @@ class KnnLearner(Learner):
     def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[KnnModel]:
         k = max(learner.k for learner, _ in fits)
         eligible = data.rows.first_of_each(k, "slot").map(materialize)
-        examples = {
-            slots: eligible.where(F.col("slot").isin(*slots)).first_of_each(k).expanded().select(*_REMEMBERED)
-            for slots in {fit.slots for fit in fits}
-        }
-        return [KnnModel(examples[slots], data.names, learner.k) for learner, slots in fits]
+
+        def build(slots: Slots) -> NeighbourIndex:
+            return NeighbourIndex.build(eligible.where(F.col("slot").isin(*slots)).first_of_each(k).expanded(), k)
+
+        parts = list({fit.slots for fit in fits})
+        indexes = dict(zip(parts, map_concurrently(data.spark, build, parts), strict=True))
+        return [KnnModel(indexes[slots], data.names, learner.k) for learner, slots in fits]

@@ -4,31 +4,40 @@ The searched rows are divided into the Voronoi cells of a few pivots, and crowde
 depth. A query first searches its own cell, which bounds the distance of its k-th neighbour, and then only the
 cells that reach within that bound. See Lu, Shen, Chen and Ooi (2012), "Efficient processing of k nearest neighbor
 joins using MapReduce". Cells that many queries visit, or that hold many equal rows, are split into blocks.
+
+The index is two tables, of the cells and of the points. The top levels, of at most ``CARRIED_CELLS`` cells in all,
+travel with the tasks. Rows reach every lower level by a join, so the memory of no machine grows with the data.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.operators.joins import Lookup
-from shutterwatch.runtime.batches import Batch, map_batches, map_vectors, row_chunks, task_count, to_batch
-from shutterwatch.runtime.checkpoints import materialize
-from shutterwatch.runtime.limits import broadcast_bytes
+from shutterwatch.operators.blocks import Meeting, meet_in_blocks
+from shutterwatch.operators.columns import union_all
+from shutterwatch.operators.joins import lookup_join
+from shutterwatch.runtime.batches import Batch, map_batches, row_chunks, to_batch
+from shutterwatch.runtime.checkpoints import as_parquet, materialize
 from shutterwatch.runtime.small import small_frame
 
 # Rows per side that one search compares.
 BLOCK_ROWS = 2048
 # The most pivots that a vector meets on one level.
 FAN_OUT = 128
+CARRIED_CELLS = 1 << 14
 
-_MATCH_SCHEMA = "query long, distance double, row_id long, label int"
+_CELL_SCHEMA = "level int, parent long, cell long, pivot array<double>, radius double, rows long, blocks long"
+_POINT_SCHEMA = "row_id long, features array<double>, label int, cell long, distance double"
+_PROBE_SCHEMA = "query long, features array<double>, reach double, home long, cell long, blocks long"
+_MATCH_SCHEMA = "query long, cell long, distance double, row_id long, label int"
 _DISTANCE_CELLS = 1 << 18
-_MAX_SEARCHES_PER_TASK = 256
+# A cell with more than this many times ``BLOCK_ROWS`` is divided.
+_CROWDED = 8
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, float]:
@@ -42,7 +51,8 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 
 def _search_block(queries: Batch, points: Batch, k: int) -> Iterator[dict[str, np.ndarray]]:
     """Shortlist by the fast distances, then order the shortlist by exact distance and row id."""
-    k = min(k, len(points["row_id"]))
+    if not (k := min(k, len(points["row_id"]))):
+        return
     for chunk in row_chunks(len(queries["query"]), len(points["row_id"]), _DISTANCE_CELLS):
         vectors = queries["features"][chunk]
         squares, error = _squared_distances(vectors, points["features"])
@@ -52,137 +62,160 @@ def _search_block(queries: Batch, points: Batch, k: int) -> Iterator[dict[str, n
         best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         yield {
             "query": queries["query"][chunk][query[best]],
+            "cell": points["cell"][point[best]],
             "distance": distance[best],
             "row_id": points["row_id"][point[best]].astype(np.int64),
             "label": points["label"][point[best]].astype(np.int32),
         }
 
 
-def _blocks_per_cell(rows: DataFrame, block_rows: int) -> dict[int, int]:
-    return {cell: math.ceil(count / block_rows) for cell, count in rows.groupBy("cell").count().collect()}
+def _take(rows: Batch, chosen: np.ndarray) -> Batch:
+    return {name: values[chosen] for name, values in rows.items()}
+
+
+def _in_cell_order(children: Batch) -> Batch:
+    """So that a vector between two pivots goes the same way in every task."""
+    return _take(children, np.argsort(children["cell"]))
+
 
+def _settle(points: Batch, children: Batch) -> Iterator[Batch]:
+    """Move each point to the cell of its nearest pivot."""
+    children = _in_cell_order(children)
+    nearest = _squared_distances(points["features"], children["pivot"])[0].argmin(axis=1)
+    distances = np.linalg.norm(points["features"] - children["pivot"][nearest], axis=1)
+    kept = {name: points[name] for name in ("row_id", "features", "label")}
+    yield {**kept, "cell": children["cell"][nearest], "distance": distances}
 
-@dataclass
-class _PivotTree:
-    """For every divided cell, its pivots and the number of the first one's cell. Cell 0 is the whole space."""
 
-    divisions: dict[int, tuple[np.ndarray, int]] = field(default_factory=dict)
-    cells: int = 1
+def _enter(probes: Batch, children: Batch, slack: float | None) -> Iterator[Batch]:
+    """Send each probe to its nearest cell or, given a ``slack``, to all whose border and radius it can reach."""
+    children = _in_cell_order(children)
+    squares, error = _squared_distances(probes["features"], children["pivot"])
+    probe, child = np.arange(len(squares)), squares.argmin(axis=1)
+    if slack is not None:
+        (gaps, gap_error), reach = _squared_distances(children["pivot"], children["pivot"]), probes["reach"][:, None]
+        lead = np.maximum(squares - squares.min(axis=1, keepdims=True) - 4 * error, 0)
+        to_border = lead / (2 * np.sqrt(np.maximum(gaps[child] + 2 * gap_error, np.finfo(float).tiny)))
+        to_radius = np.sqrt(np.maximum(squares - error, 0)) * (1 - 1e-9) - children["radius"]
+        probe, child = np.nonzero((to_border <= reach / (1 + slack)) & (to_radius <= reach))
+    kept = {name: probes[name][probe] for name in ("query", "features", "reach", "home")}
+    yield {**kept, "cell": children["cell"][child], "blocks": children["blocks"][child]}
 
-    def divide(self, cell: int, pivots: np.ndarray) -> None:
-        self.divisions[cell] = pivots, self.cells
-        self.cells += len(pivots)
 
-    def visit(self, vectors: np.ndarray, reach: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """Undivided cells, with the vectors that lie in each or, given their ``reach``, within that of its borders."""
-        pending = [(0, np.arange(len(vectors)))]
-        while pending:
-            cell, rows = pending.pop()
-            if cell not in self.divisions:
-                yield cell, rows
-                continue
-            pivots, first = self.divisions[cell]
-            squares, error = _squared_distances(vectors[rows], pivots)
-            nearest = squares.argmin(axis=1)
-            enters = nearest[:, None] == np.arange(len(pivots))
-            if reach is not None:
-                gaps, gap_error = _squared_distances(pivots, pivots)
-                lead = squares - squares.min(axis=1, keepdims=True) - 4 * error
-                enters |= lead / (2 * np.sqrt(gaps[nearest] + 2 * gap_error)) <= reach[rows, None]
-            pending += [(first + at, rows[enters[:, at]]) for at in np.flatnonzero(enters.any(axis=0)).tolist()]
+def _down_carried(rows: Batch, cells: Batch, step: Meeting, levels: int = 1) -> Iterator[Batch]:
+    """Take rows down some levels of carried ``cells``, or until their cell is not divided."""
+    for parent in np.unique(rows["cell"]):
+        for moved in step(_take(rows, rows["cell"] == parent), _take(cells, cells["parent"] == parent)):
+            if levels == 1:
+                yield moved
+            else:
+                yield _take(moved, moved["blocks"] > 0)
+                yield from _down_carried(_take(moved, moved["blocks"] == 0), cells, step, levels - 1)
 
-    def home_cells(self, vectors: np.ndarray) -> np.ndarray:
-        cells = np.empty(len(vectors), dtype=np.int64)
-        for cell, rows in self.visit(vectors):
-            cells[rows] = cell
-        return cells
 
+def _down_joined(rows: DataFrame, identity: str, children: DataFrame, step: Meeting, schema: str) -> DataFrame:
+    """Take rows down one level by joining them to the ``children`` of their cell."""
+    return meet_in_blocks(rows.withColumnRenamed("cell", "parent"), children, ["parent"], identity, step, schema)
 
+
+def _draw_pivots(crowded: DataFrame, block_rows: int, fan_out: int) -> DataFrame:
+    """New cells around different vectors from each crowded cell, about one for every ``block_rows`` of its rows."""
+    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("row_id", "cell")))
+    drawn = crowded.withColumn("draw", draw).where(f"draw <= {fan_out}").where(f"draw <= ceil(rows / {block_rows})")
+    pivots = drawn.groupBy("cell", "rows", "features").agg(F.min("draw").alias("draw"))
+    columns = ["cell AS parent", "rows AS parent_rows", "xxhash64(cell, draw) AS cell", "features AS pivot"]
+    return materialize(pivots.selectExpr(*columns))
+
+
+@dataclass(frozen=True, eq=False)
 class NeighbourIndex:
     """Rows ``(row_id, features, label)`` arranged for finding the ``k`` nearest of any vector.
 
+    The ``points`` are those rows with their ``cell`` and ``block``. The ``cells`` lie on ``depth`` levels below cell 0,
+    the whole space, and tasks carry the first ``carried_levels`` of those. A cell has a ``parent``, a ``pivot``, the
+    ``radius`` of its ``rows`` around that and their number of ``blocks``, which is 0 if it is divided further. A model
+    that holds an index is saved and loaded with both tables.
+
     Of rows with equal features only the ``k`` lowest ids can ever be found, and equal queries
-    find the same; callers save most of the work by merging both first. There is about one pivot per block.
+    find the same; callers save most of the work by merging both first.
     """
 
-    def __init__(self, rows: DataFrame, k: int, block_rows: int = BLOCK_ROWS, fan_out: int = FAN_OUT):
+    points: DataFrame
+    cells: DataFrame
+    depth: int
+    carried_levels: int
+    root_blocks: int
+    k: int
+    block_rows: int
+
+    @classmethod
+    def build(
+        cls,
+        rows: DataFrame,
+        k: int,
+        block_rows: int = BLOCK_ROWS,
+        fan_out: int = FAN_OUT,
+        carried_cells: int = CARRIED_CELLS,
+    ) -> "NeighbourIndex":
+        """Divide the rows level by level. Only those of crowded cells go on to the next."""
         if k < 1:
             raise ValueError("At least one neighbour must be asked for")
-        self.k, self._block_rows, self._tree = k, block_rows, _PivotTree()
-        self._points = materialize(rows.select("row_id", "features", "label", self._home_cell().alias("cell")))
-        self._point_blocks, tried = _blocks_per_cell(self._points, 2 * block_rows), set()
-        while crowded := {cell: n for cell, n in self._point_blocks.items() if n > 4 and cell not in tried}:
-            tried |= crowded.keys()
-            self._divide({cell: min(2 * blocks, fan_out) for cell, blocks in crowded.items()})
-            self._points = materialize(self._points.withColumn("cell", self._home_cell()))
-            self._point_blocks = _blocks_per_cell(self._points, 2 * block_rows)
+        points = materialize(rows.selectExpr("bigint(row_id) AS row_id", "features", "int(label) AS label"))
+        size, most, carried_levels = points.count(), _CROWDED * block_rows, 0
+        root_blocks = 0 if size > most else max(1, math.ceil(size / (2 * block_rows)))
+        levels = [small_frame(rows.sparkSession, [(0, None, 0, None, None, size, root_blocks)], _CELL_SCHEMA)]
+        placed = [points.selectExpr("*", "0L AS cell", f"{size}L AS rows", f"{root_blocks}L AS blocks")]
+        # A cell that took all of its parent's rows holds mostly equal ones, and is not tried again.
+        blocks = f"if(rows > {most} AND rows < parent_rows, 0, ceil(rows / {2 * block_rows})) AS blocks"
+        while not root_blocks and not levels[-1].where("blocks = 0").isEmpty():
+            crowded, level = placed[-1].where("blocks = 0"), len(levels)
+            children = _draw_pivots(crowded, block_rows, fan_out)
+            carried_cells -= children.count()
+            if carried_cells >= 0:
+                settle = partial(_down_carried, cells=to_batch(children.toArrow()), step=_settle)
+                moved, carried_levels = map_batches(crowded, settle, _POINT_SCHEMA), level
+            else:
+                moved = _down_joined(crowded, "row_id", children, _settle, _POINT_SCHEMA)
+            moved = as_parquet(moved, "points")
+            filled = moved.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("rows"))
+            columns = [f"{level} AS level", "parent", "cell", "pivot", "radius", "rows", blocks]
+            levels.append(as_parquet(children.join(filled, "cell").selectExpr(*columns), "cells"))
+            sizes = levels[-1].select("cell", "rows", "blocks")
+            placed.append(lookup_join(moved.drop("distance"), sizes, ["cell"], "row_id", "inner"))
+        settled = union_all(placed[1:] or placed).where("blocks > 0")
+        settled = settled.selectExpr("cell", "pmod(xxhash64(row_id), blocks) AS block", *points.columns)
+        return cls(settled, union_all(levels), len(levels) - 1, carried_levels, root_blocks, k, block_rows)
 
     @property
     def largest_cell(self) -> int:
-        """A bound on the rows in one cell: eight blocks' worth, unless most of them are equal."""
-        return 2 * self._block_rows * max(self._point_blocks.values(), default=0)
-
-    def _divide(self, parts: dict[int, int]) -> None:
-        """Give each of these cells so many of its rows as pivots."""
-        wanted = Lookup(small_frame(self._points.sparkSession, parts.items(), "cell long, parts int"), ["cell"])
-        draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("row_id", "cell")))
-        drawn = wanted.attach(self._points, "row_id", "inner").withColumn("draw", draw)
-        drawn = drawn.where(F.col("draw") <= max(parts.values())).where("draw <= parts").select("cell", "features")
-        cells, vectors = to_batch(drawn.toArrow().sort_by("cell")).values()
-        cells, starts = np.unique(cells, return_index=True)
-        for cell, pivots in zip(cells.tolist(), np.split(vectors, starts[1:]), strict=True):
-            if len(pivots := np.unique(pivots, axis=0)) > 1:
-                self._tree.divide(cell, pivots)
-
-    def _home_cell(self) -> Column:
-        return map_vectors(self._tree.home_cells, "features", "long") if self._tree.divisions else F.expr("0L")
-
-    def _other_cells(self, queries: DataFrame) -> DataFrame:
-        """One row per query and foreign cell whose border lies within the query's ``reach``."""
-        tree = self._tree
-
-        def probes(batch: Batch) -> Iterator[Batch]:
-            for cell, rows in tree.visit(batch["features"], batch["reach"]):
-                if len(rows := rows[batch["cell"][rows] != cell]):
-                    cells = np.full(len(rows), cell)
-                    yield {"query": batch["query"][rows], "features": batch["features"][rows], "cell": cells}
-
-        return map_batches(queries, probes, "query long, features array<double>, cell long")
-
-    def _search(self, probes: DataFrame) -> DataFrame:
-        """The ``k`` nearest points of every block of the cell that each probe names."""
-        k = self.k
-        query_blocks = _blocks_per_cell(probes, self._block_rows)
-        sizes = [(cell, n, self._point_blocks[cell]) for cell, n in query_blocks.items() if cell in self._point_blocks]
-        tasks = task_count(probes.sparkSession, sum(q * p for _, q, p in sizes), 1, _MAX_SEARCHES_PER_TASK)
-        layout = small_frame(probes.sparkSession, sizes, "cell long, query_blocks long, point_blocks long")
-        layout = F.broadcast(layout) if 24 * len(sizes) <= broadcast_bytes(probes.sparkSession) else layout
-
-        def blocks(rows: DataFrame, own: str, other: str, identity: str, *payload: str) -> GroupedData:
-            keys = ["cell", "query_block", "point_block"]
-            return (
-                rows.join(layout, "cell")
-                .withColumn(own, F.pmod(F.xxhash64(identity), F.col(f"{own}s")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                # Fresh column identities, because both sides may come from one table.
-                .select([F.col(name).alias(name) for name in (*keys, identity, *payload)])
-                .repartition(tasks, *keys)
-                .groupBy(*keys)
-            )
-
-        def search(queries: pa.Table, points: pa.Table) -> pa.Table:
-            schema = pa.schema({"query": pa.int64(), "distance": pa.float64(), "row_id": pa.int64(), "label": "int32"})
-            found = _search_block(to_batch(queries), to_batch(points), k) if len(queries) and len(points) else []
-            return pa.Table.from_batches([pa.record_batch(part, schema) for part in found], schema)
-
-        queries = blocks(probes, "query_block", "point_block", "query", "features")
-        points = blocks(self._points, "point_block", "query_block", "row_id", "features", "label")
-        return queries.cogroup(points).applyInArrow(search, _MATCH_SCHEMA)
+        """The most rows in one undivided cell: at most eight blocks' worth, unless most of them are equal."""
+        return self.cells.where("blocks > 0").agg(F.max("rows")).first()[0]
+
+    def _descend(self, probes: DataFrame, slack: float | None) -> DataFrame:
+        """The probes in the undivided cells that they enter."""
+        step = partial(_enter, slack=slack)
+        arrived = [probes.selectExpr("*", "0L AS cell", f"{self.root_blocks}L AS blocks")]
+        if self.carried_levels:
+            top = to_batch(self.cells.where(f"level BETWEEN 1 AND {self.carried_levels}").toArrow())
+            descend = partial(_down_carried, cells=top, step=step, levels=self.carried_levels)
+            arrived = [materialize(map_batches(arrived[0], descend, _PROBE_SCHEMA))]
+        for level in range(self.carried_levels + 1, self.depth + 1):
+            waiting, children = arrived[-1].where("blocks = 0"), self.cells.where(f"level = {level}")
+            arrived.append(as_parquet(_down_joined(waiting, "query", children, step, _PROBE_SCHEMA), "probes"))
+        return union_all(arrived).where("blocks > 0 AND cell != home")
+
+    def _matches(self, probes: DataFrame, slack: float | None = None) -> DataFrame:
+        """Per ``query``: the nearest ``found`` in each block of the cells that it enters, and one such ``home``."""
+        visits = self._descend(probes, slack)
+        visits = visits.selectExpr("query", "features", "cell", "explode(sequence(0L, blocks - 1)) AS block")
+        search, keys = partial(_search_block, k=self.k), ["cell", "block"]
+        matches = meet_in_blocks(visits, self.points, keys, "query", search, _MATCH_SCHEMA, self.block_rows)
+        found = F.collect_list(F.struct("distance", "row_id", "label")).alias("found")
+        return matches.groupBy("query").agg(found, F.max("cell").alias("home"))
 
     def _merge(self, queries: DataFrame, matches: DataFrame) -> DataFrame:
-        found = matches.groupBy("query").agg(F.collect_list(F.struct("distance", "row_id", "label")).alias("found"))
         candidates = F.coalesce(F.concat("neighbours", "found"), "neighbours")
-        merged = queries.join(found, "query", "left")
+        merged = queries.join(matches, "query", "left")
         return merged.withColumn("neighbours", F.slice(F.sort_array(candidates), 1, self.k)).drop("found")
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
@@ -192,13 +225,13 @@ class NeighbourIndex:
         ``slack`` 0 they are exact. A positive slack visits fewer cells, and each neighbour is then at
         most ``1 + slack`` times as far as the true one of its rank.
         """
-        numbered = queries.withColumn("query", F.monotonically_increasing_id())
-        vectors = materialize(numbered.withColumn("cell", self._home_cell()))
+        numbered = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
         nobody = F.array().cast("array<struct<distance: double, row_id: long, label: int>>")
-        result = self._merge(vectors.withColumn("neighbours", nobody), self._search(vectors))
-        if self._tree.divisions:
+        homeless = numbered.selectExpr("query", "features", "0D AS reach", "-1L AS home")
+        result = self._merge(numbered.withColumn("neighbours", nobody), self._matches(homeless))
+        if self.depth:
             result = materialize(result)
-            farthest = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
-            bounded = result.select("query", "features", "cell", (farthest / (1 + slack)).alias("reach"))
-            result = self._merge(result, self._search(materialize(self._other_cells(bounded))))
+            reach = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf)).alias("reach")
+            further = self._matches(result.select("query", "features", reach, "home"), slack)
+            result = self._merge(result.drop("home"), further)
         return result.select(*queries.columns, "neighbours")

@@ -62,7 +62,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
 
 def _neighbours_of_test_rows(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
     dataset = prepared_dataset(spark, data_dir)
-    index = NeighbourIndex(dataset.train.first_of_each(_NEIGHBOURS).expanded(), _NEIGHBOURS)
+    index = NeighbourIndex.build(dataset.train.first_of_each(_NEIGHBOURS).expanded(), _NEIGHBOURS)
     matched = dataset.test.attach(index.search(dataset.test.distinct(), slack).drop("features"))
     return matched.select("row_id", F.posexplode("neighbours").alias("at", "neighbour")).select(
         "row_id",

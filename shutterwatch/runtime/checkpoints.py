@@ -33,3 +33,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it where losing an executor cannot change or lose it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def as_parquet(frame: DataFrame, prefix: str) -> DataFrame:
+    """Like :func:`materialize`, but as a table in the shared folder.
+
+    A table is more compact, and Spark knows its true size. A checkpoint inherits an estimate that every join
+    multiplies, so in a loop of joins the estimate alone soon takes longer to compute than the data.
+    """
+    folder = fresh_folder(frame.sparkSession, prefix)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

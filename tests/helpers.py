@@ -116,6 +116,24 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def fetched_bytes(frame: DataFrame) -> Iterator[list[int]]:
+    """The size of every result that DataFrames of this one's kind bring to Spark's driver within a block."""
+    kind, sizes = type(frame), []
+
+    def measured(fetch: Callable, size: Callable) -> Callable:
+        def wrapper(*arguments):
+            sizes.append(size(result := fetch(*arguments)))
+            return result
+
+        return wrapper
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "collect", measured(kind.collect, lambda rows: len(repr(rows))))
+        patch.setattr(kind, "toArrow", measured(kind.toArrow, lambda table: table.nbytes))
+        yield sizes
+
+
 def pairwise_auc(labels, scores) -> float:
     """The AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

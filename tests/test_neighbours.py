@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from shutterwatch.learning.knn import KnnLearner
+from shutterwatch.learning.knn import KnnLearner, KnnModel
+from shutterwatch.learning.store import ModelStore
 from shutterwatch.operators.neighbours import NeighbourIndex
-from tests.helpers import feature_rows, rows_of
+from tests.helpers import feature_rows, fetched_bytes, rows_of
 
 
 def nearest(points: np.ndarray, query: np.ndarray, k: int) -> list[tuple[float, int]]:
@@ -17,7 +18,7 @@ def test_search_over_many_cells_equals_brute_force_and_slack_keeps_its_bound(spa
     crowd = np.ones((400, 3))
     points = random.permutation(np.vstack([random.integers(-6, 7, (800, 3)), crowd]))
     queries = np.vstack([random.integers(-8, 9, (200, 3)), crowd[:90], [[1e6, 0, 0]]])
-    index = NeighbourIndex(feature_rows(spark, points), k=5, block_rows=40)
+    index = NeighbourIndex.build(feature_rows(spark, points), k=5, block_rows=40)
 
     exact = index.search(feature_rows(spark, queries)).collect()
     assert len(exact) == len(queries)
@@ -32,7 +33,7 @@ def test_search_over_many_cells_equals_brute_force_and_slack_keeps_its_bound(spa
 def test_cells_are_divided_until_small_and_continuous_points_are_still_found_exactly(spark, large_plans):
     random = np.random.default_rng(1)
     points, queries = (random.normal(size=(count, 3)) ** 3 for count in (3000, 150))
-    index = NeighbourIndex(feature_rows(spark, points), k=5, block_rows=16, fan_out=5)
+    index = NeighbourIndex.build(feature_rows(spark, points), k=5, block_rows=16, fan_out=5)
     assert index.largest_cell <= 8 * 16
     for row in index.search(feature_rows(spark, queries)).collect():
         assert [(found.distance, found.row_id) for found in row.neighbours] == nearest(points, queries[row.row_id], 5)
@@ -44,9 +45,26 @@ def test_cells_are_divided_until_small_and_continuous_points_are_still_found_exa
     assert 0.9 <= np.mean(near_enough) < 1
 
 
+def test_a_saved_index_is_searched_as_it_lies_and_only_its_top_is_ever_fetched(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(2)
+    points, queries = random.normal(size=(4000, 4)), random.normal(size=(60, 4))
+    rows, store = feature_rows(spark, points), ModelStore(spark, str(tmp_path))
+    with fetched_bytes(rows) as sizes:
+        built = NeighbourIndex.build(rows, k=3, block_rows=14, fan_out=12, carried_cells=12)
+        store.save("knn", KnnModel(built, list("abcd"), 3))
+        monkeypatch.delattr(NeighbourIndex, "build")
+        index = store.load("knn").index
+        found = index.search(feature_rows(spark, queries))
+    assert index.depth > index.carried_levels == 1 and index.cells.count() > 100
+    # Twelve pivots of four numbers, each with six more about its cell.
+    assert max(sizes) < 12 * 11 * 8
+    for row in found.collect():
+        assert [(one.distance, one.row_id) for one in row.neighbours] == nearest(points, queries[row.row_id], 3)
+
+
 @pytest.mark.parametrize("points", [0, 2])
 def test_fewer_points_than_neighbours(spark, points):
-    index = NeighbourIndex(feature_rows(spark, np.eye(2)[:points]), k=5)
+    index = NeighbourIndex.build(feature_rows(spark, np.eye(2)[:points]), k=5)
     assert [len(row.neighbours) for row in index.search(feature_rows(spark, np.zeros((1, 2)))).collect()] == [points]
 
 
