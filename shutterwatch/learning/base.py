@@ -1,18 +1,21 @@
 """What every learner and every fitted classifier offers."""
 
 import dataclasses
+import itertools
 from abc import abstractmethod
 from collections import ChainMap
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.features.rows import FeatureRows
 from shutterwatch.functions.expressions import array_of
+from shutterwatch.learning.params import FieldParams
 from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.runtime.batches import map_vectors
 from shutterwatch.runtime.concurrency import map_concurrently
@@ -67,6 +70,19 @@ class Classifier(StoredStage, Model):
         return scored.withColumn("prediction", (F.col("score") > self.cutoff).cast("int"))
 
 
+def side_by_side(columns: Sequence[Column | None], kernels: Sequence[Kernel]) -> Column:
+    """An array of each model's column, or else its kernel's result. Those kernels share one trip to Python."""
+    remaining = [kernel for column, kernel in zip(columns, kernels, strict=True) if column is None]
+
+    def results(vectors: np.ndarray) -> np.ndarray:
+        return np.column_stack([kernel(vectors) for kernel in remaining])
+
+    from_kernels, positions = map_vectors(results, "features", "array<double>"), itertools.count()
+    if remaining and len(remaining) == len(columns):
+        return from_kernels
+    return F.array(*(from_kernels[next(positions)] if one is None else one for one in columns)).cast("array<double>")
+
+
 class ArrayClassifier(Classifier):
     """A classifier whose parameters are a few arrays. It scores rows where they lie, also on a stream."""
 
@@ -74,14 +90,14 @@ class ArrayClassifier(Classifier):
     def kernel(self) -> Kernel:
         """The scoring function that is sent to the tasks."""
 
+    def column(self) -> Column | None:
+        """The same score as an expression over ``features``, if the model has one. It is then used instead."""
+        return None
+
     @staticmethod
     def add_scores(models: Sequence["ArrayClassifier"], rows: DataFrame, name: str) -> DataFrame:
-        kernels = [model.kernel() for model in models]
-
-        def scores(vectors: np.ndarray) -> np.ndarray:
-            return np.column_stack([kernel(vectors) for kernel in kernels])
-
-        return rows.withColumn(name, map_vectors(scores, "features", "array<double>"))
+        columns, kernels = [model.column() for model in models], [model.kernel() for model in models]
+        return rows.withColumn(name, side_by_side(columns, kernels))
 
 
 class LogOddsClassifier(ArrayClassifier):
@@ -91,10 +107,18 @@ class LogOddsClassifier(ArrayClassifier):
     def log_odds_kernel(self) -> Kernel:
         """The function from feature vectors to the log-odds of class 1."""
 
+    def log_odds_column(self) -> Column | None:
+        """The same log-odds as an expression over ``features``, if the model has one."""
+        return None
+
     def kernel(self) -> Kernel:
         log_odds = self.log_odds_kernel()
         return lambda vectors: sigmoid(log_odds(vectors))
 
+    def column(self) -> Column | None:
+        log_odds = self.log_odds_column()
+        return None if log_odds is None else 1 / (1 + F.exp(-log_odds))
+
 
 def with_scores(models: Sequence[Classifier], rows: DataFrame, name: str) -> DataFrame:
     """Add an array column with the scores of any mix of models, in their order."""
@@ -122,12 +146,16 @@ class Fit(NamedTuple):
     slots: Slots
 
 
-class Learner(StoredStage, Estimator):
+class Learner(StoredStage, FieldParams, Estimator):
     """The settings of a classifier. ``fit`` takes rows of ``row_id``, ``features`` and a 0/1 ``label``."""
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._declare_params()
+
     @property
     def grows_with_data(self) -> bool:
-        """Whether nothing but the training rows limits the memory that a fitted model takes."""
+        """Whether nothing but the training rows limits the size of a fitted model."""
         return False
 
     @staticmethod
@@ -143,9 +171,16 @@ class Learner(StoredStage, Estimator):
         """Train on all rows of a training set."""
         return train_all(data, [Fit(self, data.all_slots)])[0]
 
-    def _fit(self, dataset: DataFrame) -> Classifier:
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict[Param, object]]
+    ) -> Iterator[tuple[int, Classifier]]:
+        """What Spark's validators call per fold. All settings share one tally of the rows and their passes over it."""
         with TrainingSet.of(FeatureRows.from_arrays(dataset.select("row_id", "features", "label"))) as data:
-            return self.train(data)
+            return enumerate(train_all(data, [Fit(self.copy(extra), data.all_slots) for extra in paramMaps]))
+
+    def _fit(self, dataset: DataFrame) -> Classifier:
+        ((_, model),) = self.fitMultiple(dataset, [{}])
+        return model
 
 
 def train_all(data: TrainingSet, fits: Sequence[Fit], remember: bool = True) -> list[Classifier]:

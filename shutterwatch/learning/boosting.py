@@ -11,10 +11,11 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import Fit, Kernel, Learner, LogOddsClassifier, positions_by, sigmoid
+from shutterwatch.learning.compiled import trees_column
 from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid, measure, split_grid
 from shutterwatch.learning.leaves import Leaves
 from shutterwatch.learning.resampling import Resampler, tree_salts
@@ -40,6 +41,10 @@ class BoostedModel(LogOddsClassifier):
         trees, base = self.trees, self.base
         return lambda vectors: base + trees.total(vectors)
 
+    def log_odds_column(self) -> Column | None:
+        total = trees_column(self.trees)
+        return None if total is None else self.base + total
+
     @property
     def leaves(self) -> Leaves:
         """The same model leaf by leaf; the base value is a leaf without conditions."""
@@ -90,7 +95,7 @@ class _Booster:
         if started < self.learner.trees:
             self._under_way.append(self._start_tree(started))
         growing = [at for at, growth in enumerate(self._under_way) if not growth.is_grown]
-        deepening = [Frontier.of(self._under_way[at], self._grid) for at in growing]
+        deepening = [Frontier.whole(self._under_way[at], self._grid) for at in growing]
         settling = [growth.trees for growth in self._under_way[:1] if growth.is_grown]
         salts = self._salts[len(self.settled) :][growing + [0] * len(settling)]
         return _Request(self.unstored(), self.learner.row_rate, salts, deepening, settling)
@@ -171,8 +176,11 @@ def _store_margins(state: DataFrame, boosters: Sequence[_Booster]) -> DataFrame:
     return materialize(updated)
 
 
-def _run_pass(data: TrainingSet, state: DataFrame, boosters: Sequence[_Booster]) -> None:
-    grid, requests = split_grid(data), [booster.request() for booster in boosters]
+def _measure(
+    data: TrainingSet, state: DataFrame, requests: Sequence[_Request]
+) -> tuple[list[Measurement], list[np.ndarray]]:
+    """One pass: the measurements of all deepening trees, and the sums per leaf of all settling ones."""
+    grid = split_grid(data)
     frontiers = [frontier for request in requests for frontier in request.deepening]
     sizes = [one.size for one in frontiers] + [2 * len(tree.left) for request in requests for tree in request.settling]
 
@@ -183,8 +191,19 @@ def _run_pass(data: TrainingSet, state: DataFrame, boosters: Sequence[_Booster])
         return np.concatenate([*_pass_sums(batch, grid, requests)])
 
     sums = split_like(sum_batches(state, statistic, data.partitions, sum(sizes)), sizes)
-    measurements = iter(measure(state, frontiers, sums[: len(frontiers)], sightings))
-    leaf_sums = iter(sums[len(frontiers) :])
+    return measure(state, frontiers, sums[: len(frontiers)], sightings), sums[len(frontiers) :]
+
+
+def _run_pass(data: TrainingSet, state: DataFrame, boosters: Sequence[_Booster]) -> None:
+    """Advance all boosters by a level. One too wide for a pass is measured in portions, all on the same gradients."""
+    requests = [booster.request() for booster in boosters]
+    count = max((frontier.portions for request in requests for frontier in request.deepening), default=1)
+    portions = (
+        [request._replace(deepening=[frontier.portion(at) for frontier in request.deepening]) for request in requests]
+        for at in range(count)
+    )
+    measured, (leaf_sums, *_) = zip(*(_measure(data, state, portion) for portion in portions), strict=True)
+    measurements, leaf_sums = map(Measurement.concat, zip(*measured, strict=True)), iter(leaf_sums)
     for booster, request in zip(boosters, requests, strict=True):
         booster.advance(request, measurements, leaf_sums)
 

@@ -6,15 +6,23 @@ candidates that differ only in depth, split size or tree count are cut from one
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import ArrayClassifier, Fit, Kernel, Learner, positions_by
-from shutterwatch.learning.growing import ForestPlan, grow_forests
+from shutterwatch.learning.compiled import trees_column
+from shutterwatch.learning.deep_trees import DeepForestModel, ForestTable
+from shutterwatch.learning.growing import ForestPlan, fetch_trees, grow_in_pieces
 from shutterwatch.learning.histograms import split_grid
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
+from shutterwatch.runtime.checkpoints import materialize
+
+# Trees that may grow deeper than this stay a table; up to it, a tree has at most 8,191 nodes.
+MAX_FETCHED_DEPTH = 12
 
 
 @dataclass(eq=False)
@@ -39,32 +47,37 @@ class ForestModel(ArrayClassifier):
         grown, limits = self.grown, (self.count, self.max_depth, self.min_split)
         return lambda vectors: grown.prune(*limits).total(vectors) / limits[0]
 
-    def describe_nodes(self, names: Sequence[str], max_depth: int) -> Iterator[tuple]:
-        """The first tree's nodes: path, depth, feature, threshold, rows of class 0 and of class 1, and Gini.
+    def column(self) -> Column | None:
+        total = trees_column(self.trees)
+        return None if total is None else total / self.count
 
-        A path is ``T`` followed by ``L`` for each step to the values at most the threshold, else ``R``.
-        """
-        top = self.trees.prune(1, max_depth)
-        for (node, path), is_leaf in zip(top.walk(), top.is_leaf, strict=True):
-            share, rows = float(top.value[node]), round(top.weight[node])
-            split = (None, None) if is_leaf else (names[top.feature[node]], float(top.threshold[node]))
-            steps = "".join("R" if test.is_above else "L" for test in path)
-            positives = round(share * rows)
-            yield f"T{steps}", len(path), *split, rows - positives, positives, 2 * share * (1 - share)
+    def fetch(self, max_depth: float = math.inf) -> Trees:
+        """The trees down to ``max_depth``, as a :class:`DeepForestModel` gives them."""
+        return self.trees.prune(self.count, max_depth)
 
 
 def _cut_from_shared_forests(
     data: TrainingSet, plans: Sequence[ForestPlan], min_splits: Sequence[int]
-) -> list[ForestModel]:
+) -> list[ForestModel | DeepForestModel]:
     def largest(members: list[int]) -> ForestPlan:
         trees, depths = zip(*((plans[at].trees, plans[at].max_depth) for at in members), strict=True)
         return replace(plans[members[0]], trees=max(trees), max_depth=max(depths))
 
-    families = positions_by(replace(plan, trees=0, max_depth=0) for plan in plans).values()
+    families = list(positions_by(replace(plan, trees=0, max_depth=0) for plan in plans).values())
+    tops, pieces = grow_in_pieces(data, list(map(largest, families)))
+    shallow = [plan.max_depth for plan in plans if plan.max_depth <= MAX_FETCHED_DEPTH]
+    if len(shallow) == len(plans):
+        fetched, tables = fetch_trees(tops, pieces), []
+    else:
+        pieces = materialize(pieces)
+        fetched = fetch_trees(tops, pieces, max(shallow)) if shallow else []
+        own_pieces = (pieces.where(f"plan = {at}").drop("plan") for at in range(len(tops)))
+        tables = [ForestTable(top, own, data.width) for top, own in zip(tops, own_pieces, strict=True)]
     models = {}
-    for members, forest in zip(families, grow_forests(data, list(map(largest, families))), strict=True):
+    for family, members in enumerate(families):
         for at in members:
-            models[at] = ForestModel(forest.trees, plans[at].trees, plans[at].max_depth, min_splits[at])
+            kind, grown = (ForestModel, fetched) if plans[at].max_depth in shallow else (DeepForestModel, tables)
+            models[at] = kind(grown[family], plans[at].trees, plans[at].max_depth, min_splits[at])
     return [models[at] for at in range(len(plans))]
 
 
@@ -81,7 +94,7 @@ class DecisionTreeLearner(Learner):
         return not self.max_depth
 
     @staticmethod
-    def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
+    def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel | DeepForestModel]:
         plans = [
             ForestPlan(split_grid(data), slots, 1, tree.max_depth or math.inf, tree.min_leaf, is_random=False)
             for tree, slots in fits
@@ -102,7 +115,7 @@ class RandomForestLearner(Learner):
         return not self.max_depth
 
     @staticmethod
-    def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel]:
+    def train_batch(data: TrainingSet, fits: Sequence[Fit]) -> list[ForestModel | DeepForestModel]:
         grid = split_grid(data)
         plans = [
             ForestPlan(grid, slots, forest.trees, forest.max_depth or math.inf, seed=forest.seed)

@@ -2,12 +2,13 @@
 
 Large nodes are split by passes over all partitions, one level of all trees per pass. Once a node has few enough
 distinct vectors, they are shuffled to a task that grows its whole subtree. Both find the same splits, so the limit
-between them affects only the cost.
+between them affects only the cost. The trees of a forest keep all tasks busy from their roots on; a single tree is
+always split by passes at the top, so that its subtrees do.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,11 @@ from shutterwatch.learning.resampling import Resampler, tree_salts
 from shutterwatch.learning.splits import Cells, Growth, Measurement, OpenLeaves, SplitRule
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
-from shutterwatch.runtime.batches import Batch, map_batches, row_chunks, split_like, sum_batches
+from shutterwatch.runtime.batches import Batch, map_batches, row_chunks, split_like, sum_batches, to_arrow
 from shutterwatch.runtime.limits import subtree_vectors
 
+# The passes that split the top of a single tree, however small it is.
+_TOP_PASSES = 3
 # A task grows so many pairs of a tree and a vector together.
 _ENTRIES_AT_ONCE = 1 << 17
 # Class weights are rounded to this, which makes their sums exact and so the same in any order.
@@ -118,6 +121,9 @@ def _split_level(data: TrainingSet, plans: Sequence[ForestPlan], growths: Sequen
 
 def _split_large_nodes(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[Growth]:
     growths, limit = [plan.start(data.size) for plan in plans], subtree_vectors(data.spark)
+    for _ in range(_TOP_PASSES):
+        if single := [at for at, growth in enumerate(growths) if plans[at].trees == 1 and not growth.is_grown]:
+            _split_level(data, [plans[at] for at in single], [growths[at] for at in single], 0)
     while large := [at for at, growth in enumerate(growths) if np.any(growth.open.vectors > limit)]:
         _split_level(data, [plans[at] for at in large], [growths[at] for at in large], limit)
     return growths
@@ -233,21 +239,44 @@ def _importances(gains: np.ndarray) -> np.ndarray:
     return np.round(shares.sum(axis=0) / max(np.count_nonzero(per_tree), 1), 12)
 
 
+def _as_piece(plan: int, nodes: np.ndarray, trees: Trees) -> Batch:
+    return {name: values[None] for name, values in {"plan": np.array(plan), "nodes": nodes, **vars(trees)}.items()}
+
+
+def subtrees_of(piece: Mapping[str, np.ndarray]) -> tuple[np.ndarray, Trees]:
+    """The leaves of its forest's top that a piece continues, and the subtrees below them."""
+    return piece["nodes"], Trees(*(piece[field.name] for field in fields(Trees)))
+
+
+def _read_pieces(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, Trees]]:
+    arrays = rows.drop_columns("plan")
+    for at, plan in enumerate(rows["plan"].to_pylist()):
+        yield plan, *subtrees_of({name: arrays[name][at].values.to_numpy() for name in arrays.column_names})
+
+
+def grow_in_pieces(data: TrainingSet, plans: Sequence[ForestPlan]) -> tuple[list[Trees], DataFrame]:
+    """Each forest's top, and a table of the pieces below them, each with the position of its ``plan``."""
+    tops = _split_large_nodes(data, plans)
+    pieces = _grow_subtrees(data, plans, tops, lambda grown: _as_piece(*grown[:3]), _SUBTREE_SCHEMA)
+    return [top.trees for top in tops], pieces
+
+
+def fetch_trees(tops: Sequence[Trees], pieces: DataFrame, max_depth: float = math.inf) -> list[Trees]:
+    """Put the forests together in memory. Tasks first cut off what lies below ``max_depth``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for plan, nodes, trees in (piece for batch in batches for piece in _read_pieces(batch)):
+            piece = _as_piece(plan, nodes, trees.prune(trees.tree.max() + 1, max_depth))
+            yield pa.record_batch({name: to_arrow(values) for name, values in piece.items()})
+
+    parts = list(_read_pieces((pieces.mapInArrow(cut, _SUBTREE_SCHEMA) if max_depth < math.inf else pieces).toArrow()))
+    return [top.graft([(nodes, trees) for plan, nodes, trees in parts if plan == at]) for at, top in enumerate(tops)]
+
+
 def grow_forests(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[GrownForest]:
-    """Grow all forests together and fetch their trees."""
-
-    def as_row(grown: _Subtrees) -> Batch:
-        columns = {"nodes": grown.nodes, **vars(grown.trees)}
-        return {"plan": np.array([grown.plan]), **{name: values[None] for name, values in columns.items()}}
-
-    tops, forests = _split_large_nodes(data, plans), []
-    grown = _grow_subtrees(data, plans, tops, as_row, _SUBTREE_SCHEMA).toArrow()
-    for at, (plan, top) in enumerate(zip(plans, tops, strict=True)):
-        rows = grown.filter(pa.array(grown["plan"].to_numpy() == at)).drop_columns("plan")
-        parts = ([cell.values.to_numpy() for cell in row] for row in zip(*rows.columns, strict=True))
-        trees = top.trees.graft([(nodes, Trees(*arrays)) for nodes, *arrays in parts])
-        forests.append(GrownForest(trees, _importances(trees.gains(plan.trees, top.rule.width))))
-    return forests
+    """Grow forests of bounded depth together and fetch their trees."""
+    forests = zip(plans, fetch_trees(*grow_in_pieces(data, plans)), strict=True)
+    return [GrownForest(trees, _importances(trees.gains(plan.trees, len(plan.grid.values)))) for plan, trees in forests]
 
 
 def assess_forests(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[tuple[np.ndarray, int]]:

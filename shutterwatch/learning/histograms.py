@@ -6,7 +6,7 @@ might hold the best split does Spark sum and sort the single values, and it retu
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,10 @@ class SplitGrid:
         self.lowest = np.array([tops[0] for tops in values])
         self.top = np.concatenate([tops[1:] for tops in values])
 
+    def leaves_per_pass(self, sharing: int = 1) -> int:
+        """For how many leaves a pass has room, if so many sets of trees are ``sharing`` it."""
+        return max(1, _MAX_HISTOGRAM_CELLS // sharing // (len(self.top) + 1))
+
     def select(self, features: Sequence[int]) -> "SplitGrid":
         """The grid for vectors made of the given features."""
         return SplitGrid([self.values[feature] for feature in features], self.is_crowded[features])
@@ -98,10 +102,25 @@ class Frontier:
     @classmethod
     def of(cls, growth: Growth, grid: SplitGrid, sharing: int = 1, above_vectors: int = -1) -> "Frontier":
         """The open leaves of more than ``above_vectors``, as many as fit a pass that so many are ``sharing``."""
-        room = max(1, _MAX_HISTOGRAM_CELLS // sharing // (len(grid.top) + 1))
-        chosen = np.flatnonzero(growth.open.vectors > above_vectors)[:room]
+        chosen = np.flatnonzero(growth.open.vectors > above_vectors)[: grid.leaves_per_pass(sharing)]
         return cls(growth.trees, growth.rule, grid, chosen, growth.open.nodes[chosen], growth.allowed(chosen))
 
+    @classmethod
+    def whole(cls, growth: Growth, grid: SplitGrid) -> "Frontier":
+        """All open leaves, which may take several :meth:`portion` passes."""
+        chosen = np.arange(len(growth.open.nodes))
+        return cls(growth.trees, growth.rule, grid, chosen, growth.open.nodes, growth.allowed(chosen))
+
+    @property
+    def portions(self) -> int:
+        """The passes that it takes to measure all leaves."""
+        return -(-len(self.nodes) // self.grid.leaves_per_pass())
+
+    def portion(self, number: int) -> "Frontier":
+        """The leaves of one of those passes; none beyond the last."""
+        part = slice(number * self.grid.leaves_per_pass(), (number + 1) * self.grid.leaves_per_pass())
+        return replace(self, chosen=self.chosen[part], nodes=self.nodes[part], allowed=self.allowed[part])
+
     @property
     def _sizes(self) -> list[int]:
         cells = self.allowed.sum(axis=0) * self.grid.sizes

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
 
 from shutterwatch.learning.base import Fit, Kernel, Learner, LogOddsClassifier, ordered_sum, sigmoid
+from shutterwatch.learning.compiled import linear_column
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts, with_intercept
 from shutterwatch.runtime.batches import Batch, split_like
 
@@ -39,6 +41,9 @@ class LogisticModel(LogOddsClassifier):
     def log_odds_kernel(self) -> Kernel:
         return linear_kernel(self.weights, self.intercept)
 
+    def log_odds_column(self) -> Column | None:
+        return linear_column(self.weights, self.intercept)
+
 
 class LogitProblem(NamedTuple):
     """Minimise the log loss over ``slots`` plus ``ridge / 2`` times each squared weight.

@@ -52,6 +52,15 @@ class Measurement(NamedTuple):
     cells: Cells
     lowest: np.ndarray
 
+    @classmethod
+    def concat(cls, parts: Sequence["Measurement"]) -> "Measurement":
+        """The leaves of all parts, one part after the other."""
+        totals, vectors, cells, lowest = zip(*parts, strict=True)
+        starts = np.cumsum([0, *map(len, totals[:-1])])
+        moved = (own._replace(place=own.place + start) for own, start in zip(cells, starts, strict=True))
+        joined = Cells(*map(np.concatenate, zip(*moved, strict=True)))
+        return cls(np.concatenate(totals), np.concatenate(vectors), joined, lowest[0])
+
 
 @dataclass(frozen=True)
 class SplitRule:

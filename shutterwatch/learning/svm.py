@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
 
 from shutterwatch.learning.base import ArrayClassifier, Fit, Kernel, Learner
+from shutterwatch.learning.compiled import linear_column
 from shutterwatch.learning.logistic import LogisticModel, LogitProblem, fit_penalised, linear_kernel
 from shutterwatch.learning.training_set import TrainingSet
 
@@ -31,6 +33,9 @@ class MarginModel(ArrayClassifier):
     def kernel(self) -> Kernel:
         return linear_kernel(self.weights, self.intercept)
 
+    def column(self) -> Column | None:
+        return linear_column(self.weights, self.intercept)
+
 
 def _extrapolate(before: LogisticModel, last: LogisticModel) -> LogisticModel:
     """Where the next stage will end, given that the optimum is nearly linear in the sharpness."""

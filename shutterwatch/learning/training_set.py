@@ -122,6 +122,11 @@ class TrainingSet:
             raise ValueError(f"Cannot form {count} folds from {len(slots)} slots")
         return [frozenset(slots[fold::count]) for fold in range(count)]
 
+    def with_folds(self, count: int) -> DataFrame:
+        """``row_id``, ``features``, ``label`` and the number of the row's fold among :meth:`folds`, as ``fold``."""
+        fold = (F.col("slot") % len(self.folds(count))).cast("int").alias("fold")
+        return self.rows.expanded().select("row_id", "features", "label", fold)
+
     def class_totals(self, slots: Slots) -> tuple[int, int]:
         """The numbers of rows of class 0 and of class 1 in the slots."""
         negatives, positives = self._totals[:, sorted(slots)].sum(axis=1)

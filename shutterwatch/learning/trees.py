@@ -111,13 +111,26 @@ class Trees:
         """The first ``trees`` trees, as they would have grown under tighter limits on depth and node size."""
         own = np.arange(len(self.left))
         ends = self.is_leaf | (self.depth >= max_depth) | (self.weight < min_split)
-        kept = self.depth == 0
+        kept, children = np.ones(len(own), dtype=bool), self.left[~self.is_leaf]
+        kept[children] = kept[children + 1] = False
         kept[self.left[~ends]] = kept[self.left[~ends] + 1] = True
         kept &= self.tree < trees
         left = (np.cumsum(kept) - 1)[np.where(ends, own, self.left)]
         cut = dataclasses.replace(self, left=left, threshold=np.where(ends, np.inf, self.threshold))
         return Trees(**{name: values[kept] for name, values in vars(cut).items()})
 
+    def describe(self, names: Sequence[str]) -> Iterator[tuple]:
+        """Per node: path, depth, feature, threshold, rows of class 0 and of class 1, and Gini.
+
+        A path is ``T`` followed by ``L`` for each step to the values at most the threshold, else ``R``.
+        """
+        for (node, path), is_leaf in zip(self.walk(), self.is_leaf, strict=True):
+            share, rows = float(self.value[node]), round(self.weight[node])
+            split = (None, None) if is_leaf else (names[self.feature[node]], float(self.threshold[node]))
+            steps = "".join("R" if test.is_above else "L" for test in path)
+            positives = round(share * rows)
+            yield f"T{steps}", len(path), *split, rows - positives, positives, 2 * share * (1 - share)
+
     def walk(self) -> Iterator[tuple[int, tuple[PathTest, ...]]]:
         """Every node with the tests that lead to it, parents before their children."""
         paths = dict.fromkeys(self.roots.tolist(), ())

@@ -6,14 +6,16 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterwatch.evaluation.evaluator import MeasureEvaluator
 from shutterwatch.evaluation.metrics import MEASURES, binary_metrics
 from shutterwatch.learning.base import Classifier, Fit, Learner, stack_scores, train_all, with_scores
 from shutterwatch.learning.training_set import Slots, TrainingSet
 from shutterwatch.operators.columns import union_all
-from shutterwatch.runtime.concurrency import map_concurrently
+from shutterwatch.runtime.concurrency import MAX_THREADS, map_concurrently
 from shutterwatch.runtime.limits import sort_rows, subtree_vectors
 from shutterwatch.runtime.small import small_frame
 
@@ -134,6 +136,20 @@ class Search:
         fold_rows = [data.row_count(fold) for fold in folds]
         return SearchResult(self.candidates, scores, fold_rows, best, self.candidates[best].train(data))
 
+    def cross_validator(self) -> CrossValidator:
+        """The same search as Spark's own stage, for rows from :meth:`TrainingSet.with_folds`."""
+        first = self.candidates[0]
+        if any(type(candidate) is not type(first) for candidate in self.candidates):
+            raise ValueError("A CrossValidator compares the settings of one kind of learner")
+        return CrossValidator(
+            estimator=first,
+            estimatorParamMaps=[{param: getattr(one, param.name) for param in first.params} for one in self.candidates],
+            evaluator=MeasureEvaluator(self.measure),
+            numFolds=self.folds,
+            foldCol="fold",
+            parallelism=MAX_THREADS,
+        )
+
     def _score_together(self, data: TrainingSet, folds: Sequence[Slots]) -> FoldScores:
         """The fits on all rows ride along and are remembered, which saves the winner's passes."""
         parts, count = [*(data.all_slots - fold for fold in folds), data.all_slots], len(self.candidates)

@@ -21,7 +21,7 @@ from shutterwatch.learning.logistic import LogisticLearner
 from shutterwatch.learning.network import NetworkLearner
 from shutterwatch.learning.scoring import ScoredRows
 from shutterwatch.learning.training_set import DEFAULT_SLOTS, TrainingSet
-from shutterwatch.learning.tuning import Search
+from shutterwatch.learning.tuning import Search, grid
 from shutterwatch.plans.inputs import LAYOUT, prepared_dataset, read_panel
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.workspace import Workspace
@@ -194,6 +194,22 @@ def tune_grid(
     return result.table(spark, search.measure).withColumnRenamed("trees", "tree_count")
 
 
+def tune_with_cross_validator(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strengths: Sequence[float] = (1e-4, 1e-2, 1.0)
+) -> DataFrame:
+    """Choose the logistic model's ``c`` by AUC with Spark's own ``CrossValidator``, and save the best model.
+
+    The learners and the exact measures thus take part in a Spark ML workflow, on the folds of :func:`tune_grid`.
+    """
+    search = Search(grid(LogisticLearner(), c=strengths), folds=3, measure="auc")
+    rows = TrainingSet.of(prepared_dataset(spark, data_dir).train).with_folds(search.folds)
+    tuned = search.cross_validator().fit(rows)
+    Workspace.at(spark, out_dir).models.save("tuned", tuned.bestModel)
+    best = tuned.avgMetrics.index(max(tuned.avgMetrics))
+    table = [(c, tuned.avgMetrics[at], tuned.stdMetrics[at], at == best) for at, c in enumerate(strengths)]
+    return small_frame(spark, table, "c double, mean_auc double, sd_auc double, is_best boolean")
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the penalised logistic model on all training rows and report each standardised feature's weight."""
     dataset = prepared_dataset(spark, data_dir)
@@ -216,7 +232,7 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str, depth: int = 3) -> D
         tree = DecisionTreeLearner(max_depth=depth).train(data)
     return small_frame(
         spark,
-        tree.describe_nodes(data.names, depth),
+        tree.fetch().describe(data.names),
         "node_path string, node_depth int, feature string, threshold double, "
         "inactive_rows long, active_rows long, gini double",
     )

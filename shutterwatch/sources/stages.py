@@ -88,7 +88,7 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         kind, state = type(self._stage), _encode(self._stage, path, count(), self.sparkSession)
-        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": state}
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "uid": self._stage.uid, "state": state}
         filesystem.write_note(self.sparkSession, f"{path}/{_METADATA}", metadata)
 
 
@@ -98,11 +98,12 @@ class _Reader(MLReader):
         self._kind = kind
 
     def load(self, path: str):
-        state = filesystem.read_note(self.sparkSession, f"{path}/{_METADATA}")["state"]
-        stage = _decode(state, path, self.sparkSession)
+        metadata = filesystem.read_note(self.sparkSession, f"{path}/{_METADATA}")
+        stage = _decode(metadata["state"], path, self.sparkSession)
         if not isinstance(stage, self._kind):
             raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self._kind.__name__}")
-        return stage
+        # A saved validator names the owners of its params by their ids.
+        return stage._resetUid(metadata.get("uid", stage.uid))
 
 
 class StoredStage(Params, MLWritable, MLReadable):

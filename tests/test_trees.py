@@ -6,16 +6,18 @@ import numpy as np
 import pytest
 
 from shutterwatch.learning import histograms
-from shutterwatch.learning.base import Fit, sigmoid
+from shutterwatch.learning.base import Fit, sigmoid, with_scores
 from shutterwatch.learning.boosting import BoostedTreesLearner
+from shutterwatch.learning.deep_trees import DeepForestModel
 from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
 from shutterwatch.learning.growing import ForestPlan, assess_forests, grow_forests
 from shutterwatch.learning.histograms import split_grid
 from shutterwatch.learning.resampling import Resampler, tree_salts
+from shutterwatch.learning.store import ModelStore
 from shutterwatch.learning.training_set import class_counts
 from shutterwatch.runtime.batches import to_batch
 from shutterwatch.runtime.limits import SUBTREE_VECTORS
-from tests.helpers import configured, training_set
+from tests.helpers import configured, feature_rows, fetched_bytes, rows_of, training_set
 
 
 @pytest.mark.parametrize("count", [0, 1, 7, 32, 33, 10**10])
@@ -49,7 +51,7 @@ def best_gini(vectors: np.ndarray, labels: np.ndarray, min_leaf: int) -> float:
 
 def assert_best_splits(learner: DecisionTreeLearner, data, vectors: np.ndarray, labels: np.ndarray) -> None:
     (model,) = learner.train_batch(data, [Fit(learner, data.all_slots)])
-    tree = model.trees
+    tree = model.fetch()
     impurity = 2 * tree.weight * tree.value * (1 - tree.value)
     for node, path in tree.walk():
         inside = np.ones(len(labels), dtype=bool)
@@ -96,13 +98,41 @@ def test_an_unlimited_tree_grows_beyond_depth_thirty(spark):
     vectors = np.vstack([np.eye(35), np.zeros((80, 35))])
     labels = vectors.sum(axis=1)
     model = DecisionTreeLearner().train(training_set(spark, vectors, labels))
-    assert model.trees.depth.max() == 35
-    np.testing.assert_array_equal(model.kernel()(vectors), labels)
+    assert model.fetch().depth.max() == 35
+    assert rows_of(model.transform(feature_rows(spark, vectors)), "row_id", "score") == list(enumerate(labels))
+
+
+def test_deep_trees_are_fitted_saved_and_scored_without_being_fetched(spark, tmp_path):
+    random, store, traffic, nodes = np.random.default_rng(0), ModelStore(spark, str(tmp_path)), [], []
+    queries = random.integers(0, 20, (300, 4)).astype(float)
+    for size in (1000, 16_000):
+        data = training_set(spark, random.integers(0, 20, (size, 4)), random.integers(0, 2, size))
+        with fetched_bytes(data.tallies) as sizes:
+            store.save("tree", DecisionTreeLearner(min_split=3).train(data))
+            scored = (model := store.load("tree")).transform(feature_rows(spark, queries))
+        assert rows_of(scored, "row_id", "score") == list(enumerate((tree := model.fetch()).total(queries)))
+        traffic.append(sum(sizes) / data.partitions)
+        nodes.append(len(tree.left))
+    assert nodes[1] > 10 * nodes[0] and traffic[1] < 1.5 * traffic[0]
+
+
+def test_shallow_and_deep_candidates_cut_from_shared_forests_score_together(planted, either_plan):
+    learners = [RandomForestLearner(depth, trees) for depth, trees in [(2, 3), (None, 2), (13, 3)]]
+    fits = [Fit(learner, frozenset({slot})) for learner in learners for slot in (0, 1)]
+    models = RandomForestLearner.train_batch(planted.data, fits)
+    assert [isinstance(model, DeepForestModel) for model in models] == [False] * 2 + [True] * 4
+    vectors = planted.vectors[:100]
+    scored = with_scores(models, feature_rows(planted.data.spark, vectors), "scores")
+    expected = np.column_stack([model.fetch().total(vectors) / model.count for model in models])
+    np.testing.assert_allclose([scores for _, scores in rows_of(scored, "row_id", "scores")], expected, atol=1e-15)
+    np.testing.assert_array_equal(models[0].trees.total(vectors), models[4].fetch(max_depth=2).total(vectors))
 
 
 def test_constant_features_give_a_single_leaf(spark):
     data = training_set(spark, np.ones((8, 2)), np.arange(8) < 6)
-    assert list(DecisionTreeLearner().train(data).describe_nodes(data.names, 3)) == [("T", 0, None, None, 2, 6, 0.375)]
+    tree = DecisionTreeLearner().train(data)
+    assert list(tree.fetch(3).describe(data.names)) == [("T", 0, None, None, 2, 6, 0.375)]
+    assert rows_of(tree.transform(feature_rows(spark, np.ones((1, 2)))), "score") == [(0.75,)]
     assert BoostedTreesLearner(trees=2, row_rate=1).train(data).kernel()(np.ones((1, 2))) == pytest.approx([0.75])
 
 
@@ -114,6 +144,15 @@ def test_nodes_that_do_not_fit_in_one_pass_wait_for_the_next(planted, monkeypatc
     np.testing.assert_array_equal(whole.kernel()(planted.vectors), piecemeal.kernel()(planted.vectors))
 
 
+def test_a_booster_is_the_same_if_its_levels_take_several_passes(planted, monkeypatch):
+    fit = Fit(BoostedTreesLearner(max_depth=3, trees=4), planted.data.all_slots)
+    (whole,) = BoostedTreesLearner.train_batch(planted.data, [fit])
+    monkeypatch.setattr(histograms, "_MAX_HISTOGRAM_CELLS", 1)
+    (piecemeal,) = BoostedTreesLearner.train_batch(planted.data, [fit])
+    np.testing.assert_array_equal(whole.trees.threshold, piecemeal.trees.threshold)
+    np.testing.assert_array_equal(whole.kernel()(planted.vectors), piecemeal.kernel()(planted.vectors))
+
+
 @pytest.mark.parametrize(
     ("small", "large"),
     [

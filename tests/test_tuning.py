@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from shutterwatch.learning.base import Fit, Learner, train_all
@@ -209,6 +209,6 @@ def test_a_model_that_cannot_score_is_reported_and_skipped(spark, planted, tmp_p
     assert rows_of(comparison, "model_name", "is_best") == [("sound", True)]
     assert predictions.count() == 1000
     ((name, error),) = rows_of(workspace.reports.load("skipped_models.csv"))
-    assert name == "too_narrow" and "ValueError" in error
-    with pytest.raises(PythonException):
+    assert name == "too_narrow" and "takes 3 features, not 5" in error
+    with pytest.raises(SparkRuntimeException):
         ScoredRows(models, planted.test)
