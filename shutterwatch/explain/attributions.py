@@ -62,9 +62,12 @@ class Attributions:
             *errors,
         )
 
-    def per_row(self, rows: FeatureRows) -> DataFrame:
-        """``(row_id, feature, feature_value, phi, base_value)`` for the explained rows; estimates add ``std_error``."""
-        return self._by_feature(rows.attach(self.vectors.drop("row_id", "weight")), "row_id")
+    def per_row(self, rows: FeatureRows, *kept: str) -> DataFrame:
+        """``(row_id, feature, feature_value, phi, base_value)`` for the explained rows; estimates add ``std_error``.
+
+        ``kept`` names further columns of the rows or of their vectors.
+        """
+        return self._by_feature(rows.attach(self.vectors.drop("row_id", "weight")), "row_id", *kept)
 
     def importance(self) -> DataFrame:
         """Per feature: the strength, mean, spread and direction of its attributions, and its rank by strength."""

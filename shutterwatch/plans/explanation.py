@@ -1,17 +1,24 @@
 """Jobs that explain the saved models over the test period."""
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterwatch.census import SEED
 from shutterwatch.explain.attributions import Attributions, count_vectors
 from shutterwatch.explain.dependence import dependence_curves
+from shutterwatch.explain.exact_shapley import exact_shapley
 from shutterwatch.explain.reports import leading_features, quick_ranking, write_explanation
 from shutterwatch.explain.sampled_shapley import DEFAULT_WALKS, permutation_shapley
 from shutterwatch.explain.tree_shapley import tree_shapley
+from shutterwatch.features.dataset import in_split
 from shutterwatch.functions.periods import TEST, TRAIN
 from shutterwatch.learning.imported import NamedModel, on_shared_features
+from shutterwatch.learning.mllib import SparkMlLearner
 from shutterwatch.learning.scoring import ScoredRows
-from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models, read_panel, scorable_by
+from shutterwatch.learning.spark_trees import leaves_of
+from shutterwatch.learning.training_set import TrainingSet
+from shutterwatch.plans.inputs import SAVED_LAYOUT, loadable_models, prepared_dataset, read_panel, scorable_by
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.workspace import Workspace
@@ -75,6 +82,33 @@ def network_shapley_values(
     return values if with_errors else values.drop("std_error")
 
 
+def exact_shapley_values(spark: SparkSession, data_dir: str, saved_model: str = "network") -> DataFrame:
+    """Attribute a narrow saved model's probability exactly, for every test record against all test records.
+
+    A model with too many features for that is an error; :func:`network_shapley_values` estimates for any model.
+    """
+    panel, (model, names) = scorable_by(read_panel(spark, data_dir), data_dir, saved_model)
+    rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
+    vectors = count_vectors(rows)
+    return exact_shapley(model, names, vectors, vectors).per_row(rows)
+
+
+def spark_booster_shapley_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, booster: GBTClassifier | None = None
+) -> DataFrame:
+    """Fit and save one of Spark's own boosters, and attribute its log-odds for every test record exactly.
+
+    The background is all training records. Every row also has the ``score`` that Spark's model gives the record.
+    """
+    dataset, booster = prepared_dataset(spark, data_dir), booster or GBTClassifier(maxDepth=3, maxIter=10, seed=SEED)
+    train, test = (dataset.raw.where(in_split(split)) for split in (TRAIN, TEST))
+    model = SparkMlLearner(booster).train(TrainingSet.of(train, slots=1))
+    Workspace.at(spark, out_dir).models.save("spark_booster", model)
+    explained, background = map_concurrently(spark, count_vectors, [test, train])
+    attributions = tree_shapley(leaves_of(spark, model.model), dataset.names, model.transform(explained), background)
+    return attributions.per_row(test, "score")
+
+
 def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the saved network's features quickly, from Shapley values of 1,000 random test records."""
     panel, (model, names) = scorable_by(read_panel(spark, data_dir), data_dir, "network")
@@ -83,7 +117,7 @@ def quick_shapley_ranking(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def explain_best_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, walks: int = DEFAULT_WALKS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, walks: int = DEFAULT_WALKS, exact: bool = False
 ) -> DataFrame:
     """Explain the saved model with the best test AUC: ranking, leading case, dependence curves and summary."""
     panel, saved = read_panel(spark, data_dir), loadable_models(spark, data_dir)
@@ -95,7 +129,7 @@ def explain_best_model(
     model, names = saved[best.model_name]
     rows = SAVED_LAYOUT.split_with_features(panel, names, TEST)
     reports = Workspace.at(spark, out_dir).reports
-    ranking = write_explanation(reports, best.model_name, model, rows, SAVED_LAYOUT.numeric, walks)
+    ranking = write_explanation(reports, best.model_name, model, rows, SAVED_LAYOUT.numeric, walks, exact)
     return ranking.withColumn("model_name", F.lit(best.model_name)).select(
         "feature", "model_name", "mean_abs_shap", "mean_shap", "std_shap", "importance_rank"
     )

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shutterwatch.explain import exact_shapley as enumeration
 from shutterwatch.explain.attributions import count_vectors
 from shutterwatch.explain.dependence import dependence_curves
 from shutterwatch.explain.reports import quick_ranking
@@ -75,6 +76,49 @@ def test_sampled_values_add_up_and_are_close_to_the_exact_ones(spark, either_pla
     assert attributions.base_value == pytest.approx(score(VECTORS).mean(), abs=1e-12)
 
 
+def test_sampled_values_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows, found = named_rows(spark, np.random.default_rng(2).normal(size=(300, 4))), []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        vectors = count_vectors(rows)
+        assert vectors.rdd.getNumPartitions() == cores
+        found.append(phi_matrix(permutation_shapley(NETWORK, NAMES, vectors, vectors, walks=32), rows))
+    np.testing.assert_allclose(*found, rtol=0, atol=1e-14)
+
+
+def test_exact_values_of_a_model_that_needs_joins_against_another_background(spark, either_plan):
+    model = KnnLearner(k=3).fit(feature_rows(spark, OTHERS, OTHERS[:, 0] > 2))
+    grid = feature_rows(spark, np.array(list(np.ndindex(6, 2, 2, 3))))
+    scores = np.reshape([score for _, score in rows_of(model.transform(grid), "row_id", "score")], (6, 2, 2, 3))
+    rows = named_rows(spark, VECTORS)
+    found = enumeration.exact_shapley(model, NAMES, count_vectors(rows), count_vectors(named_rows(spark, OTHERS)))
+    expected = [exact_shapley(lambda mixed: scores[tuple(mixed.astype(int).T)], vector, OTHERS) for vector in VECTORS]
+    np.testing.assert_allclose(phi_matrix(found, rows), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize(("size", "varying"), [(45, 10), (3, 0), (3, enumeration.MAX_PLAYERS + 1)])
+def test_exact_values_over_several_blocks_for_no_features_and_for_too_many(spark, size, varying):
+    random = np.random.default_rng(3)
+    model = NetworkModel(random.normal(size=(14, 3)), random.normal(size=3), random.normal(size=3))
+    vectors = np.where(np.arange(14) < varying, random.normal(size=(size, 14)), 1.0)[[0, 0, *range(size)]]
+    rows = FeatureRows.from_arrays(feature_rows(spark, vectors))
+    counted = count_vectors(rows)
+    if varying > enumeration.MAX_PLAYERS:
+        with pytest.raises(ValueError, match=f"not {varying}"):
+            enumeration.exact_shapley(model, rows.names, counted, counted)
+        return
+    found = rows_of(enumeration.exact_shapley(model, rows.names, counted, counted).vectors, "row_id", "phi")
+    assert len(found) == len(np.unique(vectors, axis=0))
+    players = max(varying, 1)
+
+    def score(mixed: np.ndarray) -> np.ndarray:
+        return model.kernel()(np.pad(mixed, ((0, 0), (0, 14 - players)), constant_values=1))
+
+    for row_id, phi in found:
+        expected = exact_shapley(score, vectors[row_id, :players], vectors[:, :players])
+        np.testing.assert_allclose(phi, np.pad(expected, (0, 14 - players)), atol=1e-12)
+
+
 def test_standard_errors_cover_the_errors_and_shrink_with_more_walks(spark):
     rows, background = named_rows(spark, VECTORS), count_vectors(named_rows(spark, OTHERS))
     exact, sizes = np.ravel([exact_shapley(NETWORK.kernel(), vector, OTHERS) for vector in VECTORS]), []
