@@ -4,6 +4,7 @@ import base64
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,13 +18,22 @@ Encoder = Callable[[str], Sequence[int]]
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How text is split before merging by the byte-level vocabularies that come as rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher keeps a way back for every character of a run of white space, and gives up at a million. This slower
+# pattern passes such runs in atomic stretches and has exactly the same matches.
+_LONG_TEXT_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?>\s{1024}(?=\s\s))*+\s+(?!\S)")
+_LONG_TEXT_CHARS = 1 << 18
 
 
 def _from_ranks(content: bytes) -> Encoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @cache
+    def splitting_by(pattern: str) -> Encoder:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    return lambda text: splitting_by(_LONG_TEXT_PATTERN if len(text) > _LONG_TEXT_CHARS else SPLIT_PATTERN)(text)
 
 
 def _from_json(content: bytes) -> Encoder:
@@ -51,7 +61,8 @@ class Tokenizer:
     """A vocabulary that travels with the tasks, so executors need no copy of its file.
 
     Whole texts are encoded. No special token is added, and the name of one in a text is ordinary text. Null has
-    no tokens, and bytes that are not UTF-8 are read as U+FFFD.
+    no tokens, and bytes that are not UTF-8 are read as U+FFFD. A very long text takes time about in proportion to its
+    length, even if it is a single run of white space.
     """
 
     suffix: str

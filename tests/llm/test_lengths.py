@@ -1,5 +1,6 @@
 """Tokenizers and the exact length histogram."""
 
+import itertools
 import os
 from pathlib import Path
 
@@ -27,6 +28,15 @@ def test_every_kind_of_vocabulary_encodes_whole_texts(spark, name):
     assert evaluate(spark, tokenizer.encode, texts) == expected
 
 
+def test_long_runs_of_white_space_give_the_tokens_of_the_plain_pattern():
+    encode, other = (Tokenizer.from_file(vocabulary(f"byte_bpe_50k.{kind}")).encoder() for kind in ("tiktoken", "json"))
+    runs = itertools.product(["\n", " ", " \n\t"], [1, 2, 3, *range(1022, 1028), 2049, 2050, 90_000])
+    text = "".join(f"word{(blanks * length)[:length]}" for blanks, length in runs)
+    assert encode(text) == other(text)
+    assert encode("a" + " " * 2_000_000 + "b") == other("a") + other(" ") * 1_999_999 + other(" b")
+    assert encode("\n" * 2_000_000) == other("\n\n") * 1_000_000
+
+
 def test_suffix_sums_answer_totals_quantiles_and_every_limit(spark, either_plan):
     lengths = np.array([0, 0, 3, 3, 3, 7, 8, 8, 20, 41])
     rows = [(int(length) or None,) for length in lengths]
