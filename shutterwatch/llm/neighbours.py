@@ -6,8 +6,9 @@ and ranks those rows by their exact cosine. Only each query's best few leave the
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.binary_codes import BinaryCoder, MultiIndex
 from shutterwatch.llm.joins import shuffle_partitions
+from shutterwatch.operators.columns import union_all
 from shutterwatch.runtime.batches import to_numpy
 from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.small import collect_bounded
 
 # Given the unit vectors of a block's rows and of its queries, the rows to rank for the query at a position.
 Retrieval = Callable[[np.ndarray, np.ndarray], Callable[[int], np.ndarray]]
 
 _CELL = ["row_block", "query_block"]
 _CALIBRATION_QUERIES = 512
+_MAX_LENGTHS = 10_000
 
 
 def _unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -71,9 +75,9 @@ def _rank_cell(rows: pa.Table, queries: pa.Table, k: int, retrieval: Retrieval)
 class VectorIndex:
     """The usable rows of a table of ``vec_id`` and ``embedding``, with the coder and radius learned for them.
 
-    Rows without an id, and vectors that are null, zero, hold null or non-finite components or differ from the most
-    common length, take no part, as rows or as queries. Of the vectors that share an id the greatest counts.
-    Other columns are ignored. Without rows or queries a search returns nothing.
+    Rows without an id, and vectors that are null, zero or hold null or non-finite components, take no part, as rows
+    or as queries. An index holds the vectors of one length and answers the queries of that length. Of the vectors that
+    share an id the greatest counts. Other columns are ignored. Without rows or queries a search returns nothing.
     """
 
     rows: DataFrame
@@ -84,10 +88,10 @@ class VectorIndex:
     block_rows: int
 
     @classmethod
-    def build(
+    def per_length(
         cls, vectors: DataFrame, k: int = 5, recall: float = 0.98, sample_rows: int = 16_384, block_rows: int = 16_384
-    ) -> "VectorIndex":
-        """Prepare searches for the ``k`` nearest among all rows.
+    ) -> Iterator["VectorIndex"]:
+        """Prepare searches for the ``k`` nearest among all rows, with an index for each length that vectors have.
 
         The rotation, and the radius that holds the share ``recall`` of the true neighbours, are learned from at
         most ``sample_rows`` rows. A task holds about ``block_rows`` rows and at most about as many queries.
@@ -95,16 +99,23 @@ class VectorIndex:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("Ask for at least one neighbour, and for a recall in (0, 1]")
         usable = materialize(_usable(vectors))
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = usable.where(F.size("embedding") == dimensions)
-        sample = np.ones((1, 1))
-        if size:
-            draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
-            drawn = rows.where(draw < 2 * sample_rows / size + 64 / size).orderBy(draw, "vec_id").limit(sample_rows)
-            sample = _unit_vectors(drawn.toArrow()["embedding"])
-        coder = BinaryCoder.fit(sample)
-        return cls(rows, size, coder, _radius_for(recall, sample, coder, k), k, block_rows)
+        lengths = collect_bounded(usable.groupBy(F.size("embedding")).count(), _MAX_LENGTHS, "lengths of vectors")
+        for dimensions, size in [row.values() for row in lengths.to_pylist()] or [(1, 0)]:
+            rows, sample = usable.where(F.size("embedding") == dimensions), np.ones((1, 1))
+            if size:
+                draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
+                drawn = rows.where(draw < 2 * sample_rows / size + 64 / size).orderBy(draw, "vec_id").limit(sample_rows)
+                sample = _unit_vectors(drawn.toArrow()["embedding"])
+            coder = BinaryCoder.fit(sample)
+            yield cls(rows, size, coder, _radius_for(recall, sample, coder, k), k, block_rows)
+
+    @classmethod
+    def build(cls, vectors: DataFrame, **settings) -> "VectorIndex":
+        """The one index that :meth:`per_length` gives; vectors of different lengths are an error."""
+        index, *others = islice(cls.per_length(vectors, **settings), 2)
+        if others:
+            raise ValueError("The vectors differ in length; search_vectors handles each length on its own")
+        return index
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score`` of each query's nearest found.
@@ -159,3 +170,8 @@ class VectorIndex:
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def search_vectors(vectors: DataFrame, queries: DataFrame, **settings) -> DataFrame:
+    """:meth:`VectorIndex.search` for every query among the vectors of its own length."""
+    return union_all(index.search(queries) for index in VectorIndex.per_length(vectors, **settings))

@@ -9,7 +9,7 @@ from shutterwatch.llm.infilling import FillInMiddle
 from shutterwatch.llm.jaccard import jaccard_classes
 from shutterwatch.llm.language_model import NgramModel
 from shutterwatch.llm.lengths import LengthHistogram
-from shutterwatch.llm.neighbours import VectorIndex
+from shutterwatch.llm.neighbours import search_vectors
 from shutterwatch.llm.packing import form_batches
 from shutterwatch.llm.quality import CompressionClassifier
 from shutterwatch.llm.repeats import cut_repeats
@@ -52,7 +52,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all vectors for each vector whose id is divisible by 50."""
     vectors = read_input(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors, k=5).search(vectors.where(F.col("vec_id") % 50 == 0))
+    return search_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from shutterwatch.llm.binary_codes import MultiIndex
-from shutterwatch.llm.neighbours import VectorIndex
+from shutterwatch.llm.neighbours import VectorIndex, search_vectors
 from shutterwatch.llm.queries import nearest_embeddings
 from tests.helpers import rows_of, table_of
 from tests.llm.corpora import with_clashes
@@ -51,13 +51,16 @@ def test_clustered_vectors_need_a_small_radius_and_outliers_a_wider_one(spark, l
     assert index.measure_recall(queries) >= 0.9
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_odd_vectors_take_no_part_other_lengths_meet_their_own_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1e200, 0.0]), (7, [1.0, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (5, [-1.0, 0.0]), (None, [1.0, 0.0])]
-    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0], [0.0, 2.0, 0.0]]
     vectors = vectors_of(spark, rows + list(enumerate(odd, 10)))
-    found = VectorIndex.build(vectors).search(vectors.where("vec_id = 0 OR vec_id >= 10"))
+    found = search_vectors(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
     diagonal = pytest.approx(math.sqrt(0.5))
-    assert rows_of(found) == [(0, 1, 3, diagonal), (0, 2, 7, diagonal), (0, 3, 5, -1.0)]
+    longer = [(16, 1, 17, 0.0), (17, 1, 16, 0.0)]
+    assert rows_of(found) == [(0, 1, 3, diagonal), (0, 2, 7, diagonal), (0, 3, 5, -1.0), *longer]
+    with pytest.raises(ValueError, match="differ in length"):
+        VectorIndex.build(vectors)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
