@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.joins import join_summary
 from shutterwatch.runtime.batches import task_count
-from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.checkpoints import as_parquet, materialize
 
 _FEWEST_PER_TASK = 1 << 9
 _MOST_PER_TASK = 1 << 21
@@ -34,7 +34,7 @@ def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
 def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its lowest one."""
     moved = _with_lowest(edges, tasks).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
-    return materialize(moved.distinct().coalesce(tasks))
+    return as_parquet(moved.distinct().coalesce(tasks), "links")
 
 
 def _are_stars(edges: DataFrame, tasks: int) -> bool:

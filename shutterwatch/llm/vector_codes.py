@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch.functions.expressions import named
 from shutterwatch.runtime.batches import map_vectors, row_chunks, to_arrow, to_batch, to_numpy
-from shutterwatch.runtime.checkpoints import fresh_folder
+from shutterwatch.runtime.checkpoints import as_parquet
 
 _DISTANCE_CELLS = 1 << 17
 
@@ -88,13 +88,6 @@ def _coded(state: DataFrame) -> DataFrame:
     return state.select("row.*", "codes", error.alias("error"))
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    """Parquet packs small integers several times tighter than a checkpoint does."""
-    folder = fresh_folder(frame.sparkSession, "vector-codes")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 @dataclass(frozen=True)
 class Codebooks:
     """Integer ``entries`` by part, index and position, in units of ``1 / scale``."""
@@ -174,6 +167,6 @@ def compress_vectors(
     width = len(seeds[0]) // parts if len(seeds) else 0
     codebooks, earlier = Codebooks(_cut(seeds, parts, width).swapaxes(0, 1), scale), None
     for _ in range(rounds if len(seeds) else 0):
-        state = _stored(codebooks._assign(state, earlier))
+        state = as_parquet(codebooks._assign(state, earlier), "assignments")
         codebooks, earlier = codebooks._recentred(state), codebooks
-    return CompressedVectors(codebooks, _stored(_coded(codebooks._assign(state, earlier))))
+    return CompressedVectors(codebooks, as_parquet(_coded(codebooks._assign(state, earlier)), "codes"))
