@@ -17,6 +17,11 @@ def month_of(period: Column) -> Column:
     return F.pmod(period, F.lit(100)).cast("int")
 
 
+def month_number(period: Column) -> Column:
+    """The months since year 0, so that calendar months can be added and subtracted."""
+    return year_of(period) * 12 + month_of(period)
+
+
 def is_calendar_month(period: Column) -> Column:
     """Whether the period is non-negative with a month from 1 to 12."""
     return (period >= 0) & month_of(period).between(1, 12)

@@ -5,6 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HISTORY = ("months_seen", "active_share", "open_streak")
+
+
+def latest_records(records: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each group, the record that is last in ``order``. Every task sends on only its own last of a group."""
+    latest = F.max_by(F.struct(*records.columns), F.struct(*order)).alias("latest")
+    return records.groupBy(*by).agg(latest).select("latest.*")
+
+
+def with_history(months: DataFrame, entity: str, month: Column, active: Column, horizon: int) -> DataFrame:
+    """Add the ``HISTORY`` up to each row, and as ``later`` the 0/1 value ``active`` exactly ``horizon`` months on.
+
+    The table has one row per entity and ``month``, which counts calendar months. The history is the number of the
+    entity's rows, the share of the active ones, and the number since the last inactive one. Gaps break no streak.
+    """
+    timeline = Window.partitionBy(entity).orderBy(month)
+    seen, share, streak = HISTORY
+    figures = {
+        seen: F.row_number().over(timeline),
+        share: F.avg(active).over(timeline),
+        "later": F.max(active).over(timeline.rangeBetween(horizon, horizon)),
+    }
+    last_inactive = F.max(F.when(active == 0, F.col(seen))).over(timeline)
+    return months.withColumns(figures).withColumn(streak, F.col(seen) - F.zeroifnull(last_inactive))
+
 
 def count_transitions(records: DataFrame, entity: str, period: str, is_active: Column) -> DataFrame:
     """Per period: ``entities``, ``active``, ``closures``, ``reopenings`` and ``first_seen``.

@@ -1,14 +1,22 @@
 """Jobs that show where and when premises close."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch import census, cleaning
+from shutterwatch.evaluation.metrics import as_outcomes, binary_metrics
+from shutterwatch.explain.locations import rank_locations
 from shutterwatch.explain.watchlist import watchlist
 from shutterwatch.functions.periods import is_calendar_month
+from shutterwatch.learning.base import Learner
+from shutterwatch.learning.forecast import CLOSES, forecast
+from shutterwatch.learning.imported import NamedModel
+from shutterwatch.learning.logistic import LogisticLearner
 from shutterwatch.learning.risk import risk_totals, with_risk
 from shutterwatch.operators.columns import all_present
-from shutterwatch.operators.history import count_transitions, year_before
+from shutterwatch.operators.history import HISTORY, count_transitions, year_before
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.plans.inputs import AREA_SHEET, CENSUS, LAYOUT, SAVED_LAYOUT, read_panel, scorable_by
 from shutterwatch.runtime.checkpoints import materialize
@@ -34,6 +42,45 @@ def closure_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None =
     return listed
 
 
+def forecast_closures(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = 3,
+    first_test_period: int = census.FIRST_TEST_PERIOD,
+    learner: Learner | None = None,
+) -> DataFrame:
+    """Forecast for every open premises and test month the risk that it is inactive ``horizon`` months later.
+
+    The ``learner``, by default the logistic model, sees no outcome from ``first_test_period`` on. The model is saved as
+    a new version, the forecasts are stored, and their quality is reported over those whose outcome is known.
+    """
+    workspace, layout = Workspace.at(spark, out_dir), replace(LAYOUT, first_test_period=first_test_period)
+    cases, train_cases, model = forecast(read_panel(spark, data_dir), layout, horizon, learner or LogisticLearner())
+    if model is not None:
+        workspace.models.save("closure_forecast", model)
+    identity, basis = [census.PREMISES, census.PERIOD, census.ROW_ID], F.lit(train_cases).cast("long")
+    forecasts = cases.select(*identity, *HISTORY, CLOSES, basis.alias("train_cases"), "risk")
+    stored = workspace.tables.save("closure_forecasts.parquet", forecasts)
+    outcomes = as_outcomes(stored.selectExpr(CLOSES, "risk AS score", "int(risk > 0.5) AS prediction"), CLOSES)
+    workspace.reports.save("forecast_quality.csv", binary_metrics(outcomes, []))
+    return stored
+
+
+def rank_vacant_locations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: str | NamedModel = "network"
+) -> DataFrame:
+    """Rank the premises now inactive for each kind of business, and the kinds of business for each, for investors.
+
+    A score is the probability of being active that the ``model`` gives the premises' latest record with only its
+    section changed. The model is one of the saved ones by name, or any other over unscaled features.
+    """
+    panel = read_panel(spark, data_dir)
+    panel, scorer = scorable_by(panel, data_dir, model) if isinstance(model, str) else (panel, model)
+    ranking = rank_locations(panel, *scorer, SAVED_LAYOUT)
+    return Workspace.at(spark, out_dir).tables.save("vacant_locations.parquet", ranking)
+
+
 def at_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank neighbourhoods by the saved network's risk of inactivity in the test period, to target aid."""
     recent = read_panel(spark, data_dir).where(F.col(LAYOUT.period) >= LAYOUT.first_test_period)

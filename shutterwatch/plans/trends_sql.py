@@ -1,7 +1,7 @@
 """The trend jobs' results, stated in SQL."""
 
 from shutterwatch import census
-from shutterwatch.plans.shared_sql import FILLED, IS_ACTIVE, MERGED, RISKS, clean, spellings
+from shutterwatch.plans.shared_sql import FILLED, HAS_NUMBERS, IS_ACTIVE, MERGED, RISKS, USABLE, clean, spellings
 
 AREAS_BY_RISK = f"""
 WITH {RISKS}
@@ -42,3 +42,44 @@ FROM states later ASOF LEFT JOIN states earlier
 ON later.id_local = earlier.id_local AND later.fecha_reporte > earlier.fecha_reporte
 GROUP BY later.fecha_reporte
 """
+
+CLOSURE_CASES = f"""
+WITH {USABLE},
+months AS (
+    SELECT *, fecha_reporte // 100 * 12 + fecha_reporte % 100 AS month_no FROM usable
+    WHERE id_local IS NOT NULL AND fecha_reporte >= 0 AND fecha_reporte % 100 BETWEEN 1 AND 12
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY id_local, fecha_reporte)
+),
+pasts AS (
+    SELECT now.row_id, list(past.actividad ORDER BY past.month_no DESC) AS labels
+    FROM months now JOIN months past ON past.id_local = now.id_local AND past.month_no <= now.month_no GROUP BY ALL
+)
+SELECT now.id_local, now.fecha_reporte, now.row_id, len(labels)::INT AS months_seen, list_avg(labels) AS active_share,
+       (list_position(list_append(labels, 0), 0) - 1)::INT AS open_streak, 1 - later.actividad AS closes,
+       coalesce(later.fecha_reporte < 202401, false) AS is_train
+FROM months now JOIN pasts USING (row_id)
+LEFT JOIN months later ON later.id_local = now.id_local AND later.month_no = now.month_no + 3
+WHERE now.actividad = 1
+"""
+
+VACANT_LOCATIONS = f"""
+WITH latest AS (
+    FROM premises_panel WHERE id_local IS NOT NULL AND fecha_reporte IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_local ORDER BY fecha_reporte DESC, row_id DESC) = 1
+),
+options AS (
+    SELECT * REPLACE (coalesce(candidate_section, desc_seccion) AS desc_seccion, row_number() OVER () AS row_id),
+           latest.row_id AS record_id
+    FROM latest, (SELECT desc_seccion AS candidate_section FROM premises_panel UNION SELECT NULL)
+    WHERE fecha_reporte >= 202401 AND actividad = 0 AND {HAS_NUMBERS}
+),
+scored AS (
+    WITH premises_panel AS (FROM options), {RISKS}
+    SELECT *, max(risk) FILTER (candidate_section IS NULL) OVER (PARTITION BY id_local) AS unchanged_risk FROM risks
+)
+SELECT id_local, candidate_section, record_id AS row_id, id_barrio_local, 1 - risk AS score,
+       unchanged_risk - risk AS score_gain,
+       (row_number() OVER (PARTITION BY candidate_section ORDER BY risk, id_local))::INT AS location_rank,
+       (row_number() OVER (PARTITION BY id_local ORDER BY risk, candidate_section))::INT AS section_rank
+FROM scored WHERE candidate_section IS NOT NULL
+"""

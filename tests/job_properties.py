@@ -16,6 +16,7 @@ from shutterwatch import census
 from shutterwatch.learning.catalog import MODEL_NAMES
 from shutterwatch.plans.cleaning_sql import BUILT_PANEL
 from shutterwatch.plans.shared_sql import DECIMAL
+from shutterwatch.plans.trends_sql import CLOSURE_CASES
 from tests.helpers import exact_shapley, newton_logistic, run_sql
 
 Check = Callable[[pd.DataFrame, "Tables"], None]
@@ -573,6 +574,47 @@ def estimated_attributions(result, tables):
         assert errors.mean() < 0.002 and np.quantile(errors, 0.99) < 0.01
 
 
+@checks("exact_shapley_values")
+def enumerated_attributions(result, tables):
+    log_odds, features = tables.saved_model("network")
+    test = features[~tables.is_train]
+    phi = assert_additive(result, test, logistic(log_odds(test)))
+    assert result["base_value"].unique() == pytest.approx([logistic(log_odds(test)).mean()], abs=1e-12)
+    for row_id in tables.some_test_ids(2):
+        exact = exact_shapley(lambda mixed: logistic(log_odds(mixed)), test.loc[row_id].to_numpy(), test.to_numpy())
+        assert_allclose(phi.loc[row_id], exact, atol=1e-10)
+    if len(test.drop_duplicates()) <= _ENUMERABLE_VECTORS:
+        assert_allclose(phi, tables.exact_attributions("network"), atol=1e-10)
+
+
+@checks("spark_booster_shapley_values")
+def attributions_of_a_spark_booster(result, tables):
+    scores, features = result.groupby("row_id")["score"].first(), tables.raw[~tables.is_train].sort_index(axis=1)
+    phi = assert_additive(result, features, np.log(scores / (1 - scores)))
+    assert phi.abs().mean().idxmax() == tables.strongest_feature
+    assert (phi[tables.train.columns[tables.train.std() == 0]] == 0).all(axis=None)
+
+
+@checks("tune_with_cross_validator")
+def validated_strengths(result, tables):
+    assert list(result["mean_auc"][result["is_best"]]) == [result["mean_auc"].max()]
+    for row in result.itertuples():
+        on_all_rows = rank_auc(tables.train_labels, linear(tables.train, tables.weights(ridge=1 / row.c)))
+        assert row.mean_auc == pytest.approx(on_all_rows, abs=0.02) and 0 < row.sd_auc < 0.05
+
+
+@checks("forecast_closures")
+def closure_risks(result, tables):
+    cases = run_sql(tables.folder, CLOSURE_CASES).to_pandas().set_index("row_id").sort_index()
+    is_train, is_test, found = cases.pop("is_train"), cases["fecha_reporte"] >= 202401, result.set_index("row_id")
+    pd.testing.assert_frame_equal(found.sort_index()[list(cases)], cases[is_test])
+    assert set(found["train_cases"]) == {is_train.sum()}
+    raw = cases[["months_seen", "active_share", "open_streak"]].join(tables.raw)
+    scaled = (raw - raw[is_train].mean()) / raw[is_train].std(ddof=0).replace(0, 1)
+    optimum = newton_logistic(scaled[is_train].to_numpy(), cases["closes"][is_train].to_numpy(), 1.0)
+    assert_allclose(found["risk"].sort_index(), logistic(linear(scaled[is_test], optimum)), atol=1e-6)
+
+
 @checks("quick_shapley_ranking", "explain_best_model")
 def estimated_ranking(result, tables):
     _, features = tables.saved_model(result["model_name"][0] if "model_name" in result else "network")
