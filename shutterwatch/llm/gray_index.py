@@ -129,7 +129,8 @@ class GrayIndex:
 
         With ``2^b`` blocks those are some ``b^radius`` of them.
         """
-        probes = self.blocks.selectExpr("id", "fingerprint", "block AS home", "0L AS node", "0 AS differences")
+        root = f"block div {_UPPER_FAN_OUT ** len(self._levels)} AS node"
+        probes = self.blocks.selectExpr("id", "fingerprint", "block AS home", root, "0 AS differences")
         for height, level in reversed(list(enumerate(self._levels))):
             kept = probes.drop("node").columns
             children = level.attach(probes, "id", "inner").select(*kept, F.inline("children"))
