@@ -4,6 +4,9 @@ Large nodes are split by passes over all partitions, one level of all trees per
 distinct vectors, they are shuffled to a task that grows its whole subtree. Both find the same splits, so the limit
 between them affects only the cost. The trees of a forest keep all tasks busy from their roots on; a single tree is
 always split by passes at the top, so that its subtrees do.
+
+A training set that fits one task goes to each task once, however many forests grow there. A larger one is not shuffled
+at all for shallow forests, whose last few passes cost less than a copy of every row per tree.
 """
 
 import math
@@ -24,9 +27,11 @@ from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, map_batches, row_chunks, split_like, sum_batches, to_arrow
 from shutterwatch.runtime.limits import subtree_vectors
+from shutterwatch.runtime.small import small_frame
 
 # The passes that split the top of a single tree, however small it is.
 _TOP_PASSES = 3
+_SHALLOW_DEPTH = 5
 # A task grows so many pairs of a tree and a vector together.
 _ENTRIES_AT_ONCE = 1 << 17
 # Class weights are rounded to this, which makes their sums exact and so the same in any order.
@@ -68,6 +73,12 @@ class ForestPlan:
         """What the trees see of a batch of tallies."""
         return np.ascontiguousarray(self.view(batch) if self.view else batch["features"])
 
+    def examples(self, batch: Batch) -> Batch:
+        """The tallies that matter to the trees, with ``counts`` of class 0, of class 1 and of held-out rows."""
+        counts = np.column_stack([*class_counts(batch, self.slots), sum(class_counts(batch, self.held_out))])
+        rows = np.flatnonzero(counts.any(axis=1))
+        return {"key": batch["key"][rows], "features": self.vectors(batch)[rows], "counts": counts[rows]}
+
     def amounts(self, sampler: Resampler, counts: tuple, keys: np.ndarray, trees: np.ndarray | slice) -> np.ndarray:
         """The weight of class 1 and of both classes, as a pair, that each of the trees (rows) gives each vector."""
         salts = tree_salts(self.seed, self.trees)[trees]
@@ -121,6 +132,8 @@ def _split_level(data: TrainingSet, plans: Sequence[ForestPlan], growths: Sequen
 
 def _split_large_nodes(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[Growth]:
     growths, limit = [plan.start(data.size) for plan in plans], subtree_vectors(data.spark)
+    if data.size > limit and all(plan.max_depth <= _SHALLOW_DEPTH for plan in plans):
+        limit = 0
     for _ in range(_TOP_PASSES):
         if single := [at for at, growth in enumerate(growths) if plans[at].trees == 1 and not growth.is_grown]:
             _split_level(data, [plans[at] for at in single], [growths[at] for at in single], 0)
@@ -205,31 +218,41 @@ def _grow_subtrees(
 ) -> DataFrame:
     """Deal the open leaves to tasks, send each the vectors that reach its leaves, and describe what grows there."""
     sizes = np.concatenate([top.open.vectors for top in tops])
-    # A task gets a vector once per forest however many of its leaves hold it.
+    if not len(sizes):
+        return small_frame(data.spark, [], schema)
     limit = max(subtree_vectors(data.spark), 1)
-    load = sum(min(top.open.vectors.sum(), data.size) if data.size <= limit else top.open.vectors.sum() for top in tops)
-    tasks = max(1, min(len(sizes), max(data.spark.sparkContext.defaultParallelism, math.ceil(load / limit))))
+    needed = 1 if data.size <= limit else math.ceil(sizes.sum() / limit)
+    tasks = min(len(sizes), max(data.spark.sparkContext.defaultParallelism, needed))
     shares_before = (np.cumsum(sizes) - sizes) / max(sizes.sum(), 1)
     owners = split_like((shares_before * tasks).astype(int), (len(top.open.nodes) for top in tops))
 
+    def grow(at: int, task: int, examples: Batch) -> Iterator[Batch]:
+        return map(describe, _finish(at, plans[at], tops[at], tops[at].open.take(owners[at] == task), examples))
+
+    def grow_from_all(batch: Batch) -> Iterator[Batch]:
+        for at, plan in enumerate(plans):
+            if (task := batch["task"][0]) in owners[at] and len((examples := plan.examples(batch))["key"]):
+                yield from grow(at, task, examples)
+
     def route(batch: Batch) -> Iterator[Batch]:
         for at, (plan, top) in enumerate(zip(plans, tops, strict=True)):
-            counts = np.column_stack([*class_counts(batch, plan.slots), sum(class_counts(batch, plan.held_out))])
-            vectors, rows = plan.vectors(batch), np.flatnonzero(counts.any(axis=1))
-            reached = _tasks_reached(top, owners[at], vectors, rows)
+            examples = plan.examples(batch)
+            reached = _tasks_reached(top, owners[at], examples["features"], np.arange(len(examples["key"])))
             for task, is_new in zip(reached, np.diff(reached, axis=0, prepend=-1) > 0, strict=True):
-                if len(sent := rows[is_new]):
-                    payload = {"key": batch["key"][sent], "features": vectors[sent], "counts": counts[sent]}
-                    yield {"task": task[is_new].astype(np.int32), "plan": np.full(len(sent), at), **payload}
+                if is_new.any():
+                    sent = {name: values[is_new] for name, values in examples.items()}
+                    yield {"task": task[is_new].astype(np.int32), "plan": np.full(is_new.sum(), at), **sent}
 
-    def grow(batch: Batch) -> Iterator[Batch]:
+    def grow_from_routed(batch: Batch) -> Iterator[Batch]:
         for at in np.unique(batch["plan"]).tolist():
-            own = {name: values[batch["plan"] == at] for name, values in batch.items()}
-            leaves = tops[at].open.take(owners[at] == batch["task"][0])
-            yield from map(describe, _finish(at, plans[at], tops[at], leaves, own))
+            yield from grow(at, batch["task"][0], {name: values[batch["plan"] == at] for name, values in batch.items()})
 
+    if data.size <= limit:
+        copies = data.tallies.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
+        copies = copies.repartitionById(tasks, "task").sortWithinPartitions("key")
+        return map_batches(copies, grow_from_all, schema, whole_partitions=True)
     routed = map_batches(data.tallies, route, _ROUTED_SCHEMA, any(plan.view for plan in plans))
-    return map_batches(routed.repartitionById(tasks, "task"), grow, schema, whole_partitions=True)
+    return map_batches(routed.repartitionById(tasks, "task"), grow_from_routed, schema, whole_partitions=True)
 
 
 def _importances(gains: np.ndarray) -> np.ndarray:

@@ -84,7 +84,7 @@ def test_forests_are_the_same_wherever_their_nodes_are_split(spark, monkeypatch)
     random = np.random.default_rng(0)
     vectors = np.column_stack([random.normal(size=(1500, 2)), random.integers(0, 2, (1500, 3))])
     data = training_set(spark, vectors, vectors[:, 0] * vectors[:, 2] + random.logistic(size=1500) / 3 > 0, slots=2)
-    plan = ForestPlan(split_grid(data), frozenset({0}), 5, 5, class_weights=(0.7, 1.9), held_out=frozenset({1}))
+    plan = ForestPlan(split_grid(data), frozenset({0}), 5, 6, class_weights=(0.7, 1.9), held_out=frozenset({1}))
     (expected,), tallies = grow_forests(data, [plan]), to_batch(data.tallies.toArrow())
     hits = np.choose(expected.trees.total(tallies["features"]) > 2.5, class_counts(tallies, plan.held_out)).sum()
     for limit in (0, 200, 10**6):
