@@ -1,7 +1,6 @@
 """What every learner and every fitted classifier offers."""
 
 import dataclasses
-import itertools
 from abc import abstractmethod
 from collections import ChainMap
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -24,6 +23,9 @@ from shutterwatch.sources.stages import StoredStage
 # Maps a matrix of feature vectors to one number per vector.
 Kernel = Callable[[np.ndarray], np.ndarray]
 
+# More models than this, as in a search, share one trip to Python, which is cheaper than compiling each.
+MAX_EXPRESSIONS = 4
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
@@ -70,19 +72,6 @@ class Classifier(StoredStage, Model):
         return scored.withColumn("prediction", (F.col("score") > self.cutoff).cast("int"))
 
 
-def side_by_side(columns: Sequence[Column | None], kernels: Sequence[Kernel]) -> Column:
-    """An array of each model's column, or else its kernel's result. Those kernels share one trip to Python."""
-    remaining = [kernel for column, kernel in zip(columns, kernels, strict=True) if column is None]
-
-    def results(vectors: np.ndarray) -> np.ndarray:
-        return np.column_stack([kernel(vectors) for kernel in remaining])
-
-    from_kernels, positions = map_vectors(results, "features", "array<double>"), itertools.count()
-    if remaining and len(remaining) == len(columns):
-        return from_kernels
-    return F.array(*(from_kernels[next(positions)] if one is None else one for one in columns)).cast("array<double>")
-
-
 class ArrayClassifier(Classifier):
     """A classifier whose parameters are a few arrays. It scores rows where they lie, also on a stream."""
 
@@ -91,13 +80,20 @@ class ArrayClassifier(Classifier):
         """The scoring function that is sent to the tasks."""
 
     def column(self) -> Column | None:
-        """The same score as an expression over ``features``, if the model has one. It is then used instead."""
+        """The same score as an expression over ``features``, if the model has one. It needs no Python worker."""
         return None
 
     @staticmethod
     def add_scores(models: Sequence["ArrayClassifier"], rows: DataFrame, name: str) -> DataFrame:
-        columns, kernels = [model.column() for model in models], [model.kernel() for model in models]
-        return rows.withColumn(name, side_by_side(columns, kernels))
+        columns = [model.column() for model in models] if len(models) <= MAX_EXPRESSIONS else [None]
+        if all(column is not None for column in columns):
+            return rows.withColumn(name, F.array(*columns))
+        kernels = [model.kernel() for model in models]
+
+        def scores(vectors: np.ndarray) -> np.ndarray:
+            return np.column_stack([kernel(vectors) for kernel in kernels])
+
+        return rows.withColumn(name, map_vectors(scores, "features", "array<double>"))
 
 
 class LogOddsClassifier(ArrayClassifier):

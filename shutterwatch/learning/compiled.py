@@ -1,18 +1,19 @@
 """Models as column expressions over ``features``, so that scoring with them never leaves the JVM.
 
 The expressions add their terms in the order in which the NumPy kernels do, so both give the same sums to the last bit.
-Where a model would make too large a plan there is no expression, and its kernel scores it.
+A model whose plan would be too large, or that NumPy scores faster, has no expression, and its kernel scores it.
 """
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shutterwatch.functions.expressions import array_of
 from shutterwatch.learning.trees import Trees
+from shutterwatch.runtime.limits import jvm_tree_steps
 
 MAX_WEIGHTS = 128
-MAX_NODES = 1 << 11
+MAX_NODES = 1 << 14
 
 
 def linear_column(weights: np.ndarray, intercept: float) -> Column | None:
@@ -27,9 +28,9 @@ def linear_column(weights: np.ndarray, intercept: float) -> Column | None:
 
 def trees_column(trees: Trees) -> Column | None:
     """The sum of a row's leaves. The nodes are array constants, so the generated code does not grow with them."""
-    if len(trees.left) > MAX_NODES:
-        return None
     steps = np.arange(trees.depth.max())
+    if len(trees.left) > MAX_NODES or len(trees.roots) * len(steps) > jvm_tree_steps(SparkSession.active()):
+        return None
     roots, steps, feature, left = (array_of(n.tolist(), "int") for n in (trees.roots, steps, trees.feature, trees.left))
     threshold, value = (array_of(numbers.tolist(), "double") for numbers in (trees.threshold, trees.value))
 

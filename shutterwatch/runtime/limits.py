@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shutterwatch.broadcastBytes"
+JVM_TREE_STEPS = "spark.shutterwatch.jvmTreeSteps"
 SORT_ROWS = "spark.shutterwatch.sortRows"
 SPLIT_BYTES = "spark.shutterwatch.splitBytes"
 SUBTREE_VECTORS = "spark.shutterwatch.subtreeVectors"
@@ -13,6 +14,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
+def jvm_tree_steps(spark: SparkSession) -> int:
+    """The most trees times depth that are scored as an expression; NumPy walks more than about the default faster."""
+    return int(spark.conf.get(JVM_TREE_STEPS, "64"))
+
+
 def sort_rows(spark: SparkSession) -> int:
     """The largest group that one task may sort; larger groups are cut into ranges."""
     return int(spark.conf.get(SORT_ROWS, str(1 << 20)))

@@ -3,14 +3,15 @@
 import numpy as np
 import pytest
 
-from shutterwatch.learning.base import with_scores
+from shutterwatch.learning.base import MAX_EXPRESSIONS, with_scores
 from shutterwatch.learning.boosting import BoostedTreesLearner
 from shutterwatch.learning.compiled import MAX_WEIGHTS
 from shutterwatch.learning.ensembles import VotingModel
 from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
 from shutterwatch.learning.logistic import LogisticLearner
 from shutterwatch.learning.svm import MarginModel
-from tests.helpers import feature_rows, plan_of, rows_of
+from shutterwatch.runtime.limits import JVM_TREE_STEPS
+from tests.helpers import configured, feature_rows, plan_of, rows_of
 
 
 def test_compiled_models_need_no_python_and_score_as_their_kernels(spark, planted):
@@ -20,7 +21,10 @@ def test_compiled_models_need_no_python_and_score_as_their_kernels(spark, plante
     on_thresholds = np.where(np.arange(5) == tree.feature[:, None], tree.threshold[:, None], 0.0)[~tree.is_leaf]
     vectors = np.vstack([planted.vectors[:200], on_thresholds, np.full((1, 5), np.nan)])
     rows = feature_rows(spark, vectors).repartition(2)
-    scored = with_scores(models, rows, "scores").withColumn("log_odds", models[1].log_odds_column())
+    assert "Python" in plan_of(models[3].transform(rows))
+    with configured(spark, {JVM_TREE_STEPS: 80}):
+        scored = with_scores(models[2:], with_scores(models[:2], rows, "first"), "rest")
+    scored = scored.selectExpr("*", "first || rest AS scores").withColumn("log_odds", models[1].log_odds_column())
     vote = VotingModel({"line": models[0], "booster": models[1]}, (1, 2))
     assert "Python" not in plan_of(scored) + plan_of(vote.transform(rows))
 
@@ -32,12 +36,14 @@ def test_compiled_models_need_no_python_and_score_as_their_kernels(spark, plante
     np.testing.assert_allclose(scores, expected, rtol=1e-15)
 
 
-def test_models_too_large_to_compile_share_one_trip_to_python_and_keep_their_places(spark):
+@pytest.mark.parametrize(
+    ("width", "count", "trips"), [(MAX_WEIGHTS, 2, 0), (MAX_WEIGHTS + 1, 2, 1), (3, MAX_EXPRESSIONS + 1, 1)]
+)
+def test_too_wide_or_too_many_models_share_one_trip_to_python_with_the_same_scores(spark, width, count, trips):
     random = np.random.default_rng(0)
-    for width in (MAX_WEIGHTS, MAX_WEIGHTS + 1):
-        vectors = random.normal(size=(5, width))
-        models = [MarginModel(random.normal(size=width), intercept) for intercept in range(3)]
-        scored = with_scores(models, feature_rows(spark, vectors).repartition(2), "scores")
-        assert plan_of(scored).count("ArrowEvalPython") == width - MAX_WEIGHTS
-        expected = np.column_stack([model.kernel()(vectors) for model in models])
-        assert [scores for _, scores in rows_of(scored, "row_id", "scores")] == expected.tolist()
+    vectors = random.normal(size=(5, width))
+    models = [MarginModel(random.normal(size=width), intercept) for intercept in range(count)]
+    scored = with_scores(models, feature_rows(spark, vectors).repartition(2), "scores")
+    assert plan_of(scored).count("ArrowEvalPython") == trips
+    expected = np.column_stack([model.kernel()(vectors) for model in models])
+    assert [scores for _, scores in rows_of(scored, "row_id", "scores")] == expected.tolist()
