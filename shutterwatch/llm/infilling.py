@@ -2,9 +2,9 @@
 
 A text is cut at two of its units into prefix, middle and suffix. A unit is a run of the letters A to Z or any other
 single code point. The segments travel as pieces of a bounded number of units, keyed by their document and their
-position in the output. Spark partitions them by document and sorts them by position, so a task reads every output as
-a stream and can digest it without holding it. To restore a text, the same stream is read for its sentinels and
-sorted again, which needs no second shuffle.
+position in the output. Spark partitions them by document and sorts them by position, which is the DataFrame form of
+``repartitionAndSortWithinPartitions``. A task thus reads every output as a stream and can digest it without holding
+it. To restore a text, the same stream is read for its sentinels and sorted again, which needs no second shuffle.
 """
 
 import hashlib

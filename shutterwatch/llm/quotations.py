@@ -1,9 +1,10 @@
 """Turn messages that quote one another into conversations in reply order, with built-in functions only.
 
 Lines that begin with ``>`` marks are quotes, one level per mark. The lines and sentences of every passage are
-normalised and hashed, so a quote is recognised even if it is partial, wrapped anew or changed in case and
-punctuation. Quoted hashes are joined to the message of the conversation that first wrote them. No step gathers a
-conversation in one task: messages are numbered range by range and ordered by :mod:`shutterwatch.llm.reply_trees`.
+normalised and hashed, so a quote is recognised even if it is wrapped anew or changed in case and punctuation. Quoted
+hashes are joined to the message of the conversation that first wrote them. A quote that holds no whole line or sentence
+is then looked up by its word shingles. No step gathers a conversation in one task: messages are numbered range by range
+and ordered by :mod:`shutterwatch.llm.reply_trees`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from shutterwatch.llm.joins import broadcast_if_small, join_summary
 from shutterwatch.llm.reply_trees import MESSAGE, reply_order
+from shutterwatch.operators.joins import lookup_join
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.runtime.checkpoints import materialize
 
 _QUOTE_MARKS = r"^ {0,3}>[> \t]*"
-_CODE_FENCE = r"^ {0,3}```"
+_BEFORE_CODE_FENCE = r"\n(?= {0,3}```)"
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)(\bwrote|\bschrieb\b.{0,120}|\ba écrit|\bescribió)\s?:\s*$"
 _SENTENCE_END = r"[.!?。]+(\s+|$)"
+_SHINGLE_WORDS = 4
+_IS_UNLINKED = "lowest_level IS NOT NULL AND NOT quote_level <=> lowest_level"
 
 
 def _identified(messages: DataFrame) -> DataFrame:
@@ -30,11 +34,8 @@ def _identified(messages: DataFrame) -> DataFrame:
 
 def _with_lines(messages: DataFrame) -> DataFrame:
     """Add ``lines``: the quote ``level`` and ``text`` of every line but those that introduce a quote."""
-    raw = F.split(F.coalesce("text", F.lit("")), r"\r\n|\n|\r")
-    fences = F.array_compact(F.transform("raw", lambda line, at: F.when(line.rlike(_CODE_FENCE), at)))
 
-    def parse(line: Column, at: Column) -> Column:
-        is_code = (F.size("fences") > 0) & (F.size(F.filter("fences", lambda fence: fence < at)) % 2 == 1)
+    def parse(line: Column, is_code: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
         quote = F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
         own = F.struct(F.lit(0).alias("level"), line.alias("text"))
@@ -45,28 +46,54 @@ def _with_lines(messages: DataFrame) -> DataFrame:
         following = F.when(F.trim(following["text"]) == "", F.get("parsed", at + 2)).otherwise(following)
         return ~((F.zeroifnull(following["level"]) > line["level"]) & line["text"].rlike(_ATTRIBUTION))
 
-    split = messages.withColumn("raw", raw).withColumn("fences", fences)
-    return split.withColumn("parsed", F.transform("raw", parse)).withColumn("lines", F.filter("parsed", is_content))
+    def parse_block(block: Column, at: Column) -> Column:
+        return F.transform(F.split(block, "\n"), lambda line: parse(line, at % 2 == 1))
+
+    # With an empty first line, every second block is code, even if the text begins with a fence.
+    text = F.concat(F.lit("\n"), F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"))
+    parsed = F.flatten(F.transform(F.split(text, _BEFORE_CODE_FENCE), parse_block))
+    return messages.withColumn("parsed", parsed).withColumn("lines", F.filter("parsed", is_content))
+
+
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _excerpts(level: Column, pieces: Column) -> Column:
+    """The level, hash and length of each different piece of plain text."""
+    return F.transform(
+        F.array_remove(F.array_distinct(pieces), ""),
+        lambda piece: F.struct(level.alias("level"), F.xxhash64(piece).alias("hash"), F.length(piece).alias("length")),
+    )
+
+
+def _shingled(level: Column, text: Column) -> Column:
+    def shingles(words: Column) -> Column:
+        last = F.size(words) - _SHINGLE_WORDS + 1
+        starts = F.when(last > 0, F.sequence(F.lit(1), last))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, _SHINGLE_WORDS), " "))
+
+    return _excerpts(level, F.transform(F.array(F.split(_plain(text), " ")), shingles)[0]).alias("excerpts")
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each ``row`` with its own ``content``, and as ``excerpts`` the level, hash and length of lines and sentences."""
+    """Each ``row`` with its own ``content``, its ``quote`` of the ``lowest_level`` and its lines and sentences."""
+
+    def lines_of(level: Column | int) -> Column:
+        return F.filter("lines", lambda line: line["level"] == level)["text"]
 
     def of_level(level: Column) -> Column:
-        lines = F.filter("lines", lambda line: line["level"] == level)["text"]
-        pieces = F.concat(lines, F.split(F.array_join(lines, " "), _SENTENCE_END))
-        plain = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", " ")))
-        return F.transform(
-            F.array_remove(F.array_distinct(plain), ""),
-            lambda piece: F.struct(
-                level.alias("level"), F.xxhash64(piece).alias("hash"), F.length(piece).alias("length")
-            ),
-        )
-
-    excerpts = F.flatten(F.transform(F.array_distinct("lines.level"), of_level))
-    own_lines = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["text"], "\n")
-    columns = {"row": F.monotonically_increasing_id(), "content": F.btrim(own_lines, F.lit("\n")), "excerpts": excerpts}
-    return materialize(_with_lines(messages).withColumns(columns).select("thread", "place", "role", *columns))
+        pieces = F.concat(lines_of(level), F.split(F.array_join(lines_of(level), " "), _SENTENCE_END))
+        return _excerpts(level, F.transform(pieces, _plain))
+
+    columns = {
+        "row": F.monotonically_increasing_id(),
+        "content": F.btrim(F.array_join(lines_of(0), "\n"), F.lit("\n")),
+        "quote": F.array_join(lines_of(F.col("lowest_level")), "\n"),
+        "excerpts": F.flatten(F.transform(F.array_distinct("lines.level"), of_level)),
+    }
+    split = _with_lines(messages).withColumn("lowest_level", F.array_min(F.array_remove("lines.level", 0)))
+    return materialize(split.withColumns(columns).select("thread", "place", "role", "lowest_level", *columns))
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
@@ -83,6 +110,20 @@ def _quoted_messages(numbered: DataFrame) -> DataFrame:
     return votes.groupBy(*MESSAGE).agg(best.alias("quoted"), F.min("level").alias("quote_level"))
 
 
+def _with_partial_quotes(links: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Look up the quotes that are still unlinked by their shingles. Only their own conversations are shingled."""
+    unlinked = links.where(_IS_UNLINKED)
+    if unlinked.isEmpty():
+        return links
+    quoting = numbered.join(broadcast_if_small(unlinked.select("row")), "row", "left_semi")
+    nearby = lookup_join(numbered, unlinked.select("thread").distinct(), ["thread"], "row", "inner")
+    quotes = quoting.select(*MESSAGE, _shingled(F.col("lowest_level"), F.col("quote")))
+    found = _quoted_messages(materialize(quotes.union(nearby.select(*MESSAGE, _shingled(F.lit(0), F.col("content"))))))
+    found = found.selectExpr(*MESSAGE, "struct(quoted AS reply_to, quote_level) AS partial")
+    better = {name: F.coalesce(F.col("partial")[name], name) for name in ("reply_to", "quote_level")}
+    return materialize(links.join(found, MESSAGE, "left").withColumns(better).drop("partial"))
+
+
 def link_messages(messages: DataFrame) -> DataFrame:
     """Find what each row of ``conv_id``, ``turn``, ``role`` and ``text`` replies to, and strip its quotes.
 
@@ -92,20 +133,26 @@ def link_messages(messages: DataFrame) -> DataFrame:
 
     A message replies to the earlier one that it quotes at the lowest level; among several to the one quoted most,
     then to the latest. Without a recognised quote it replies to the one before it, and ``quote_level`` is null.
+    Part of a sentence is recognised from four words on. If the quote of the lowest level is found in no earlier
+    message, its text is kept as ``unlinked_quote``. A very long message is parsed in one pass per quote level.
+
     ``>`` marks within code fences are no quotes. Identical rows count once, null texts are empty, null turns come
     last, equal turns are ordered by a hash, and null ids form one conversation. Other columns are ignored, and an
     empty table gives an empty result.
     """
     parsed = _parsed(_identified(messages))
-    distinct = parsed.groupBy("thread", "place").agg(F.min("row").alias("row"))
-    numbers = materialize(running_totals(distinct, ["thread"], ["place"], {"number": F.lit(1)}).select("row", *MESSAGE))
-    numbered = parsed.join(broadcast_if_small(numbers.drop("thread")), "row")
+    distinct = parsed.groupBy("thread", "place").agg(*(F.min(name).alias(name) for name in ("row", "lowest_level")))
+    numbers = running_totals(distinct, ["thread"], ["place"], {"number": F.lit(1)})
+    numbers = materialize(numbers.select("row", "lowest_level", *MESSAGE))
+    numbered = parsed.join(broadcast_if_small(numbers.select("row", "number")), "row")
     links = numbers.join(_quoted_messages(numbered), MESSAGE, "left")
     links = materialize(links.withColumn("reply_to", F.coalesce("quoted", F.nullifzero(F.col("number") - 1))))
-    ordered = broadcast_if_small(links.join(reply_order(links), MESSAGE).drop("thread", "quoted"))
-    return parsed.join(ordered, "row").select(
-        "thread.conv_id", "place.turn", "role", "content", "number", "reply_to", "quote_level", "position", "depth"
-    )
+    links = _with_partial_quotes(links, numbered)
+    ordered = broadcast_if_small(links.join(reply_order(links), MESSAGE).drop("thread", "quoted", "lowest_level"))
+    unlinked_quote = F.when(F.expr(_IS_UNLINKED), F.col("quote")).alias("unlinked_quote")
+    placement = ["number", "reply_to", "quote_level", "position", "depth"]
+    linked = parsed.join(ordered, "row")
+    return linked.select("thread.conv_id", "place.turn", "role", "content", *placement, unlinked_quote)
 
 
 def build_conversations(messages: DataFrame, part_messages: int = 256) -> DataFrame:
@@ -114,7 +161,7 @@ def build_conversations(messages: DataFrame, part_messages: int = 256) -> DataFr
     A conversation of more than ``part_messages`` messages continues in further parts, counted from 0.
     """
     linked = link_messages(messages).withColumn("part", F.floor(F.col("position") / part_messages))
-    message = F.struct("position", "number", "turn", "role", "content", "reply_to", "quote_level", "depth")
+    message = F.struct("position", *linked.drop("conv_id", "part", "position").columns)
     parts = linked.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(message)).alias("messages"))
     lines = F.transform("messages", lambda said: F.concat_ws(": ", said["role"], said["content"]))
     return parts.withColumn("transcript", F.array_join(lines, "\n\n"))
