@@ -74,7 +74,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         for name, value in wanted.items():
             if found[name] != value:
                 assert isinstance(value, float | list), (name, found, wanted)
-                assert found[name] == pytest.approx(value, rel=0, abs=1e-9), (name, found, wanted)
+                assert found[name] == pytest.approx(value, rel=0, abs=1e-9, nan_ok=True), (name, found, wanted)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

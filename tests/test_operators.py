@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shutterwatch import cleaning
 from shutterwatch.operators import profiling
-from shutterwatch.operators.columns import MissingColumnsError, distinct_names, merge_twin_columns, require_columns
+from shutterwatch.operators.columns import MissingColumnsError, merge_twin_columns, require_columns
+from shutterwatch.operators.headers import Headers
 from shutterwatch.operators.history import count_transitions
 from shutterwatch.operators.imputation import DonorFill
 from shutterwatch.operators.indicators import reconcile_indicators
@@ -82,7 +83,8 @@ def test_cleaning_skips_steps_whose_columns_are_absent(spark):
 def test_column_operators(spark):
     frame = table_of(spark, [(None, 2, "x"), (1, 3, "y")], "id int, `twin.id` int, extra string")
     assert rows_of(merge_twin_columns(frame, "id", ["twin.id", "absent"])) == [(1, "y"), (2, "x")]
-    assert distinct_names(["id", "ID", "Id_", "other"]) == ["id", "ID_", "Id__", "other"]
+    headers = ["id", "ID", "Id_", "other"]
+    assert list(map(Headers.assign(headers).physical, headers)) == ["id", "ID_", "Id__", "other"]
     with pytest.raises(MissingColumnsError, match="label, period"):
         require_columns(frame, ["label", "id", "period"])
 
