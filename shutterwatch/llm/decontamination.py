@@ -4,16 +4,18 @@ Texts are lower-cased, and their words are the runs of letters and digits. A shi
 occurrences times its rarity in the benchmark, so that wording which many items share counts less. The similarity
 of two passages is their weighted Jaccard index: the sum of the smaller weights over the sum of the larger ones.
 
-1. A window is skipped if the benchmark shingles in it weigh too little for any item of its size. This loses nothing.
-2. The other windows get a 64-bit SimHash.
+1. A text's windows of each size are taken in stretches of that many. A stretch is skipped if the benchmark shingles in
+   it weigh too little for any item of its size. This loses nothing.
+2. A window slides along each of the other stretches, and running sums of the shingles that enter and leave it give
+   its 64-bit SimHash at every position.
 3. Fingerprints are cut into blocks. If two differ in at most ``radius`` bits, one block differs in at most
    ``radius // blocks``, so an equi-join on the items' block variants finds every fingerprint within the radius.
-4. The exact similarity decides.
+4. The exact similarity decides. The weight that a window shares with an item is a running sum too.
 
 An item with fewer words than a shingle is one shingle. Only an equal window resembles it, so it is looked up directly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +28,9 @@ from shutterwatch.runtime.checkpoints import materialize
 _BITS = 64
 _BLOCK_BITS = 11
 _BLOCKS = -(-_BITS // _BLOCK_BITS)
-_WINDOW = ["doc_id", "start", "size"]
-# A bit is set if the shingles that have it hold most of the weight. Bits i and i + 32 are counted together, in the
-# two halves of one sum, as a passage weighs far less than 2^31.
-_SIMHASH = """aggregate(sequence(0, 31), 0L, (bits, i) -> aggregate(
-    entries, 0L, (votes, entry) -> votes + (shiftright(entry.shingle, i) & (shiftleft(1L, 32) + 1)) * entry.weight,
-    votes -> bits
-        | shiftleft(BIGINT(2 * (votes % shiftleft(1L, 32)) > total), i)
-        | shiftleft(BIGINT(2 * shiftright(votes, 32) > total), i + 32)
-)) AS fingerprint"""
+_HALF = _BITS // 2
+# The windows of ``size`` shingles that start from ``first`` to ``last`` in one text.
+_STRETCH = ["doc_id", "size", "first"]
 
 
 def _words(text: Column | str) -> Column:
@@ -46,24 +42,33 @@ def _positions(first: Column, count: Column) -> Column:
     return F.explode(F.when(count > 0, F.sequence(first, first + count - 1)))
 
 
-def _shingle(width: int) -> Column:
+def _shingle(position: Column, width: int) -> Column:
     """The hash of the ``width`` elements of ``words`` from ``position`` on."""
-    return F.xxhash64(*(F.col("words")[F.col("position") + step] for step in range(width))).alias("shingle")
+    return F.xxhash64(*(F.col("words")[position + step] for step in range(width)))
 
 
 def _all_shingles(table: DataFrame, key: str, width: int) -> DataFrame:
     """Every text's shingles with their ``position``, and how many it has as ``extent``."""
     texts = table.select(key, _words("text").alias("words")).withColumn("extent", F.size("words") - width + 1)
     positions = texts.withColumn("position", _positions(F.lit(0), F.col("extent")))
-    return positions.select(key, "extent", "position", _shingle(width))
+    return positions.select(key, "extent", "position", _shingle(F.col("position"), width).alias("shingle"))
 
 
-def _sketches(shingles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per passage: the ``weights`` of its shingles, their ``total`` and the SimHash ``fingerprint``."""
-    weighted = shingles.groupBy(*keys, "shingle").agg(F.sum("rarity").alias("weight"))
-    entries = F.collect_list(F.struct("shingle", "weight")).alias("entries")
-    passages = weighted.groupBy(*keys).agg(entries, F.sum("weight").alias("total"))
-    return materialize(passages.selectExpr(*keys, "map_from_entries(entries) AS weights", "total", _SIMHASH))
+def _tallies(add_up: Callable[[Column], Column]) -> list[Column]:
+    """The ``total`` of each ``shingle``'s ``weight``, and the votes for every bit.
+
+    Bits i and i + 32 are counted together, in the two halves of one sum, as a passage weighs far less than 2^31.
+    """
+    votes = (F.expr(f"(shiftright(shingle, {bit}) & {(1 << _HALF) + 1}) * weight") for bit in range(_HALF))
+    sums = [add_up(vote).alias(f"votes{bit}") for bit, vote in enumerate(votes)]
+    return [add_up(F.col("weight")).alias("total"), *sums]
+
+
+def _fingerprint() -> Column:
+    """From :func:`_tallies`: a bit is set if the shingles that have it hold most of the weight."""
+    votes = (f"shiftright(votes{bit % _HALF}, {bit - bit % _HALF}) % {1 << _HALF}" for bit in range(_BITS))
+    bits = (f"shiftleft(BIGINT(2 * ({vote}) > total), {bit})" for bit, vote in enumerate(votes))
+    return F.expr(" | ".join(bits)).alias("fingerprint")
 
 
 def _block(fingerprint: Column, block: Column | int) -> Column:
@@ -91,25 +96,71 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
     return pairs.select(*windows.columns, "item_id", F.bit_count(difference).alias("distance"))
 
 
-def _promising_windows(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per document, the ``windows`` whose benchmark shingles weigh as much as some item of that size needs."""
-    hits = shingles.join(wanted, "shingle")
-    # A first, cheaper test of the whole text spares most stray hits from being spread over their windows.
-    in_text = Window.partitionBy("doc_id", "size")
-    hits = hits.withColumn("available", F.sum("rarity").over(in_text)).where("available >= needed")
-    first = F.greatest(F.col("position") - F.col("size") + 1, F.lit(0))
-    last = F.least(F.col("position"), F.greatest(F.col("extent") - F.col("size"), F.lit(0)))
-    windows = hits.withColumn("start", _positions(first, last - first + 1)).groupBy(*_WINDOW)
-    windows = windows.agg((F.sum("rarity") >= F.min("needed")).alias("is_promising")).where("is_promising")
-    return windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+def _promising_stretches(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per document, the ``stretches`` whose benchmark shingles weigh as much as some item of that size needs."""
+    earliest = F.greatest(F.col("position") - F.col("size") + 1, F.lit(0))
+    latest = F.least(F.col("position"), F.greatest(F.col("extent") - F.col("size"), F.lit(0)))
+    hits = shingles.join(wanted, "shingle").withColumns({"earliest": earliest, "latest": latest})
+    # The windows that hold a shingle lie in one stretch or in two.
+    hits = hits.withColumn("border", F.expr("explode(sequence(earliest - earliest % size, latest, size))"))
+    stretches = hits.groupBy("doc_id", "size", "border").agg(
+        F.greatest(F.min("earliest"), "border").alias("first"),
+        F.least(F.max("latest"), F.col("border") + F.col("size") - 1).alias("last"),
+        (F.sum("rarity") >= F.min("needed")).alias("is_promising"),
+    )
+    listed = F.collect_list(F.struct("size", "first", "last")).alias("stretches")
+    return stretches.where("is_promising").groupBy("doc_id").agg(listed)
+
 
+def _cut_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """A row for each of a text's ``stretches``, with the ``shingles`` of all its windows in order."""
 
-def _window_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """The shingles of each of a text's ``windows``; a text that is too short gives those that it has."""
-    texts = texts.select("doc_id", _words("text").alias("words"), "windows")
-    windows = texts.select("doc_id", "words", F.inline("windows"))
-    count = F.least(F.col("size"), F.size("words") - width + 1)
-    return windows.withColumn("position", _positions(F.col("start"), count)).select(*_WINDOW, _shingle(width))
+    def with_shingles(stretch: Column) -> Column:
+        end = F.least(stretch["last"] + stretch["size"] - 1, F.size("words") - width)
+        shingles = F.transform(F.sequence(stretch["first"], end), lambda position: _shingle(position, width))
+        return stretch.withField("shingles", shingles)
+
+    texts = texts.select("doc_id", _words("text").alias("words"), "stretches")
+    return texts.select("doc_id", F.inline(F.transform("stretches", with_shingles)))
+
+
+def _moves(stretches: DataFrame) -> DataFrame:
+    """The ``start`` at which each ``shingle`` enters a stretch's sliding window (``step`` 1) and leaves it (-1).
+
+    One move per start ``completes`` that window. The stretches are spread over the tasks while they are still compact.
+    """
+    stretches = stretches.repartition(shuffle_partitions(stretches.sparkSession), *_STRETCH)
+    kept = stretches.drop("shingles").columns
+    stretches = stretches.withColumn("length", F.least("size", F.size("shingles")))
+    shingles = stretches.select(*kept, "length", F.posexplode("shingles").alias("offset", "shingle"))
+    both_ways = """stack(2,
+        first + greatest(offset - size + 1, 0), 1, offset >= length - 1,
+        first + offset + 1, -1, false
+    ) AS (start, step, completes)"""
+    return shingles.selectExpr(*kept, "shingle", both_ways).where("start <= last")
+
+
+def _window_sketches(stretches: DataFrame, rarities: DataFrame, highest_rarity: int) -> DataFrame:
+    """The ``total`` weight and the ``fingerprint`` of every window of the stretches."""
+    moves = _moves(stretches).join(rarities, "shingle", "left")
+    moves = moves.withColumn("weight", F.col("step") * F.coalesce("rarity", F.lit(highest_rarity)))
+    so_far = Window.partitionBy(*_STRETCH).orderBy("start")
+    tallies = moves.select(*_STRETCH, "start", "completes", *_tallies(lambda amount: F.sum(amount).over(so_far)))
+    return materialize(tallies.where("completes").select(*_STRETCH, "start", "total", _fingerprint()))
+
+
+def _with_shared_weight(candidates: DataFrame, stretches: DataFrame, item_counts: DataFrame) -> DataFrame:
+    """Add to each pair of a window and an item the weight that they have in common, as ``shared``."""
+    pair = [*_STRETCH, "item_id"]
+    moves = _moves(stretches.join(candidates.select(pair).distinct(), _STRETCH))
+    moves = moves.join(item_counts, ["item_id", "shingle"])
+    in_turn = Window.partitionBy(*pair, "shingle").orderBy("start", "step").rowsBetween(Window.unboundedPreceding, 0)
+    # A shingle counts only as often as the item has it.
+    gain = F.expr("rarity * (least(held, count) - least(held - step, count))").alias("gain")
+    gains = moves.withColumn("held", F.sum("step").over(in_turn)).select(*pair, "start", gain).where("gain != 0")
+    shared = F.sum("gain").over(Window.partitionBy(*pair).orderBy("start"))
+    together = candidates.unionByName(gains, allowMissingColumns=True)
+    return together.withColumn("shared", F.zeroifnull(shared)).where("gain IS NULL").drop("gain")
 
 
 def _with_short_items(leaks: DataFrame, documents: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
@@ -139,7 +190,8 @@ def find_leaks(
 
     An item of fewer than ``shingle_words`` words is one shingle, and matches wherever its words stand in a row. Null
     texts and those without words match nothing. Ids of both tables are made keys by :func:`one_row_per_id`, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. Very long texts and items are searched whole. A
+    text is split into words by one task and its stretches are spread over all; a window costs the same at any size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -150,21 +202,20 @@ def find_leaks(
     item_shingles = _all_shingles(benchmark, "item_id", shingle_words).withColumnRenamed("extent", "size")
     rarity = highest_rarity + 1 - F.length(F.bin(F.count_distinct("item_id")))
     rarities = broadcast_if_small(item_shingles.groupBy("shingle").agg(rarity.alias("rarity")))
-    item_shingles = item_shingles.join(rarities, "shingle")
-    items = _sketches(item_shingles, ["item_id", "size"])
-    wanted = item_shingles.join(items.select("item_id", "total"), "item_id").groupBy("shingle", "size", "rarity")
-    wanted = broadcast_if_small(wanted.agg(F.floor(F.min("total") * threshold).alias("needed")))
-
-    promising = _promising_windows(_all_shingles(documents, "doc_id", shingle_words), wanted)
-    suspects = documents.join(broadcast_if_small(promising), "doc_id")
-    suspects = suspects.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
-    shingles = _window_shingles(suspects, shingle_words).join(rarities, "shingle", "left")
-    windows = _sketches(shingles.fillna(highest_rarity, ["rarity"]), _WINDOW)
-
-    item_weights = broadcast_if_small(items.selectExpr("item_id", "weights AS item_weights", "total AS item_total"))
-    smaller = F.map_zip_with("weights", "item_weights", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b)))
-    shared = F.aggregate(F.map_values(smaller), F.lit(0).cast("long"), lambda total, weight: total + weight)
-    pairs = within_radius(windows, items, radius).join(item_weights, "item_id").withColumn("shared", shared)
+    item_counts = item_shingles.groupBy("item_id", "size", "shingle").count().join(rarities, "shingle")
+    item_counts = materialize(item_counts.withColumn("weight", F.col("count") * F.col("rarity")))
+    items = item_counts.groupBy("item_id", "size").agg(*_tallies(F.sum))
+    items = materialize(items.select("item_id", "size", F.col("total").alias("item_total"), _fingerprint()))
+    item_totals = broadcast_if_small(items.select("item_id", "item_total"))
+    wanted = item_counts.join(item_totals, "item_id").groupBy("shingle", "size", "rarity")
+    wanted = broadcast_if_small(wanted.agg(F.floor(F.min("item_total") * threshold).alias("needed")))
+
+    promising = _promising_stretches(_all_shingles(documents, "doc_id", shingle_words), wanted)
+    stretches = materialize(_cut_stretches(documents.join(broadcast_if_small(promising), "doc_id"), shingle_words))
+    candidates = materialize(within_radius(_window_sketches(stretches, rarities, highest_rarity), items, radius))
+
+    pairs = _with_shared_weight(candidates, stretches, broadcast_if_small(item_counts.drop("size", "weight")))
+    pairs = pairs.join(item_totals, "item_id")
     pairs = pairs.withColumn("similarity", F.expr("shared / (total + item_total - shared)"))
     best = F.max_by(F.struct("start", "similarity", "distance"), F.struct("similarity", -F.col("start")))
     leaks = pairs.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

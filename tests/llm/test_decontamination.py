@@ -3,9 +3,11 @@
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import pandas as pd
 import pytest
+from xxhash import xxh64_intdigest
 
 from shutterwatch.llm.decontamination import drop_contaminated, find_leaks, within_radius
 from shutterwatch.llm.queries import benchmark_leaks
@@ -62,6 +64,47 @@ def test_leaks_are_those_of_all_windows(spark, either_plan):
     assert rows_of(found, "doc_id", "item_id", "start", "similarity") == expected
 
 
+def test_sliding_sums_are_exact_where_shingles_repeat(spark):
+    chance = random.Random(0)
+
+    def babble(words: int) -> str:
+        return " ".join(chance.choices(["la", "di"], [4, 1], k=words))
+
+    items, texts = {key: babble(8 + 11 * key) for key in range(8)}, {key: babble(5 + 13 * key) for key in range(25)}
+    found = find_leaks(documents_of(spark, texts), benchmark_of(spark, list(items.items())), radius=64)
+    expected = all_window_leaks(texts, items)
+    assert len(expected) > 20
+    assert rows_of(found, "doc_id", "item_id", "start", "similarity") == expected
+
+
+def test_distances_are_those_of_plain_fingerprints(spark):
+    def hashed(shingle: tuple) -> int:
+        return reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), shingle, 42)
+
+    def fingerprint(text: str) -> int:
+        hashes = list(map(hashed, shingles_of(text)))
+        return sum((2 * sum(one >> bit & 1 for one in hashes) > len(hashes)) << bit for bit in range(64))
+
+    item = prose(0, 200)
+    copies = {key: edited(item, key, key % 4) for key in range(12)}
+    texts = {key: f"{prose(100 + key, 37 * key)} {copy} {prose(200 + key, 50)}" for key, copy in copies.items()}
+    leaks = find_leaks(documents_of(spark, texts), benchmark_of(spark, [(1, item)]))
+    found = rows_of(leaks, "doc_id", "start", "distance")
+    assert len(found) == len(texts)
+    for key, start, distance in found:
+        assert distance == (fingerprint(" ".join(texts[key].split()[start:][:200])) ^ fingerprint(item)).bit_count()
+
+
+def test_an_item_of_ten_thousand_words_is_found_whole_and_edited(spark):
+    item = prose(0, 10_000)
+    copies = {1: item, 2: edited(item, 0, 60), 3: edited(item, 0, 900)}
+    texts = {key: f"{prose(key, 7000 * key)} {copy} {prose(10 + key, 5000)}" for key, copy in copies.items()}
+    whole, changed = Counter(shingles_of(item)), Counter(shingles_of(copies[2]))
+    found = find_leaks(documents_of(spark, texts), benchmark_of(spark, [(1, item)]))
+    similarity = (whole & changed).total() / (whole | changed).total()
+    assert rows_of(found, "doc_id", "start", "similarity") == [(1, 7000, 1.0), (2, 14_000, similarity)]
+
+
 def test_items_shorter_than_a_shingle_are_found(spark):
     # The items and texts are made up for this test.
     items = [(1, "Amber birch, cedar dune?"), (2, "elm"), (3, "?!"), (4, None)]
