@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 from shutterwatch.functions.expressions import named
 from shutterwatch.llm.arrays import list_array, offsets_of, ranges, run_starts, text_chunks, whole_groups
 from shutterwatch.llm.corpus import encoded_texts, one_row_per_id, unused_name
-from shutterwatch.llm.joins import broadcast_if_small, join_summary, shuffle_partitions
-from shutterwatch.llm.parcels import PARCEL_SCHEMA, receive, send
+from shutterwatch.llm.joins import broadcast_if_small, join_summary
 from shutterwatch.llm.suffixes import Anchors, SparseSuffixArray, find_anchors
 from shutterwatch.llm.words import Words, split_words
-from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.runtime.checkpoints import as_parquet, materialize
 from shutterwatch.runtime.hashing import mix
 
 _SUFFIX_SCHEMA = """seed long, blocks int, doc_id long, position int, before int, codes array<int>,
     copy_ids array<long>, copy_positions array<int>"""
-_PASSAGES_PER_ADDRESS = 1 << 21
+_FINDING_SCHEMA = "fingerprint long, doc_id long, start int, end int"
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = re.compile(rf"({_WORD}[\x20\x09-\x0D]*)".encode())
 
@@ -110,8 +109,8 @@ def _suffixes(texts: DataFrame, length: int, within_documents: bool) -> DataFram
     return texts.mapInArrow(extract, _SUFFIX_SCHEMA)
 
 
-def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> np.ndarray:
-    """Records of ``(fingerprint, doc_id, start, end)``, as columns.
+def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> pa.RecordBatch:
+    """The findings of some whole blocks.
 
     Spans that repeat within their block have the fingerprint 0. The others are passages that another block may hold.
     """
@@ -133,28 +132,21 @@ def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> np.ndar
     copy_ids, copy_positions = (pc.list_flatten(suffixes[name]).to_numpy() for name in ("copy_ids", "copy_positions"))
     originals = pc.list_parent_indices(suffixes["copy_ids"].combine_chunks()).to_numpy()
     bounds = copy_positions - before[originals], copy_positions + array.after[originals]
-    return np.hstack([spans[:, farthest >= 0], [np.zeros_like(copy_ids), copy_ids, *bounds], *records])
-
-
-def _touching_merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Fewer spans that cover the same words."""
-    by_start, by_end = np.lexsort((starts, ids)), np.lexsort((ends, ids))
-    ids, starts, ends = ids[by_start], starts[by_start].astype(np.int32), ends[by_end].astype(np.int32)
-    opens = np.ones(len(ids), dtype=bool)
-    opens[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])
-    return pa.record_batch({"doc_id": ids[opens], "start": starts[opens], "end": ends[np.roll(opens, -1)]})
+    records += [spans[:, farthest >= 0], [np.zeros_like(copy_ids), copy_ids, *bounds]]
+    fingerprints, ids, starts, ends = np.hstack(records)
+    return pa.record_batch(
+        {"fingerprint": fingerprints, "doc_id": ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    )
 
 
-def _settle(parts: Iterator[np.ndarray], within_documents: bool) -> Iterator[pa.RecordBatch]:
-    """The spans among such records, and the passages that an earlier one equals. Only the earliest stay in memory."""
-    earliest = np.zeros((4, 0), dtype=np.int64)
-    for part in parts:
-        records = np.hstack([earliest, part])
-        fingerprints, ids, *_ = records = records[:, np.lexsort(records[2::-1])]
-        firsts = np.searchsorted(fingerprints, fingerprints)
-        repeats = (fingerprints == 0) | _are_repeats(firsts, np.arange(len(ids)), ids, within_documents)
-        yield _touching_merged(*records[1:, repeats])
-        earliest = records[:, ~repeats]
+def _settle(findings: DataFrame, within_documents: bool) -> DataFrame:
+    """The spans among the findings, and the passages that an earlier one of another block equals."""
+    findings = as_parquet(findings, "passages")
+    passages, place = findings.where("fingerprint != 0"), F.struct("doc_id", "start")
+    firsts = passages.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    compared = join_summary(passages, firsts.where("count > 1"), ["fingerprint"], ["doc_id", "start"])
+    is_repeat = place > F.col("first") if within_documents else F.col("doc_id") > F.col("first.doc_id")
+    return findings.where("fingerprint = 0").union(compared.where(is_repeat).select(findings.columns))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -177,7 +169,8 @@ def repeated_spans(
     ``block_suffixes`` bounds the work of a task and has no effect on the result.
 
     Null and short texts repeat nothing. Ids are made a key by :func:`one_row_per_id`, other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. A very long text is read whole by one task, in time and memory
+    proportional to its length, and its suffixes are spread over all tasks.
     """
     if min_words < 1:
         raise ValueError("A passage needs at least one word")
@@ -185,21 +178,12 @@ def repeated_spans(
     seeds = broadcast_if_small(_recurring_seeds(texts, min_words, within_documents, block_suffixes))
     suffixes = _suffixes(texts.join(seeds, "doc_id"), min_words, within_documents)
     suffixes = suffixes.withColumn("block", F.pmod(F.hash("doc_id", "position"), F.col("blocks")))
-    divided = seeds.selectExpr("sum(size(array_remove(blocks, 1)))").first()[0] or 0
-    addresses = max(shuffle_partitions(documents.sparkSession), divided * min_words // _PASSAGES_PER_ADDRESS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in whole_groups(batches, ["seed", "block"]):
-            records = _compare(blocks, min_words, within_documents)
-            yield send(mix(np.where(records[0], records[0], records[1]).view(np.uint64)) % addresses, records)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in receive(batches):
-            yield from _settle(parts, within_documents)
+        return (_compare(blocks, min_words, within_documents) for blocks in whole_groups(batches, ["seed", "block"]))
 
     in_blocks = suffixes.repartition("seed", "block").sortWithinPartitions("seed", "block", "doc_id", "position")
-    findings = in_blocks.mapInArrow(compare, PARCEL_SCHEMA).repartition("address").sortWithinPartitions("address")
-    return _merge_spans(findings.mapInArrow(settle, "doc_id long, start int, end int"))
+    return _merge_spans(_settle(in_blocks.mapInArrow(compare, _FINDING_SCHEMA), within_documents))
 
 
 def _cut(text: bytes, spans: list[dict]) -> bytes:
