@@ -6,7 +6,8 @@ between them affects only the cost. The trees of a forest keep all tasks busy fr
 always split by passes at the top, so that its subtrees do.
 
 A training set that fits one task goes to each task once, however many forests grow there. A larger one is not shuffled
-at all for shallow forests, whose last few passes cost less than a copy of every row per tree.
+at all for shallow forests, whose last few passes cost less than a copy of every row per tree. For deep ones, a vector
+goes only to the subtrees that drew it or must predict it, as compact codes of the features that their forest may use.
 """
 
 import math
@@ -16,16 +17,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch.census import SEED
+from shutterwatch.learning.coded_vectors import CODED_SCHEMA, decode, encode
 from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid, measure
 from shutterwatch.learning.resampling import Resampler, tree_salts
 from shutterwatch.learning.splits import Cells, Growth, Measurement, OpenLeaves, SplitRule
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
-from shutterwatch.runtime.batches import Batch, map_batches, row_chunks, split_like, sum_batches, to_arrow
+from shutterwatch.runtime.batches import (
+    Batch,
+    map_batches,
+    row_chunks,
+    split_like,
+    sum_batches,
+    to_arrow,
+    to_batch,
+    to_record_batch,
+    whole_partition,
+)
 from shutterwatch.runtime.limits import subtree_vectors
 from shutterwatch.runtime.small import small_frame
 
@@ -36,7 +49,7 @@ _SHALLOW_DEPTH = 5
 _ENTRIES_AT_ONCE = 1 << 17
 # Class weights are rounded to this, which makes their sums exact and so the same in any order.
 _WEIGHT_UNIT = 2.0**-12
-_ROUTED_SCHEMA = "task int, plan long, key long, features array<double>, counts array<long>"
+_ROUTED_SCHEMA = f"task int, plan long, key long, counts array<long>, {CODED_SCHEMA}"
 _SUBTREE_SCHEMA = """plan long, nodes array<long>, tree array<long>, depth array<long>, feature array<long>,
     threshold array<double>, left array<long>, value array<double>, weight array<double>"""
 
@@ -200,13 +213,28 @@ def _finish(at: int, plan: ForestPlan, top: Growth, leaves: OpenLeaves, batch: B
         yield _Subtrees(at, nodes, growth.trees, batch["key"][votes > 0], votes[votes > 0])
 
 
-def _tasks_reached(top: Growth, owners: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each of the rows (columns), the ``owners`` of the open leaves that it reaches, sorted; -1 for closed ones."""
-    task_of, roots = np.full(len(top.trees.left), -1), top.trees.roots
-    task_of[top.open.nodes], is_unsplit = owners, top.trees.is_leaf[roots]
-    below = task_of[top.trees.descend(vectors, rows, np.repeat(roots[~is_unsplit, None], len(rows), axis=1))]
-    at_roots = np.repeat(np.unique(task_of[roots[is_unsplit]])[:, None], len(rows), axis=1)
-    return np.sort(np.vstack([below, at_roots]), axis=0)
+def _tasks_reached(plan: ForestPlan, top: Growth, owners: np.ndarray, examples: Batch) -> np.ndarray:
+    """For each example (column), the ``owners`` of the open leaves that need it, sorted; -1 for the other trees."""
+    task_of, rows = np.full(len(top.trees.left), -1), np.arange(len(examples["key"]))
+    task_of[top.open.nodes] = owners
+    sampler, (*counts, held_out) = Resampler.bootstrap(), examples["counts"].T
+    reached = np.empty((plan.trees, len(rows)), dtype=np.int32)
+    for trees in row_chunks(plan.trees, len(rows)):
+        leaves = top.trees.descend(examples["features"], rows, top.trees.roots[trees, None])
+        is_needed = (plan.amounts(sampler, counts, examples["key"], trees).imag > 0) | (held_out > 0)
+        reached[trees] = np.where(is_needed, task_of[leaves], -1)
+    return np.sort(reached, axis=0)
+
+
+def _route(at: int, plan: ForestPlan, top: Growth, owners: np.ndarray, examples: Batch) -> Iterator[pa.RecordBatch]:
+    """One coded copy of each example of a forest for every task that needs it."""
+    keys = examples["key"]
+    columns = {"plan": np.full_like(keys, at), "key": keys, "counts": to_arrow(examples["counts"])}
+    coded = pa.record_batch(columns | encode(plan.grid, examples["features"], top.rule.columns))
+    reached = _tasks_reached(plan, top, owners, examples)
+    for tasks, is_new in zip(reached, np.diff(reached, axis=0, prepend=-1) > 0, strict=True):
+        if is_new.any():
+            yield coded.filter(is_new).add_column(0, "task", pa.array(tasks[is_new]))
 
 
 def _grow_subtrees(
@@ -234,25 +262,25 @@ def _grow_subtrees(
             if (task := batch["task"][0]) in owners[at] and len((examples := plan.examples(batch))["key"]):
                 yield from grow(at, task, examples)
 
-    def route(batch: Batch) -> Iterator[Batch]:
-        for at, (plan, top) in enumerate(zip(plans, tops, strict=True)):
-            examples = plan.examples(batch)
-            reached = _tasks_reached(top, owners[at], examples["features"], np.arange(len(examples["key"])))
-            for task, is_new in zip(reached, np.diff(reached, axis=0, prepend=-1) > 0, strict=True):
-                if is_new.any():
-                    sent = {name: values[is_new] for name, values in examples.items()}
-                    yield {"task": task[is_new].astype(np.int32), "plan": np.full(is_new.sum(), at), **sent}
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(to_batch, whole_partition(batches) if any(plan.view for plan in plans) else batches):
+            for at, plan in enumerate(plans):
+                if len(owners[at]) and len((examples := plan.examples(batch))["key"]):
+                    yield from _route(at, plan, tops[at], owners[at], examples)
 
-    def grow_from_routed(batch: Batch) -> Iterator[Batch]:
-        for at in np.unique(batch["plan"]).tolist():
-            yield from grow(at, batch["task"][0], {name: values[batch["plan"] == at] for name, values in batch.items()})
+    def grow_from_routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for received in whole_partition(batches):
+            for at in pc.unique(received["plan"]).to_pylist():
+                own = received.filter(pc.equal(received["plan"], at))
+                examples = to_batch(own.select(["key", "counts"])) | {"features": decode(plans[at].grid, own)}
+                yield from map(to_record_batch, grow(at, own["task"][0].as_py(), examples))
 
     if data.size <= limit:
         copies = data.tallies.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
         copies = copies.repartitionById(tasks, "task").sortWithinPartitions("key")
         return map_batches(copies, grow_from_all, schema, whole_partitions=True)
-    routed = map_batches(data.tallies, route, _ROUTED_SCHEMA, any(plan.view for plan in plans))
-    return map_batches(routed.repartitionById(tasks, "task"), grow_from_routed, schema, whole_partitions=True)
+    routed = data.tallies.mapInArrow(route, _ROUTED_SCHEMA).repartitionById(tasks, "task")
+    return routed.mapInArrow(grow_from_routed, schema)
 
 
 def _importances(gains: np.ndarray) -> np.ndarray:
@@ -289,8 +317,7 @@ def fetch_trees(tops: Sequence[Trees], pieces: DataFrame, max_depth: float = mat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for plan, nodes, trees in (piece for batch in batches for piece in _read_pieces(batch)):
-            piece = _as_piece(plan, nodes, trees.prune(trees.tree.max() + 1, max_depth))
-            yield pa.record_batch({name: to_arrow(values) for name, values in piece.items()})
+            yield to_record_batch(_as_piece(plan, nodes, trees.prune(trees.tree.max() + 1, max_depth)))
 
     parts = list(_read_pieces((pieces.mapInArrow(cut, _SUBTREE_SCHEMA) if max_depth < math.inf else pieces).toArrow()))
     return [top.graft([(nodes, trees) for plan, nodes, trees in parts if plan == at]) for at, top in enumerate(tops)]

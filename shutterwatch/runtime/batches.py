@@ -41,6 +41,11 @@ def to_batch(columns: pa.RecordBatch | pa.Table) -> Batch:
     return {name: to_numpy(columns[name]) for name in columns.column_names}
 
 
+def to_record_batch(batch: Batch) -> pa.RecordBatch:
+    """The inverse of :func:`to_batch`."""
+    return pa.record_batch({name: to_arrow(values) for name, values in batch.items()})
+
+
 def row_chunks(rows: int, cells_per_row: int, cells: int = CHUNK_CELLS) -> Iterator[slice]:
     """Slices that cover ``rows`` rows with about ``cells`` cells each."""
     step = max(1, cells // max(cells_per_row, 1))
@@ -52,11 +57,14 @@ def task_count(spark: SparkSession, items: int, fewest: int, most: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(items / fewest)), math.ceil(items / most))
 
 
+def whole_partition(batches: Iterable[pa.RecordBatch]) -> list[pa.Table]:
+    """All batches of a partition of bounded size as one table, or no table if there are none."""
+    batches = list(batches)
+    return [pa.Table.from_batches(batches)] if batches else []
+
+
 def _read(batches: Iterator[pa.RecordBatch], whole_partitions: bool) -> Iterator[Batch]:
-    if whole_partitions:
-        batches = list(batches)
-        batches = [pa.Table.from_batches(batches)] if batches else []
-    return map(to_batch, batches)
+    return map(to_batch, whole_partition(batches) if whole_partitions else batches)
 
 
 def map_batches(
@@ -69,8 +77,7 @@ def map_batches(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _read(batches, whole_partitions):
-            for result in produce(batch):
-                yield pa.record_batch({name: to_arrow(values) for name, values in result.items()})
+            yield from map(to_record_batch, produce(batch))
 
     return frame.mapInArrow(convert, schema)
 

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shutterwatch.learning import histograms
 from shutterwatch.learning.base import Fit, sigmoid, with_scores
 from shutterwatch.learning.boosting import BoostedTreesLearner
+from shutterwatch.learning.coded_vectors import decode, encode
 from shutterwatch.learning.deep_trees import DeepForestModel
 from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
 from shutterwatch.learning.growing import ForestPlan, assess_forests, grow_forests
@@ -94,6 +96,37 @@ def test_forests_are_the_same_wherever_their_nodes_are_split(spark, monkeypatch)
         assert assessment == (pytest.approx(expected.importances), hits)
 
 
+def indicator_vectors(size: int) -> np.ndarray:
+    """A continuous feature, twenty scaled indicators of one category and a constant."""
+    random = np.random.default_rng(0)
+    return np.column_stack([random.normal(size=size), np.eye(20)[random.integers(0, 20, size)] * 4.6 - 0.2, [7] * size])
+
+
+def test_coded_vectors_are_small_and_lose_nothing_of_their_columns(spark):
+    vectors = indicator_vectors(3000)
+    grid = split_grid(training_set(spark, vectors, vectors[:, 0] > 0))
+    assert grid.is_crowded.tolist() == [True] + [False] * 21
+    coded = pa.table(encode(grid, vectors, range(22)))
+    assert coded.nbytes < vectors.nbytes / 7
+    np.testing.assert_array_equal(decode(grid, pa.concat_tables([coded[:10], coded[10:]])), vectors)
+    for columns in ([0, 3], [5], [21]):
+        expected = np.where(np.isin(np.arange(22), columns), vectors, vectors.min(axis=0))
+        np.testing.assert_array_equal(decode(grid, pa.table(encode(grid, vectors, columns))), expected)
+
+
+def test_unlimited_forests_over_some_columns_are_the_same_from_routed_vectors(spark):
+    vectors = indicator_vectors(1500)
+    labels = vectors[:, 0] + vectors[:, 2] + np.random.default_rng(1).logistic(size=1500) > 0
+    data = training_set(spark, vectors, labels, slots=2)
+    plans = [
+        ForestPlan(split_grid(data), data.all_slots - fold, 4, math.inf, columns=columns, held_out=fold)
+        for fold, columns in [(frozenset({0}), (0, 2, 5)), (frozenset({1}), (0, 1, 2, 21)), (frozenset(), (0,))]
+    ]
+    expected = assess_forests(data, plans)
+    with configured(spark, {SUBTREE_VECTORS: 400}):
+        assert assess_forests(data, plans) == [(pytest.approx(shares), hits) for shares, hits in expected]
+
+
 def test_an_unlimited_tree_grows_beyond_depth_thirty(spark):
     vectors = np.vstack([np.eye(35), np.zeros((80, 35))])
     labels = vectors.sum(axis=1)
