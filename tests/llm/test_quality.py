@@ -1,8 +1,14 @@
 """The compression classifier."""
 
+import math
+import shutil
+import zlib
+from statistics import mean
+
 import numpy as np
 import pandas as pd
 import pytest
+import zstandard
 
 from shutterwatch.llm.quality import CompressionClassifier
 from shutterwatch.llm.queries import quality_scores
@@ -34,6 +40,35 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, data_root):
     assert np.mean((judged.score - judged.quality) ** 2) < 0.01
 
 
+def plain_score(classifier: CompressionClassifier, text: str | None) -> float:
+    data = (text or "").encode()
+
+    def compressed_size(dictionary: bytes) -> int:
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(data[at : at + 1024])) for at in range(0, len(data), 1024))
+
+    bad, good = (mean(map(compressed_size, side)) for side in zip(*classifier.dictionaries, strict=True))
+    margin, saving, shortness, intercept = classifier.weights
+    log_odds = intercept + (margin * (bad - good) + saving * (len(data) - good) + shortness * 256) / (len(data) + 256)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_scores_are_those_of_compressing_each_text_on_its_own(spark, classifier):
+    texts = [*ODD_TEXTS, *(f"{prose(key, 40 * key)} {shouted(prose(key, 400 - 40 * key))}" for key in range(11))]
+    scored = documents_of(spark, dict(enumerate(texts))).select("doc_id", classifier.score())
+    assert [score for _, score in rows_of(scored)] == pytest.approx([plain_score(classifier, text) for text in texts])
+
+
+def test_held_out_labels_have_no_effect_on_any_score(spark, corpus_dir, tmp_path):
+    labels = pd.read_parquet(f"{corpus_dir}/labels.parquet")
+    held_out = labels.doc_id.map(lambda key: zlib.crc32(str(key).encode()) % 3 == 1)
+    assert held_out.any()
+    labels.assign(quality=labels.quality.mask(held_out, 1 - labels.quality)).to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{corpus_dir}/documents.parquet", tmp_path)
+    assert rows_of(quality_scores(spark, str(tmp_path))) == rows_of(quality_scores(spark, corpus_dir))
+
+
 def test_whole_texts_count_and_odd_ones_get_a_score(spark, classifier):
     texts = [*ODD_TEXTS, prose(1000, 300), prose(1000, 300) + shouted(prose(1001, 9000))]
     scored = documents_of(spark, dict(enumerate(texts))).select("doc_id", classifier.score().alias("score"))

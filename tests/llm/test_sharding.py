@@ -1,9 +1,11 @@
 """Shards of equal bytes."""
 
 import zlib
+from collections import Counter
 
 import pandas as pd
 import pytest
+from xxhash import xxh64_intdigest
 
 from shutterwatch.llm.queries import balanced_shards
 from shutterwatch.llm.sharding import assign_shards, write_shards
@@ -18,6 +20,29 @@ def assert_balanced(placed: pd.DataFrame, sizes: pd.Series, shards: int) -> None
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
 
 
+def plain_range_cut(texts: dict, shards: int) -> list[tuple]:
+    """Id, shard and slot from one sort of all records; each goes to the shard that holds its middle byte."""
+    encoded = {key: (text or "").encode() for key, text in texts.items()}
+
+    def sort_key(key: int) -> tuple:
+        return xxh64_intdigest(encoded[key], 42) >> 26, xxh64_intdigest(key.to_bytes(8, "little"), 42) >> 40, key
+
+    total, before, filled, placed = sum(len(text) + 1 for text in encoded.values()), 0, Counter(), []
+    for key in sorted(texts, key=sort_key):
+        size = len(encoded[key]) + 1
+        shard = int((before + size / 2) / total * shards)
+        placed.append((key, shard, filled[shard]))
+        filled[shard] += 1
+        before += size
+    return sorted(placed)
+
+
+def test_subdividing_to_the_end_gives_the_cut_of_a_full_sort(spark):
+    texts = {key: prose(key // 2, 1 + key % 40) if key % 3 else "the same text" * 9 for key in range(600)} | {600: None}
+    placed = assign_shards(documents_of(spark, texts), shards=7, tolerance=1e-9)
+    assert rows_of(placed, "doc_id", "shard", "slot") == plain_range_cut(texts, 7)
+
+
 def test_the_job_balances_bytes_and_reports_checksums(spark, corpus_dir, corpus):
     placed = balanced_shards(spark, corpus_dir).toPandas().sort_values("doc_id")
     encoded = [(corpus[key] or "").encode() for key in sorted(corpus)]
