@@ -42,39 +42,60 @@ class BinaryCoder:
         return signs @ (1 << np.arange(self.bits, dtype=np.uint64))
 
 
-class _SubstringTable:
-    """The rows by the value of their bits from ``low`` up to ``high``."""
-
-    def __init__(self, codes: np.ndarray, low: int, high: int, radius: int):
-        self.low, self.mask = low, (1 << high - low) - 1
-        values = (codes >> low & self.mask).astype(np.intp)
-        self.rows = np.argsort(values, kind="stable")
-        self.counts = np.bincount(values, minlength=self.mask + 1)
-        self.starts = offsets_of(self.counts)
-        self.flips = np.flatnonzero(np.bitwise_count(np.arange(self.mask + 1)).astype(int) <= radius)
-
-    def probe(self, code: int) -> np.ndarray:
-        buckets = self.flips ^ (code >> self.low & self.mask)
-        return self.rows[ranges(self.starts[buckets], self.counts[buckets])]
-
-
-class MultiIndex:
-    """One table per substring of the codes (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
+@dataclass(frozen=True)
+class Substrings:
+    """How codes are cut into the keys of several tables (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 
-    Substrings have about ``log2(rows)`` bits, so a bucket holds about one row. The tables' own radii plus one
-    add up to more than ``radius``, so by the pigeonhole principle no code within it escapes them all.
+    Substring ``i`` is the bits from ``cuts[i]`` up to ``cuts[i + 1]``. Its leading ``cell_bits`` name a cell, the share
+    of its table that one task holds, and its other bits name a bucket in that cell.
     """
 
-    def __init__(self, codes: np.ndarray, bits: int, radius: int):
-        self.codes, self.radius = codes, radius
-        count = -(-bits // max(len(codes).bit_length(), 8))
-        cuts = [bits * at // count for at in range(count + 1)]
-        self.tables = [
-            _SubstringTable(codes, low, high, (radius - at) // count) for at, (low, high) in enumerate(pairwise(cuts))
-        ]
+    cuts: tuple[int, ...]
+    cell_bits: int
+
+    @classmethod
+    def sized_for(cls, rows: int, bits: int, cell_rows: int) -> "Substrings":
+        """Substrings of about ``log2(rows)`` bits, so a bucket holds about one row and a cell up to ``cell_rows``."""
+        count = -(-bits // max(rows.bit_length(), 8))
+        cell_bits = min(bits // count, (max(rows - 1, 0) // cell_rows).bit_length())
+        return cls(tuple(bits * at // count for at in range(count + 1)), cell_bits)
+
+    def radii(self, radius: int) -> list[int]:
+        """How far to probe the first few tables so that no code within ``radius`` escapes them all.
+
+        That follows from the pigeonhole principle, as these radii plus one each add up to more than ``radius``.
+        """
+        count = len(self.cuts) - 1
+        if radius // count >= self.cuts[1]:
+            return [self.cuts[1]]
+        return [(radius - at) // count for at in range(min(count, radius + 1))]
+
+
+class Cell:
+    """The buckets of some codes that lie in the same cell of one ``substring``'s table."""
+
+    def __init__(self, codes: np.ndarray, substrings: Substrings, substring: int, radius: int):
+        self._codes, self._radius, radii = codes, radius, substrings.radii(radius)
+        masks = [(1 << high) - (1 << low) for low, high in pairwise(substrings.cuts)]
+        self._earlier = list(zip(masks[:substring], radii, strict=False))
+        self._low, self._reach = substrings.cuts[substring], radii[substring]
+        self._bucket_mask = masks[substring] >> self._low + substrings.cell_bits
+        self._cell_mask = masks[substring] ^ self._bucket_mask << self._low
+
+        buckets = (codes >> self._low & self._bucket_mask).astype(np.intp)
+        self._rows, self._counts = np.argsort(buckets), np.bincount(buckets, minlength=self._bucket_mask + 1)
+        self._starts = offsets_of(self._counts)
+        weights = np.bitwise_count(np.arange(self._bucket_mask + 1)).astype(int)
+        self._flips, self._flip_weights = np.argsort(weights, kind="stable"), np.sort(weights)
 
     def within_radius(self, code: int) -> np.ndarray:
-        """The rows, ascending, whose codes differ from this one in at most ``radius`` bits."""
-        rows = np.concatenate([table.probe(code) for table in self.tables])
-        rows = np.sort(rows[np.bitwise_count(self.codes[rows] ^ code) <= self.radius])
-        return rows[np.diff(rows, prepend=-1) > 0]
+        """The rows within the radius of a code that this table finds and no earlier one does."""
+        spare = self._reach - ((int(self._codes[0]) ^ code) & self._cell_mask).bit_count()
+        flips = self._flips[: np.searchsorted(self._flip_weights, spare, "right")]
+        buckets = flips ^ (code >> self._low & self._bucket_mask)
+        rows = self._rows[ranges(self._starts[buckets], self._counts[buckets])]
+        differences = self._codes[rows] ^ code
+        is_found = np.bitwise_count(differences) <= self._radius
+        for mask, reach in self._earlier:
+            is_found &= np.bitwise_count(differences & mask) > reach
+        return rows[is_found]

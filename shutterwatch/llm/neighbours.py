@@ -1,47 +1,88 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
-Rows and queries are dealt into bounded blocks by the hash of their ids, so many copies of a vector crowd no task.
-For a pair of blocks, a task indexes the rows' codes, fetches every code within the Hamming radius of each query
-and ranks those rows by their exact cosine. Only each query's best few leave the task.
+Every row is encoded once. Each substring of the codes has one table over the whole cluster, divided into cells by the
+substring's leading bits. A query is joined only to the cells whose bits lie within that table's share of the Hamming
+radius. There a task probes the buckets and ranks the rows found by their exact cosine.
+
+Each table holds the floats beside the codes, so candidate pairs are never shuffled and only a query's best few leave a
+task. Cells with many rows are divided, and cells with many queries are copied.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterwatch.llm.binary_codes import BinaryCoder, MultiIndex
-from shutterwatch.llm.joins import shuffle_partitions
+from shutterwatch.llm.binary_codes import BinaryCoder, Cell, Substrings
+from shutterwatch.operators.blocks import meet_in_blocks
 from shutterwatch.operators.columns import union_all
-from shutterwatch.runtime.batches import to_numpy
-from shutterwatch.runtime.checkpoints import materialize
+from shutterwatch.operators.joins import Lookup, lookup_join
+from shutterwatch.runtime.batches import Batch, map_vectors, to_numpy
+from shutterwatch.runtime.checkpoints import as_parquet, materialize
 from shutterwatch.runtime.small import collect_bounded
 
-# Given the unit vectors of a block's rows and of its queries, the rows to rank for the query at a position.
-Retrieval = Callable[[np.ndarray, np.ndarray], Callable[[int], np.ndarray]]
-
-_CELL = ["row_block", "query_block"]
+_CELL = ["substring", "cell"]
 _CALIBRATION_QUERIES = 512
 _MAX_LENGTHS = 10_000
+# The cells to probe are enumerated so many bits at a time, so that no row ever holds all of a query's cells.
+_BITS_AT_ONCE = 6
+# More than two ways of adding up one cosine can differ by.
+_ROUNDING = 1e-9
 
 
-def _unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
-    vectors = to_numpy(column).astype(np.float64)
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One vector per id, of those that have a direction."""
+    """One vector per id, of those that have a direction. They are shuffled only if an id repeats."""
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     has_direction = is_finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & has_direction)
-    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull())
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows.where(has_direction)
+    return materialize(rows.where(has_direction).groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+
+
+def _encoded(rows: DataFrame, coder: BinaryCoder) -> DataFrame:
+    code = map_vectors(lambda vectors: coder.encode(_unit_vectors(vectors)).view(np.int64), "embedding", "long")
+    return as_parquet(rows.withColumn("code", code), "codes")
+
+
+def _findable(rows: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so of equal vectors no query can find any but the first ``k`` besides its own."""
+    common = rows.groupBy("code").count().where(F.col("count") > k + 1)
+    if common.isEmpty():
+        return rows
+    marked = lookup_join(rows, common, ["code"], "vec_id")
+    place = F.row_number().over(Window.partitionBy("code", "embedding").orderBy("vec_id"))
+    firsts = marked.where("count IS NOT NULL").withColumn("place", place).where(F.col("place") <= k + 1)
+    return marked.where("count IS NULL").select(rows.columns).union(materialize(firsts.select(rows.columns)))
+
+
+def _in_tables(rows: DataFrame, substrings: Substrings, tables: int) -> DataFrame:
+    """Each row once for each of the first so many ``substring`` tables, with its code's own ``cell`` there."""
+    width = substrings.cell_bits
+    leads = (F.shiftrightunsigned("code", high - width) for high in substrings.cuts[1 : tables + 1])
+    return rows.select("*", F.posexplode(F.array(*(lead.bitwiseAND((1 << width) - 1) for lead in leads))).alias(*_CELL))
+
+
+def _in_nearby_cells(queries: DataFrame, substrings: Substrings, radii: Sequence[int]) -> DataFrame:
+    """Each query once for every cell that differs from its own in no more bits than that table's radius."""
+    probes = _in_tables(queries, substrings, len(radii)).withColumn("spare", F.lit(radii)[F.col("substring")])
+    for low in range(0, substrings.cell_bits, _BITS_AT_ONCE):
+        last = (1 << min(_BITS_AT_ONCE, substrings.cell_bits - low)) - 1
+        probes = probes.withColumn("flip", F.expr(f"explode(sequence(0L, {last}L))")).where("bit_count(flip) <= spare")
+        flipped = {"cell": F.expr(f"cell ^ shiftleft(flip, {low})"), "spare": F.expr("spare - bit_count(flip)")}
+        probes = probes.withColumns(flipped).drop("flip")
+    return probes.drop("spare")
 
 
 def _radius_for(recall: float, sample: np.ndarray, coder: BinaryCoder, k: int) -> int:
@@ -54,21 +95,21 @@ def _radius_for(recall: float, sample: np.ndarray, coder: BinaryCoder, k: int) -
     return int(np.quantile(distances, recall, method="higher")) if distances else coder.bits
 
 
-def _rank_cell(rows: pa.Table, queries: pa.Table, k: int, retrieval: Retrieval) -> pa.Table:
-    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    if len(rows) and len(queries):
-        vectors, wanted = _unit_vectors(rows["embedding"]), _unit_vectors(queries["embedding"])
-        candidates_of = retrieval(vectors, wanted)
-        for at, query_id in enumerate(query_ids):
-            candidates = candidates_of(at)
-            candidates = candidates[ids[candidates] != query_id]
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            scores = (vectors[candidates] * wanted[at]).sum(axis=1)
-            leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-            best = leading[np.lexsort((ids[candidates[leading]], -scores[leading]))[:k]]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+def _rank_cell(queries: Batch, rows: Batch, substrings: Substrings, radius: int, k: int) -> Iterator[Batch]:
+    cell = Cell(rows["code"].view(np.uint64), substrings, int(rows["substring"][0]), radius)
+    ids, vectors, found = rows["vec_id"], _unit_vectors(rows["embedding"]), []
+    asked = queries["vec_id"], queries["code"].view(np.uint64).tolist(), _unit_vectors(queries["embedding"])
+    for query_id, code, wanted in zip(*asked, strict=True):
+        candidates = cell.within_radius(code)
+        candidates = candidates[ids[candidates] != query_id]
+        if len(candidates) > k:
+            rough = vectors.take(candidates, axis=0) @ wanted
+            candidates = candidates[rough >= np.partition(rough, -k)[-k] - _ROUNDING]
+        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+        scores = (vectors[candidates] * wanted).sum(axis=1)
+        best = np.lexsort((ids[candidates], -scores))[:k]
+        found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
+    yield dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True))
 
 
 @dataclass(frozen=True)
@@ -81,8 +122,9 @@ class VectorIndex:
     """
 
     rows: DataFrame
-    size: int
+    cells: Lookup
     coder: BinaryCoder
+    substrings: Substrings
     radius: int
     k: int
     block_rows: int
@@ -94,20 +136,23 @@ class VectorIndex:
         """Prepare searches for the ``k`` nearest among all rows, with an index for each length that vectors have.
 
         The rotation, and the radius that holds the share ``recall`` of the true neighbours, are learned from at
-        most ``sample_rows`` rows. A task holds about ``block_rows`` rows and at most about as many queries.
+        most ``sample_rows`` rows. A cell of more than twice ``block_rows`` rows is divided among tasks.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("Ask for at least one neighbour, and for a recall in (0, 1]")
-        usable = materialize(_usable(vectors))
+        usable = _usable(vectors)
         lengths = collect_bounded(usable.groupBy(F.size("embedding")).count(), _MAX_LENGTHS, "lengths of vectors")
         for dimensions, size in [row.values() for row in lengths.to_pylist()] or [(1, 0)]:
             rows, sample = usable.where(F.size("embedding") == dimensions), np.ones((1, 1))
             if size:
                 draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
                 drawn = rows.where(draw < 2 * sample_rows / size + 64 / size).orderBy(draw, "vec_id").limit(sample_rows)
-                sample = _unit_vectors(drawn.toArrow()["embedding"])
+                sample = _unit_vectors(to_numpy(drawn.toArrow()["embedding"]))
             coder = BinaryCoder.fit(sample)
-            yield cls(rows, size, coder, _radius_for(recall, sample, coder, k), k, block_rows)
+            rows, substrings = _findable(_encoded(rows, coder), k), Substrings.sized_for(size, coder.bits, block_rows)
+            entries = _in_tables(rows, substrings, len(substrings.cuts) - 1)
+            cells = Lookup(entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * block_rows)).alias("parts")), _CELL)
+            yield cls(rows, cells, coder, substrings, _radius_for(recall, sample, coder, k), k, block_rows)
 
     @classmethod
     def build(cls, vectors: DataFrame, **settings) -> "VectorIndex":
@@ -125,7 +170,7 @@ class VectorIndex:
         """
         waiting, radius, finished = self._admitted(queries), self.radius, None
         while True:
-            found = materialize(self._nearest(waiting, self._probing(radius)))
+            found = materialize(self._nearest(waiting, radius))
             full = found.where(F.col("rank") == self.k).select("query_id")
             waiting = materialize(waiting.join(full.toDF("vec_id"), "vec_id", "left_anti"))
             is_last = radius >= self.coder.bits or waiting.isEmpty()
@@ -135,41 +180,41 @@ class VectorIndex:
                 return finished
             radius = 2 * radius + 1
 
+    def search_within(self, queries: DataFrame, radius: int) -> DataFrame:
+        """Like :meth:`search`, but among exactly the rows within this Hamming radius, however few they are."""
+        return self._nearest(self._admitted(queries), radius)
+
     def measure_recall(self, queries: DataFrame) -> float:
         """The share of these queries' true neighbours, found by ranking every row, that :meth:`search` returns."""
-        exact = materialize(self._nearest(self._admitted(queries), lambda rows, _: lambda _: np.arange(len(rows))))
+        exact = materialize(self.search_within(queries, self.coder.bits))
         wanted = exact.count()
         return exact.join(self.search(queries), ["query_id", "vec_id"]).count() / wanted if wanted else 1.0
 
-    def _admitted(self, queries: DataFrame) -> DataFrame:
-        return materialize(_usable(queries).where(F.size("embedding") == len(self.coder.centre)))
-
-    def _probing(self, radius: int) -> Retrieval:
-        coder = self.coder
-
-        def retrieval(rows: np.ndarray, queries: np.ndarray) -> Callable[[int], np.ndarray]:
-            index, codes = MultiIndex(coder.encode(rows), coder.bits, radius), coder.encode(queries).tolist()
-            return lambda at: index.within_radius(codes[at])
+    def count_probes(self, queries: DataFrame) -> int:
+        """How many copies of these queries a search shuffles at first, to judge its cost beforehand."""
+        return self._probes(self._admitted(queries), self.radius).count()
 
-        return retrieval
-
-    def _nearest(self, queries: DataFrame, retrieval: Retrieval) -> DataFrame:
-        row_blocks, query_blocks = (max(1, -(-count // self.block_rows)) for count in (self.size, queries.count()))
-        tasks, k = max(shuffle_partitions(queries.sparkSession), row_blocks), self.k
-
-        def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-            frame = frame.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
-            frame = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            return frame.repartition(tasks, *_CELL)
-
-        rows = dealt(self.rows, "row_block", row_blocks, "query_block", query_blocks)
-        queries = dealt(queries, "query_block", query_blocks, "row_block", row_blocks)
-        cells = rows.groupBy(*_CELL).cogroup(queries.groupBy(*_CELL))
-        found = cells.applyInArrow(
-            lambda held, asked: _rank_cell(held, asked, k, retrieval), "query_id long, vec_id long, score double"
+    def _admitted(self, queries: DataFrame) -> DataFrame:
+        return _encoded(_usable(queries).where(F.size("embedding") == len(self.coder.centre)), self.coder)
+
+    def _probes(self, queries: DataFrame, radius: int) -> DataFrame:
+        nearby = _in_nearby_cells(queries, self.substrings, self.substrings.radii(radius))
+        return self.cells.attach(nearby, "vec_id", "inner").selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+
+    def _nearest(self, queries: DataFrame, radius: int) -> DataFrame:
+        entries = _in_tables(self.rows, self.substrings, len(self.substrings.radii(radius)))
+        entries = self.cells.attach(entries, "vec_id", "inner").selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part")
+        found = meet_in_blocks(
+            self._probes(queries, radius),
+            entries,
+            [*_CELL, "part"],
+            "vec_id",
+            partial(_rank_cell, substrings=self.substrings, radius=radius, k=self.k),
+            "query_id long, vec_id long, score double",
+            self.block_rows,
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
 
 def search_vectors(vectors: DataFrame, queries: DataFrame, **settings) -> DataFrame:

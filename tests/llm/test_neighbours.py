@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shutterwatch.llm.binary_codes import MultiIndex
+from shutterwatch.llm.binary_codes import Cell, Substrings
 from shutterwatch.llm.neighbours import VectorIndex, search_vectors
 from shutterwatch.llm.queries import nearest_embeddings
 from tests.helpers import rows_of, table_of
@@ -17,13 +17,55 @@ def vectors_of(spark, rows):
     return with_clashes(table_of(spark, rows, "vec_id long, embedding array<double>"))
 
 
+def clustered(clusters: int, size: int, spread: float) -> np.ndarray:
+    random = np.random.default_rng(0)
+    centres = np.repeat(random.normal(size=(clusters, 64)), size, axis=0)
+    return centres + random.normal(scale=spread, size=centres.shape)
+
+
+@pytest.mark.parametrize("cell_rows", [3000, 100])
 @pytest.mark.parametrize(("bits", "radius"), [(64, 0), (64, 3), (64, 22), (64, 64), (19, 4), (3, 1)])
-def test_probing_finds_every_code_within_the_radius(bits, radius):
+def test_probing_finds_every_code_within_the_radius(bits, radius, cell_rows):
     random = np.random.default_rng(0)
     codes = (random.random((3000, bits)) < random.random((3000, 1)) / 2) @ (1 << np.arange(bits, dtype=np.uint64))
-    index = MultiIndex(codes, bits, radius)
+    substrings, cells = Substrings.sized_for(len(codes), bits, cell_rows), []
+    for table in range(len(substrings.radii(radius))):
+        names = (codes >> substrings.cuts[table + 1] - substrings.cell_bits) % 2**substrings.cell_bits
+        members = (np.flatnonzero(names == name) for name in np.unique(names))
+        cells += [(rows, Cell(codes[rows], substrings, table, radius)) for rows in members]
     for code in codes[:40].tolist():
-        assert index.within_radius(code).tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+        found = np.concatenate([rows[cell.within_radius(code)] for rows, cell in cells])
+        assert sorted(found) == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+
+
+def test_joining_queries_to_cells_loses_no_code_within_the_radius(spark):
+    points = np.vstack([clustered(40, 15, 0.6), clustered(1, 300, 0.01)])
+    vectors = vectors_of(spark, list(enumerate(points.tolist())))
+    index = VectorIndex.build(vectors, k=len(points), block_rows=7)
+    assert index.substrings.cell_bits > 6 and not index.cells.table.where("parts > 10").isEmpty()
+    codes = np.array([code for _, code in rows_of(index.rows, "vec_id", "code")]).view(np.uint64)
+    for radius in (2, 17):
+        near = np.argwhere(np.bitwise_count(codes[:, None] ^ codes) <= radius).tolist()
+        found = index.search_within(vectors.where("vec_id % 50 = 0"), radius)
+        assert rows_of(found, "query_id", "vec_id") == [(one, row) for one, row in near if one % 50 == 0 and one != row]
+
+
+def test_the_probes_of_a_query_hardly_grow_with_a_clustered_table(spark):
+    per_query = []
+    for clusters in (100, 800):
+        vectors = vectors_of(spark, list(enumerate(clustered(clusters, 10, 0.05).tolist())))
+        index = VectorIndex.build(vectors, block_rows=100)
+        per_query.append(index.count_probes(vectors.where("vec_id % 10 = 0")) / clusters)
+    assert per_query[1] <= min(8, index.cells.table.count() / 50) and per_query[0] >= 1
+
+
+def test_a_large_group_of_copies_is_searched_as_its_first_few(spark):
+    points = np.vstack([clustered(20, 10, 0.1), np.ones((400, 64))])
+    vectors = vectors_of(spark, list(enumerate(points.tolist())))
+    index = VectorIndex.build(vectors, k=3)
+    assert index.rows.count() == 200 + 4
+    found = rows_of(index.search(vectors.where("vec_id IN (201, 599)")), "query_id", "rank", "vec_id")
+    assert [row for *_, row in found] == [200, 202, 203, 200, 201, 202]
 
 
 def test_the_job_recalls_true_neighbours_with_exact_scores(spark, data_root):
