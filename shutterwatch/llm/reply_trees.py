@@ -1,7 +1,9 @@
-"""Depth-first order of reply trees of any size and depth, by ranking their Euler tours (Tarjan and Vishkin, 1985).
+"""Depth-first order of reply trees of any size and depth.
 
-A tour enters a message, tours its replies and leaves it. Every step knows the step before it, and pointer jumping
-adds up the steps in a logarithmic number of joins. No step has two followers, so no join key is hot.
+A thread of a bounded number of messages, as nearly all are, takes one aggregation: its paths from the root are sorted.
+Longer ones are spread over all tasks and ordered by ranking their Euler tours (Tarjan and Vishkin, 1985). A tour enters
+a message, tours its replies and leaves it. Every step knows the step before it, and pointer jumping adds up the steps
+in a logarithmic number of joins. No step has two followers, so no join key is hot.
 """
 
 from functools import reduce
@@ -9,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterwatch.operators.joins import lookup_join
 from shutterwatch.operators.ordering import running_totals
 from shutterwatch.runtime.batches import task_count
 from shutterwatch.runtime.checkpoints import materialize
@@ -40,11 +43,7 @@ def _stored(steps: DataFrame, count: int) -> DataFrame:
     return materialize(steps.coalesce(task_count(steps.sparkSession, count, _FEWEST_PER_TASK, _MOST_PER_TASK)))
 
 
-def reply_order(links: DataFrame) -> DataFrame:
-    """``position`` and ``depth`` of every ``thread`` and ``number``, where one message per thread has no ``reply_to``.
-
-    Replies to the same message keep the order of their numbers.
-    """
+def _order_by_tours(links: DataFrame) -> DataFrame:
     steps, settled = _stored(_tour(links), 2 * links.count()), []
     while (counts := steps.selectExpr("count(*) AS steps", "count(before) AS jumping").first()).jumping:
         followers = steps.selectExpr("thread", "before AS step", "struct(step, entered, open) AS next")
@@ -56,3 +55,28 @@ def reply_order(links: DataFrame) -> DataFrame:
         steps = followed.where("before IS NULL").drop("next").union(jumped)
     entries = reduce(lambda one, other: one.union(other), settled, steps).where("step > 0")
     return entries.selectExpr("thread", "step AS number", "entered - 1 AS position", "open - 1 AS depth")
+
+
+def _order_by_paths(links: DataFrame) -> DataFrame:
+    in_turn = F.sort_array(F.collect_list(F.struct("number", "reply_to")))
+    threads = links.groupBy("thread").agg(in_turn.alias("messages"))
+    paths = F.expr("""aggregate(messages, CAST(array() AS array<array<long>>), (paths, message) -> array_append(
+        paths, array_append(coalesce(get(paths, int(message.reply_to - 1)), array()), message.number)))""")
+    ordered = threads.select("thread", F.posexplode(F.sort_array(paths)).alias("at", "path"))
+    placement = ["bigint(at) AS position", "size(path) - 1L AS depth"]
+    return ordered.selectExpr("thread", "element_at(path, -1) AS number", *placement)
+
+
+def reply_order(links: DataFrame, short_messages: int = 256) -> DataFrame:
+    """``position`` and ``depth`` of every ``thread`` and ``number``; replies to one message keep their numbers' order.
+
+    A thread's messages are numbered from 1 without gaps, and each but the first is a ``reply_to`` an earlier one.
+    One task gathers the numbers of at most ``short_messages`` of them, which affects no result.
+    """
+    links = links.select(*MESSAGE, "reply_to")
+    long_threads = links.where(F.col("number") == short_messages + 1).selectExpr("thread", "true AS is_long")
+    if long_threads.isEmpty():
+        return _order_by_paths(links)
+    marked = lookup_join(links, long_threads, ["thread"], "number")
+    long_ones = materialize(marked.where("is_long"))
+    return _order_by_paths(marked.where("is_long IS NULL")).union(_order_by_tours(long_ones))
