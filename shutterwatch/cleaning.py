@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterwatch import census
+from shutterwatch.functions.expressions import named
 from shutterwatch.functions.periods import month_of, year_of
 from shutterwatch.functions.recoding import binary_label, override_by_key, recode
 from shutterwatch.functions.spelling import cleans_to
@@ -37,6 +38,18 @@ def merge_premises_ids(records: DataFrame) -> DataFrame:
     return merge_twin_columns(records, census.PREMISES, census.PREMISES_TWINS)
 
 
+def superseded_records(records: DataFrame) -> DataFrame:
+    """The row id and period of every raw record that a later one repeats in everything but, perhaps, the status.
+
+    Records without a premises cannot be told to be about the same one, and are never superseded.
+    """
+    records = merge_premises_ids(records).where(F.col(census.PREMISES).isNotNull())
+    content = F.to_json(F.struct(*map(named, records.drop(census.ROW_ID, census.STATUS).columns)))
+    # Digests are a tenth as long as the records that they stand for in the shuffle.
+    latest = records.groupBy(F.unhex(F.sha2(content, 256))).agg(F.max(census.ROW_ID).alias(census.ROW_ID))
+    return records.select(census.ROW_ID, census.PERIOD).join(latest, census.ROW_ID, "left_anti")
+
+
 def fill_areas(records: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Give records without a district or neighbourhood those of their premises' first complete record."""
     fields = present(records, census.AREA_COLUMNS)

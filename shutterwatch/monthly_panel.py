@@ -1,4 +1,4 @@
-"""The modelling panel, stored by month and kept current one census delivery at a time."""
+"""The modelling panel, stored by month and kept current as records arrive, are withdrawn or get new area figures."""
 
 from dataclasses import dataclass
 
@@ -18,9 +18,11 @@ from shutterwatch.sources.period_table import Period, PeriodTable
 from shutterwatch.sources.tables import TableStore
 from shutterwatch.sources.versions import Versions
 
-# The deliveries that brought a row and that last changed it, and whether the row arrived without a whole area.
-ADDED_BY, REPAIRED_BY, _LACKS_AREA = "added_by", "repaired_by", "lacks_area"
+# The updates that brought a row, last changed it and withdrew it.
+ADDED_BY, REPAIRED_BY, WITHDRAWN_BY = "added_by", "repaired_by", "withdrawn_by"
 
+# The area with which a row arrived, as it was spelt, and whether that lacked a field.
+_OWN_AREA, _LACKS_AREA = "own_area", "lacks_area"
 _MAX_MONTHS = 100_000
 
 
@@ -33,40 +35,59 @@ def _gaps(records: DataFrame) -> DataFrame:
     return records.where(~AREA_FILL.is_complete & F.col(PREMISES).isNotNull()).select(PREMISES, PERIOD).distinct()
 
 
+def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    marks = unwanted.select(ROW_ID, F.lit(True).alias("is_unwanted"))
+    return lookup_join(rows, marks, [ROW_ID], ROW_ID).where("is_unwanted IS NULL").drop("is_unwanted")
+
+
 def _panel_rows(records: DataFrame, sheet: DataFrame, donors: DataFrame, delivery: str) -> DataFrame:
     needed = donors.join(_gaps(records), PREMISES, "left_semi")
-    cleaned = cleaning.clean_records(records.withColumn(_LACKS_AREA, ~AREA_FILL.is_complete), needed)
-    history = F.lit(delivery).alias(ADDED_BY), F.lit(None).cast("string").alias(REPAIRED_BY)
-    return cleaning.add_area_figures(cleaned, sheet).select(*census.PANEL_COLUMNS, _LACKS_AREA, *history)
+    arrival = {_OWN_AREA: F.struct(*census.AREA_COLUMNS), _LACKS_AREA: ~AREA_FILL.is_complete}
+    cleaned = cleaning.add_area_figures(cleaning.clean_records(records.withColumns(arrival), needed), sheet)
+    never = (F.lit(None).cast("string").alias(name) for name in (REPAIRED_BY, WITHDRAWN_BY))
+    return cleaned.select(*census.PANEL_COLUMNS, *arrival, F.lit(delivery).alias(ADDED_BY), *never)
+
 
+def _changed_rows(stored: DataFrame, sheet: DataFrame, update: str, new_donors: DataFrame | None = None) -> DataFrame:
+    """The stored rows whose figures the sheet changes or, given ``new_donors``, whose area one of those does.
 
-def _repaired_rows(stored: DataFrame, sheet: DataFrame, new_donors: DataFrame, delivery: str) -> DataFrame:
-    """The stored rows in which the area of a new donor changes a value."""
+    A null donor leaves a row with the area that it arrived with.
+    """
     area = F.struct(*census.AREA_COLUMNS, *census.INDICATORS)
-    waiting = stored.where(_LACKS_AREA).withColumn("before", area).drop(*census.INDICATORS)
-    filled = AREA_FILL.take_donor(lookup_join(waiting, new_donors, [PREMISES], ROW_ID, "inner"))
-    # Cleaning twice would change some texts again, so only the donor's raw names are cleaned.
-    named = map_columns(filled, set(census.AREA_COLUMNS) & set(census.TEXT_COLUMNS), cleaning.cleaned)
-    repaired = cleaning.add_area_figures(cleaning.rename_areas(named), sheet).where(~area.eqNullSafe(F.col("before")))
-    return repaired.withColumn(REPAIRED_BY, F.lit(delivery)).select(stored.columns)
+    rows = stored.withColumn("before", area).drop(*census.INDICATORS)
+    if new_donors is not None:
+        # Cleaning twice would change some texts again, so the names start anew from their raw spellings.
+        waiting = rows.where(_LACKS_AREA).withColumns({name: F.col(_OWN_AREA)[name] for name in census.AREA_COLUMNS})
+        filled = AREA_FILL.take_donor(lookup_join(waiting, new_donors, [PREMISES], ROW_ID, "inner"))
+        names = set(census.AREA_COLUMNS) & set(census.TEXT_COLUMNS)
+        rows = cleaning.rename_areas(map_columns(filled, names, cleaning.cleaned))
+    changed = cleaning.add_area_figures(rows, sheet).where(~area.eqNullSafe(F.col("before")))
+    return changed.withColumn(REPAIRED_BY, F.lit(update)).select(stored.columns)
 
 
 @dataclass(frozen=True)
 class MonthlyPanel:
-    """A panel in ``store`` that always equals the one built from all deliveries so far at once.
+    """A panel in ``store`` that always equals the one built at once from all records delivered and not withdrawn.
 
     Beside it lie every premises' donor and the months in which it has gaps. A delivery therefore opens only the months
     that it or its new donors concern, and earlier deliveries are never read again. Those two tables are published
     last, so a call that was stopped can simply be made again.
+
+    Every update returns the months that it rewrote, with their ``added_rows``, ``repaired_rows`` and
+    ``withdrawn_rows``. Making an update twice rewrites nothing.
     """
 
     store: TableStore
 
     @property
     def table(self) -> PeriodTable:
-        """The panel, whose rows also say which delivery they were ``added_by`` and last ``repaired_by``."""
+        """The rows with the updates that they were ``added_by``, last ``repaired_by`` and ``withdrawn_by``."""
         return PeriodTable(self.store, "monthly_panel.parquet", PERIOD)
 
+    def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """The rows that are not withdrawn, of all months or of a range of them."""
+        return self.table.read(first, last).where(F.col(WITHDRAWN_BY).isNull())
+
     @property
     def _ledgers(self) -> Versions:
         return Versions(self.store.spark, self.store.path("monthly_panel_donors"))
@@ -81,6 +102,26 @@ class MonthlyPanel:
 
         self._ledgers.publish(write)
 
+    def _begin_update(self) -> list[DataFrame]:
+        """Finish what a stopped update left, and return the donors and the gaps."""
+        if (ledger := self._ledgers.path()) is None:
+            raise FileNotFoundError(f"No panel is stored in {self.store.root}; start one first")
+        self.table.finish_swap()
+        return [self.store.spark.read.parquet(f"{ledger}/{name}") for name in ("donors", "gaps")]
+
+    def _depending_on(self, donors: DataFrame, gaps: DataFrame) -> DataFrame:
+        """The rows of the months in which these donors' premises have gaps."""
+        return self.table.read_periods(_months(gaps.join(donors, PREMISES, "left_semi")))
+
+    def _upsert(self, changes: DataFrame) -> DataFrame:
+        changes = materialize(changes)
+        is_repaired, is_withdrawn = F.col(REPAIRED_BY).isNotNull(), F.col(WITHDRAWN_BY).isNotNull()
+        if months := _months(changes):
+            kept = _without(self.table.read_periods(months), changes.where(is_repaired | is_withdrawn))
+            self.table.replace(kept.unionByName(changes))
+        kinds = {"added": ~(is_repaired | is_withdrawn), "repaired": is_repaired, "withdrawn": is_withdrawn}
+        return changes.groupBy(PERIOD).agg(*(F.count_if(is_so).alias(f"{kind}_rows") for kind, is_so in kinds.items()))
+
     def start(self, records: DataFrame, sheet: DataFrame, delivery: str) -> None:
         """Build the panel from a first delivery of raw records, replacing any earlier panel."""
         records = cleaning.merge_premises_ids(records)
@@ -89,30 +130,55 @@ class MonthlyPanel:
         self._publish(donors, _gaps(records))
 
     def apply(self, records: DataFrame, sheet: DataFrame, delivery: str) -> DataFrame:
-        """Add a delivery; returns the rewritten months with their ``added_rows`` and ``repaired_rows``.
+        """Add a delivery of raw records, and repair the stored rows whose premises gets a first or an earlier donor.
 
-        Stored rows are repaired if their premises gets its first donor or an earlier one. A record whose month
-        already holds its row id is passed over, so applying a delivery twice rewrites nothing.
+        A record is passed over if its month already holds its row id, or if it was withdrawn.
         """
-        if (ledger := self._ledgers.path()) is None:
-            raise FileNotFoundError(f"No panel is stored in {self.store.root}; start one first")
-        self.table.finish_swap()
-        known, gaps = (self.store.spark.read.parquet(f"{ledger}/{name}") for name in ("donors", "gaps"))
-        records = cleaning.merge_premises_ids(records)
+        known, gaps = self._begin_update()
+        stored = self.table.read_periods(_months(records))
+        records = _without(cleaning.merge_premises_ids(records), stored.where(F.col(WITHDRAWN_BY).isNotNull()))
         both = AREA_FILL.donors(records).join(known.withColumnRenamed(DONOR, "known"), PREMISES, "full")
         both = materialize(both.withColumn(DONOR, F.least(DONOR, "known")))
         donors, new_donors = both.drop("known"), both.where(~F.col(DONOR).eqNullSafe(F.col("known"))).drop("known")
 
-        stored_ids = self.table.read_periods(_months(records)).select(ROW_ID)
-        added = _panel_rows(records, sheet, donors, delivery).join(stored_ids, ROW_ID, "left_anti")
-        concerned = self.table.read_periods(_months(gaps.join(new_donors, PREMISES, "left_semi")))
-        changes = materialize(added.unionByName(_repaired_rows(concerned, sheet, new_donors, delivery)))
-        is_repaired = F.col(REPAIRED_BY).isNotNull()
-        if months := _months(changes):
-            outdated = changes.where(is_repaired).select(ROW_ID, F.lit(True).alias("is_outdated"))
-            kept = lookup_join(self.table.read_periods(months), outdated, [ROW_ID], ROW_ID).where("is_outdated IS NULL")
-            self.table.replace(kept.drop("is_outdated").unionByName(changes))
+        added = _panel_rows(records, sheet, donors, delivery).join(stored.select(ROW_ID), ROW_ID, "left_anti")
+        repaired = _changed_rows(self._depending_on(new_donors, gaps), sheet, delivery, new_donors)
+        rewritten = self._upsert(added.unionByName(repaired))
         self._publish(donors, gaps.unionByName(_gaps(records)).distinct())
-        return changes.groupBy(PERIOD).agg(
-            F.count_if(~is_repaired).alias("added_rows"), F.count_if(is_repaired).alias("repaired_rows")
-        )
+        return rewritten
+
+    def _next_donors(self, donors: DataFrame, leaving: DataFrame) -> DataFrame:
+        """For each premises whose donor is leaving, its next complete record, or null if it has none."""
+        sources = donors.select(PREMISES, F.col(DONOR)[ROW_ID].alias(ROW_ID))
+        bereft = materialize(sources.join(leaving, ROW_ID, "left_semi").select(PREMISES))
+        stored = self.table.read_periods([]) if bereft.isEmpty() else self.read()
+        own = lookup_join(stored.select(ROW_ID, PREMISES, f"{_OWN_AREA}.*"), bereft, [PREMISES], ROW_ID, "inner")
+        return materialize(bereft.join(AREA_FILL.donors(_without(own, leaving)), PREMISES, "left"))
+
+    def withdraw(self, records: DataFrame, sheet: DataFrame, notice: str) -> DataFrame:
+        """Take out the records with these row ids and periods; those that the panel does not hold are passed over.
+
+        Rows that had their area from a withdrawn record get that of their premises' next donor, or their own back.
+        To find next donors, the ids and areas of all months are read. Of a withdrawn row the id and the month stay,
+        with null for every other value, so that a repeated delivery cannot bring it back.
+        """
+        known, gaps = self._begin_update()
+        records = materialize(records.select(ROW_ID, PERIOD))
+        # Rows that are withdrawn already count too, as a stopped call may not have replaced them as donors.
+        leaving = self.table.read_periods(_months(records)).select(ROW_ID, PERIOD, ADDED_BY, WITHDRAWN_BY)
+        leaving = materialize(leaving.join(records.select(ROW_ID), ROW_ID, "left_semi"))
+        new_donors = self._next_donors(known, leaving)
+        repaired = _changed_rows(_without(self._depending_on(new_donors, gaps), leaving), sheet, notice, new_donors)
+        stubs = leaving.where(F.col(WITHDRAWN_BY).isNull()).withColumn(WITHDRAWN_BY, F.lit(notice))
+        rewritten = self._upsert(repaired.unionByName(stubs, allowMissingColumns=True))
+        self._publish(known.join(new_donors, PREMISES, "left_anti").unionByName(new_donors.dropna(subset=DONOR)), gaps)
+        return rewritten
+
+    def revise_figures(self, sheet: DataFrame, revision: str) -> DataFrame:
+        """Give all rows the income and population of a new edition of the whole sheet; what it lacks becomes null.
+
+        Only the areas and figures of all months are read to find those that change.
+        """
+        self._begin_update()
+        months = _months(_changed_rows(self.read(), sheet, revision))
+        return self._upsert(_changed_rows(self.table.read_periods(months), sheet, revision))

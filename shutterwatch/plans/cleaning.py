@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shutterwatch import census, cleaning
 from shutterwatch.functions import text
-from shutterwatch.monthly_panel import ADDED_BY, REPAIRED_BY, MonthlyPanel
+from shutterwatch.monthly_panel import ADDED_BY, REPAIRED_BY, WITHDRAWN_BY, MonthlyPanel
 from shutterwatch.operators.columns import present
 from shutterwatch.operators.imputation import DONOR_ID
 from shutterwatch.operators.joins import lookup_join
@@ -99,6 +99,19 @@ def build_panel_from_census(spark: SparkSession, data_dir: str, out_dir: str | N
     return stored
 
 
+def _updated_panel(workspace: Workspace, rewritten: DataFrame, update: str) -> DataFrame:
+    """Report the rewritten months, and read the panel back with what the update did to each row and its month."""
+    rewritten = workspace.reports.report("rewritten_months", rewritten, [census.PERIOD])
+    # Inside a struct, the null month matches itself.
+    month = F.struct(census.PERIOD).alias("month")
+    stored = LAYOUT.check(MonthlyPanel(workspace.tables).table.read()).select("*", month)
+    kinds = {ADDED_BY: "added", REPAIRED_BY: "repaired", WITHDRAWN_BY: "withdrawn"}
+    change = F.coalesce(*(F.when(F.col(column) == update, kind) for column, kind in kinds.items()), F.lit("kept"))
+    return lookup_join(stored, rewritten.select(month, "added_rows"), ["month"], census.ROW_ID).select(
+        *census.PANEL_COLUMNS, change.alias("row_change"), F.col("added_rows").isNotNull().alias("month_rewritten")
+    )
+
+
 def refresh_panel_by_month(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_month: int = 202412
 ) -> DataFrame:
@@ -114,15 +127,32 @@ def refresh_panel_by_month(
     is_new = F.lit(False) if first_row is None else F.col(census.ROW_ID) >= first_row
     panel = MonthlyPanel(workspace.tables)
     panel.start(records.where(~is_new), sheet, f"before {delivery}")
-    rewritten = panel.apply(records.where(is_new), sheet, delivery)
-    rewritten = workspace.reports.report("rewritten_months", rewritten, [census.PERIOD])
+    return _updated_panel(workspace, panel.apply(records.where(is_new), sheet, delivery), delivery)
 
-    # Inside a struct, the null month matches itself.
-    month = F.struct(census.PERIOD).alias("month")
-    stored = LAYOUT.check(panel.table.read()).select("*", month)
-    change = F.when(F.col(ADDED_BY) == delivery, "added").when(F.col(REPAIRED_BY) == delivery, "repaired")
-    return lookup_join(stored, rewritten.select(month, "added_rows"), ["month"], census.ROW_ID).select(
-        *census.PANEL_COLUMNS,
-        change.otherwise("kept").alias("row_change"),
-        F.col("added_rows").isNotNull().alias("month_rewritten"),
-    )
+
+def retract_census_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Withdraw from the panel stored by month the records that a later one repeats or gives another status.
+
+    They would count twice in training, perhaps with opposite labels. Every row is returned as ``kept``, as
+    ``withdrawn`` with just its id and month, or as ``repaired`` if the loss of its donor changed it.
+    """
+    records, sheet = read_inputs(spark, data_dir, CENSUS, AREA_SHEET)
+    workspace, notice = Workspace.at(spark, out_dir), "superseded"
+    panel = MonthlyPanel(workspace.tables)
+    panel.start(records, sheet, "census")
+    return _updated_panel(workspace, panel.withdraw(cleaning.superseded_records(records), sheet, notice), notice)
+
+
+def revise_area_figures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_year: int = 2024
+) -> DataFrame:
+    """Bring a year's income and population, which are published after its census, into the panel stored by month.
+
+    The panel is built with the sheet's years before ``new_year``, and then revised with the whole sheet. Every row is
+    returned as ``kept`` or ``repaired``, and only months with a repaired row are rewritten.
+    """
+    records, sheet = read_inputs(spark, data_dir, CENSUS, AREA_SHEET)
+    workspace, revision = Workspace.at(spark, out_dir), f"figures of {new_year}"
+    panel = MonthlyPanel(workspace.tables)
+    panel.start(records, sheet.where(F.col(census.YEAR) < new_year), "census")
+    return _updated_panel(workspace, panel.revise_figures(sheet, revision), revision)

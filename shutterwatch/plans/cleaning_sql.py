@@ -69,3 +69,30 @@ FROM (
     FROM ({BUILT_PANEL}) panel LEFT JOIN earlier ON panel.row_id = earlier.row_id
 )
 """
+
+PANEL_WITHOUT_SUPERSEDED = f"""
+WITH {MERGED},
+latest AS (
+    SELECT * EXCLUDE (row_id, id_local_twin, desc_situacion_local), max(row_id) AS last_row FROM merged GROUP BY ALL
+),
+superseded AS (
+    SELECT row_id, fecha_reporte FROM merged WHERE id_local IS NOT NULL AND row_id NOT IN (SELECT last_row FROM latest)
+),
+earlier AS (SELECT row_id, panel AS old_row FROM ({BUILT_PANEL}) panel),
+remaining AS (WITH census_raw AS (FROM main.census_raw ANTI JOIN superseded USING (row_id)) FROM ({BUILT_PANEL}))
+SELECT *, bool_or(row_change != 'kept') OVER (PARTITION BY fecha_reporte) AS month_rewritten
+FROM (
+    SELECT panel.*, if(panel IS DISTINCT FROM old_row, 'repaired', 'kept') AS row_change
+    FROM remaining panel JOIN earlier ON panel.row_id = earlier.row_id
+    UNION ALL BY NAME SELECT *, 'withdrawn' AS row_change FROM superseded
+)
+"""
+
+PANEL_WITH_NEW_FIGURES = f"""
+SELECT *, bool_or(row_change != 'kept') OVER (PARTITION BY fecha_reporte) AS month_rewritten
+FROM (
+    SELECT *, if(fecha_reporte >= 202400 AND coalesce(renta_media, total_poblacion) IS NOT NULL, 'repaired', 'kept')
+              AS row_change
+    FROM ({BUILT_PANEL})
+)
+"""

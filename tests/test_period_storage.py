@@ -88,3 +88,47 @@ def test_deliveries_out_of_order_stopped_and_repeated_give_the_whole_panel(spark
     assert files_under(tmp_path / "monthly_panel.parquet") == before
     assert panel.table.read().where("repaired_by = 'late'").count() > 0
     assert_same_rows(panel.table.read().select(*census.PANEL_COLUMNS).toArrow(), run_sql(rough_dir, BUILT_PANEL))
+
+
+def census_of(spark, data_dir: str, rows: list[tuple]):
+    """Raw records that have only the given id, premises, month and neighbourhood, and a district to go with that."""
+    records = table_of(spark, rows, "row_id long, id_local long, fecha_reporte int, id_barrio_local long")
+    records = records.selectExpr("*", "1L AS id_distrito_local", "concat('Área ', row_id) AS desc_barrio_local")
+    (template,) = read_inputs(spark, data_dir, "census_raw")
+    return template.limit(0).unionByName(records.withColumn("desc_distrito_local", F.lit("SUR")), True)
+
+
+def test_withdrawn_donors_are_replaced_and_stay_away_and_revised_figures_cost_their_months(
+    spark, rough_dir, tmp_path, monkeypatch
+):
+    moving = [(1, 7, 202212, 11), (2, 7, 202301, None), (3, 7, 202401, 12)]
+    rows = [*moving, (4, 8, None, 11), (5, 8, 202301, None), (6, 9, 202302, 11)]
+    records, panel = census_of(spark, rough_dir, rows), MonthlyPanel(TableStore(spark, str(tmp_path)))
+    figures = [(11, 2023, 1100.0, 5.0), (12, 2023, 1200.0, 6.0)]
+    sheet = table_of(spark, figures, "id_barrio_local long, anio int, renta_media double, total_poblacion double")
+    panel.start(records, sheet, "all")
+    others = [tmp_path / "monthly_panel.parquet" / f"fecha_reporte={month}" for month in (202302, 202401)]
+    before = list(map(files_under, others))
+
+    notice = table_of(spark, [(1, 202212), (1, 202212), (4, None), (99, 209901)], "row_id long, fecha_reporte int")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Versions, "publish", stop)
+        panel.withdraw(notice, sheet, "mistakes")
+    assert rows_of(panel.withdraw(notice, sheet, "mistakes")) == []
+    again = census_of(spark, rough_dir, [*rows, (7, 7, 202303, None), (8, 8, 202303, None)])
+    assert rows_of(panel.apply(again, sheet, "again")) == [(202303, 2, 0, 0)]
+    assert rows_of(panel.read(), "row_id", "id_barrio_local", "desc_barrio_local", "renta_media") == [
+        (2, 12, "area 3", 1200.0),
+        (3, 12, "area 3", None),
+        (5, None, "area 5", None),
+        (6, 11, "area 6", 1100.0),
+        (7, 12, "area 3", 1200.0),
+        (8, None, "area 8", None),
+    ]
+    stubs = panel.table.read().where("withdrawn_by = 'mistakes'")
+    assert rows_of(stubs, "row_id", "id_local", "own_area") == [(1, None, None), (4, None, None)]
+
+    revised = panel.revise_figures(sheet.replace(1200.0, 1250.0), "second edition")
+    assert rows_of(revised) == [(202301, 0, 1, 0), (202303, 0, 1, 0)]
+    assert rows_of(panel.read().where("renta_media = 1250"), "row_id") == [(2,), (7,)]
+    assert all(before) and list(map(files_under, others)) == before
