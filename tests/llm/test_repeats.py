@@ -2,6 +2,7 @@
 
 import pytest
 
+from shutterwatch.llm import repeats
 from shutterwatch.llm.queries import repeated_passages
 from shutterwatch.llm.repeats import cut_repeats, drop_repeats, repeated_spans
 from tests.helpers import rows_of
@@ -29,6 +30,21 @@ def test_spans_hold_exactly_the_repeated_words(spark, request, length, within_do
     assert {row.doc_id: covered(row.spans) for row in found} == expected
 
 
+def test_findings_grow_in_proportion_to_the_holders_of_a_passage(spark, monkeypatch):
+    store, stored, shared = repeats.as_parquet, [], prose(0, 120)
+
+    def remember(findings, prefix):
+        stored.append(store(findings, prefix))
+        return stored[-1]
+
+    monkeypatch.setattr(repeats, "as_parquet", remember)
+    for holders in (2000, 8000):
+        texts = {seed: f"{prose(seed, 20)} {shared} {prose(holders + seed, 20)}" for seed in range(1, holders + 1)}
+        assert repeated_spans(documents_of(spark, texts)).count() == holders - 1
+    few, many = (findings.count() for findings in stored)
+    assert many < 4.4 * few
+
+
 def test_cutting_leaves_the_rest_as_it_was_and_drops_emptied_documents(spark):
     passage = " ".join(f"wörd{number}" for number in range(50))
     too_short = passage.removesuffix("wörd49")
