@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from shutterwatch.runtime.batches import FAN_IN, map_vectors, sum_batches
+from shutterwatch.runtime.batches import FAN_IN, conclude_sums, map_vectors, sum_batches
 from shutterwatch.runtime.checkpoints import fresh_folder, shared_folder
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import collect_bounded, small_frame
@@ -51,3 +51,16 @@ def test_repeated_vectors_are_evaluated_once_per_batch(spark):
     rows = feature_rows(spark, np.array([[1, 2], [3, 4], [1, 2], [1, 2]])).repartition(1)
     result = map_vectors(lambda vectors: vectors.sum(axis=1) + 100 * len(vectors), "features", "double")
     assert rows_of(rows.select("row_id", result.alias("result"))) == [(0, 203), (1, 207), (2, 203), (3, 203)]
+
+
+@pytest.mark.parametrize("partitions", [1, FAN_IN + 2])
+def test_conclusions_are_drawn_from_the_sums_over_all_partitions(spark, partitions):
+    vectors = np.arange(90).reshape(30, 3)
+    found = conclude_sums(
+        feature_rows(spark, vectors).repartition(partitions),
+        lambda batch: [batch["features"].sum(axis=0), np.zeros(0), np.array([len(batch["row_id"])])],
+        lambda at, total: [total + at],
+        partitions,
+        [3, 0, 1],
+    )
+    assert [total.tolist() for (total,) in found] == [vectors.sum(axis=0).tolist(), [], [32]]
