@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from shutterwatch.learning import growing
 from shutterwatch.learning.boosting import BoostedTreesLearner
 from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.runtime.limits import SUBTREE_VECTORS
@@ -144,3 +145,19 @@ def test_stored_lists_keep_their_order_and_a_missing_one_is_empty(spark, tmp_pat
     store.save("SHAP", ["old"])
     store.save("SHAP", ["z; y", "a, b", "é"])
     assert (store.load("SHAP"), store.load("Boruta")) == (["z; y", "a, b", "é"], [])
+
+
+def test_boruta_spends_no_passes_on_tiny_nodes_that_try_all_features_in_vain(spark, monkeypatch):
+    random, passes, split_level = np.random.default_rng(0), [], growing._split_level
+    vectors = np.column_stack([random.integers(0, 2, (4000, 2)), np.arange(4000) < 4])
+    data = training_set(spark, vectors, np.arange(4000) % 50 < 2)
+    expected = rows_of(boruta.boruta(data, max_trials=1, max_depth=2).details)
+
+    def record(data, plans, growths, limit):
+        passes.extend(growth.open.vectors[growth.open.vectors > limit].min() for growth in growths)
+        split_level(data, plans, growths, limit)
+
+    monkeypatch.setattr(growing, "_split_level", record)
+    with configured(spark, {SUBTREE_VECTORS: 3000}):
+        assert rows_of(boruta.boruta(data, max_trials=1, max_depth=2).details) == expected
+    assert min(passes) > 4
