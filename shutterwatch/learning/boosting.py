@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from shutterwatch.census import SEED
 from shutterwatch.learning.base import Fit, Kernel, Learner, LogOddsClassifier, positions_by, sigmoid
 from shutterwatch.learning.compiled import trees_column
-from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid, measure, split_grid
+from shutterwatch.learning.histograms import Frontier, Reading, Sample, Sighting, SplitGrid, measure, split_grid
 from shutterwatch.learning.leaves import Leaves
 from shutterwatch.learning.resampling import Resampler, tree_salts
 from shutterwatch.learning.splits import Growth, Measurement, SplitRule
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
-from shutterwatch.runtime.batches import Batch, map_batches, split_like, sum_batches
+from shutterwatch.runtime.batches import Batch, conclude_sums, map_batches
 from shutterwatch.runtime.checkpoints import materialize
 
 # Settled trees are re-applied in every pass until this many have been added to the stored margins.
@@ -149,7 +149,8 @@ def _pass_sums(batch: Batch, grid: SplitGrid, requests: Sequence[_Request]) -> I
     for request, amounts in zip(requests, gradients, strict=True):
         for tree in request.settling:
             leaves = tree.descend(vectors, rows, np.zeros_like(rows))
-            yield from (np.bincount(leaves, part, len(tree.left)) for part in (amounts[-1].real, amounts[-1].imag))
+            parts = amounts[-1].real, amounts[-1].imag
+            yield np.concatenate([np.bincount(leaves, part, len(tree.left)) for part in parts])
 
 
 def _initial_state(data: TrainingSet, boosters: Sequence[_Booster]) -> DataFrame:
@@ -189,12 +190,12 @@ def _measure(
         sightings = _sightings(batch["features"], grid, requests, _gradients(batch, requests))
         return (partial(frontier.values_in, seen=seen) for frontier, seen in zip(frontiers, sightings, strict=True))
 
-    def statistic(batch: Batch) -> np.ndarray:
-        return np.concatenate([*_pass_sums(batch, grid, requests)])
+    def conclude(at: int, sums: np.ndarray) -> list[np.ndarray]:
+        return frontiers[at].read(sums).to_arrays() if at < len(frontiers) else [sums]
 
-    sums = split_like(sum_batches(state, statistic, data.partitions, sum(sizes)), sizes)
-    readings = [frontier.read(part) for frontier, part in zip(frontiers, sums, strict=False)]
-    return measure(state, frontiers, readings, finders), sums[len(frontiers) :]
+    found = conclude_sums(state, partial(_pass_sums, grid=grid, requests=requests), conclude, data.partitions, sizes)
+    readings = [Reading.from_arrays(arrays) for arrays in found[: len(frontiers)]]
+    return measure(state, frontiers, readings, finders), [sums for (sums,) in found[len(frontiers) :]]
 
 
 def _run_pass(data: TrainingSet, state: DataFrame, boosters: Sequence[_Booster]) -> None:

@@ -263,3 +263,13 @@ def test_a_booster_keeps_to_its_columns(planted):
     trees = BoostedTreesLearner(max_depth=2, trees=5, columns=[1, 3]).train(planted.data).trees
     assert 1 in trees.feature[~trees.is_leaf]
     assert set(trees.feature[~trees.is_leaf]) <= {1, 3}
+
+
+def test_boosting_fetches_no_histograms(spark):
+    random = np.random.default_rng(0)
+    vectors = random.integers(0, 500, (6000, 4))
+    data = training_set(spark, vectors, vectors[:, 0] + random.normal(0, 200, 6000) > 250)
+    assert not split_grid(data).is_crowded.any()
+    with fetched_bytes(data.tallies) as sizes:
+        trees = BoostedTreesLearner(max_depth=3, trees=3).train(data).trees
+    assert sum(sizes) < 500 * len(trees.left)
