@@ -23,7 +23,7 @@ from shutterwatch.operators.joins import lookup_join
 from shutterwatch.runtime.concurrency import map_concurrently, run_concurrently
 from shutterwatch.runtime.small import small_frame
 from shutterwatch.sources import filesystem
-from shutterwatch.sources.csv_folder import CsvFolder, Describe, typed_records
+from shutterwatch.sources.csv_folder import CsvFolder, Describe, field_places, typed_records
 from shutterwatch.sources.tables import TableStore, require_inputs
 from shutterwatch.sources.versions import Versions
 from shutterwatch.streaming.feeds import MAX_FILES_PER_BATCH, drain
@@ -127,8 +127,8 @@ class CsvTable:
         after = before.after(batch_id, arrived.kinds)
 
         def write_part(part: _Part) -> None:
-            names = self._files.read_batch(part.batch).select("file_name", "names")
-            records = lookup_join(self._texts.read_batch(part.batch), names, ["file_name"], "record_no", "inner")
+            places = self._files.read_batch(part.batch).select("file_name", field_places(part.columns))
+            records = lookup_join(self._texts.read_batch(part.batch), places, ["file_name"], "record_no", "inner")
             types = {name: after.kinds[name] for name in part.columns}
             self._parts.save(part.name, typed_records(records, _KEYS, types, after.headers))
 
