@@ -4,10 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
 from shutterwatch.functions.expressions import named
 from shutterwatch.functions.numbers import finite_or_null
+from shutterwatch.operators.joins import Lookup
 
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -75,11 +76,28 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
     return summary.withColumns(spread).drop("percentiles")
 
 
+def _fingerprint(fields: Sequence[StructField]) -> Column:
+    """A hash that equal rows share. It covers the numbers and the texts that compare byte by byte."""
+    plain = (field for field in fields if isinstance(field.dataType, NumericType) or field.dataType == StringType())
+    return F.xxhash64(F.lit(0), *(named(field.name) for field in plain))
+
+
 def count_duplicates(frame: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """One row with the exact numbers of all, distinct and repeated rows. Nulls and NaN equal each other."""
+    """One row with the exact numbers of all, distinct and repeated rows. Nulls and NaN equal each other.
+
+    A first reading shuffles only a hash per row, and a second compares in full the rows whose hash repeats; both must
+    find the same rows. If those hashes are too many to broadcast, all rows are compared.
+    """
     compared = [field for field in frame.schema if field.name not in ignore]
-    copies = frame.groupBy(*(_nan_as_null(field).alias(f"_{at}") for at, field in enumerate(compared))).count()
-    totals = copies.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.count("*").alias("distinct_rows"))
+    values = frame.select(*(_nan_as_null(field).alias(f"_{at}") for at, field in enumerate(compared)))
+    rows = values.withColumn("hash", _fingerprint(values.schema.fields))
+    repeats = Lookup(rows.groupBy("hash").count().where("count > 1").selectExpr("hash", "true AS may_repeat"), ["hash"])
+    rows = repeats.attach(rows, "hash") if repeats.is_small else values.withColumn("may_repeat", F.lit(True))
+    # All other rows are blanked, so that every task counts them as one group.
+    copies = rows.groupBy("may_repeat", *(F.when(F.col("may_repeat"), F.col(name)) for name in values.columns))
+    totals = copies.count().selectExpr(
+        "coalesce(sum(count), 0) AS row_count", "coalesce(sum(if(may_repeat, 1, count)), 0) AS distinct_rows"
+    )
     return totals.withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
 
 

@@ -1,6 +1,7 @@
 """Joins, donor fill, column operators, profiles, running totals and histories."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,20 @@ def test_transitions_compare_with_the_latest_reported_period(spark):
     records = table_of(spark, rows, "shop int, month int, open boolean")
     changes = count_transitions(records, "shop", "month", F.col("open"))
     assert rows_of(changes) == [(1, 1, 1, 0, 0, 1), (4, 2, 0, 1, 0, 1), (5, 1, 1, 0, 1, 0)]
+
+
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, capsys):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", "repeat(sha2(string(id % 19990), 256), 16) AS text")
+    counts = profiling.count_duplicates(rows, ignore=["id"])
+    assert [tuple(row) for row in counts.collect()] == [(20_000, 19_990, 10)]
+    counts.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= 22
+
+
+def test_different_rows_with_one_hash_are_no_duplicates(spark, either_plan):
+    # Spark's hash passes over nulls, so the first two rows share it.
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("b", "", 0.0), ("b", "", -0.0), (None, None, None), ("c", "d", 2.0)]
+    frame = table_of(spark, [*rows, (None, None, math.nan)], "hash string, count string, may_repeat double")
+    assert rows_of(profiling.count_duplicates(frame)) == [(7, 5, 2)]
+    assert rows_of(profiling.count_duplicates(frame, ignore=frame.columns)) == [(7, 1, 6)]
