@@ -13,6 +13,8 @@ from shutterwatch.evaluation.evaluator import MeasureEvaluator
 from shutterwatch.explain.attributions import count_vectors
 from shutterwatch.explain.tree_shapley import tree_shapley
 from shutterwatch.features.rows import FeatureRows
+from shutterwatch.learning import mllib
+from shutterwatch.learning.base import Fit
 from shutterwatch.learning.ensembles import VotingLearner
 from shutterwatch.learning.forests import DecisionTreeLearner, RandomForestLearner
 from shutterwatch.learning.logistic import LogisticLearner
@@ -104,3 +106,15 @@ def test_saved_trees_keep_their_layout_and_are_explained_exactly(spark, instance
 def test_other_models_are_not_taken_for_trees(spark, instances):
     with pytest.raises(ValueError, match="NaiveBayesModel is not a tree model"):
         leaves_of(spark, NaiveBayes().fit(instances))
+
+
+def test_spark_classifiers_get_all_rows_in_tasks_of_bounded_size(planted, monkeypatch):
+    sizes = []
+
+    def count_rows(_, instances):
+        sizes.extend(row["count"] for row in instances.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(GBTClassifier, "_fit", count_rows)
+    monkeypatch.setattr(mllib, "_VALUES_PER_TASK", 50 * planted.data.width, raising=False)
+    SparkMlLearner.train_batch(planted.data, [Fit(SparkMlLearner(GBTClassifier()), planted.data.all_slots)])
+    assert sum(sizes) == len(planted.labels) and max(sizes) < 100
