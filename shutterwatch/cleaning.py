@@ -47,7 +47,8 @@ def superseded_records(records: DataFrame) -> DataFrame:
     content = F.to_json(F.struct(*map(named, records.drop(census.ROW_ID, census.STATUS).columns)))
     # Digests are a tenth as long as the records that they stand for in the shuffle.
     latest = records.groupBy(F.unhex(F.sha2(content, 256))).agg(F.max(census.ROW_ID).alias(census.ROW_ID))
-    return records.select(census.ROW_ID, census.PERIOD).join(latest, census.ROW_ID, "left_anti")
+    # Spark takes these ids for few and would broadcast them, but nearly every record has one.
+    return records.select(census.ROW_ID, census.PERIOD).join(latest.hint("merge"), census.ROW_ID, "left_anti")
 
 
 def fill_areas(records: DataFrame, donors: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shutterwatch import census
+from shutterwatch import census, cleaning
 from shutterwatch.monthly_panel import MonthlyPanel
 from shutterwatch.plans.cleaning_sql import BUILT_PANEL
 from shutterwatch.sources.period_table import PeriodTable
@@ -132,3 +132,10 @@ def test_withdrawn_donors_are_replaced_and_stay_away_and_revised_figures_cost_th
     assert rows_of(revised) == [(202301, 0, 1, 0), (202303, 0, 1, 0)]
     assert rows_of(panel.read().where("renta_media = 1250"), "row_id") == [(2,), (7,)]
     assert all(before) and list(map(files_under, others)) == before
+
+
+def test_superseded_records_are_found_without_broadcasting_the_ids_of_all_others(spark):
+    records = spark.range(50).selectExpr("id AS row_id", f"id % 48 AS {census.PREMISES}", f"202401 AS {census.PERIOD}")
+    superseded = cleaning.superseded_records(records)
+    assert "Broadcast" not in plan_of(superseded)
+    assert rows_of(superseded) == [(0, 202401), (1, 202401)]
