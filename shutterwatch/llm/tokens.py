@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shutterwatch.llm.arrays import text_chunks
 from shutterwatch.llm.corpus import utf8
 
 Encoder = Callable[[str], Sequence[int]]
@@ -90,8 +91,11 @@ class Tokenizer:
 
     def _apply(self, summarize: Callable, arrow_type: pa.DataType, spark_type: str, text: Column | str) -> Column:
         def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # A reused worker still holds the buffers of earlier tasks, and the vocabulary cannot move into those.
+            pa.default_memory_pool().release_unused()
             encode = self.encoder()
-            for texts in columns:
-                yield pa.array([summarize(encode(one.as_py().decode(errors="replace"))) for one in texts], arrow_type)
+            for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in columns):
+                texts = (one.as_py().decode(errors="replace") for one in chunk["text"])
+                yield pa.array([summarize(encode(one)) for one in texts], arrow_type)
 
         return F.arrow_udf(tokenize, spark_type)(utf8(text))

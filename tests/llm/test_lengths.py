@@ -5,8 +5,10 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from shutterwatch.llm.lengths import LengthHistogram
 from shutterwatch.llm.queries import token_lengths
@@ -66,3 +68,14 @@ def test_the_job_agrees_with_another_library_on_the_same_vocabulary(spark, corpu
     assert all(row.truncated_tokens == lengths.clip(max=row.n_tokens).sum() for row in rows)
     ranks = np.maximum(-(-np.arange(101) * len(lengths) // 100), 1)
     assert [row.n_tokens for row in rows for _ in row.quantiles] == lengths[ranks - 1].tolist()
+
+
+def test_the_token_ids_of_a_batch_do_not_pile_up_in_the_worker(spark):
+    class MemoryProbe(Tokenizer):
+        def encoder(self):
+            return lambda text: np.full(len(text), pa.total_allocated_bytes() >> 20, dtype=np.int32)
+
+    texts = spark.range(0, 400, 1, 1).selectExpr("repeat('x', 20000) || id AS text")
+    megabytes = texts.select(MemoryProbe("", b"").encode()[0].alias("held"))
+    count, growth = megabytes.agg(F.count("held"), F.max("held") - F.min("held")).first()
+    assert count == 400 and growth < 10
