@@ -6,6 +6,8 @@
 3. The task sorts these suffixes, compares neighbours and extends their matches to the left and right.
 4. An n-gram with too many suffixes is dealt into blocks. A block settles all but the earliest copy of each
    passage, and those are then compared between the blocks by their fingerprints.
+
+Spans of one document that touch are joined wherever they meet, so a long repeat is not reported once per anchor.
 """
 
 import re
@@ -27,7 +29,7 @@ from shutterwatch.runtime.checkpoints import as_parquet, materialize
 from shutterwatch.runtime.hashing import mix
 
 _SUFFIX_SCHEMA = """seed long, blocks int, doc_id long, position int, before int, codes array<int>,
-    copy_ids array<long>, copy_positions array<int>"""
+    copy_ids array<long>, copy_starts array<int>, copy_ends array<int>"""
 _FINDING_SCHEMA = "fingerprint long, doc_id long, start int, end int"
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = re.compile(rf"({_WORD}[\x20\x09-\x0D]*)".encode())
@@ -68,24 +70,42 @@ def _are_repeats(firsts: np.ndarray, rows: np.ndarray, ids: np.ndarray, within_d
     return firsts < rows if within_documents else ids[firsts] < ids[rows]
 
 
+def _join_touching(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of the first span, and the end, of every chain of spans that overlap or touch in one document."""
+    order = np.lexsort((starts, ids))
+    shifts = np.searchsorted(ids[order], ids[order]) << 32
+    reached = np.maximum.accumulate(shifts + ends[order])
+    firsts = np.flatnonzero(shifts + starts[order] > np.append(-1, reached)[:-1])
+    return order[firsts], np.maximum.reduceat(ends[order], firsts)
+
+
 def _combine(words: Words, anchors: Anchors, places: pa.RecordBatch, within_documents: bool) -> pa.RecordBatch:
-    """The suffixes of one chunk. Those that wholly repeat another there are only listed with it, as its copies."""
+    """The suffixes of one chunk.
+
+    Those that wholly repeat another there are settled. They form spans, each listed with the suffix that it begins
+    by copying.
+    """
     stretches = words.hashes[ranges(anchors.starts, anchors.lengths)]
     bounds = offsets_of(anchors.lengths)[:-1]
     digests = np.add.reduceat(mix(stretches + ranges(0, anchors.lengths).view(np.uint64)), bounds)
     order = np.lexsort((places["doc_id"].to_numpy(), digests))
     firsts, ids = np.searchsorted(digests[order], digests[order]), places["doc_id"].to_numpy()[order]
     is_copy = _are_repeats(firsts, np.arange(len(order)), ids, within_documents)
-    kept, copies = order[~is_copy], offsets_of(np.bincount(firsts[is_copy], minlength=len(order))[~is_copy])
+    kept, copied, before = order[~is_copy], order[is_copy], anchors.positions - anchors.starts
+    starts = (places["position"].to_numpy() - before)[copied]
+    spans, ends = _join_touching(ids[is_copy], starts, starts + anchors.lengths[copied])
+    spans, ends = np.sort(spans), ends[np.argsort(spans)]
+    copies = offsets_of(np.bincount(firsts[is_copy][spans], minlength=len(order))[~is_copy])
     codes = stretches[ranges(bounds[kept], anchors.lengths[kept])].astype(np.int32)
     return pa.record_batch(
         {
             "seed": anchors.seeds[kept],
             **{name: places[name].take(kept) for name in places.column_names},
-            "before": (anchors.positions - anchors.starts)[kept].astype(np.int32),
+            "before": before[kept].astype(np.int32),
             "codes": list_array(codes, offsets_of(anchors.lengths[kept])),
-            "copy_ids": list_array(ids[is_copy], copies),
-            "copy_positions": list_array(places["position"].to_numpy()[order[is_copy]], copies),
+            "copy_ids": list_array(ids[is_copy][spans], copies),
+            "copy_starts": list_array(starts[spans].astype(np.int32), copies),
+            "copy_ends": list_array(ends.astype(np.int32), copies),
         }
     )
 
@@ -128,11 +148,11 @@ def _compare(suffixes: pa.Table, length: int, within_documents: bool) -> pa.Reco
         nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], offset), offset
         starts = positions[unsettled] - offset
         records.append([array.fingerprints(unsettled, offset) | 1, ids[unsettled], starts, starts + length])
-    spans = np.array([np.zeros_like(ids), ids, positions - farthest, positions - nearest + length])
-    copy_ids, copy_positions = (pc.list_flatten(suffixes[name]).to_numpy() for name in ("copy_ids", "copy_positions"))
-    originals = pc.list_parent_indices(suffixes["copy_ids"].combine_chunks()).to_numpy()
-    bounds = copy_positions - before[originals], copy_positions + array.after[originals]
-    records += [spans[:, farthest >= 0], [np.zeros_like(copy_ids), copy_ids, *bounds]]
+    spans = np.array([ids, positions - farthest, positions - nearest + length])[:, farthest >= 0]
+    copies = [pc.list_flatten(suffixes[name]).to_numpy() for name in ("copy_ids", "copy_starts", "copy_ends")]
+    ids, starts, ends = np.hstack([spans, copies])
+    firsts, ends = _join_touching(ids, starts, ends)
+    records.append([np.zeros_like(ends), ids[firsts], starts[firsts], ends])
     fingerprints, ids, starts, ends = np.hstack(records)
     return pa.record_batch(
         {"fingerprint": fingerprints, "doc_id": ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)}

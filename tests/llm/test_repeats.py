@@ -45,6 +45,22 @@ def test_findings_grow_in_proportion_to_the_holders_of_a_passage(spark, monkeypa
     assert many < 4.4 * few
 
 
+@pytest.mark.parametrize("shared", ["la di " * 150, prose(0, 600)], ids=["refrain", "passage"])
+def test_a_long_repeat_is_not_reported_once_per_anchor(spark, monkeypatch, shared):
+    store, stored, holders = repeats.as_parquet, [], 600
+
+    def remember(findings, prefix):
+        stored.append(store(findings, prefix))
+        return stored[-1]
+
+    monkeypatch.setattr(repeats, "as_parquet", remember)
+    texts = {seed: f"{prose(seed, 20)} {shared} {prose(holders + seed, 20)}" for seed in range(1, holders + 1)}
+    found = repeated_spans(documents_of(spark, texts)).collect()
+    expected = {key: words for key, words in repeated_words(texts, 50).items() if words}
+    assert {row.doc_id: covered(row.spans) for row in found} == expected
+    assert stored[0].where("fingerprint = 0").count() < 6 * holders
+
+
 def test_cutting_leaves_the_rest_as_it_was_and_drops_emptied_documents(spark):
     passage = " ".join(f"wörd{number}" for number in range(50))
     too_short = passage.removesuffix("wörd49")
