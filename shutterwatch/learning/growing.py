@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from shutterwatch.census import SEED
 from shutterwatch.learning.coded_vectors import CODED_SCHEMA, decode, encode
-from shutterwatch.learning.histograms import Frontier, Reading, Sighting, SplitGrid, measure
+from shutterwatch.learning.histograms import Frontier, Reading, SplitGrid, measure
 from shutterwatch.learning.leafwise import Branches, Columns, ForestSighting, class_rows, weigh
 from shutterwatch.learning.resampling import Resampler, tree_salts
-from shutterwatch.learning.splits import Cells, Growth, Measurement, OpenLeaves, SplitRule
+from shutterwatch.learning.splits import Growth, OpenLeaves, SplitRule
+from shutterwatch.learning.subtrees import Patterns, grow_out
 from shutterwatch.learning.training_set import Slots, TrainingSet, class_counts
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import (
@@ -102,7 +103,11 @@ class ForestPlan:
         """The weight of class 1 and of both classes, as a pair, that each of the trees (rows) gives each vector."""
         salts = tree_salts(self.seed, self.trees)[trees]
         drawn = sampler.draw(counts, keys, salts) if self.is_random else [np.tile(n, (len(salts), 1)) for n in counts]
-        return drawn[0] * (1j * self.weights[0]) + drawn[1] * ((1 + 1j) * self.weights[1])
+        return self.weighted(*drawn)
+
+    def weighted(self, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
+        """Such pairs for the given numbers of drawn rows."""
+        return negatives * (1j * self.weights[0]) + positives * ((1 + 1j) * self.weights[1])
 
     @property
     def weights(self) -> np.ndarray:
@@ -171,62 +176,33 @@ def _split_large_nodes(data: TrainingSet, plans: Sequence[ForestPlan]) -> list[G
     return growths
 
 
-def _sum_by_key(keys: np.ndarray, amounts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, which are below ``span``, in order with their sums."""
-    if span <= 4 * len(keys):
-        sums = np.zeros(span, dtype=complex)
-        np.add.at(sums, keys, amounts)
-        return (filled := np.flatnonzero(sums.imag > 0)), sums[filled]
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1) > 0)
-    return keys[order[firsts]], np.add.reduceat(amounts[order], firsts)
-
-
-def _grow_out(
-    growth: Growth, grid: SplitGrid, seen: Sighting, nodes: np.ndarray, rows: np.ndarray, amounts: np.ndarray
-) -> None:
-    """Split until no leaf is open, given every drawn vector's leaf and a grid with a cell for each value."""
-    span, width = max(len(grid.top), 1), len(grid.values) + 1
-    features = np.append(grid.feature, width - 1)[seen.cells]
-    while not growth.is_grown:
-        count, places = len(growth.open.nodes), np.full(len(growth.trees.left), -1)
-        places[growth.open.nodes] = np.arange(count)
-        active = np.flatnonzero(places[nodes] >= 0)
-        nodes, rows, amounts = nodes[active], rows[active], amounts[active]
-        place, totals = places[nodes], np.zeros(count, dtype=complex)
-        np.add.at(totals, place, amounts)
-
-        allowed, starts = np.pad(growth.allowed(slice(None)), ((0, 0), (0, 1))).ravel(), place * width
-        keys, parts = [place[:0]], [amounts[:0]]
-        for cells, of_cells in zip(seen.cells, features, strict=True):
-            hits = np.flatnonzero(allowed[starts + of_cells[rows]])
-            keys.append(place[hits] * span + cells[rows[hits]])
-            parts.append(amounts[hits])
-        keys, sums = _sum_by_key(np.concatenate(keys), np.concatenate(parts), count * span)
-        owner, column = np.divmod(keys, span)
-        cells = Cells(owner, grid.feature[column], grid.top[column], grid.top[column], sums)
-        growth.split(slice(None), Measurement(totals, np.bincount(place, minlength=count), cells, grid.lowest))
-        nodes = growth.trees.step(seen.vectors, rows, nodes)
-
-
 def _finish(at: int, plan: ForestPlan, top: Growth, leaves: OpenLeaves, batch: Batch) -> Iterator[_Subtrees]:
-    """Grow the subtrees of some leaves of one forest, all of whose vectors are in the batch."""
-    vectors, sampler, (*counts, held_out) = batch["features"], Resampler.bootstrap(), batch["counts"].T
-    grid = SplitGrid([np.unique(column) for column in vectors.T], [False] * vectors.shape[1])
-    seen, every_row = Sighting(vectors, grid.locate(vectors), ()), np.arange(len(vectors))
-    for chunk in row_chunks(len(leaves.nodes), len(vectors), _ENTRIES_AT_ONCE):
-        nodes = leaves.nodes[chunk]
-        tree, roots = top.trees.tree[nodes], np.arange(len(nodes))
-        arrives = top.trees.descend(vectors, every_row, tree[:, None]) == nodes[:, None]
-        amounts = plan.amounts(sampler, counts, batch["key"], tree)
-        unsplit = Trees.unsplit(tree, top.trees.depth[nodes], top.trees.value[nodes], top.trees.weight[nodes])
-        growth = Growth(top.rule, unsplit, leaves.take(chunk)._replace(nodes=roots))
-        drawn = arrives & (amounts.imag > 0)
-        _grow_out(growth, grid, seen, *np.nonzero(drawn), amounts[drawn])
-
-        root, row = np.nonzero(arrives & (held_out > 0))
-        votes = np.bincount(row, growth.trees.value[growth.trees.descend(vectors, row, root)], len(vectors))
-        yield _Subtrees(at, nodes, growth.trees, batch["key"][votes > 0], votes[votes > 0])
+    """Grow the subtrees of some leaves of one forest, all of whose vectors are in the batch.
+
+    Vectors are drawn one by one, and then count as one if they differ only in features that the forest may not use.
+    """
+    patterns, (*counts, held_out) = Patterns(batch["features"], np.sort(top.rule.columns)), batch["counts"].T
+    size, draw, owners = patterns.size, plan.draws(counts, batch["key"]), top.trees.tree[leaves.nodes]
+    bins = np.concatenate([patterns.of_rows[own > 0].astype(int) + label * size for label, own in enumerate(counts)])
+    held_keys, held_patterns = batch["key"][held_out > 0], patterns.of_rows[held_out > 0]
+    trees, is_held_out = np.unique(owners), np.bincount(held_patterns, minlength=size) > 0
+    for chunk in row_chunks(len(trees), size, _ENTRIES_AT_ONCE):
+        own, places = leaves.take(np.isin(owners, trees[chunk])), np.full(len(top.trees.left), -1)
+        places[own.nodes] = roots = np.arange(len(own.nodes))
+        rows = np.tile(np.arange(size), len(trees[chunk]))
+        reached = places[patterns.descend(top.trees, rows, trees[chunk].repeat(size))]
+        drawn = np.array([np.bincount(bins, draw(tree), 2 * size) for tree in trees[chunk]])
+        amounts = plan.weighted(drawn[:, :size], drawn[:, size:]).ravel()
+        entries = np.flatnonzero((reached >= 0) & (amounts.imag > 0))
+        entries = entries[np.argsort(reached[entries], kind="stable")]
+        unsplit = Trees.unsplit(top.trees.tree[own.nodes], top.trees.depth[own.nodes], *np.zeros((2, len(roots))))
+        growth = Growth(top.rule, unsplit, own._replace(nodes=roots))
+        grown, votes = grow_out(growth, patterns, reached[entries], rows[entries], amounts[entries])
+
+        asked = np.flatnonzero((reached >= 0) & (amounts.imag == 0) & is_held_out[rows])
+        ends = patterns.descend(grown, rows[asked], reached[asked])
+        votes = np.add(votes, np.bincount(rows[asked], grown.value[ends], size), dtype=float)[held_patterns]
+        yield _Subtrees(at, own.nodes, grown, held_keys[votes > 0], votes[votes > 0])
 
 
 def _rows_by_task(plan: ForestPlan, top: Growth, owners: np.ndarray, examples: Batch) -> dict[int, np.ndarray]:

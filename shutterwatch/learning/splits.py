@@ -20,7 +20,7 @@ TIE = 1e-12
 
 
 class Cells(NamedTuple):
-    """The ``sums`` of a leaf's rows whose feature lies from ``low`` to ``high``, sorted by leaf, feature and value.
+    """The ``sums`` of a leaf's rows whose feature lies from ``low`` to ``high``, ascending per leaf and feature.
 
     ``place`` is the leaf's position among those measured. Rows with a feature's lowest value have no cell, so
     indicators that are off cost nothing.
@@ -35,7 +35,9 @@ class Cells(NamedTuple):
     @property
     def is_first(self) -> np.ndarray:
         """Whether each cell is the lowest of its leaf and feature."""
-        return (np.diff(self.place, prepend=-1) != 0) | (np.diff(self.feature, prepend=-1) != 0)
+        is_first = np.ones(len(self.place), dtype=bool)
+        is_first[1:] = (self.place[1:] != self.place[:-1]) | (self.feature[1:] != self.feature[:-1])
+        return is_first
 
     def upwards(self) -> np.ndarray:
         """The sums of each cell and all higher ones of its leaf and feature."""
@@ -93,9 +95,28 @@ class SplitRule:
         gains = self.gains(above, totals) * (np.minimum(above.imag, totals.imag - above.imag) >= self.min_leaf)
         np.maximum.at(highest, place, gains)
         leaders = np.flatnonzero(gains > np.maximum(highest[place] - TIE * totals.imag, TIE * totals.imag))
+        leaders = leaders[np.argsort(place[leaders] * self.width + measured.cells.feature[leaders], kind="stable")]
         best = leaders[np.diff(place[leaders], prepend=-1) > 0]
         return best, above[best], highest
 
+    def best_splits(self, measured: Measurement) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves that gain by a split, its feature and threshold, and the sums of its two sides in turn."""
+        (best, above, _), cells = self.best_borders(measured), measured.cells
+        place, feature, after = cells.place[best], cells.feature[best], cells.low[best]
+        before = np.where(cells.is_first[best], measured.lowest[feature], cells.high[best - 1])
+        threshold = np.minimum(before / 2 + after / 2, np.nextafter(after, -np.inf))
+        return place, feature, threshold, np.column_stack([measured.totals[place] - above, above]).ravel()
+
+    def can_grow(self, depth: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Whether new leaves with these depths and sums may be split in their turn."""
+        is_pure = (self.ridge == 0) & ((sums.real == 0) | (sums.real == sums.imag))
+        return (depth < self.max_depth) & (sums.imag >= 2 * self.min_leaf) & ~is_pure
+
+
+def child_lots(lots: np.ndarray) -> np.ndarray:
+    """The lots of each leaf's left and right child in turn; see :class:`OpenLeaves`."""
+    return mix(np.column_stack([lots + 1, lots + 2])).ravel()
+
 
 class OpenLeaves(NamedTuple):
     """Leaves that may still split, with a bound on their distinct ``vectors``.
@@ -146,26 +167,21 @@ class Growth:
 
     def split(self, chosen: np.ndarray | slice, measured: Measurement) -> None:
         """Split these open leaves halfway between two of their values. One that cannot tries its next features."""
-        rule, leaves, cells = self.rule, self.open.take(chosen), measured.cells
-        best, above, _ = rule.best_borders(measured)
-        place, feature, after = cells.place[best], cells.feature[best], cells.low[best]
-        before = np.where(cells.is_first[best], measured.lowest[feature], cells.high[best - 1])
-        parents, sides = leaves.nodes[place], np.column_stack([measured.totals[place] - above, above]).ravel()
+        rule, leaves = self.rule, self.open.take(chosen)
+        place, feature, threshold, sides = rule.best_splits(measured)
+        parents = leaves.nodes[place]
 
         tree, depth = np.repeat(self.trees.tree[parents], 2), np.repeat(self.trees.depth[parents] + 1, 2)
         nodes = len(self.trees.left) + np.arange(len(tree))
         trees = self.trees = Trees.concat([self.trees, Trees.unsplit(tree, depth, rule.value(sides), sides.imag)])
         trees.value[leaves.nodes], trees.weight[leaves.nodes] = rule.value(measured.totals), measured.totals.imag
-        trees.feature[parents], trees.left[parents] = feature, nodes[::2]
-        trees.threshold[parents] = np.minimum(before / 2 + after / 2, np.nextafter(after, -np.inf))
+        trees.feature[parents], trees.threshold[parents], trees.left[parents] = feature, threshold, nodes[::2]
 
-        lots = mix(leaves.lots[place, None] + np.array([1, 2], dtype=np.uint64)).ravel()
+        lots = child_lots(leaves.lots[place])
         children = OpenLeaves(nodes, lots, np.zeros_like(nodes), np.repeat(measured.vectors[place], 2))
-        is_pure = (rule.ridge == 0) & ((sides.real == 0) | (sides.real == sides.imag))
-        can_grow = (depth < rule.max_depth) & (sides.imag >= 2 * rule.min_leaf) & ~is_pure
         again = leaves._replace(tried=leaves.tried + rule.per_split, vectors=measured.vectors)
         goes_on = (again.tried < len(rule.columns)) & (again.vectors > 1)
         is_waiting = np.ones(len(self.open.nodes), dtype=bool)
         goes_on[place] = is_waiting[chosen] = False
-        parts = self.open.take(is_waiting), again.take(goes_on), children.take(can_grow)
+        parts = self.open.take(is_waiting), again.take(goes_on), children.take(rule.can_grow(depth, sides))
         self.open = OpenLeaves(*map(np.concatenate, zip(*parts, strict=True)))

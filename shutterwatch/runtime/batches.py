@@ -87,7 +87,7 @@ def map_batches(
     return frame.mapInArrow(convert, schema)
 
 
-def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows of a matrix, and the position of every row among them."""
     if matrix.size == 0:
         return matrix[:1], np.zeros(len(matrix), dtype=int)
@@ -104,7 +104,7 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column |
     """Apply a matrix function to an array column, evaluating each batch's repeated vectors once."""
 
     def apply(column: pa.Array) -> pa.Array:
-        distinct, positions = _distinct_rows(to_numpy(column))
+        distinct, positions = distinct_rows(to_numpy(column))
         return to_arrow(function(distinct)[positions])
 
     return F.arrow_udf(apply, returns)(vectors)
