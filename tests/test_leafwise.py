@@ -1,10 +1,11 @@
 """Forests measured leaf by leaf."""
 
 import numpy as np
+import pytest
 
 from shutterwatch.learning.growing import ForestPlan
 from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid
-from shutterwatch.learning.leafwise import weigh
+from shutterwatch.learning.leafwise import Branches, weigh
 from shutterwatch.learning.resampling import Resampler
 
 
@@ -30,3 +31,22 @@ def test_a_pass_keeps_room_only_for_the_features_that_a_leaf_may_use():
     grid = SplitGrid([np.arange(100.0)] * 100, [False] * 100)
     growth = ForestPlan(grid, frozenset({0}), trees=400, max_depth=5).start(10**6)
     assert len(Frontier.of(growth, grid, sharing=20).nodes) == 400
+
+
+@pytest.mark.parametrize("negatives", [0, 640, 1001, 3000])
+def test_single_rows_are_counted_as_bits_with_the_same_sums(monkeypatch, negatives):
+    monkeypatch.delattr(Branches, "follow")
+    random, size = np.random.default_rng(0), 3000
+    vectors = np.column_stack([random.normal(size=size), random.integers(0, [9, 2, 2, 2, 1], (size, 5))])
+    values = [np.quantile(vectors[:, 0], np.linspace(0, 1, 17)), *map(np.unique, vectors.T[1:])]
+    grid, labels = SplitGrid(values, [True] + [False] * 5), (random.permutation(size) >= negatives).astype(int)
+    counts, keys = (1 - labels, labels), random.integers(-(2**63), 2**63, size)
+    batch = {"features": vectors, "key": keys, "negatives": counts[0][:, None], "positives": counts[1][:, None]}
+    plan = ForestPlan(grid, frozenset({0}), trees=6, max_depth=5, class_weights=(0.7, 1.9))
+    amounts = plan.amounts(Resampler.bootstrap(), counts, keys, slice(None))
+    seen, growth = Sighting(vectors, grid.locate(vectors), [Sample(0, amounts)]), plan.start(size)
+    while not growth.is_grown:
+        frontier = Frontier.of(growth, grid)
+        sums = weigh(frontier, plan.weights, plan.sighting(batch).counts(frontier))
+        np.testing.assert_array_equal(sums, frontier.sums(seen))
+        growth.split(frontier.chosen, frontier.read(sums).measured)
