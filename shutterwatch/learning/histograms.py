@@ -309,7 +309,8 @@ def measure(
 
     values = map_batches(frame, single_values, _VALUE_SCHEMA, whole_partitions)
     around = (_surroundings(frontiers[at].rule, *reading[:2], first_ids[at]) for at, reading in enumerate(readings))
-    winners, completed = _best_inner_splits(values, pa.concat_tables(around)), []
+    # Spark reads a table only up to its first empty chunk, which a frontier without doubts would leave.
+    winners, completed = _best_inner_splits(values, pa.concat_tables(around).combine_chunks()), []
     for (measured, doubtful, _), first in zip(readings, first_ids, strict=False):
         found = {name: column[first : first + len(doubtful)] for name, column in winners.items()}
         completed.append(measured._replace(cells=_divide(measured.cells, doubtful, found)))

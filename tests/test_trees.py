@@ -273,3 +273,13 @@ def test_boosting_fetches_no_histograms(spark):
     with fetched_bytes(data.tallies) as sizes:
         trees = BoostedTreesLearner(max_depth=3, trees=3).train(data).trees
     assert sum(sizes) < 500 * len(trees.left)
+
+
+def test_boosters_with_and_without_a_crowded_feature_share_their_passes(spark):
+    vectors = indicator_vectors(3000)[:, :2]
+    data = training_set(spark, vectors, vectors.sum(axis=1) + np.random.default_rng(1).logistic(size=3000) > 0)
+    assert split_grid(data).is_crowded.tolist() == [True, False]
+    learners = [BoostedTreesLearner(max_depth=1, trees=1, columns=columns) for columns in ([0], [1], [0, 1])]
+    together = BoostedTreesLearner.train_batch(data, [Fit(learner, data.all_slots) for learner in learners])
+    for learner, model in zip(learners, together, strict=True):
+        np.testing.assert_allclose(model.trees.total(vectors), learner.train(data).trees.total(vectors))
