@@ -1,5 +1,7 @@
 """Forests measured leaf by leaf."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from shutterwatch.learning.growing import ForestPlan
 from shutterwatch.learning.histograms import Frontier, Sample, Sighting, SplitGrid
 from shutterwatch.learning.leafwise import Branches, weigh
 from shutterwatch.learning.resampling import Resampler
+from shutterwatch.selection.boruta import _trial_plan
 
 
 def test_counting_leaf_by_leaf_gives_the_sums_of_counting_row_by_row():
@@ -50,3 +53,41 @@ def test_single_rows_are_counted_as_bits_with_the_same_sums(monkeypatch, negativ
         sums = weigh(frontier, plan.weights, plan.sighting(batch).counts(frontier))
         np.testing.assert_array_equal(sums, frontier.sums(seen))
         growth.split(frontier.chosen, frontier.read(sums).measured)
+
+
+def section_rows(size: int) -> tuple[SplitGrid, dict]:
+    """Single rows in five buckets, with a figure and the indicators of eight sections that sway the label."""
+    random = np.random.default_rng(0)
+    sections = random.integers(0, 8, size)
+    vectors = np.column_stack([random.integers(0, 9, size), np.eye(8)[sections]])
+    labels, keys = (random.uniform(-1, 8, size) < sections).astype(int)[:, None], random.integers(0, 2**63, size)
+    batch = {"features": vectors, "key": keys, "negatives": 1 - labels, "positives": labels, "bucket": keys % 5 * 3}
+    return SplitGrid([np.unique(column) for column in vectors.T], [False] * 9), batch
+
+
+def test_leaves_count_only_the_words_in_which_they_have_rows(monkeypatch):
+    (grid, batch), words, count = section_rows(64_000), [], np.bitwise_count
+
+    def record(bits):
+        words[-1] += bits.size
+        return count(bits)
+
+    monkeypatch.setattr(np, "bitwise_count", record)
+    growth = (plan := ForestPlan(grid, frozenset({0}), trees=6, max_depth=5)).start(64_000)
+    while not growth.is_grown:
+        words.append(0)
+        frontier = Frontier.of(growth, grid)
+        sums = weigh(frontier, plan.weights, plan.sighting(batch).counts(frontier))
+        growth.split(frontier.chosen, frontier.read(sums).measured)
+    assert max(words) < 4 * words[0]
+
+
+def test_shadows_are_the_kept_features_shuffled_within_buckets():
+    (grid, batch), kept = section_rows(500), [0, 2, 7]
+    data = SimpleNamespace(shared={"split_grid": grid}, all_slots=None, balanced_weights=lambda _: (1, 1))
+    real, shadows = np.hsplit(_trial_plan(data, kept, 5, seed=9).examples(batch)["features"], 2)
+    np.testing.assert_array_equal(real, batch["features"][:, kept])
+    for bucket in np.unique(batch["bucket"]):
+        inside = batch["bucket"] == bucket
+        expected = np.random.default_rng([9, bucket]).permuted(real[inside], axis=0)
+        np.testing.assert_array_equal(shadows[inside], expected)

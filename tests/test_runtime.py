@@ -1,5 +1,6 @@
 """Checkpoints, bounded collection, concurrent jobs and distributed sums."""
 
+import gc
 from types import SimpleNamespace
 
 import numpy as np
@@ -64,3 +65,10 @@ def test_conclusions_are_drawn_from_the_sums_over_all_partitions(spark, partitio
         [3, 0, 1],
     )
     assert [total.tolist() for (total,) in found] == [vectors.sum(axis=0).tolist(), [], [32]]
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark):
+    def is_searched(_) -> np.ndarray:
+        return np.array([any(tracked is np for tracked in gc.get_objects())])
+
+    assert sum_batches(spark.range(4, numPartitions=4), is_searched, 4).tolist() == [0]
