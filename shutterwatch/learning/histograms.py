@@ -4,6 +4,8 @@ One pass sums a histogram per leaf. A feature of few values has a cell for each,
 feature has cells of many values, and their sums bound what a split inside them could gain. Only for the cells that
 might hold the best split does Spark sum and sort the single values, and it returns one winner per cell.
 Histograms are merged and read on the executors, which return only the cells around each leaf's candidates.
+The more vectors a cell holds, the looser its bound. Where many cells are in doubt, neighbours therefore count as one,
+so that what is fetched per leaf and feature stays small for any number of rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,10 +23,13 @@ from shutterwatch.learning.training_set import TrainingSet
 from shutterwatch.learning.trees import Trees
 from shutterwatch.runtime.batches import Batch, map_batches, split_like, to_batch
 
-# A feature with more values than this is crowded. Like the next limit, it has no effect on the trees.
+# A feature with more values than this is crowded. Like the next limits, it has no effect on the trees.
 _GRID_VALUES = 1024
 # Histogram cells per pass. Leaves beyond that wait for the next pass.
 _MAX_HISTOGRAM_CELLS = 1 << 23
+# Beyond so many doubtful cells in one feature of a leaf, those within each stretch of so many cells are joined.
+_MAX_SINGLE_DOUBTS = 16
+_STRETCH_CELLS = 64
 _VALUE_SCHEMA = "cell long, value double, signal double, weight double"
 
 
@@ -90,7 +95,10 @@ class Sighting(NamedTuple):
 
 
 class Reading(NamedTuple):
-    """What summed histograms tell, and the position and key of each ``doubtful`` cell: it might hold a best split."""
+    """What summed histograms tell, and the position of each ``doubtful`` cell: it might hold a best split.
+
+    ``keys`` has a row for each of those, with the keys of the first and the last cell of the grid that it covers.
+    """
 
     measured: Measurement
     doubtful: np.ndarray
@@ -108,13 +116,22 @@ class Reading(NamedTuple):
         return cls(Measurement(totals, vectors, Cells(*cells), lowest), doubtful, keys)
 
 
-def _condense(cells: Cells, best: np.ndarray, doubtful: np.ndarray) -> tuple[Cells, np.ndarray]:
-    """Drop the features that cannot win, and merge cells but at the ``best`` borders and around ``doubtful`` ones.
+def _spans(cells: Cells, columns: np.ndarray, doubtful: np.ndarray) -> np.ndarray:
+    """The first and last position of each group of ``doubtful`` cells, given all cells' ``columns`` in the grid."""
+    feature_of_leaf, is_first = np.cumsum(cells.is_first)[doubtful], np.ones(len(doubtful), dtype=bool)
+    are_many = np.bincount(feature_of_leaf)[feature_of_leaf] > _MAX_SINGLE_DOUBTS
+    stretch = columns[doubtful] // np.where(are_many, _STRETCH_CELLS, 1)
+    is_first[1:] = (np.diff(feature_of_leaf) != 0) | (np.diff(stretch) != 0)
+    return np.column_stack([doubtful[is_first], doubtful[np.roll(is_first, -1)]])
+
+
+def _condense(cells: Cells, best: np.ndarray, spans: np.ndarray) -> tuple[Cells, np.ndarray]:
+    """Drop the features that cannot win, and merge cells but around the ``spans`` and at ``best`` borders outside them.
 
-    Also returns the new positions of the doubtful cells.
+    Also returns the position of the cell that each span has become.
     """
-    is_first = cells.is_first
-    borders = np.unique(np.concatenate([np.flatnonzero(is_first), best, doubtful, doubtful + 1, [len(is_first)]]))
+    is_first, (doubtful, last), outside = cells.is_first, spans.T, best[np.searchsorted(spans.ravel(), best) % 2 == 0]
+    borders = np.unique(np.concatenate([np.flatnonzero(is_first), outside, doubtful, last + 1, [len(is_first)]]))
     starts, ends, feature_of_leaf = borders[:-1], borders[1:] - 1, np.cumsum(is_first)
     kept = np.isin(feature_of_leaf[starts], feature_of_leaf[np.append(best, doubtful)])
     sums, starts, ends = np.add.reduceat(cells.sums, starts)[kept], starts[kept], ends[kept]
@@ -209,8 +226,9 @@ class Frontier:
         doubtful = np.flatnonzero(self.grid.is_crowded[cells.feature])
         if len(doubtful):
             doubtful = doubtful[self._may_win(measured, doubtful, positive)]
-        keys = place[doubtful] * (len(self.grid.top) + 1) + column[doubtful]
-        cells, doubtful = _condense(cells, self.rule.best_borders(measured)[0], doubtful)
+        spans = _spans(cells, column, doubtful)
+        keys = place[spans] * (len(self.grid.top) + 1) + column[spans]
+        cells, doubtful = _condense(cells, self.rule.best_borders(measured)[0], spans)
         return Reading(measured._replace(cells=cells), doubtful, keys)
 
     def _may_win(self, measured: Measurement, crowded: np.ndarray, positive: np.ndarray) -> np.ndarray:
@@ -222,13 +240,14 @@ class Frontier:
         return bounds >= self.rule.best_borders(measured)[2][place] - 2 * TIE * totals.imag
 
     def values_in(self, keys: np.ndarray, first_id: int, seen: Sighting) -> Iterator[Batch]:
-        """A batch's single values in the cells with these keys, which are numbered from ``first_id``."""
+        """A batch's single values in the cells between these pairs of keys, which are numbered from ``first_id``."""
         for place, row, amounts in self._entries(seen) if len(keys) else ():
             for column in seen.cells[:, row]:
                 own = place * (len(self.grid.top) + 1) + column
-                inside = np.flatnonzero(np.isin(own, keys))
+                span = np.searchsorted(keys[:, 0], own, "right") - 1
+                inside = np.flatnonzero((span >= 0) & (own <= keys[span, 1]))
                 yield {
-                    "cell": first_id + np.searchsorted(keys, own[inside]),
+                    "cell": first_id + span[inside],
                     "value": seen.vectors[row[inside], self.grid.feature[column[inside]]],
                     "signal": amounts.real[inside],
                     "weight": amounts.imag[inside],

@@ -169,14 +169,15 @@ class ForestSighting:
     def values_in(self, frontier: Frontier, weights: np.ndarray, keys: np.ndarray, first_id: int) -> Iterator[Batch]:
         """As :meth:`Frontier.values_in`, given the ``weights`` of the two classes."""
         grid, columns, parts = frontier.grid, self._columns, []
-        places, cells = np.divmod(keys, len(grid.top) + 1)
-        doubted, features = np.unique(places), grid.feature[cells]
-        codes = cells + 1 - (np.cumsum(grid.sizes) - grid.sizes)[features]
+        (places, _), cells = np.divmod(keys.T, len(grid.top) + 1)
+        doubted, features = np.unique(places), grid.feature[cells[0]]
+        first, last = cells + 1 - (np.cumsum(grid.sizes) - grid.sizes)[features]
         for at, rows, drawn, _ in self._leaves(frontier.trees, frontier.nodes[doubted]):
             own = np.arange(*np.searchsorted(places, [doubted[at], doubted[at] + 1]))
             for feature in np.unique(features[own]).tolist():
-                ids, wanted = np.full(grid.sizes[feature] + 1, -1), own[features[own] == feature]
-                ids[codes[wanted]] = first_id + wanted
+                ids = np.full(grid.sizes[feature] + 1, -1)
+                for span in own[features[own] == feature].tolist():
+                    ids[first[span] : last[span] + 1] = first_id + span
                 inside = np.flatnonzero((cell := ids.take(columns.codes(feature).take(rows))) >= 0)
                 parts.append((cell[inside], columns.values(feature)[rows[inside]], rows[inside], drawn[inside]))
         if parts:

@@ -283,3 +283,22 @@ def test_boosters_with_and_without_a_crowded_feature_share_their_passes(spark):
     together = BoostedTreesLearner.train_batch(data, [Fit(learner, data.all_slots) for learner in learners])
     for learner, model in zip(learners, together, strict=True):
         np.testing.assert_allclose(model.trees.total(vectors), learner.train(data).trees.total(vectors))
+
+
+def test_best_splits_are_found_without_fetching_every_cell_in_doubt(spark, large_plans):
+    # Labels that nearly alternate leave every cell of the first feature in doubt, as millions of vectors would.
+    random = np.random.default_rng(0)
+    vectors = np.column_stack([np.sort(random.normal(size=8000)), random.integers(0, 2, 4000).repeat(2)])
+    labels = np.arange(8000) % 2
+    labels[[0, -1]], labels[[3000, 3002, 3010]] = [1, 0], 1
+    vectors, labels = np.vstack([vectors, vectors[[0, -1] * 400]]), np.append(labels, [0, 0, 1, 1] * 200)
+    # Five equal rows weigh enough for a boosted leaf.
+    vectors, labels = vectors.repeat(5, axis=0), labels.repeat(5)
+    data, p = training_set(spark, vectors, labels), labels.mean()
+    assert split_grid(data).is_crowded.tolist() == [True, False]
+    with fetched_bytes(data.tallies) as sizes:
+        trees = BoostedTreesLearner(2, trees=1, row_rate=1).train(data).trees
+    expected = sequential_steps(vectors, labels - p, np.full(len(labels), p * (1 - p)), 2)
+    np.testing.assert_allclose(trees.total(vectors), expected, atol=1e-12)
+    assert sum(sizes) < 15_000
+    assert_best_splits(DecisionTreeLearner(max_depth=2, min_leaf=50), data, vectors, labels)
