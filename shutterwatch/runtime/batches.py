@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 Batch = dict[str, np.ndarray]
 Statistic = Callable[[Batch], np.ndarray]
 
-# How many partial sums one task, or the caller, adds up, and how many numbers the caller receives at most.
+# How many partial sums one task, or the caller, adds up, and how many numbers of them the caller receives at most.
 FAN_IN = 16
-_MAX_RECEIVED = 1 << 25
-# How many numbers of partial sums are worth a task of their own.
+_MAX_RECEIVED = 1 << 17
+# How many numbers of partial sums are worth a task of their own, and how many are too many for one.
 _FEWEST_MERGED = 1 << 21
+_MOST_MERGED = 1 << 29
 _PART_SCHEMA = "part long, source long, size long, packed binary"
 # Elements per temporary array; small enough to stay in the processor's cache.
 CHUNK_CELLS = 1 << 16
@@ -143,18 +144,18 @@ def sum_batches(
 ) -> np.ndarray:
     """Sum a statistic of fixed size over all batches of a non-empty table; returns it flattened.
 
-    Each of the table's ``partitions`` yields one partial sum. Those are merged in a tree of
-    shuffles, so nothing ever receives more than about ``FAN_IN`` of them. Give the ``size`` of a large
-    statistic to have them merged further before they are fetched.
+    Each of the table's ``partitions`` yields one partial sum. A few small ones are fetched as they are, which
+    saves a shuffle. Otherwise the executors add them up and only the total is fetched, so give the ``size`` of
+    a large statistic.
     """
+    if partitions > max(1, min(FAN_IN, _MAX_RECEIVED // size)):
+        ((total,),) = conclude_sums(
+            frame, lambda batch: [statistic(batch)], lambda _, sums: [sums], partitions, [size], whole_partitions
+        )
+        return total
     partial = frame.mapInArrow(
         lambda batches: _emit_total(map(statistic, _read(batches, whole_partitions))), "total binary"
     )
-    while partitions > max(1, min(FAN_IN, _MAX_RECEIVED // size)):
-        partitions = math.ceil(partitions / FAN_IN)
-        partial = partial.repartition(partitions).mapInArrow(
-            lambda batches: _emit_total(_read_totals(batches)), "total binary"
-        )
     return sum(_read_totals(partial.toArrow().to_batches()))
 
 
@@ -196,7 +197,7 @@ def conclude_sums(
             yield pa.record_batch({"found": [pickle.dumps(found)]})
 
     def gather(partial: DataFrame, sources: int) -> DataFrame:
-        tasks = task_count(frame.sparkSession, sources * sum(sizes), _FEWEST_MERGED, FAN_IN * _MAX_RECEIVED)
+        tasks = task_count(frame.sparkSession, sources * sum(sizes), _FEWEST_MERGED, _MOST_MERGED)
         tasks = min(tasks, len(sizes) * math.ceil(sources / FAN_IN))
         owner = F.expr(f"int((source DIV {FAN_IN} * {len(sizes)} + part) % {tasks})")
         return partial.repartitionById(tasks, owner).sortWithinPartitions("part", "source")
@@ -207,6 +208,8 @@ def conclude_sums(
             lambda batches: (_pack(*merged) for merged in _merge_parts(batches)), _PART_SCHEMA
         )
         partitions = math.ceil(partitions / FAN_IN)
+    # The last step takes all that is left, even of a table with more partitions than stated.
+    partial = partial.withColumn("source", F.expr(f"least(source, {FAN_IN - 1})"))
     fetched = gather(partial, partitions).mapInArrow(finish, "found binary").toArrow()["found"].to_pylist()
     found = {part: result for results in fetched for part, result in pickle.loads(results).items()}
     return [found[part] for part in range(len(sizes))]

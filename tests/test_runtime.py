@@ -10,7 +10,7 @@ from shutterwatch.runtime.batches import FAN_IN, conclude_sums, map_vectors, sum
 from shutterwatch.runtime.checkpoints import fresh_folder, shared_folder
 from shutterwatch.runtime.concurrency import map_concurrently
 from shutterwatch.runtime.small import collect_bounded, small_frame
-from tests.helpers import feature_rows, rows_of
+from tests.helpers import feature_rows, fetched_bytes, rows_of
 
 
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
@@ -48,6 +48,28 @@ def test_sums_are_the_same_for_any_number_of_partitions(spark, partitions):
     np.testing.assert_array_equal(total, vectors.sum(axis=0))
 
 
+@pytest.mark.parametrize("partitions", [6, FAN_IN + 2])
+def test_a_large_sum_is_fetched_once_and_not_once_per_partition(spark, partitions):
+    rows, steps = spark.range(40, numPartitions=partitions), np.arange(200 * 200).reshape(200, 200)
+    with fetched_bytes(rows) as sizes:
+        total = sum_batches(rows, lambda batch: batch["id"].sum() * steps, partitions, steps.size)
+    np.testing.assert_array_equal(total, sum(range(40)) * steps.ravel())
+    assert sum(sizes) < 1.01 * total.nbytes
+
+
+def test_sums_are_rounded_alike_wherever_they_are_merged(spark):
+    def statistic(batch) -> np.ndarray:
+        return np.random.default_rng(batch["id"]).normal(size=40_000)
+
+    rows = spark.range(6, numPartitions=6)
+    np.testing.assert_array_equal(sum_batches(rows, statistic, 6, 40_000), sum_batches(rows, statistic, 6))
+
+
+def test_a_large_sum_is_whole_if_the_table_has_more_partitions_than_stated(spark):
+    rows = spark.range(40, numPartitions=FAN_IN + 2)
+    assert set(sum_batches(rows, lambda batch: np.full(40_000, len(batch["id"])), 6, 40_000)) == {40}
+
+
 def test_repeated_vectors_are_evaluated_once_per_batch(spark):
     rows = feature_rows(spark, np.array([[1, 2], [3, 4], [1, 2], [1, 2]])).repartition(1)
     result = map_vectors(lambda vectors: vectors.sum(axis=1) + 100 * len(vectors), "features", "double")
